@@ -50,7 +50,7 @@ def load_rating_lines(lines: DataFrame, folder: str) -> DataFrame:
     return StoredTable(lines.sparkSession, f"{folder}/ratings").publish(parse_ratings(lines))
 
 
-def extract_lines(archives: DataFrame, folder: str, members: tuple[str, ...] = EXPORT_MEMBERS) -> DataFrame:
+def extract_lines(archives: DataFrame, folder: str, members: Members = EXPORT_MEMBERS) -> DataFrame:
     """The numbered lines of the archives' members; unreadable archives are quarantined."""
     blocks = materialize(unpack(archives, list(members)), "blocks")
     quarantine(unreadable_archives(blocks), folder)

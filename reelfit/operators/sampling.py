@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfit.functions.ratings import RATING_COLUMNS
+from reelfit.functions.vectors import double, vector
 from reelfit.operators.ordering import Found, Tally
 from reelfit.sources.scratch import materialize
 
@@ -101,12 +102,14 @@ def _last_drawn(rows: DataFrame, share: Fraction, digest: Column, identity: Sequ
 
 def _is_up_to(cuts: list[Found], digest: Column) -> Column:
     """Whether a row comes no later than its stratum's cut. Only rows in the cut's own lot are hashed again."""
-    drawn = F.lit(False)
-    for row, _ in cuts:
-        up_to_row = F.struct(digest, "rating") <= F.struct(F.lit(row.digest), F.lit(row.rating))
-        in_stratum = F.when(F.col("lot") == row.lot, up_to_row).otherwise(F.col("lot") < row.lot)
-        drawn = F.when(F.col("stratum") == row.stratum, in_stratum).otherwise(drawn)
-    return drawn
+    if not cuts:
+        return F.lit(False)
+    by_stratum = {row.stratum: row for row, _ in cuts}
+    # An empty stratum has no cut; no row will look at its stand-in.
+    rows = [by_stratum.get(stratum, cuts[0].row) for stratum in range(1, max(by_stratum) + 1)]
+    last_lot = F.element_at(vector(str(row.lot) for row in rows), F.col("stratum"))
+    last_row = F.element_at(vector(f"struct('{row.digest}', {double(row.rating)})" for row in rows), F.col("stratum"))
+    return F.when(F.col("lot") == last_lot, F.struct(digest, "rating") <= last_row).otherwise(F.col("lot") < last_lot)
 
 
 def _divide_copies(marked: DataFrame, cut: Found) -> DataFrame:

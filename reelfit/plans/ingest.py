@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelfit.operators import loading
 from reelfit.operators.features import enrich, with_calendar
+from reelfit.operators.loading import EXPORT_MEMBERS, Members
 from reelfit.plans.inputs import Inputs, output_folder
 from reelfit.sources.archives import read_zip_folder
 from reelfit.sources.delimited import bad_rating_lines, parse_movies, read_line_files
@@ -26,9 +27,11 @@ def read_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_movies(read_table(spark, data_dir, "movie_lines"))
 
 
-def read_archive_lines(spark: SparkSession, zip_dir: str, output_dir: str | None = None) -> DataFrame:
+def read_archive_lines(
+    spark: SparkSession, zip_dir: str, output_dir: str | None = None, members: Members = EXPORT_MEMBERS
+) -> DataFrame:
     """Read the rating and catalogue lines of a folder of zip files, and report the unreadable ones."""
-    return loading.extract_lines(read_zip_folder(spark, zip_dir), output_folder(spark, output_dir))
+    return loading.extract_lines(read_zip_folder(spark, zip_dir), output_folder(spark, output_dir), members)
 
 
 def audit_archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,9 +39,11 @@ def audit_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.inspect_exports(read_table(spark, data_dir, "rating_archives"))
 
 
-def load_archives(spark: SparkSession, zip_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_archives(
+    spark: SparkSession, zip_dir: str, output_dir: str | None = None, members: Members = EXPORT_MEMBERS
+) -> DataFrame:
     """Load a folder of zip files into one stored table of ratings with title and genres."""
-    return loading.load_exports(read_zip_folder(spark, zip_dir), output_folder(spark, output_dir)).ratings
+    return loading.load_exports(read_zip_folder(spark, zip_dir), output_folder(spark, output_dir), members).ratings
 
 
 def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
