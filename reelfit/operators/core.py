@@ -19,7 +19,7 @@ def core_members(ratings: DataFrame, min_links: int) -> DataFrame:
     """
     links = materialize(ratings.select("user_id", "movie_id").distinct(), "links")
     regulars = Lookup.store(count_ratings(links, "user_id").filter(F.col("n_ratings") >= min_links), "user_id")
-    links = materialize(regulars.attach(links, "n_ratings").dropna().drop("n_ratings"), "links")
+    links = materialize(regulars.matching(links), "links")
 
     ruled_out: dict[str, Lookup] = {}
     for key, other in cycle([("movie_id", "user_id"), ("user_id", "movie_id")]):

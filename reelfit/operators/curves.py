@@ -21,7 +21,7 @@ from numpy.polynomial.chebyshev import Chebyshev, chebpts2
 PENALTIES_PER_FIT = 19
 
 # A polynomial is accepted once its last two coefficients are this small, relative to the errors.
-TAIL_TOLERANCE = 1e-11
+TAIL_TOLERANCE = 3e-12
 
 # Errors this close count as equal, so the order of a floating-point sum never picks a penalty.
 TIE_TOLERANCE = 1e-13

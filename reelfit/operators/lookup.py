@@ -83,6 +83,10 @@ class Lookup:
         table = self if rows.isStreaming else self.weighed_by(rows)
         return table._attach_salted(rows, F.struct(*values))
 
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is in this table."""
+        return self.attach(rows, F.lit(True).alias("_matched")).filter("_matched").drop("_matched")
+
     def _attach_salted(self, rows: DataFrame, values: Column) -> DataFrame:
         """Settle the rows of hot keys before the shuffle, and salt them so that they match nothing in it.
 

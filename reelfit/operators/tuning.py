@@ -5,9 +5,9 @@ can't be left out without changing what is compared, so it makes the error null
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelfit.functions.vectors import double, vector
@@ -80,10 +80,10 @@ def sweep(
     return small_table(train.sparkSession, points, "n_effects int, penalty_index int, penalty double, rmse double")
 
 
-def best_points(curves: DataFrame) -> dict[int, tuple[float | None, float | None]]:
-    """Per ``n_effects`` in a sweep's result, the best penalty and its error; both None if the curve is null."""
+def best_points(curves: Iterable[Row]) -> dict[int, tuple[float | None, float | None]]:
+    """Per ``n_effects`` in a sweep's rows, the best penalty and its error; both None if the curve is null."""
     points: dict[int, list] = {}
-    for row in curves.collect():
+    for row in curves:
         points.setdefault(row.n_effects, []).append((row.penalty, row.rmse))
     return {n_effects: lowest_error(curve) for n_effects, curve in sorted(points.items())}
 

@@ -10,12 +10,15 @@ from reelfit.operators.features import CALENDAR_KEYS, usable, with_keys
 from reelfit.operators.loading import quarantine
 from reelfit.operators.ordering import latest_per_key
 from reelfit.operators.upserts import UpsertTable
+from reelfit.session import tasks_for
 from reelfit.sources.delimited import bad_movie_lines, parse_movies
 from reelfit.sources.scratch import observed
 from reelfit.sources.store import StoredTable
 
 RATE, RETRACT = "rate", "retract"
 
+ROWS_PER_FILE = 10_000_000
+
 
 def is_kind(event_kind: str) -> Column:
     """Whether a feed event is of this kind."""
@@ -99,9 +102,10 @@ class MonthlyLog:
         self.table = StoredTable(spark, folder, partition_by=list(CALENDAR_KEYS))
 
     def start_from(self, ratings: DataFrame) -> None:
-        """Store a whole log, unless that has been done."""
+        """Store a whole log, unless that has been done. Rebalancing gathers a small month and splits a huge one."""
         if self.table.current() is None:
-            self.table.draft(self._in_months(_without_event(ratings))).commit()
+            rows = with_keys(_without_event(ratings), CALENDAR_KEYS)
+            self.table.draft(rows.hint("rebalance", *CALENDAR_KEYS)).commit()
 
     def append(self, events: DataFrame) -> None:
         """Add each ``rate`` event that isn't stored yet to the month of its ``ts``, however long ago that is."""
@@ -109,10 +113,11 @@ class MonthlyLog:
         before = self.table.require()
         # Naming the months lets Spark open only the folders that these events could already be in.
         month = F.expr("rating_year * 12 + rating_month")
-        touched = [row[0] for row in rated.select(month).distinct().collect()]
-        stored = before.read().filter(month.isin(touched) & F.isnotnull("event_id"))
-        new = rated.distinct().join(stored, "event_id", "left_anti")
-        self.table.draft(self._in_months(new.select(*RATING_COLUMNS, "event_id")), on_top_of=before).commit()
+        arrivals = dict(rated.groupBy(month).count().collect())
+        stored = before.read().filter(month.isin(list(arrivals)) & F.isnotnull("event_id"))
+        new = rated.distinct().join(stored, "event_id", "left_anti").select(*before.schema.names)
+        n_tasks = tasks_for(events.sparkSession, sum(arrivals.values()), ROWS_PER_FILE)
+        self.table.draft(new.repartitionByRange(n_tasks, *CALENDAR_KEYS, "event_id"), on_top_of=before).commit()
 
     def monthly_counts(self) -> DataFrame:
         """Per month: the rows that the log started with, the rows appended, and all rows."""
@@ -126,11 +131,6 @@ class MonthlyLog:
             )
         )
 
-    @staticmethod
-    def _in_months(rows: DataFrame) -> DataFrame:
-        """Rebalancing gathers a small month into one file and splits a huge one over many tasks."""
-        return with_keys(rows, CALENDAR_KEYS).hint("rebalance", *CALENDAR_KEYS)
-
 
 class StoredCatalogue:
     """The catalogue in ``folder/movies``, with the last delivery's ``changes`` and ``quarantine`` beside it."""

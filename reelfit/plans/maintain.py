@@ -43,7 +43,8 @@ def refresh_movie_stats(spark: SparkSession, data_dir: str, output_dir: str | No
     delivered again is passed over.
     """
     totals = MovieTotals(StoredTable(spark, f"{output_folder(spark, output_dir)}/movie_totals"))
-    totals.apply("log", read_table(spark, data_dir, "ratings"))
+    if totals.table.current() is None:
+        totals.apply("log", read_table(spark, data_dir, "ratings"))
     batch = read_table(spark, data_dir, "probe_ratings")
     totals.apply(repr(Fingerprint.of(batch)), batch)
     return totals.effects(DEFAULT_PENALTY[1])

@@ -1,5 +1,6 @@
 """A Spark session with settings that suit these jobs. Any other session works too."""
 
+import math
 import sys
 from collections.abc import Mapping
 
@@ -27,6 +28,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+def tasks_for(spark: SparkSession, amount: int, per_task: int) -> int:
+    """Into how many tasks to cut an amount of work: enough to keep each one small, and every core busy."""
+    return max(math.ceil(amount / per_task), spark.sparkContext.defaultParallelism)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors needn't have this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

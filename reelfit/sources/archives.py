@@ -8,6 +8,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
 from itertools import islice
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelfit.session import ship_with_tasks
+from reelfit.sources import files
+from reelfit.sources.tables import small_table
 
 ship_with_tasks(__name__)
 
@@ -51,9 +54,16 @@ _DAMAGE = (
 
 
 def read_zip_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``archive_name`` and ``zip_bytes`` of each file under ``folder``. Spark reads files of up to 2 GB this way."""
-    found = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    return found.select(F.substring_index("path", "/", -1).alias("archive_name"), F.col("content").alias("zip_bytes"))
+    """``archive_name`` and ``zip_bytes`` of each file under ``folder``. Spark reads files of up to 2 GB this way.
+
+    Spark's scan passes over empty files. They are failed downloads that should be reported, so
+    they are added from its listing, with null bytes.
+    """
+    scan = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    found = scan.select(F.substring_index("path", "/", -1).alias("archive_name"), F.col("content").alias("zip_bytes"))
+    names = [(unquote(uri.rpartition("/")[2]),) for uri in files.input_files(scan)]
+    empty = small_table(spark, names, "archive_name string").subtract(found.select("archive_name"))
+    return found.unionByName(empty, allowMissingColumns=True)
 
 
 def unpack(

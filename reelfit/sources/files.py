@@ -3,7 +3,7 @@
 import json
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -31,6 +31,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location)]
 
 
+def input_files(scan: DataFrame) -> list[str]:
+    """The URIs that Spark has listed for a scan. ``DataFrame.inputFiles`` would fetch them one call at a time."""
+    java = scan.sparkSession._jvm.java
+    return java.lang.String.join(" ", java.util.Arrays.asList(scan._jdf.inputFiles())).split()
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     """Read a small JSON document."""
     system, location = _locate(spark, path)

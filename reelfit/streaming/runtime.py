@@ -11,7 +11,9 @@ from reelfit.sources import files
 from reelfit.sources.store import StoredTable
 from reelfit.sources.tables import SCHEMAS, table_path
 
-# Remembering every event id takes more room than a heap has, so state goes to RocksDB unless the session says otherwise.
+FILES_PER_BATCH = 10_000
+
+# Every event id ever seen won't fit in a heap, so state goes to RocksDB unless the session says otherwise.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -20,13 +22,13 @@ STATE_DEFAULTS = {
 }
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Read an input table as a stream, with its declared schema. Files added to its folder are picked up."""
     path = table_path(data_dir, name)
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, so write the file's name as a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch or 10_000).parquet(path)
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def once_each(events: DataFrame) -> DataFrame:

@@ -1,6 +1,13 @@
-"""Sessions and input folders shared by all tests."""
+"""Sessions and input folders shared by all tests.
 
+A Spark job on a few rows mostly waits for planning and leaves the other cores idle. So tests that
+are marked ``concurrent`` run in background threads, and are reported after the others. They may
+take parameters, ``tmp_path`` and session fixtures, also through an indirect parameter.
+"""
+
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -11,6 +18,54 @@ from tests import samples
 
 pytest.register_assert_rewrite("tests.compare")
 
+OUTCOME = pytest.StashKey[Future]()
+
+
+def is_concurrent(item) -> bool:
+    return item.get_closest_marker("concurrent") is not None
+
+
+def pytest_collection_modifyitems(items):
+    items.sort(key=is_concurrent)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    if OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[OUTCOME].result()
+    return True
+
+
+@pytest.fixture(scope="session", autouse=True)
+def background_tests(request, tmp_path_factory):
+    def argument(item, name):
+        parameters = item.callspec.params if hasattr(item, "callspec") else {}
+        if name in ("data_dir", "session"):
+            return request.getfixturevalue(parameters[name])
+        if name in parameters:
+            return parameters[name]
+        return tmp_path_factory.mktemp("case") if name == "tmp_path" else request.getfixturevalue(name)
+
+    pool = ThreadPoolExecutor(min(os.cpu_count(), 6))
+    for item in filter(is_concurrent, request.session.items):
+        arguments = [argument(item, name) for name in inspect.signature(item.function).parameters]
+        item.stash[OUTCOME] = pool.submit(item.function, *arguments)
+    yield
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def data_dir(request) -> str:
+    """The folder of tables that an indirect parameter names."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def session(request) -> SparkSession:
+    """The session that an indirect parameter names."""
+    return request.getfixturevalue(request.param)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -21,8 +76,9 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.driver.memory": "4g",
-        # Tests run many tiny jobs, for which the JVM's optimising compiler never pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.leafNodeDefaultParallelism": "2",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

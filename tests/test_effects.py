@@ -103,7 +103,7 @@ def test_a_sweep_of_very_few_rows_equals_separate_fits(train, held_out):
     curve = sweep(train, held_out, {2: Grid(highest=4, n_steps=8)}).filter("penalty IN (0, 0.5, 1, 2, 4)")
     errors = [row.rmse for row in sorted(curve.collect())]
     assert errors == pytest.approx([0.612845, 0.302952, 0.131914, 0.106500, 0.290801], abs=1e-6)
-    assert best_points(curve)[2][0] == 2
+    assert best_points(curve.collect())[2][0] == 2
 
 
 def test_an_unseen_year_makes_the_error_null_instead_of_smaller(spark, path):

@@ -11,11 +11,8 @@ from tests import brute_force
 from tests.samples import write_tables
 
 
-@pytest.fixture(params=["small_dir", "awkward_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
+@pytest.mark.parametrize("data_dir", ["small_dir", "awkward_dir"], indirect=True)
+@pytest.mark.concurrent
 def test_converged_effects_would_not_move(spark, data_dir):
     train, _ = brute_force.train_and_test(data_dir)
     fitted = fit.converged_effects(spark, data_dir).toPandas().set_index(["entity", "entity_id"]).sort_index()
@@ -32,6 +29,8 @@ def test_a_fit_that_is_cut_short_says_so(spark, awkward_dir, caplog):
     assert "had not settled" in caplog.text
 
 
+@pytest.mark.parametrize("data_dir", ["small_dir", "awkward_dir"], indirect=True)
+@pytest.mark.concurrent
 def test_blend_weights_reach_the_least_squares_error(spark, data_dir):
     train, test = brute_force.train_and_test(data_dir)
     settings = [(0, ["movie_id"]), (0, ["movie_id", "user_id"]), (1.7, ["movie_id"]), (4.7, ["movie_id", "user_id"])]
@@ -46,6 +45,7 @@ def test_blend_weights_reach_the_least_squares_error(spark, data_dir):
     np.testing.assert_allclose(blend.member_rmse, [brute_force.rmse(test.rating, member) for member in members.T])
 
 
+@pytest.mark.concurrent
 def test_bootstrap_intervals_match_resampling_the_rows(spark, medium_dir):
     genres = brute_force.read(medium_dir, "movies").set_index("movie_id").genres
     train, test = (rows.assign(genres=rows.movie_id.map(genres).fillna("|none|")) for rows in brute_force.train_and_test(medium_dir))
@@ -65,6 +65,7 @@ def test_bootstrap_intervals_match_resampling_the_rows(spark, medium_dir):
         assert [row.ci_low, row.ci_high] == pytest.approx([low, high], abs=(high - low) / 10)
 
 
+@pytest.mark.concurrent
 def test_factors_beat_the_additive_model(spark, medium_dir):
     train, test = brute_force.train_and_test(medium_dir)
     scored = predict.factor_predictions(spark, medium_dir).toPandas()
@@ -73,6 +74,7 @@ def test_factors_beat_the_additive_model(spark, medium_dir):
     assert brute_force.rmse(scored.rating, scored.prediction) < 0.98 * brute_force.rmse(scored.rating, scored.baseline)
 
 
+@pytest.mark.concurrent
 def test_liked_probabilities_are_informative_and_calibrated(spark, medium_dir):
     train, test = brute_force.train_and_test(medium_dir)
     scored = predict.liked_probability(spark, medium_dir).toPandas()
@@ -86,6 +88,7 @@ def test_liked_probabilities_are_informative_and_calibrated(spark, medium_dir):
     assert scored.probability.mean() == pytest.approx(scored.liked.mean(), abs=0.03)
 
 
+@pytest.mark.concurrent
 def test_liking_is_never_certain_even_if_everything_was_liked(spark, tmp_path):
     ratings = [(user, movie, 5.0, 0) for user in range(4) for movie in range(4)]
     data_dir = write_tables(tmp_path, ratings=ratings, probe_ratings=[(1, 1, 1.0, 0), (1, 1, 5.0, 0), (1, 9, 5.0, 0)])
@@ -93,6 +96,8 @@ def test_liking_is_never_certain_even_if_everything_was_liked(spark, tmp_path):
     assert 0.5 < disliked.probability == liked.probability < 1
 
 
+@pytest.mark.parametrize("data_dir", ["small_dir", "awkward_dir"], indirect=True)
+@pytest.mark.concurrent
 def test_cold_movies_get_the_ridge_estimate(spark, data_dir):
     train, _ = brute_force.train_and_test(data_dir)
     movies = brute_force.read(data_dir, "movies")
@@ -106,6 +111,7 @@ def test_cold_movies_get_the_ridge_estimate(spark, data_dir):
 
 
 @pytest.mark.parametrize(("rated_movie", "expected"), [(1, 3 + 1 / 2.7), (7, None)])
+@pytest.mark.concurrent
 def test_cold_movies_when_little_or_nothing_is_known(spark, tmp_path, rated_movie, expected):
     ratings = [(1, rated_movie, 4.0, 0), (1, 8, 2.0, 0)]
     data_dir = write_tables(tmp_path, ratings=ratings, movies=[(1, "Rated", None), (2, "Cold", "Drama")])
@@ -132,5 +138,6 @@ def test_cold_movies_when_little_or_nothing_is_known(spark, tmp_path, rated_movi
         (suggest.factor_recommendations, []),
     ],
 )
+@pytest.mark.concurrent
 def test_jobs_without_sql_cope_with_empty_tables(spark, empty_dir, job, expected):
     assert job(spark, empty_dir).collect() == expected

@@ -13,6 +13,8 @@ from reelfit.sources.store import StoredTable
 from reelfit.sources.tables import small_table
 from tests.samples import RATING_LINES, write_tables, zip_of
 
+pytestmark = pytest.mark.concurrent
+
 COMPLETE = zip_of(
     {
         RATINGS_MEMBER: "1::10::4::100\r\n\r\n2::20::NA::200\r\n3::30::5::300",

@@ -9,13 +9,12 @@ from reelfit.operators.lookup import BROADCAST_SETTING, Lookup, count_ratings
 from reelfit.sources.tables import small_table
 
 
-@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"], indirect=True)
 @pytest.mark.parametrize("entries", [{"a": 1, "": 2, "b": None}, {"a": 1, None: 3}, {}])
-def test_every_row_keeps_its_place_and_gets_its_value(request, session, entries):
-    spark = request.getfixturevalue(session)
+def test_every_row_keeps_its_place_and_gets_its_value(session, entries):
     keys = ["a", "a", "a", "", None, None, "b", "absent"]
-    table = Lookup.measure(small_table(spark, entries.items(), "key string, value int"), "key")
-    joined = table.attach(small_table(spark, zip(keys), "key string"), "value")
+    table = Lookup.measure(small_table(session, entries.items(), "key string, value int"), "key")
+    joined = table.attach(small_table(session, zip(keys), "key string"), "value")
     assert Counter(map(tuple, joined.collect())) == Counter((key, entries.get(key)) for key in keys)
 
 

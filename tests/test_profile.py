@@ -11,6 +11,8 @@ from reelfit.plans import describe, evaluate
 from reelfit.sources.tables import small_table
 from tests import brute_force
 
+pytestmark = pytest.mark.concurrent
+
 
 @pytest.mark.parametrize(
     ("counts", "expected"),
@@ -60,11 +62,7 @@ def assert_is_percentile(value, pct, values):
     assert 100 * np.mean(values <= value + 1e-9) >= pct - 0.1
 
 
-@pytest.fixture(params=["medium_dir", "awkward_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
+@pytest.mark.parametrize("data_dir", ["medium_dir", "awkward_dir"], indirect=True)
 def test_audience_estimates(spark, data_dir):
     ratings = brute_force.read(data_dir, "ratings")
     spans = {f"{year}-{month:02}": rows for (year, month), rows in ratings.groupby(["rating_year", "rating_month"])}
@@ -77,6 +75,7 @@ def test_audience_estimates(spark, data_dir):
         assert [n_users, n_movies] == pytest.approx([rows.user_id.nunique(), rows.movie_id.nunique()], rel=0.05, abs=2)
 
 
+@pytest.mark.parametrize("data_dir", ["medium_dir", "awkward_dir"], indirect=True)
 def test_activity_percentiles(spark, data_dir):
     ratings = brute_force.read(data_dir, "ratings")
     estimates = describe.approx_activity_quantiles(spark, data_dir).collect()
@@ -87,6 +86,7 @@ def test_activity_percentiles(spark, data_dir):
         assert_is_percentile(n_ratings, pct, counts)
 
 
+@pytest.mark.parametrize("data_dir", ["medium_dir", "awkward_dir"], indirect=True)
 def test_error_percentiles(spark, data_dir):
     train, test = brute_force.train_and_test(data_dir)
     errors = (test.rating - brute_force.predict(train, test, 4.7)).abs().groupby(test.rating_year)
@@ -97,6 +97,7 @@ def test_error_percentiles(spark, data_dir):
         assert_is_percentile(abs_error, pct, errors.get_group(year))
 
 
+@pytest.mark.parametrize("data_dir", ["medium_dir", "awkward_dir"], indirect=True)
 def test_popular_movies(spark, data_dir):
     ratings = brute_force.read(data_dir, "ratings")
     counts, totals = ratings.value_counts(["rating_year", "movie_id"]), ratings.value_counts("rating_year")

@@ -16,6 +16,8 @@ from reelfit.plans.split import stratified_sample
 from reelfit.sources.tables import RATING_SCHEMA, small_table
 from tests import brute_force
 
+pytestmark = pytest.mark.concurrent
+
 QUARTERS = [Fraction(quarter, 4) for quarter in range(5)]
 
 

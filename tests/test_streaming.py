@@ -5,10 +5,10 @@ import shutil
 import pytest
 
 from reelfit.plans import live, live_sql
-from reelfit.sources.store import Version
 from reelfit.streaming.feed import track_daily_volume, track_movie_effects
 from reelfit.streaming.runtime import STATE_DEFAULTS, Sink, read_stream
 from tests.compare import assert_same_rows, run_sql
+from tests.faults import stopped_before_append
 from tests.samples import RATING_LINES, awkward_tables, write_tables
 
 TABLES = awkward_tables()
@@ -26,7 +26,10 @@ STREAMED_TABLES = {
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
+@pytest.mark.concurrent
 def test_a_job_resumes_after_a_stop_between_its_write_and_its_commit(spark, tmp_path, name):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
     job, streamed = getattr(live, name), STREAMED_TABLES[name]
     rows = TABLES[streamed]
     data_dir = write_tables(tmp_path / "in", **{**TABLES, streamed: rows[1::2]})
@@ -39,25 +42,18 @@ def test_a_job_resumes_after_a_stop_between_its_write_and_its_commit(spark, tmp_
     assert_same_rows(job(spark, data_dir, str(tmp_path / "out")).toArrow(), expected)
 
 
-def test_movie_effects_survive_a_stop_between_their_two_tables(spark, tmp_path, monkeypatch):
+def test_movie_effects_survive_a_stop_between_their_two_tables(spark, tmp_path):
     for start in range(2):
         data_dir = write_tables(tmp_path / "in", rating_feed=TABLES["rating_feed"][start::2])
     events, sink = read_stream(spark, data_dir, "rating_feed", files_per_batch=1), Sink(str(tmp_path / "out"))
-    commit = Version.commit
-
-    def stop_at_second_merge(version, **notes):
-        if len(version.parts) == 2:
-            raise InterruptedError("stopped before the pairs were stored")
-        return commit(version, **notes)
-
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="before the pairs"):
-        patch.setattr(Version, "commit", stop_at_second_merge)
+    with stopped_before_append(tmp_path / "out/current_ratings"):
         track_movie_effects(events, 1.7, sink).finish()
     expected = run_sql(live_sql.STREAM_MOVIE_EFFECTS_SQL, data_dir)
     assert_same_rows(track_movie_effects(events, 1.7, sink).finish().toArrow(), expected)
 
 
 def test_results_are_readable_while_the_stream_runs(spark, awkward_dir, tmp_path):
+    spark = spark.newSession()
     table = track_daily_volume(read_stream(spark, awkward_dir, "rating_feed"), Sink(str(tmp_path), interval="1 second"))
     try:
         table.query.processAllAvailable()
@@ -69,6 +65,7 @@ def test_results_are_readable_while_the_stream_runs(spark, awkward_dir, tmp_path
     assert all(spark.conf.get(name, None) is None for name in STATE_DEFAULTS)
 
 
+@pytest.mark.concurrent
 def test_the_model_stays_frozen_when_the_log_grows(spark, tmp_path):
     data_dir, output = write_tables(tmp_path / "in", **{**TABLES, "rating_feed": []}), str(tmp_path / "out")
     live.stream_rmse_monitor(spark, data_dir, output)
@@ -78,6 +75,7 @@ def test_the_model_stays_frozen_when_the_log_grows(spark, tmp_path):
     assert_same_rows(live.stream_rmse_monitor(spark, data_dir, output).toArrow(), expected)
 
 
+@pytest.mark.concurrent
 def test_bad_lines_are_quarantined_with_their_reason(spark, awkward_dir, tmp_path):
     live.stream_ingest_ratings(spark, awkward_dir, str(tmp_path))
     quarantined = spark.read.parquet(str(tmp_path / "lines")).filter("outcome = 'quarantined' AND file_name = 'a.dat'")

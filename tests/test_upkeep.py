@@ -3,17 +3,14 @@
 import pytest
 
 from reelfit.plans import maintain, maintain_sql
-from reelfit.sources.store import StoredTable, Version
+from reelfit.sources.store import StoredTable
 from tests.compare import assert_same_rows, run_sql
+from tests.faults import stopped_before_append
 from tests.samples import awkward_tables, write_tables
 
 TABLES = awkward_tables()
 
 
-def stop(*_, **__):
-    raise InterruptedError("stopped before the commit")
-
-
 @pytest.mark.parametrize(
     ("job", "sql"),
     [
@@ -22,7 +19,7 @@ def stop(*_, **__):
     ],
     ids=["merge", "append"],
 )
-def test_a_feed_that_is_delivered_in_part_then_stopped_then_in_full(spark, tmp_path, monkeypatch, job, sql):
+def test_a_feed_that_is_delivered_in_part_then_stopped_then_in_full(spark, tmp_path, job, sql):
     feed, output = TABLES["rating_feed"], str(tmp_path / "out")
     data_dir = write_tables(tmp_path, ratings=TABLES["ratings"], rating_feed=feed[200:])
     job(spark, data_dir, output)
@@ -30,13 +27,13 @@ def test_a_feed_that_is_delivered_in_part_then_stopped_then_in_full(spark, tmp_p
     before = StoredTable(spark, str(folder)).require()
 
     write_tables(tmp_path, rating_feed=feed[:200])
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Version, "commit", stop)
+    with stopped_before_append(folder):
         job(spark, data_dir, output)
     assert StoredTable(spark, str(folder)).require() == before
     assert_same_rows(job(spark, data_dir, output).toArrow(), run_sql(sql, data_dir))
 
 
+@pytest.mark.concurrent
 def test_an_append_leaves_other_months_untouched(spark, tmp_path):
     january, march = 1_672_531_200, 1_677_628_800
     data_dir = write_tables(tmp_path, ratings=[(1, 1, 3.0, january), (1, 2, 3.0, march)], rating_feed=[])
@@ -51,6 +48,7 @@ def test_an_append_leaves_other_months_untouched(spark, tmp_path):
     assert [file.parts[-3:-1] for file in after.keys() - before.keys()] == [("rating_year=2023", "rating_month=3")]
 
 
+@pytest.mark.concurrent
 def test_a_repeated_catalogue_changes_nothing(spark, awkward_dir, tmp_path):
     first = maintain.merge_catalogue(spark, awkward_dir, str(tmp_path))
     stored = StoredTable(spark, str(tmp_path / "movies")).require()
@@ -62,6 +60,7 @@ def test_a_repeated_catalogue_changes_nothing(spark, awkward_dir, tmp_path):
     assert sorted(row.line_no for row in StoredTable(spark, str(tmp_path / "quarantine")).read().collect()) == [10, 11, 12]
 
 
+@pytest.mark.concurrent
 def test_movie_totals_take_a_batch_once_and_without_the_log(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "out")
     maintain.refresh_movie_stats(spark, write_tables(tmp_path / "log", ratings=TABLES["ratings"], probe_ratings=[]), output)
