@@ -34,8 +34,11 @@ def coverage(scored: DataFrame) -> DataFrame:
 
 def errors_by(scored: DataFrame, *groups: str) -> DataFrame:
     """Per group of scored rows: ``n_test``, the ``mean_error`` by which ratings exceed predictions, and ``rmse``."""
-    mean_error = F.avg(F.col("rating") - F.col("prediction"))
-    return scored.groupBy(*groups).agg(F.count("*").alias("n_test"), mean_error.alias("mean_error"), rmse().alias("rmse"))
+    return scored.groupBy(*groups).agg(
+        F.count("*").alias("n_test"),
+        F.avg(F.col("rating") - F.col("prediction")).alias("mean_error"),
+        rmse().alias("rmse"),
+    )
 
 
 def errors_by_stage(model: EffectModel, train: DataFrame, test: DataFrame) -> DataFrame:
@@ -78,7 +81,9 @@ def best_and_worst(train: DataFrame, catalogue: Lookup, penalty: float, n_places
     return leaders.select("regularized", "side", "place", "movie_id", "title", "n_ratings", "score")
 
 
-def bootstrap_comparison(scored: DataFrame, models: Sequence[str], confidence: float = 0.95, seed: int = 1) -> DataFrame:
+def bootstrap_comparison(
+    scored: DataFrame, models: Sequence[str], confidence: float = 0.95, seed: int = 1
+) -> DataFrame:
     """The errors of two prediction columns and their difference, ``gain``, each with a bootstrap interval.
 
     Rows are dealt at random into a fixed number of groups, and the groups' sums are resampled.

@@ -197,7 +197,9 @@ class _Residuals:
 def _fit_first(train: DataFrame, key: str, penalties: Sequence[float], mu: float | None) -> tuple[float | None, Lookup]:
     """One pass gives the mean, the check for missing ratings and the first key's effects."""
     totals = train.groupBy(key).agg(
-        F.count("*").alias("n_ratings"), F.sum("rating").alias("rating_sum"), F.count_if(~is_finite()).alias("n_missing")
+        F.count("*").alias("n_ratings"),
+        F.sum("rating").alias("rating_sum"),
+        F.count_if(~is_finite()).alias("n_missing"),
     )
     totals, overall = observed(totals, rating_sum=F.sum("rating_sum"), n_missing=F.sum("n_missing"))
     table = Lookup.store(totals.drop("n_missing"), key)

@@ -40,28 +40,38 @@ class Folds:
                 self.mu[test_fold] = math.fsum(row.rating_sum for row in training) / self.n_train[test_fold]
 
         per_test_fold = self._per_test_fold(by_movie, F.lit(list(self.mu)).cast("array<int>"))
-        self._movies = Lookup.store(per_test_fold.groupBy("test_fold", "movie_id").agg(*resummed), "test_fold", "movie_id")
+        movies = per_test_fold.groupBy("test_fold", "movie_id").agg(*resummed)
+        self._movies = Lookup.store(movies, "test_fold", "movie_id")
         active = self._rows.groupBy("user_id").agg(count, F.collect_set("fold").alias("user_folds"))
         self._user_folds = Lookup.store(active, "user_id")
 
     def squared_errors(self, penalties: Sequence[float]) -> dict[int, tuple[int, list[float]]]:
         """Per fold with warm test rows: their number, and their mean squared error at each penalty."""
-        indexed = list(enumerate(map(double, penalties)))
+        movies = self._movie_scores(penalties)
+        users = self._user_effects(movies, penalties)
+        test = movies.attach(users.attach(self._rows.withColumnRenamed("fold", "test_fold"), "effects"), "scores")
+        errors = vector(
+            f"sum(pow(rating - scores[{index}] - effects[{index}], 2)) / count(*)" for index in range(len(penalties))
+        )
+        by_fold = test.dropna(subset=["scores", "effects"]).groupBy("test_fold").agg(F.count("*"), errors)
+        return {test_fold: (n_test, values) for test_fold, n_test, values in by_fold.collect()}
+
+    def _movie_scores(self, penalties: Sequence[float]) -> Lookup:
+        """Per test fold and movie, the fold's mean plus the movie's effect at each penalty."""
         mu = F.lit(None).cast("double")
         for test_fold, mean in self.mu.items():
             mu = F.when(F.col("test_fold") == test_fold, mean).otherwise(mu)
-        scores = vector(f"mu + (rating_sum - n_ratings * mu) / (n_ratings + {penalty})" for _, penalty in indexed)
-        movies = self._movies.with_column("mu", mu).with_column("scores", scores, len(penalties))
+        scores = vector(f"mu + (rating_sum - n_ratings * mu) / (n_ratings + {double(value)})" for value in penalties)
+        return self._movies.with_column("mu", mu).with_column("scores", scores, len(penalties))
 
+    def _user_effects(self, movies: Lookup, penalties: Sequence[float]) -> Lookup:
         train = self._per_test_fold(self._user_folds.attach(self._rows, "user_folds"), F.col("user_folds"))
-        effects = vector(f"sum(rating - scores[{index}]) / (count(*) + {penalty})" for index, penalty in indexed)
+        effects = vector(
+            f"sum(rating - scores[{index}]) / (count(*) + {double(value)})" for index, value in enumerate(penalties)
+        )
         by_user = movies.attach(train, "scores").groupBy("test_fold", "user_id")
-        users = Lookup.store(by_user.agg(F.count("*").alias("n_ratings"), effects.alias("effects")), "test_fold", "user_id")
-
-        test = movies.attach(users.attach(self._rows.withColumnRenamed("fold", "test_fold"), "effects"), "scores")
-        errors = vector(f"sum(pow(rating - scores[{index}] - effects[{index}], 2)) / count(*)" for index, _ in indexed)
-        by_fold = test.dropna(subset=["scores", "effects"]).groupBy("test_fold").agg(F.count("*"), errors)
-        return {test_fold: (n_test, values) for test_fold, n_test, values in by_fold.collect()}
+        users = by_user.agg(F.count("*").alias("n_ratings"), effects.alias("effects"))
+        return Lookup.store(users, "test_fold", "user_id")
 
     def _per_test_fold(self, rows: DataFrame, test_folds: Column) -> DataFrame:
         """Repeat each row for those of ``test_folds`` that it is a training row of."""

@@ -101,10 +101,9 @@ def activity_histogram(ratings: DataFrame, key: str, width: int) -> DataFrame:
     includes its lower edge. Empty bins between occupied ones are listed.
     """
     bin_index = F.expr(f"(2 * n_ratings + {width} - 1) div {2 * width}").alias("bin")
-    bins = count_ratings(ratings, key).groupBy(bin_index)
-    bins, span = observed(
-        bins.agg(F.count("*").alias("n_keys"), F.min("n_ratings").alias("least")), least=F.min("least"), last=F.max("bin")
-    )
+    groups = count_ratings(ratings, key).groupBy(bin_index)
+    bins = groups.agg(F.count("*").alias("n_keys"), F.min("n_ratings").alias("least"))
+    bins, span = observed(bins, least=F.min("least"), last=F.max("bin"))
     bins = checkpoint(bins).drop("least")
     if (least := span.get["least"]) is not None:
         first = (2 * least + width) // (2 * width)
@@ -127,7 +126,7 @@ def volume_by_grain(ratings: DataFrame) -> DataFrame:
 
 
 def volume_spread(volumes: DataFrame) -> DataFrame:
-    """For both grains of ``volume_by_grain``: the number of periods, and the mean and sample deviation of their counts."""
+    """For both grains of ``volume_by_grain``: the number of periods, and their counts' mean and sample deviation."""
     grains = volumes.sparkSession.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(GRAIN_KEYS))).alias("grain"))
     return (
         volumes.unionByName(grains, allowMissingColumns=True)

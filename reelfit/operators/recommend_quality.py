@@ -52,7 +52,13 @@ def hit_rate(
 def exposure(recommendations: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """For every catalogued movie: to how many users and how high up it is recommended, and how often it is rated."""
     shown = recommendations.groupBy("movie_id").agg(
-        F.count("*").alias("n_users"), F.count_if(F.col("place") == 1).alias("n_first"), F.avg("place").alias("mean_place")
+        F.count("*").alias("n_users"),
+        F.count_if(F.col("place") == 1).alias("n_first"),
+        F.avg("place").alias("mean_place"),
+    )
+    return (
+        movies.select("movie_id")
+        .join(shown, "movie_id", "left")
+        .join(count_ratings(ratings, "movie_id"), "movie_id", "left")
+        .fillna(0, ["n_users", "n_first", "n_ratings"])
     )
-    listed = movies.select("movie_id").join(shown, "movie_id", "left")
-    return listed.join(count_ratings(ratings, "movie_id"), "movie_id", "left").fillna(0, ["n_users", "n_first", "n_ratings"])

@@ -11,6 +11,7 @@ shards of users, whose partial tiles are then added strip by strip.
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,14 @@ MOVIES_PER_PAGE = 2048
 # A shard holds about this many user-movie pairs of each page.
 PAIRS_PER_SHARD = 5_000_000
 
+# A norm below this is the rounding noise of residuals that are really zero.
+_ZERO_NORM = 1e-9
+
+_Key = tuple[pa.Scalar, ...]
+_Batches = Iterator[pa.RecordBatch]
+
 _TILE = ("left_page", "right_page")
+_PARTIAL_ROWS = "left_page int, right_page int, slot bigint, sums array<double>"
 _LEADERS = "page int, slot int, neighbour_page int, neighbour_slot int, n_common bigint, similarity double"
 
 
@@ -54,97 +62,119 @@ def nearest_neighbours(
     resid = F.avg(F.col("rating") - F.col("prediction")).alias("resid")
     pairs = materialize(scored.groupBy("user_id", "movie_id").agg(resid), "residuals")
     norms = pairs.groupBy("movie_id").agg(F.count("*").alias("n_ratings"), F.expr("sqrt(sum(resid * resid)) AS norm"))
-    eligible = Lookup.store(norms.filter(f"n_ratings >= {min_common} AND norm > 0"), "movie_id")
+    eligible = Lookup.store(norms.filter((F.col("n_ratings") >= min_common) & (F.col("norm") > _ZERO_NORM)), "movie_id")
 
     pages = Pages.of(eligible.size.n_keys, movies_per_page)
     slot = F.row_number().over(Window.partitionBy("page").orderBy("movie_id")) - 1
     slotted, last = observed(eligible.frame.select("*", pages.page()).withColumn("slot", slot), slot=F.max("slot"))
     movies = Lookup.store(slotted, "movie_id")
-    side = (last.get["slot"] or 0) + 1
-    n_shards = max(math.ceil(eligible.size.n_ratings / pages.n_pages / pairs_per_shard), 1)
+    tiling = _Tiling(
+        n_pages=pages.n_pages,
+        side=(last.get["slot"] or 0) + 1,
+        n_shards=max(math.ceil(eligible.size.n_ratings / pages.n_pages / pairs_per_shard), 1),
+        n_places=n_places,
+        min_common=min_common,
+    )
+    leaders = tiling.leaders(movies.attach(pairs, "page", "slot", "norm").dropna(subset="page"))
 
-    entries = movies.attach(pairs, "page", "slot", "norm").dropna(subset="page")
-    leaders = _tile_leaders(_page_pairs(entries, n_shards), pages, side, n_shards, n_places, min_common)
-    by_slot = Lookup(movies.frame, ("page", "slot"), movies.size)
-    named = by_slot.attach(leaders, "movie_id").withColumns({"page": F.col("neighbour_page"), "slot": F.col("neighbour_slot")})
+    by_slot = replace(movies, keys=("page", "slot"))
+    other_end = {"page": F.col("neighbour_page"), "slot": F.col("neighbour_slot")}
+    named = by_slot.attach(leaders, "movie_id").withColumns(other_end)
     named = by_slot.attach(named, F.col("movie_id").alias("neighbour_id"))
     ranked = top_per_group(named, ["movie_id"], [comparable("similarity").desc(), "neighbour_id"], n_places)
     return ranked.select("movie_id", "place", "neighbour_id", "n_common", "similarity")
 
 
-def _page_pairs(entries: DataFrame, n_shards: int) -> DataFrame:
-    """One row per user and tile that they add to, with their entries on its two pages. No list outgrows a page."""
-    entry = F.struct("slot", (F.col("resid") / F.col("norm")).alias("value"))
-    packed = entries.groupBy("user_id", "page").agg(F.collect_list(entry).alias("entries"))
-    left, right = (
-        packed.selectExpr("user_id", f"page AS {end}_page", f"entries.slot AS {end}_slots", f"entries.value AS {end}_values")
-        for end in ("left", "right")
-    )
-    upper_half = left.join(right, "user_id").filter("left_page <= right_page")
-    return upper_half.withColumn("shard", F.pmod(F.xxhash64("user_id"), F.lit(n_shards))).drop("user_id")
-
-
-def _tile_leaders(page_pairs: DataFrame, pages: Pages, side: int, n_shards: int, n_places: int, min_common: int) -> DataFrame:
-    def whole_tile(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _leaders(key, np.arange(side), _multiply(batches, side), n_places, min_common)
-
-    def partial_tile(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = _multiply(batches, side).reshape(side, -1)
-        columns = [*(pa.repeat(page, side) for page in key[:2]), np.arange(side), pa.array(list(sums))]
-        yield pa.record_batch(columns, names=[*_TILE, "slot", "sums"])
-
-    def whole_strip(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slots = np.arange(key[2].as_py(), side, n_shards)
-        sums = np.zeros((len(slots), 2 * side))
-        for batch in batches:
-            for slot, partial in zip(batch["slot"].to_pylist(), as_matrix(batch["sums"]), strict=True):
-                sums[slot // n_shards] += partial
-        yield from _leaders(key, slots, sums.reshape(len(slots), 2, side), n_places, min_common)
-
-    # The rows are light and the work on them heavy, so don't let their size choose the number of tasks.
-    n_groups = n_shards * math.comb(pages.n_pages + 1, 2)
-    tiles = page_pairs.repartition(2 * n_groups, *_TILE, "shard").groupBy(*_TILE, "shard")
-    if n_shards == 1:
-        return tiles.applyInArrow(whole_tile, _LEADERS)
-    partial = tiles.applyInArrow(partial_tile, "left_page int, right_page int, slot bigint, sums array<double>")
-    return partial.withColumn("strip", F.col("slot") % n_shards).groupBy(*_TILE, "strip").applyInArrow(whole_strip, _LEADERS)
-
-
-def _multiply(batches: Iterator[pa.RecordBatch], side: int) -> np.ndarray:
+@dataclass(frozen=True)
+class _Tiling:
+    """Movies have a ``page`` and a ``slot`` below ``side``. The product is symmetric, so half of its tiles will do."""
+
+    n_pages: int
+    side: int
+    n_shards: int
+    n_places: int
+    min_common: int
+
+    def leaders(self, entries: DataFrame) -> DataFrame:
+        """Every movie's best neighbours on each page."""
+
+        def whole_tile(key: _Key, batches: _Batches) -> _Batches:
+            yield from self._pick(key, np.arange(self.side), _multiply(batches, self.side))
+
+        def partial_tile(key: _Key, batches: _Batches) -> _Batches:
+            rows = pa.array(list(_multiply(batches, self.side).reshape(self.side, -1)))
+            pages = (pa.repeat(page, self.side) for page in key[:2])
+            yield pa.record_batch([*pages, np.arange(self.side), rows], names=[*_TILE, "slot", "sums"])
+
+        def whole_strip(key: _Key, batches: _Batches) -> _Batches:
+            slots = np.arange(key[2].as_py(), self.side, self.n_shards)
+            sums = np.zeros((len(slots), 2 * self.side))
+            for batch in batches:
+                for slot, row in zip(batch["slot"].to_pylist(), as_matrix(batch["sums"]), strict=True):
+                    sums[slot // self.n_shards] += row
+            yield from self._pick(key, slots, sums.reshape(len(slots), 2, self.side))
+
+        # The rows are light and the work on them heavy, so don't let their size choose the number of tasks.
+        n_groups = self.n_shards * math.comb(self.n_pages + 1, 2)
+        tiles = self._contributions(entries).repartition(2 * n_groups, *_TILE, "shard").groupBy(*_TILE, "shard")
+        if self.n_shards == 1:
+            return tiles.applyInArrow(whole_tile, _LEADERS)
+        partial_rows = tiles.applyInArrow(partial_tile, _PARTIAL_ROWS)
+        strips = partial_rows.withColumn("strip", F.col("slot") % self.n_shards).groupBy(*_TILE, "strip")
+        return strips.applyInArrow(whole_strip, _LEADERS)
+
+    def _contributions(self, entries: DataFrame) -> DataFrame:
+        """One row per user and tile that they add to, with their entries on its two pages. No list outgrows a page."""
+        entry = F.struct("slot", (F.col("resid") / F.col("norm")).alias("value"))
+        packed = entries.groupBy("user_id", "page").agg(F.collect_list(entry).alias("entries"))
+        columns = packed.select("user_id", "page", "entries.slot", "entries.value")
+        left = columns.toDF("user_id", "left_page", "left_slots", "left_values")
+        right = columns.toDF("user_id", "right_page", "right_slots", "right_values")
+        upper_half = left.join(right, "user_id").filter("left_page <= right_page")
+        return upper_half.withColumn("shard", F.pmod(F.xxhash64("user_id"), F.lit(self.n_shards))).drop("user_id")
+
+    def _pick(self, key: _Key, slots: np.ndarray, sums: np.ndarray) -> _Batches:
+        """The best entries of each finished row and, off the diagonal, of each column too."""
+        left_page, right_page = key[:2]
+        on_diagonal = left_page == right_page
+        similarity, n_common = sums[:, 0], sums[:, 1]
+        scores = np.round(similarity, SCORE_DECIMALS)
+        scores[(scores <= 0) | (n_common < self.min_common)] = -np.inf
+        if on_diagonal:
+            scores[np.arange(len(slots)), slots] = -np.inf
+
+        def entries(rows: np.ndarray, columns: np.ndarray, mirrored: bool) -> pa.RecordBatch:
+            left = [pa.repeat(left_page, len(rows)), slots[rows].astype(np.int32)]
+            right = [pa.repeat(right_page, len(rows)), columns.astype(np.int32)]
+            figures = [n_common[rows, columns].astype(np.int64), similarity[rows, columns]]
+            return pa.record_batch(
+                (right + left if mirrored else left + right) + figures,
+                names=["page", "slot", "neighbour_page", "neighbour_slot", "n_common", "similarity"],
+            )
+
+        yield entries(*row_leaders(scores, self.n_places), mirrored=False)
+        if not on_diagonal:
+            columns, rows = row_leaders(scores.T, self.n_places)
+            yield entries(rows, columns, mirrored=True)
+
+
+def _multiply(batches: _Batches, side: int) -> np.ndarray:
     """Per left slot, two rows over the right slots: the summed products, and the number of common users."""
     tile = np.zeros((side, 2, side))
     for batch in batches:
         left_slots, left_values = list_values(batch["left_slots"]), list_values(batch["left_values"])
         right_slots, right_values = list_values(batch["right_slots"]), list_values(batch["right_values"])
-        owners = np.repeat(np.arange(len(batch)), list_lengths(batch["left_slots"]))
+        left_users = np.repeat(np.arange(len(batch)), list_lengths(batch["left_slots"]))
         right_lengths = list_lengths(batch["right_slots"])
         right_ends = np.cumsum(right_lengths)
         by_slot = np.argsort(left_slots, kind="stable")
         slots, starts = np.unique(left_slots[by_slot], return_index=True)
         for slot, entries in zip(slots, np.split(by_slot, starts[1:]), strict=True):
-            lengths = right_lengths[owners[entries]]
-            theirs = np.repeat(right_ends[owners[entries]] - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
-            partners = right_slots[theirs]
-            tile[slot, 0] += np.bincount(partners, np.repeat(left_values[entries], lengths) * right_values[theirs], side)
+            users = left_users[entries]
+            lengths = right_lengths[users]
+            # The positions of all right-hand entries of the users who rated this slot's movie.
+            theirs = np.repeat(right_ends[users] - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
+            partners, products = right_slots[theirs], np.repeat(left_values[entries], lengths) * right_values[theirs]
+            tile[slot, 0] += np.bincount(partners, products, minlength=side)
             tile[slot, 1] += np.bincount(partners, minlength=side)
     return tile
-
-
-def _leaders(
-    key: tuple[pa.Scalar, ...], slots: np.ndarray, sums: np.ndarray, n_places: int, min_common: int
-) -> Iterator[pa.RecordBatch]:
-    """The best entries of each row of a finished strip and, off the diagonal, of each column too."""
-    left_page, right_page = key[:2]
-    similarity, n_common = sums[:, 0], sums[:, 1]
-    scores = np.round(similarity, SCORE_DECIMALS)
-    scores[(scores <= 0) | (n_common < min_common)] = -np.inf
-    if left_page == right_page:
-        scores[np.arange(len(slots)), slots] = -np.inf
-    for mirrored in (False,) if left_page == right_page else (False, True):
-        rows, columns = row_leaders(scores.T, n_places)[::-1] if mirrored else row_leaders(scores, n_places)
-        left = [pa.repeat(left_page, len(rows)), slots[rows].astype(np.int32)]
-        right = [pa.repeat(right_page, len(rows)), columns.astype(np.int32)]
-        yield pa.record_batch(
-            [*(right + left if mirrored else left + right), n_common[rows, columns].astype(np.int64), similarity[rows, columns]],
-            names=["page", "slot", "neighbour_page", "neighbour_slot", "n_common", "similarity"],
-        )

@@ -44,7 +44,8 @@ class CurrentRatings:
     def changes(events: DataFrame) -> DataFrame:
         """Retractions, and ratings that are finite, as rows of this table."""
         effective = events.filter(is_kind(RETRACT) | (is_kind(RATE) & is_finite()))
-        return effective.withColumn("rating", F.when(is_kind(RATE), F.col("rating"))).select(*RATING_COLUMNS, "event_id")
+        rating = F.when(is_kind(RATE), F.col("rating"))
+        return effective.withColumn("rating", rating).select(*RATING_COLUMNS, "event_id")
 
     def start_from(self, ratings: DataFrame) -> None:
         """Fill the table from a rating log, unless that has been done."""

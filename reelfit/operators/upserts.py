@@ -37,7 +37,8 @@ class UpsertTable:
         changes = replace(version, parts=version.parts[1:]).read()
         changed = changes.select(*self.keys)
         contenders = base.join(changed, list(self.keys), "left_semi").unionByName(changes)
-        return self.latest(contenders).unionByName(base.join(changed, list(self.keys), "left_anti")).select(*base.columns)
+        untouched = base.join(changed, list(self.keys), "left_anti")
+        return self.latest(contenders).unionByName(untouched).select(*base.columns)
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
         """The winning rows of just the keys in ``wanted``, which has this table's columns."""

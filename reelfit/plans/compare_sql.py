@@ -10,7 +10,8 @@ _PARTITIONS = f"""
 partitions AS MATERIALIZED (
     SELECT * EXCLUDE (drawn, warm), 'validation' AS subset FROM first_draw WHERE warm
     UNION ALL
-    SELECT * EXCLUDE (drawn, warm), CASE WHEN warm THEN 'test' WHEN drawn THEN 'dropped' ELSE 'train' END FROM second_draw
+    SELECT * EXCLUDE (drawn, warm), CASE WHEN warm THEN 'test' WHEN drawn THEN 'dropped' ELSE 'train' END
+    FROM second_draw
 ),
 keyed AS MATERIALIZED ({with_keys("partitions")}),
 train AS (FROM keyed WHERE subset = 'train'),

@@ -4,7 +4,10 @@ from reelfit.plans.shared_sql import MOVIE_GENRES, RATED_AT, TRAIN
 
 
 def _activity(key: str) -> str:
-    return f"SELECT {key}, count(*) AS n_ratings, row_number() OVER (ORDER BY n_ratings DESC, {key}) AS place FROM ratings GROUP BY 1"
+    return f"""
+    SELECT {key}, count(*) AS n_ratings, row_number() OVER (ORDER BY n_ratings DESC, {key}) AS place
+    FROM ratings
+    GROUP BY {key}"""
 
 
 def histogram(source: str, entity: str, width: int) -> str:
@@ -12,7 +15,8 @@ def histogram(source: str, entity: str, width: int) -> str:
     return f"""
     WITH counts AS (SELECT count(*) AS n FROM {source} GROUP BY {entity}_id),
     binned AS (
-        SELECT ceil(n / {width} - 0.5)::BIGINT + (n = min(n) OVER () AND n % {width} = {width // 2})::INT AS bin FROM counts
+        SELECT ceil(n / {width} - 0.5)::BIGINT + (n = min(n) OVER () AND n % {width} = {width // 2})::INT AS bin
+        FROM counts
     ),
     bins AS (SELECT unnest(generate_series(min(bin), max(bin))) AS bin FROM binned)
     SELECT bins.bin * {width} AS bin_centre, count(binned.bin) AS n_{entity}s, sqrt(count(binned.bin)) AS height
@@ -27,8 +31,8 @@ def volume(source: str, grain: str) -> str:
 
 DATASET_PROFILE_SQL = """
 SELECT count(*) AS n_rows, count(DISTINCT user_id) AS n_users, count(DISTINCT movie_id) AS n_movies,
-    count(*) FILTER (rating IS NULL OR isnan(rating)) AS n_missing, avg(rating) FILTER (isfinite(rating)) AS mean_rating,
-    min(ts) AS first_ts, max(ts) AS last_ts
+    count(*) FILTER (rating IS NULL OR isnan(rating)) AS n_missing,
+    avg(rating) FILTER (isfinite(rating)) AS mean_rating, min(ts) AS first_ts, max(ts) AS last_ts
 FROM ratings
 """
 

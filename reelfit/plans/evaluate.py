@@ -12,7 +12,7 @@ from reelfit.plans.inputs import Inputs
 
 
 def probe_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the movie and user model on withheld ratings, and count the rows it can't score instead of skipping them."""
+    """Measure the movie and user model on withheld ratings, counting the rows that it can't score."""
     inputs = Inputs(spark, data_dir)
     return diagnostics.coverage(inputs.model(n_effects=2).predict(inputs.withheld))
 

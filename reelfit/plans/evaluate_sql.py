@@ -43,14 +43,19 @@ _STAGES = " UNION ALL ".join(
     for depth in range(6)
 )
 
-STAGEWISE_ERRORS_SQL = f"WITH {TRAIN_AND_TEST}, {model(5, 4.75)}, {model(5, 4.75, score='train', name='fitted')} {_STAGES}"
+STAGEWISE_ERRORS_SQL = f"""
+WITH {TRAIN_AND_TEST}, {model(5, 4.75)}, {model(5, 4.75, score="train", name="fitted")}
+{_STAGES}
+"""
 
 ERROR_BY_SUPPORT_SQL = f"""
 WITH {TRAIN_AND_TEST}, {model(2, "SELECT unnest([0, 4.7]::DOUBLE[]) AS penalty")},
 supported AS (
-    SELECT 'movie' AS entity, n_ratings, penalty, rating - p2 AS error FROM fit JOIN fit_movie_id USING (penalty, movie_id)
+    SELECT 'movie' AS entity, n_ratings, penalty, rating - p2 AS error
+    FROM fit JOIN fit_movie_id USING (penalty, movie_id)
     UNION ALL
-    SELECT 'user', n_ratings, penalty, rating - p2 FROM fit JOIN fit_user_id USING (penalty, user_id)
+    SELECT 'user', n_ratings, penalty, rating - p2
+    FROM fit JOIN fit_user_id USING (penalty, user_id)
 )
 SELECT entity, (10 ** floor(log10(n_ratings + 0.5)))::BIGINT AS band, count(*) FILTER (penalty = 0) AS n_test,
     sqrt(avg(error * error) FILTER (penalty = 0)) AS plain_rmse,

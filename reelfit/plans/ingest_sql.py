@@ -9,7 +9,7 @@ SELECT file_name, line_no, raw_line, reason FROM checked WHERE reason IS NOT NUL
 
 READ_MOVIES_SQL = f"WITH {PARSED_MOVIE_LINES} FROM listings"
 
-ENRICH_RATINGS_SQL = "SELECT user_id, movie_id, rating, ts, title, genres FROM ratings LEFT JOIN movies USING (movie_id)"
+ENRICH_RATINGS_SQL = "SELECT ratings.*, title, genres FROM ratings LEFT JOIN movies USING (movie_id)"
 
 CALENDAR_FEATURES_SQL = f"""
 SELECT *, {RATED_AT} AS rated_at, year(rated_at)::INT AS rating_year, month(rated_at)::INT AS rating_month FROM ratings

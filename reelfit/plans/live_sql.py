@@ -6,7 +6,8 @@ _STANDING = f"""{EFFECTIVE_EVENTS},
 standing AS (
     SELECT user_id, movie_id, rating, ts, event_id
     FROM effective_events
-    QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY ts DESC, event_id DESC) = 1 AND event_kind = 'rate'
+    QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY ts DESC, event_id DESC) = 1
+        AND event_kind = 'rate'
 )"""
 
 _RATED = "rated AS (SELECT DISTINCT * FROM rating_feed WHERE event_kind = 'rate' AND isfinite(rating))"
@@ -66,7 +67,8 @@ GROUP BY 1
 STREAM_ANSWER_REQUESTS_SQL = f"""
 WITH {TRAIN},
 candidates AS (
-    FROM (SELECT request_id, user_id, movie_id FROM recommendation_requests, movies) ANTI JOIN ratings USING (user_id, movie_id)
+    FROM (SELECT request_id, user_id, movie_id FROM recommendation_requests, movies)
+    ANTI JOIN ratings USING (user_id, movie_id)
 ),
 {model(2, 4.7, score="candidates")}
 SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY round(e1, 9) DESC, movie_id)::INT AS place,

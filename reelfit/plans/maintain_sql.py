@@ -10,7 +10,9 @@ winners AS (
         UNION ALL BY NAME
         SELECT *, 'feed' AS origin FROM effective_events
     )
-    QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY ts DESC, event_id DESC NULLS LAST, rating DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id, movie_id ORDER BY ts DESC, event_id DESC NULLS LAST, rating DESC
+    ) = 1
 )
 SELECT user_id, movie_id, rating, ts, origin FROM winners WHERE event_kind = 'rate'
 """

@@ -15,14 +15,20 @@ SELECT user_id, movie_id, rating, ts, if(warm, 'test', 'train') AS subset FROM s
 
 _MARKED = f"""{TRAIN},
 marked AS (
-    SELECT *, user_id IN (SELECT user_id FROM train) AS user_known, movie_id IN (SELECT movie_id FROM train) AS movie_known
+    SELECT *,
+        user_id IN (SELECT user_id FROM train) AS user_known,
+        movie_id IN (SELECT movie_id FROM train) AS movie_known
     FROM probe_ratings
 )"""
 
-WARM_PROBE_ROWS_SQL = f"WITH {_MARKED} SELECT user_id, movie_id, rating, ts FROM marked WHERE user_known AND movie_known"
+WARM_PROBE_ROWS_SQL = f"""
+WITH {_MARKED}
+SELECT user_id, movie_id, rating, ts FROM marked WHERE user_known AND movie_known
+"""
 
 COLD_PROBE_ROWS_SQL = f"""
 WITH {_MARKED}
-SELECT user_id, movie_id, rating, ts, CASE WHEN movie_known THEN 'user' WHEN user_known THEN 'movie' ELSE 'both' END AS unseen
+SELECT user_id, movie_id, rating, ts,
+    CASE WHEN movie_known THEN 'user' WHEN user_known THEN 'movie' ELSE 'both' END AS unseen
 FROM marked WHERE NOT (user_known AND movie_known)
 """

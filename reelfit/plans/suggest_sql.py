@@ -1,4 +1,4 @@
-"""What the exact jobs in ``suggest`` return, in DuckDB SQL. These try every candidate, so they suit small tables only."""
+"""What the exact jobs in ``suggest`` return, in DuckDB SQL that tries every candidate and suits small tables only."""
 
 from reelfit.plans.shared_sql import MOVIE_GENRES, TRAIN, model
 
@@ -14,7 +14,11 @@ favourites AS (
 _RECOMMENDED = f"""{_FAVOURITES},
 candidates AS (
     SELECT user_id, movie_id, genres
-    FROM (SELECT user_id, movie_id FROM favourites JOIN movie_genres USING (genre) EXCEPT SELECT user_id, movie_id FROM ratings)
+    FROM (
+        SELECT user_id, movie_id FROM favourites JOIN movie_genres USING (genre)
+        EXCEPT
+        SELECT user_id, movie_id FROM ratings
+    )
     JOIN movies USING (movie_id)
 ),
 {model(3, 4.7, score="candidates")},
@@ -39,7 +43,8 @@ RECOMMEND_MOVIES_SQL = f"WITH {_RECOMMENDED} FROM recommended"
 RECOMMENDATION_HIT_RATE_SQL = f"""
 WITH {_RECOMMENDED},
 liked AS (
-    SELECT user_id, movie_id FROM probe_ratings WHERE isfinite(rating) AND rating >= 4 AND user_id IN (SELECT user_id FROM train)
+    SELECT user_id, movie_id FROM probe_ratings
+    WHERE isfinite(rating) AND rating >= 4 AND user_id IN (SELECT user_id FROM train)
     EXCEPT
     SELECT user_id, movie_id FROM ratings
 ),
@@ -65,7 +70,7 @@ GROUP BY movie_id
 SIMILAR_MOVIES_SQL = f"""
 WITH {TRAIN}, {model(2, 4.7, score="train")},
 residuals AS (SELECT user_id, movie_id, avg(rating - p2) AS resid FROM fit GROUP BY user_id, movie_id),
-scaled AS (SELECT *, sqrt(sum(resid * resid) OVER (PARTITION BY movie_id)) AS norm FROM residuals QUALIFY norm > 0),
+scaled AS (SELECT *, sqrt(sum(resid * resid) OVER (PARTITION BY movie_id)) AS norm FROM residuals QUALIFY norm > 1e-9),
 neighbours AS (
     SELECT a.movie_id, b.movie_id AS neighbour_id, count(*) AS n_common,
         sum(a.resid * b.resid) / any_value(a.norm * b.norm) AS similarity
@@ -73,7 +78,8 @@ neighbours AS (
     GROUP BY 1, 2
     HAVING n_common >= 5 AND round(similarity, 9) > 0
 )
-SELECT movie_id, row_number() OVER (PARTITION BY movie_id ORDER BY round(similarity, 9) DESC, neighbour_id)::INT AS place,
+SELECT movie_id,
+    row_number() OVER (PARTITION BY movie_id ORDER BY round(similarity, 9) DESC, neighbour_id)::INT AS place,
     neighbour_id, n_common, similarity
 FROM neighbours
 QUALIFY place <= 10

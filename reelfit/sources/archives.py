@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelfit.session import ship_with_tasks
-from reelfit.sources import files
 from reelfit.sources.tables import small_table
 
 ship_with_tasks(__name__)
@@ -61,7 +60,7 @@ def read_zip_folder(spark: SparkSession, folder: str) -> DataFrame:
     """
     scan = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
     found = scan.select(F.substring_index("path", "/", -1).alias("archive_name"), F.col("content").alias("zip_bytes"))
-    names = [(unquote(uri.rpartition("/")[2]),) for uri in files.input_files(scan)]
+    names = [(unquote(uri.rpartition("/")[2]),) for uri in scan.inputFiles()]
     empty = small_table(spark, names, "archive_name string").subtract(found.select("archive_name"))
     return found.unionByName(empty, allowMissingColumns=True)
 

@@ -43,13 +43,14 @@ class Version:
         return replace(self, notes=notes)
 
 
-@dataclass(frozen=True)
+@dataclass
 class StoredTable:
     """A table in a folder, with one writer at a time and any number of readers."""
 
     spark: SparkSession
     path: str
     partition_by: Sequence[str] = ()
+    _highest_seen: int = field(default=0, init=False, repr=False, compare=False)
 
     def folder(self, number: int) -> str:
         """Where one write puts its files."""
@@ -57,7 +58,7 @@ class StoredTable:
 
     def current(self) -> Version | None:
         """The last committed version, if there is one."""
-        for number in sorted(self._numbers(), reverse=True):
+        for number in range(self._highest_number(), 0, -1):
             path = f"{self.folder(number)}/{MANIFEST}"
             if files.exists(self.spark, path):
                 found = files.read_json(self.spark, path)
@@ -77,7 +78,7 @@ class StoredTable:
 
     def draft(self, rows: DataFrame, on_top_of: Version | None = None) -> Version:
         """Write ``rows``, alone or in addition to an earlier version. Readers see them after ``commit``."""
-        number = max(self._numbers(), default=0) + 1
+        number = self._highest_number() + 1
         rows.write.partitionBy(*self.partition_by).parquet(self.folder(number))
         return Version(self, (*(on_top_of.parts if on_top_of else ()), number), rows.schema)
 
@@ -85,6 +86,11 @@ class StoredTable:
         """Replace the table's rows, and return them as stored."""
         return self.draft(rows).commit(**notes).read()
 
-    def _numbers(self) -> list[int]:
-        matches = (re.fullmatch(r"version=(\d+)", name) for name in files.list_names(self.spark, self.path))
-        return [int(match[1]) for match in matches if match]
+    def _highest_number(self) -> int:
+        """List the folder once and then only look ahead, so a stream doesn't slow down as its versions pile up."""
+        if not self._highest_seen:
+            matches = (re.fullmatch(r"version=(\d+)", name) for name in files.list_names(self.spark, self.path))
+            self._highest_seen = max((int(match[1]) for match in matches if match), default=0)
+        while files.exists(self.spark, self.folder(self._highest_seen + 1)):
+            self._highest_seen += 1
+        return self._highest_seen

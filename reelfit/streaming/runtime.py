@@ -4,6 +4,8 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -32,8 +34,18 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 
 def once_each(events: DataFrame) -> DataFrame:
-    """Let each ``event_id`` through once. There is no watermark, because a copy may come any time later."""
-    return events.dropDuplicates(["event_id"])
+    """Let each ``event_id`` through once. There is no watermark, because a copy may come any time later.
+
+    On a stream, Spark shuffles every copy to the task that owns the id. So copies that lie close
+    together are dropped first, and a storm of one event can't swamp that task.
+    """
+
+    def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_rows = np.unique(batch["event_id"], return_index=True)
+            yield batch.take(first_rows)
+
+    return events.mapInArrow(without_nearby_copies, events.schema).dropDuplicates(["event_id"])
 
 
 @dataclass(frozen=True)
@@ -73,7 +85,8 @@ class Sink:
     def replace(self, summary: DataFrame, name: str) -> LiveTable:
         """Publish the whole of a small aggregate after every batch."""
         table = StoredTable(summary.sparkSession, self.path(name))
-        return LiveTable(self.for_each_batch(summary, "complete", lambda rows, _: table.draft(rows).commit()), table.read)
+        query = self.for_each_batch(summary, "complete", lambda rows, _: table.draft(rows).commit())
+        return LiveTable(query, table.read)
 
     def for_each_batch(self, stream: DataFrame, mode: str, write: Callable[[DataFrame, int], object]) -> StreamingQuery:
         """Call ``write`` with every batch and its number. After a stop it may get the last batch again."""

@@ -13,11 +13,10 @@ from reelfit.streaming.runtime import LiveTable, Sink, once_each
 
 
 def score_events(events: DataFrame, model: EffectModel, sink: Sink) -> LiveTable:
-    """Append every ``rate`` event with a ``prediction`` from the effects that exist, and the ``n_unseen`` that don't."""
-    scored = model.attach(once_each(events.filter(is_kind(RATE)))).select(
-        "event_id", "user_id", "movie_id", "rating", model.n_unseen().alias("n_unseen"), model.fallback().alias("prediction")
-    )
-    return sink.append(scored, "scored")
+    """Append every ``rate`` event with a ``prediction`` from the effects that exist; ``n_unseen`` counts the rest."""
+    scores = {"n_unseen": model.n_unseen(), "prediction": model.fallback()}
+    scored = model.attach(once_each(events.filter(is_kind(RATE)))).withColumns(scores)
+    return sink.append(scored.select("event_id", "user_id", "movie_id", "rating", *scores), "scored")
 
 
 def monitor_error(events: DataFrame, model: EffectModel, sink: Sink) -> LiveTable:

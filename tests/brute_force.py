@@ -21,7 +21,8 @@ def read(data_dir: str, name: str) -> pd.DataFrame:
 
 def train_and_test(data_dir: str) -> tuple[pd.DataFrame, pd.DataFrame]:
     """The log's finite rows, and the finite withheld rows whose movie and user are among them."""
-    train, probe = (rows[np.isfinite(rows.rating)] for rows in (read(data_dir, "ratings"), read(data_dir, "probe_ratings")))
+    tables = read(data_dir, "ratings"), read(data_dir, "probe_ratings")
+    train, probe = (rows[np.isfinite(rows.rating)] for rows in tables)
     return train, probe[probe.movie_id.isin(train.movie_id) & probe.user_id.isin(train.user_id)]
 
 
@@ -42,6 +43,8 @@ def rmse(actual, predicted) -> float:
     return float(np.sqrt(np.mean(np.square(np.asarray(actual) - np.asarray(predicted)))))
 
 
-def held_out_rmse(train: pd.DataFrame, test: pd.DataFrame, penalty: float, keys: Sequence[str] = MOVIE_AND_USER) -> float:
+def held_out_rmse(
+    train: pd.DataFrame, test: pd.DataFrame, penalty: float, keys: Sequence[str] = MOVIE_AND_USER
+) -> float:
     """The error on ``test`` of a fit on ``train``."""
     return rmse(test.rating, predict(train, test, penalty, keys))

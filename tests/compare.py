@@ -26,7 +26,8 @@ def run_sql(sql: str, data_dir: str, **other_tables: pa.Table) -> pa.Table:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = TOLERANCE) -> None:
     """Both tables have the same columns, types and rows, in any order. Null and NaN differ."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     actual, expected = _sorted(actual), _sorted(expected)
     for name in actual.column_names:

@@ -38,8 +38,8 @@ GENRES = (
     "Crime|",
     "drama",
     " Drama ",
-    "Mélo|Mélo",
-    "\U0001f3ac|Ａ",
+    "Me\u0301lo|M\u00e9lo",
+    "\U0001f3ac|\uff21",
     "",
     None,
 )
@@ -58,7 +58,7 @@ RATING_LINES = (
     "1::10::4",
     "1::10::4::5::web",
     "1:::10::4::5",
-    "1::１０::4::5",
+    "1::\uff11\uff10::4::5",
     "1000000000000000000::10::4::5",
     "\t1::10::4::5",
     "1::10::-1::5",
@@ -68,7 +68,7 @@ RATING_LINES = (
     '1::10::"4"::5',
     "1::10::4::",
     "1::10::4::1600000000000",
-    "1::10::4::5 ",
+    "1::10::4::5\u2028",
 )
 
 MOVIE_LINES = (
@@ -112,7 +112,7 @@ def zip_of(members: dict[str, bytes | str], compression: int = zipfile.ZIP_DEFLA
 
 
 def awkward_tables() -> dict[str, list]:
-    """Tables with missing and infinite ratings, extreme ids, odd text, and one row whose copies are a third of the log."""
+    """Tables with missing ratings, extreme ids, odd text, and one row whose copies are a third of the log."""
     chance = random.Random(7)
     users, movie_ids = [*range(1, 40), -5, LARGEST_ID], [*range(1, 46), 999, LARGEST_ID]
 
@@ -142,11 +142,12 @@ def awkward_tables() -> dict[str, list]:
     feed += chance.choices(feed, k=60)
     chance.shuffle(feed)
 
+    movies = [(movie, f"Film {movie}" if movie % 9 else None, GENRES[movie % len(GENRES)]) for movie in range(1, 61)]
     askers = [1, 1, 2, 300, 600, None, None, LARGEST_ID]
     return {
         "ratings": ratings,
         "probe_ratings": probe,
-        "movies": [(movie, f"Film {movie}" if movie % 9 else None, GENRES[movie % len(GENRES)]) for movie in range(1, 61)],
+        "movies": movies,
         "rating_lines": [(name, *line) for name in ("a.dat", "b.dat") for line in enumerate(RATING_LINES, start=1)],
         "movie_lines": list(enumerate(MOVIE_LINES, start=1)),
         "rating_feed": feed,

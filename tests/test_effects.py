@@ -70,8 +70,9 @@ def test_effects_at_penalty_one(path, key, expected):
 def test_errors_after_each_effect(path, held_out):
     n_test, errors = squared_errors(path, held_out, [1, 2, 3, 4, 5])
     assert n_test == 3
-    assert [math.sqrt(row[0]) for row in errors[:2]] == pytest.approx([0.540062, 0.612845], abs=1e-6)
-    assert [math.sqrt(row[1]) for row in errors] == pytest.approx([0.259094, 0.131914, 0.401593, 0.499672, 0.514938], abs=1e-6)
+    plain, regularized = ([math.sqrt(row[index]) for row in errors] for index in (0, 1))
+    assert plain[:2] == pytest.approx([0.540062, 0.612845], abs=1e-6)
+    assert regularized == pytest.approx([0.259094, 0.131914, 0.401593, 0.499672, 0.514938], abs=1e-6)
 
 
 def test_predictions_are_not_clipped(train, held_out):
@@ -120,7 +121,8 @@ def test_fitting_refuses_a_missing_rating(spark, rating):
 
 
 @pytest.mark.parametrize(
-    ("keys", "penalty"), [([], 1), (["user_id", "user_id"], 1), (["user_id"], -1), (["user_id"], math.nan), (["genres"], 1)]
+    ("keys", "penalty"),
+    [([], 1), (["user_id", "user_id"], 1), (["user_id"], -1), (["user_id"], math.nan), (["genres"], 1)],
 )
 def test_fitting_refuses_bad_settings(train, keys, penalty):
     with pytest.raises(ValueError):
@@ -140,4 +142,5 @@ def test_saving_and_loading_change_no_prediction(spark, train, held_out, tmp_pat
 def test_the_estimator_works_with_mllib(train, held_out):
     estimator = AdditiveEffects(labelCol="stars")
     fitted = Pipeline(stages=[estimator]).fit(train.withColumnRenamed("rating", "stars"), {estimator.penalty: 1.0})
-    assert RegressionEvaluator(labelCol="rating").evaluate(fitted.transform(held_out)) == pytest.approx(0.131914, abs=1e-6)
+    error = RegressionEvaluator(labelCol="rating").evaluate(fitted.transform(held_out))
+    assert error == pytest.approx(0.131914, abs=1e-6)

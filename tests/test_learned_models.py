@@ -37,18 +37,20 @@ def test_blend_weights_reach_the_least_squares_error(spark, data_dir):
     members = np.column_stack([brute_force.predict(train, test, *member) for member in settings])
     differences = members[:, :3] - members[:, 3:]
     best = members[:, 3] + differences @ np.linalg.lstsq(differences, test.rating - members[:, 3])[0]
+    lowest_error = brute_force.rmse(test.rating, best)
 
     blend = tune.blend_weights(spark, data_dir).toPandas().sort_values("pred_index")
     assert blend.weight.sum() == pytest.approx(1)
-    assert brute_force.rmse(test.rating, members @ blend.weight) == pytest.approx(brute_force.rmse(test.rating, best), abs=1e-10)
-    np.testing.assert_allclose(blend.blend_rmse, brute_force.rmse(test.rating, best), rtol=1e-10)
+    assert brute_force.rmse(test.rating, members @ blend.weight) == pytest.approx(lowest_error, abs=1e-10)
+    np.testing.assert_allclose(blend.blend_rmse, lowest_error, rtol=1e-10)
     np.testing.assert_allclose(blend.member_rmse, [brute_force.rmse(test.rating, member) for member in members.T])
 
 
 @pytest.mark.concurrent
 def test_bootstrap_intervals_match_resampling_the_rows(spark, medium_dir):
     genres = brute_force.read(medium_dir, "movies").set_index("movie_id").genres
-    train, test = (rows.assign(genres=rows.movie_id.map(genres).fillna("|none|")) for rows in brute_force.train_and_test(medium_dir))
+    sides = brute_force.train_and_test(medium_dir)
+    train, test = (rows.assign(genres=rows.movie_id.map(genres).fillna("|none|")) for rows in sides)
     keys = ["movie_id", "user_id", "genres", "rating_year", "rating_month"]
     squared = np.column_stack([(test.rating - brute_force.predict(train, test, 4.75, keys[:n])) ** 2 for n in (4, 5)])
 

@@ -74,7 +74,8 @@ def test_catalogue_lines_keep_quotes_and_further_delimiters(spark):
 
 def test_text_files_end_lines_only_at_line_feeds(spark, tmp_path):
     folder = folder_with(tmp_path / "in", {"a b+c%.dat": b"one\r\n\ntwo\rthree\nlast"})
-    assert rows_of(read_line_files(spark, folder)) == Counter(("a b+c%.dat", line) for line in ["one", "", "two\rthree", "last"])
+    lines = ["one", "", "two\rthree", "last"]
+    assert rows_of(read_line_files(spark, folder)) == Counter(("a b+c%.dat", line) for line in lines)
 
 
 def test_every_line_of_a_rating_file_is_loaded_or_quarantined(spark, tmp_path):
@@ -92,7 +93,7 @@ def test_every_line_of_a_rating_file_is_loaded_or_quarantined(spark, tmp_path):
 
 
 def test_lines_survive_a_round_trip_through_many_blocks(spark, tmp_path):
-    lines = [f"{number}::é\r世" if number % 7 else "" for number in range(30_000)] + ["x" * 2 * BLOCK_BYTES, "end"]
+    lines = [f"{number}::\u00e9\r\u4e16" if number % 7 else "" for number in range(30_000)] + ["x" * 2 * BLOCK_BYTES, "end"]
     content = zip_of({RATINGS_MEMBER: "\r\n".join(lines), MOVIES_MEMBER: "only\n"})
     found = ingest.read_archive_lines(spark, folder_with(tmp_path / "in", {"big.zip": content}))
     expected = [(MOVIES_MEMBER, 1, "only"), *((RATINGS_MEMBER, *line) for line in enumerate(lines, start=1))]
@@ -101,7 +102,11 @@ def test_lines_survive_a_round_trip_through_many_blocks(spark, tmp_path):
 
 def test_loading_archives_joins_one_catalogue_and_quarantines_the_rest(spark, tmp_path):
     folder, output = folder_with(tmp_path / "in", ARCHIVES), str(tmp_path / "out")
-    ratings = [(1, 10, 4.0, 100, "New title", ""), (2, 20, None, 200, "Caf�", "B::more"), (3, 30, 5.0, 300, None, None)]
+    ratings = [
+        (1, 10, 4.0, 100, "New title", ""),
+        (2, 20, None, 200, "Caf\ufffd", "B::more"),
+        (3, 30, 5.0, 300, None, None),
+    ]
     expected = Counter((name, *row) for name in ("a.zip", "b copy.zip") for row in ratings)
     expected["c.zip", 4, 10, 3.0, 400, "New title", ""] = 1
     for _ in range(2):

@@ -38,6 +38,7 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, hot_key,
     entries = count_ratings(rows, "key").dropna().withColumn("value", F.col("key") * 2)
 
     joined = Lookup.store(entries if weighted else entries.drop("n_ratings"), "key").attach(rows, "value")
-    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("value").eqNullSafe(F.col("key") * 2))).collect()
+    is_right = F.col("value").eqNullSafe(F.col("key") * 2)
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count_if(is_right)).collect()
     assert sum(size for _, size in tasks) == 60_000
     assert max(size for _, size in tasks) < 12_000

@@ -36,5 +36,6 @@ def test_a_tally_finds_the_row_and_the_copy_at_each_position(many_tasks, local_r
 
 
 def test_a_null_never_comes_last(spark):
-    rows = small_table(spark, [(1, 5, None, "a"), (1, 5, 0, "b"), (1, 4, 9, "c")], "key int, ts int, event int, tag string")
+    versions = [(1, 5, None, "a"), (1, 5, 0, "b"), (1, 4, 9, "c")]
+    rows = small_table(spark, versions, "key int, ts int, event int, tag string")
     assert [row.tag for row in latest_per_key(rows, ["key"], ["ts", "event"]).collect()] == ["b"]

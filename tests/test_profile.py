@@ -29,7 +29,8 @@ def test_bins_include_their_upper_edge_and_the_first_its_lower(spark, counts, ex
 
 def test_a_single_year_has_no_deviation(spark):
     ratings = small_table(spark, zip([0, 1, 2, 40 * 86_400]), "ts bigint")
-    assert sorted(volume_spread(volume_by_grain(ratings)).collect()) == [("month", 2, 2.0, 2**0.5), ("year", 1, 4.0, None)]
+    spread = volume_spread(volume_by_grain(ratings))
+    assert sorted(spread.collect()) == [("month", 2, 2.0, 2**0.5), ("year", 1, 4.0, None)]
 
 
 def peeled(links, min_links):

@@ -44,7 +44,7 @@ LOGS = {
     "only copies": [(1, 1, 3.0, 0)] * 25,
     "an empty stratum": [(1, 1, 1.0, 0), (2, 2, 5.0, 0)],
     "one hash with many ratings": [(1, 1, number / 7, 0) for number in range(40)] * 2,
-    "continuous ratings": [(number % 97, -number, random.Random(number).gauss(3, 1), number) for number in range(12_000)],
+    "continuous ratings": [(ts % 97, -ts, random.Random(ts).gauss(3, 1), ts) for ts in range(12_000)],
 }
 
 

@@ -57,13 +57,15 @@ def test_a_repeated_catalogue_changes_nothing(spark, awkward_dir, tmp_path):
     second = maintain.merge_catalogue(spark, awkward_dir, str(tmp_path))
     assert {row.outcome for row in second.collect()} == {"unchanged", "kept"}
     assert stored.table.require() == stored
-    assert sorted(row.line_no for row in StoredTable(spark, str(tmp_path / "quarantine")).read().collect()) == [10, 11, 12]
+    quarantined = StoredTable(spark, str(tmp_path / "quarantine")).read()
+    assert sorted(row.line_no for row in quarantined.collect()) == [10, 11, 12]
 
 
 @pytest.mark.concurrent
 def test_movie_totals_take_a_batch_once_and_without_the_log(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "out")
-    maintain.refresh_movie_stats(spark, write_tables(tmp_path / "log", ratings=TABLES["ratings"], probe_ratings=[]), output)
+    log_only = write_tables(tmp_path / "log", ratings=TABLES["ratings"], probe_ratings=[])
+    maintain.refresh_movie_stats(spark, log_only, output)
     batch_only = write_tables(tmp_path / "batch", probe_ratings=TABLES["probe_ratings"])
     expected = run_sql(maintain_sql.REFRESH_MOVIE_STATS_SQL, awkward_dir)
     for _ in range(2):
