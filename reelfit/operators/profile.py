@@ -2,10 +2,10 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelfit.functions.ratings import RATING_COLUMNS, is_finite, is_missing, is_off_scale
+from reelfit.functions.ratings import RATING_COLUMNS, STAR_SCALE, is_finite, is_missing, is_off_scale
 from reelfit.operators.features import by_genre, with_keys
 from reelfit.operators.lookup import Lookup, count_ratings
 from reelfit.operators.ordering import with_position
@@ -89,6 +89,13 @@ def audit(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return totals.unpivot([], list(findings), "finding", "n_rows")
 
 
+def star_distribution(ratings: DataFrame) -> DataFrame:
+    """Per UTC year and rating on the star scale: ``n_ratings``, and their ``share`` of the year's such ratings."""
+    on_scale = ratings.filter(F.col("rating").isin(*STAR_SCALE))
+    counts = count_ratings(with_keys(on_scale, ["rating_year"]), "rating_year", "rating")
+    return counts.withColumn("share", F.col("n_ratings") / F.sum("n_ratings").over(Window.partitionBy("rating_year")))
+
+
 def activity(ratings: DataFrame, key: str) -> DataFrame:
     """Every value of ``key`` with its ``n_ratings`` and its ``place``, the most active first."""
     return with_position(count_ratings(ratings, key), [F.desc("n_ratings"), key], "place")

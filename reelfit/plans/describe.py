@@ -20,6 +20,11 @@ def audit_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.audit(inputs.ratings, inputs.table("movies"))
 
 
+def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each year's ratings spread over the star scale, which is the drift that a year effect absorbs."""
+    return profile.star_distribution(Inputs(spark, data_dir).ratings)
+
+
 def movie_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all movies by their number of ratings."""
     return profile.activity(Inputs(spark, data_dir).ratings, "movie_id")

@@ -49,6 +49,14 @@ UNION ALL
 SELECT 'rated_again', count(*) - count(DISTINCT (user_id, movie_id)) FROM distinct_rows
 """
 
+RATING_DISTRIBUTION_SQL = f"""
+SELECT year({RATED_AT})::INT AS rating_year, rating, count(*) AS n_ratings,
+    n_ratings / sum(n_ratings) OVER (PARTITION BY rating_year) AS share
+FROM ratings
+WHERE rating * 2 IN (FROM range(1, 11))
+GROUP BY 1, 2
+"""
+
 MOVIE_ACTIVITY_SQL = _activity("movie_id")
 
 USER_ACTIVITY_SQL = _activity("user_id")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelfit.functions.metrics import comparable
 from reelfit.operators import diagnostics
 from reelfit.operators.effects import DEFAULT_PENALTY
 from reelfit.operators.features import by_genre, with_keys
@@ -41,6 +42,13 @@ def error_by_genre_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.errors_by(by_genre(scored, inputs.catalogue), "genre", "rating_year")
 
 
+def error_by_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the recommending model's calibration: its error per predicted half star, also beyond the scale's ends."""
+    scored = Inputs(spark, data_dir).scored(n_effects=3)
+    half_star_below = F.floor(comparable("prediction") * 2) / 2
+    return diagnostics.errors_by(scored.withColumn("predicted_from", half_star_below), "predicted_from")
+
+
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the movie and user model's typical and worst absolute errors per year."""
     scored = with_keys(Inputs(spark, data_dir).scored(n_effects=2), ["rating_year"])

@@ -70,3 +70,11 @@ SELECT genre, rating_year, count(*) AS n_test, avg(rating - p2) AS mean_error, {
 FROM fit JOIN movie_genres USING (movie_id)
 GROUP BY genre, rating_year
 """
+
+ERROR_BY_PREDICTION_SQL = f"""
+WITH {TRAIN_AND_TEST}, {model(3, 4.7)}
+SELECT floor(round(p3, 9) * 2) / 2 AS predicted_from, count(*) AS n_test, avg(rating - p3) AS mean_error,
+    {rmse("p3")} AS rmse
+FROM fit
+GROUP BY 1
+"""

@@ -42,9 +42,13 @@ def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def factor_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every user a personal top ten of unrated movies from the latent-factor model."""
+    return _factor_recommendations(Inputs(spark, data_dir))
+
+
+def factor_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge the latent-factor recommendations by the same withheld likes as ``recommendation_hit_rate``."""
     inputs = Inputs(spark, data_dir)
-    model = fit_factors(inputs.train, inputs.model(n_effects=1, penalty=DEFAULT_PENALTY[2]))
-    return model.recommend(inputs.ratings, inputs.catalogue)
+    return recommend_quality.hit_rate(_factor_recommendations(inputs), inputs.ratings, inputs.withheld)
 
 
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +59,8 @@ def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _recommendations(inputs: Inputs) -> DataFrame:
     return recommend.recommend(inputs.model(n_effects=3), inputs.ratings, inputs.catalogue)
+
+
+def _factor_recommendations(inputs: Inputs) -> DataFrame:
+    model = fit_factors(inputs.train, inputs.model(n_effects=1, penalty=DEFAULT_PENALTY[2]))
+    return model.recommend(inputs.ratings, inputs.catalogue)

@@ -93,7 +93,8 @@ def test_every_line_of_a_rating_file_is_loaded_or_quarantined(spark, tmp_path):
 
 
 def test_lines_survive_a_round_trip_through_many_blocks(spark, tmp_path):
-    lines = [f"{number}::\u00e9\r\u4e16" if number % 7 else "" for number in range(30_000)] + ["x" * 2 * BLOCK_BYTES, "end"]
+    lines = [f"{number}::\u00e9\r\u4e16" if number % 7 else "" for number in range(30_000)]
+    lines += ["x" * 2 * BLOCK_BYTES, "end"]
     content = zip_of({RATINGS_MEMBER: "\r\n".join(lines), MOVIES_MEMBER: "only\n"})
     found = ingest.read_archive_lines(spark, folder_with(tmp_path / "in", {"big.zip": content}))
     expected = [(MOVIES_MEMBER, 1, "only"), *((RATINGS_MEMBER, *line) for line in enumerate(lines, start=1))]
