@@ -24,7 +24,7 @@ def core_members(ratings: DataFrame, min_links: int) -> DataFrame:
     ruled_out: dict[str, Lookup] = {}
     for key, other in cycle([("movie_id", "user_id"), ("user_id", "movie_id")]):
         marked = _mark_live(links, ruled_out.get(other))
-        degrees = marked.groupBy(key).agg(F.count("*").alias("n_ratings"), F.count_if("live").alias("n_live"))
+        degrees = marked.groupBy(key).agg(F.count_if("live").alias("n_live"))
         weak = Lookup.store(degrees.filter(F.col("n_live") < min_links), key)
         # The lists only grow, so an unchanged length means an unchanged list.
         if weak.size.n_keys == (ruled_out[key].size.n_keys if key in ruled_out else 0):

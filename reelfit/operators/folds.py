@@ -49,7 +49,9 @@ class Folds:
         """Per fold with warm test rows: their number, and their mean squared error at each penalty."""
         movies = self._movie_scores(penalties)
         users = self._user_effects(movies, penalties)
-        test = movies.attach(users.attach(self._rows.withColumnRenamed("fold", "test_fold"), "effects"), "scores")
+        # A key can be hot in one fold and rare in the others, so its training count says nothing about its test rows.
+        rows = self._rows.withColumnRenamed("fold", "test_fold")
+        test = movies.weighed_by(rows).attach(users.weighed_by(rows).attach(rows, "effects"), "scores")
         errors = vector(
             f"sum(pow(rating - scores[{index}] - effects[{index}], 2)) / count(*)" for index in range(len(penalties))
         )

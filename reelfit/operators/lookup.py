@@ -1,12 +1,12 @@
 """Many-to-one joins that pick their strategy from the measured size of the table looked up.
 
-A small table is broadcast. A larger one is joined by shuffle, except for its hot keys: there can
-only be a few of those, so they are broadcast, and their rows are scattered over all tasks.
+A small table is broadcast. A larger one is joined by shuffle, with its hot keys salted: their rows
+are dealt over several tasks, each of which gets a copy of the key's entry.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +20,10 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 # The column that says how many rating rows stand behind a key, in tables that know.
 WEIGHT = "n_ratings"
 
-# A key is hot if it holds more than this share of all rows, so there are fewer than 4,096 hot keys.
-HOT_SHARE = 1 / 4096
+# A key gets one salt for each 4,096th of all rows that it holds. So fewer than 4,096 keys have several.
+N_SHARES = 4096
 
+_HASHED_BYTES_PER_TASK = 64 * 2**20
 _ROW_OVERHEAD_BYTES = 16
 
 
@@ -42,15 +43,16 @@ class Lookup:
     frame: DataFrame
     keys: tuple[str, ...]
     size: Size
+    hot_keys: DataFrame | None = None
 
     @classmethod
-    def store(cls, frame: DataFrame, *keys: str) -> "Lookup":
+    def store(cls, frame: DataFrame, *keys: str) -> Self:
         """Compute ``frame`` once into a checkpoint, measuring it on the way."""
         frame, size = observed(frame, **_measurements(frame, keys))
         return cls(checkpoint(frame), keys, Size(**size.get))
 
     @classmethod
-    def measure(cls, frame: DataFrame, *keys: str) -> "Lookup":
+    def measure(cls, frame: DataFrame, *keys: str) -> Self:
         """Measure a table that is already stored."""
         size = frame.agg(*(column.alias(name) for name, column in _measurements(frame, keys).items()))
         return cls(frame, keys, Size(**size.first().asDict()))
@@ -61,49 +63,55 @@ class Lookup:
         limit = self.frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
         return self.size.n_bytes <= int(limit)
 
-    def with_column(self, name: str, value: Column, n_numbers: int = 1) -> "Lookup":
+    def with_column(self, name: str, value: Column, n_numbers: int = 1) -> Self:
         """Add a column that is computed from the table's own and holds ``n_numbers`` numbers per row."""
         size = self.size._replace(n_bytes=self.size.n_bytes + 8 * n_numbers * self.size.n_keys)
         return replace(self, frame=self.frame.withColumn(name, value), size=size)
 
-    def weighed_by(self, rows: DataFrame) -> "Lookup":
-        """Learn from ``rows`` which keys are hot, unless the table already knows or is small enough not to care."""
-        if self.broadcastable or WEIGHT in self.frame.columns:
+    def weighed_by(self, rows: DataFrame) -> Self:
+        """Learn from ``rows`` which keys are hot, whether this table has them or not. A small table needn't know."""
+        if self.broadcastable:
             return self
-        counts = self._side(count_ratings(rows, *self.keys), WEIGHT)
-        return Lookup.store(self._join(self.frame, counts).fillna({WEIGHT: 0}), *self.keys)
+        counts = Lookup.store(count_ratings(rows, *self.keys), *self.keys)
+        return replace(self, hot_keys=checkpoint(counts._heavy_keys()))
 
     def attach(self, rows: DataFrame, *values: Column | str) -> DataFrame:
         """Add ``values`` from this table to every row, as nulls where the row's key is absent.
 
-        A null key is a key like any other. ``rows`` may be a stream.
+        A null key is a key like any other. ``rows`` may be a stream. Unless ``weighed_by`` was
+        called, hot keys are those of the table's own weights or, if it has none, of ``rows``.
         """
         if self.broadcastable:
             return self._join(rows, F.broadcast(self._side(self.frame, *values)))
-        table = self if rows.isStreaming else self.weighed_by(rows)
-        return table._attach_salted(rows, F.struct(*values))
+        hot_keys = self.hot_keys
+        if hot_keys is None:
+            hot_keys = self._heavy_keys() if self.size.n_ratings or rows.isStreaming else self.weighed_by(rows).hot_keys
+        return self._attach_salted(rows, values, hot_keys)
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in this table."""
         return self.attach(rows, F.lit(True).alias("_matched")).filter("_matched").drop("_matched")
 
-    def _attach_salted(self, rows: DataFrame, values: Column) -> DataFrame:
-        """Settle the rows of hot keys before the shuffle, and salt them so that they match nothing in it.
+    def _heavy_keys(self) -> DataFrame:
+        share = F.col(WEIGHT) / self.size.n_ratings if self.size.n_ratings else F.lit(0)
+        return self.frame.select(*self.keys, F.ceil(share * N_SHARES).alias("_n_salts")).filter("_n_salts > 1")
 
-        Skew that the table can't know of is left to adaptive execution, which can split this
-        join because both of its sides are plain shuffles.
-        """
-        is_hot = F.col(WEIGHT) > self.size.n_ratings * HOT_SHARE if self.size.n_ratings else F.lit(False)
-        rows = self._join(rows, F.broadcast(self._side(self.frame.filter(is_hot), values.alias("_hot"))))
-        settled = F.isnotnull("_hot")
+    def _attach_salted(self, rows: DataFrame, values: Sequence[Column | str], hot_keys: DataFrame) -> DataFrame:
+        """Both sides of this join are plain shuffles, so adaptive execution can split any skew that remains."""
+        hot = F.broadcast(self._side(hot_keys, "_n_salts"))
+        n_salts = F.coalesce("_n_salts", F.lit(1))
+        # The input partition, unlike a hash of the row, also deals out exact copies.
+        salt = F.spark_partition_id() % n_salts
         if not self.size.n_null_keys:
-            settled |= _has_null(self.keys)
-        # The input partition, unlike a hash of the row, also scatters exact copies.
-        rows = rows.withColumn("_salt", F.when(settled, F.spark_partition_id() + 1).otherwise(0))
-        rest = self._side(self.frame, values.alias("_rest"), F.when(is_hot, -1).otherwise(0).alias("_rest_salt"))
-        joined = self._join(rows, rest, F.col("_salt") == F.col("_rest_salt"))
-        found = joined.withColumn("_found", F.coalesce("_hot", "_rest")).select("*", "_found.*")
-        return found.drop("_hot", "_rest", "_found", "_salt", "_rest_salt")
+            salt = F.when(_has_null(self.keys), F.spark_partition_id()).otherwise(salt)
+        salted = self._join(rows, hot).withColumn("_salt", salt).drop("_n_salts")
+        copies = self._join(self.frame, hot).withColumn("_copy", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+
+        # Hashing a task's part of the table saves sorting the rows, if that part is sure to fit in memory.
+        n_tasks = int(self.frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        strategy = "shuffle_hash" if self.size.n_bytes <= n_tasks * _HASHED_BYTES_PER_TASK else "merge"
+        side = self._side(copies, *values, "_copy").hint(strategy)
+        return self._join(salted, side, F.col("_salt") == F.col("_copy")).drop("_salt", "_copy")
 
     def _side(self, table: DataFrame, *values: Column | str) -> DataFrame:
         return table.select(*(F.col(key).alias(f"_{key}") for key in self.keys), *values)

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from reelfit.operators.lookup import BROADCAST_SETTING, Lookup, count_ratings
 from reelfit.sources.tables import small_table
+from tests.plans import plan_of
+
+ABSENT = -1
 
 
 @pytest.mark.parametrize("session", ["spark", "shuffling_spark"], indirect=True)
@@ -27,18 +30,39 @@ def test_text_and_arrays_count_toward_the_broadcast_limit(spark):
     assert not Lookup.store(keys.withColumn("numbers", F.array_repeat("id", 200)), "id").broadcastable
 
 
-@pytest.mark.parametrize(("hot_key", "weighted"), [(7, True), (7, False), (None, True)])
-def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, hot_key, weighted):
-    session = spark.newSession()
-    session.conf.set(BROADCAST_SETTING, "0")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.enabled", "false")
+def skewed_rows(session, hot_key):
     key = F.when(F.col("id") % 3 == 0, F.lit(hot_key)).otherwise(F.col("id"))
-    rows = session.range(60_000, numPartitions=32).select(key.alias("key"))
-    entries = count_ratings(rows, "key").dropna().withColumn("value", F.col("key") * 2)
+    return session.range(60_000, numPartitions=32).select(key.alias("key"))
+
+
+def without_broadcasts(spark, settings):
+    session = spark.newSession()
+    for name, value in {BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1", **settings}.items():
+        session.conf.set(name, value)
+    return session
+
+
+@pytest.mark.parametrize(("hot_key", "weighted"), [(7, True), (7, False), (None, True), (ABSENT, False)])
+def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, hot_key, weighted):
+    rows = skewed_rows(without_broadcasts(spark, {"spark.sql.adaptive.enabled": "false"}), hot_key)
+    value = F.when(F.col("key") != ABSENT, F.col("key") * 2)
+    entries = count_ratings(rows, "key").withColumn("value", value).dropna()
 
     joined = Lookup.store(entries if weighted else entries.drop("n_ratings"), "key").attach(rows, "value")
-    is_right = F.col("value").eqNullSafe(F.col("key") * 2)
-    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count_if(is_right)).collect()
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("value").eqNullSafe(value))).collect()
     assert sum(size for _, size in tasks) == 60_000
     assert max(size for _, size in tasks) < 12_000
+
+
+def test_adaptive_execution_splits_skew_that_the_weights_do_not_show(spark):
+    settings = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    }
+    session = without_broadcasts(spark, settings)
+    table = Lookup.store(count_ratings(session.range(60_000).toDF("key"), "key"), "key")
+    joined = table.attach(skewed_rows(session, 7).withColumn("payload", F.rand(1)), "n_ratings")
+    total = joined.agg(F.sum("n_ratings"), F.sum("payload"))
+    assert total.collect()[0][0] == 60_000
+    assert "skew=true" in plan_of(total)
