@@ -23,6 +23,10 @@ PENALTIES_PER_FIT = 19
 # A polynomial is accepted once its last two coefficients are this small, relative to the errors.
 TAIL_TOLERANCE = 3e-12
 
+# Sums over millions of equal rows are less precise than that. Coefficients that stay level below
+# this size even after more fits were added are taken for such rounding noise.
+NOISE_TOLERANCE = 1e-8
+
 # Errors this close count as equal, so the order of a floating-point sum never picks a penalty.
 TIE_TOLERANCE = 1e-13
 
@@ -107,4 +111,7 @@ def _through(points: np.ndarray, errors: Sequence[float] | None) -> ErrorCurve:
 def _is_resolved(curve: ErrorCurve, errors: Sequence[float] | None) -> bool:
     if curve.change is None:
         return True
-    return np.abs(curve.change.coef[-2:]).max() <= TAIL_TOLERANCE * max(errors) + TIE_TOLERANCE**2
+    sizes = np.abs(curve.change.coef)
+    tail = sizes[-2:].max()
+    has_levelled_off = len(sizes) > PENALTIES_PER_FIT and sizes[-len(sizes) // 3 :].max() <= 30 * tail
+    return tail <= (NOISE_TOLERANCE if has_levelled_off else TAIL_TOLERANCE) * max(errors) + TIE_TOLERANCE**2

@@ -1,5 +1,7 @@
 """Error curves that are traced from a few fits equal a separate fit at every penalty."""
 
+import random
+
 import pandas as pd
 import pytest
 from hypothesis import given, settings
@@ -52,6 +54,16 @@ def test_a_wide_range_gets_more_fits():
     assert curve.rmse(70) == pytest.approx(1.3, abs=1e-11)
 
 
+@pytest.mark.parametrize("noise", [1e-11, 1e-10, 1e-9])
+def test_rounding_noise_in_very_long_sums_does_not_cause_endless_fits(noise):
+    def error_at(penalty):
+        return 0.8 + (1 / (1 + penalty) - 0.2) ** 2
+
+    curve, asked = traced(lambda penalty: error_at(penalty) + noise * random.Random(penalty).uniform(-1, 1))
+    assert len(asked) <= 2
+    assert curve.rmse(4.7) == pytest.approx(error_at(4.7), abs=3 * noise)
+
+
 def test_errors_that_jump_are_refused():
     with pytest.raises(ArithmeticError):
         traced(lambda penalty: 1 + (penalty > 3))
