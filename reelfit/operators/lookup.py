@@ -12,11 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, NumericType, StringType
 
+from reelfit.session import broadcast_limit
 from reelfit.sources.scratch import checkpoint, observed
 
-BROADCAST_SETTING = "spark.reelfit.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 2**20
-
 # The column that says how many rating rows stand behind a key, in tables that know.
 WEIGHT = "n_ratings"
 
@@ -60,8 +58,7 @@ class Lookup:
     @property
     def broadcastable(self) -> bool:
         """Whether the whole table is small enough to send to every executor."""
-        limit = self.frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        return self.size.n_bytes <= int(limit)
+        return self.size.n_bytes <= broadcast_limit(self.frame.sparkSession)
 
     def with_column(self, name: str, value: Column, n_numbers: int = 1) -> Self:
         """Add a column that is computed from the table's own and holds ``n_numbers`` numbers per row."""
@@ -100,10 +97,11 @@ class Lookup:
         """Both sides of this join are plain shuffles, so adaptive execution can split any skew that remains."""
         hot = F.broadcast(self._side(hot_keys, "_n_salts"))
         n_salts = F.coalesce("_n_salts", F.lit(1))
-        # The input partition, unlike a hash of the row, also deals out exact copies.
-        salt = F.spark_partition_id() % n_salts
+        # The ids deal out a hot key's rows within an input partition, and the partition deals out exact copies.
+        deal = F.xxhash64(F.spark_partition_id(), *(name for name in ("user_id", "movie_id") if name in rows.columns))
+        salt = F.pmod(deal, n_salts)
         if not self.size.n_null_keys:
-            salt = F.when(_has_null(self.keys), F.spark_partition_id()).otherwise(salt)
+            salt = F.when(_has_null(self.keys), deal).otherwise(salt)
         salted = self._join(rows, hot).withColumn("_salt", salt).drop("_n_salts")
         copies = self._join(self.frame, hot).withColumn("_copy", F.explode(F.sequence(F.lit(0), n_salts - 1)))
 

@@ -7,12 +7,12 @@ be drawn is located in each stratum, and all other rows are merely compared with
 """
 
 import math
-from bisect import bisect_left
 from collections.abc import Sequence
+from decimal import Decimal
 from fractions import Fraction
-from itertools import accumulate, groupby
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelfit.functions.ratings import RATING_COLUMNS
@@ -57,7 +57,7 @@ def draw(rows: DataFrame, share: float, seed: int, identity: Sequence[str] = IDE
     stratum = sum(((F.col("rating") > edge).cast("int") for edge in breaks[1:-1]), F.lit(1))
     rows = rows.withColumn("stratum", stratum)
 
-    cuts = _last_drawn(rows, Fraction(str(share)), digest, identity)
+    cuts = _last_drawn(rows, share, digest, identity)
     marked = rows.select(*identity, "rating", "stratum", _is_up_to(cuts, digest).alias("drawn"))
     for cut in cuts:
         if cut.copy_no < cut.row.n_copies:
@@ -84,20 +84,18 @@ def number_copies(rows: DataFrame, run_length: int = COPIES_PER_RUN) -> DataFram
     return runs.select(*rows.columns, copy_no.alias("copy_no"))
 
 
-def _last_drawn(rows: DataFrame, share: Fraction, digest: Column, identity: Sequence[str]) -> list[Found]:
+def _last_drawn(rows: DataFrame, share: float, digest: Column, identity: Sequence[str]) -> list[Found]:
     """Count rows per lot to see in which lot each stratum's quota runs out, then sort only those lots."""
-    counts = sorted(rows.groupBy("stratum", "lot").count().collect())
-    in_last_lot, positions, rows_before = F.lit(False), [], 0
-    for stratum, group in groupby(counts, key=lambda row: row.stratum):
-        _, lots, sizes = zip(*group, strict=True)
-        ends = list(accumulate(sizes))
-        quota = math.ceil(ends[-1] * share)
-        last = bisect_left(ends, quota)
-        in_last_lot |= (F.col("lot") == lots[last]) & (F.col("stratum") == stratum)
-        rows_before += sizes[last]
-        positions.append(rows_before - (ends[last] - quota))
+    stratum = Window.partitionBy("stratum")
+    quota = F.ceil(F.sum("count").over(stratum) * F.lit(Decimal(str(share)))).cast("bigint")
+    surplus = F.sum("count").over(stratum.orderBy("lot")) - quota
+    lots = rows.groupBy("stratum", "lot").count().withColumn("surplus", surplus)
+    last_lots = sorted(lots.filter("surplus >= 0 AND surplus < count").collect())
+
+    in_last_lot = " OR ".join(f"lot = {last.lot} AND stratum = {last.stratum}" for last in last_lots) or "false"
     contenders = rows.filter(in_last_lot).select("stratum", digest.alias("digest"), "rating", *identity, "lot")
-    return Tally(contenders).at(positions)
+    ends = accumulate(last["count"] for last in last_lots)
+    return Tally(contenders).at([end - last.surplus for end, last in zip(ends, last_lots, strict=True)])
 
 
 def _is_up_to(cuts: list[Found], digest: Column) -> Column:

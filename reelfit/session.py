@@ -1,6 +1,7 @@
-"""A Spark session with settings that suit these jobs. Any other session works too."""
+"""A Spark session with settings that suit these jobs, and what they read from any other session."""
 
 import math
+import re
 import sys
 from collections.abc import Mapping
 
@@ -19,6 +20,10 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+BROADCAST_SETTING = "spark.reelfit.broadcastBytes"
+_USUAL_BROADCAST_LIMIT = "64m"
+_ALWAYS_BROADCAST_BYTES = 2**20
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Without ``master``, spark-submit's choice applies."""
@@ -28,6 +33,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """Up to how many measured bytes a table may be broadcast.
+
+    Unless ``spark.reelfit.broadcastBytes`` says so, this is Spark's own threshold if the session
+    sets one, and 64 MiB if not. A table as small as the calendar is never worth a shuffle, so
+    Spark's threshold counts as at least 1 MiB.
+    """
+    if chosen := spark.conf.get(BROADCAST_SETTING, None):
+        return _as_bytes(chosen)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) or _USUAL_BROADCAST_LIMIT
+    return max(_as_bytes(threshold), _ALWAYS_BROADCAST_BYTES)
+
+
 def tasks_for(spark: SparkSession, amount: int, per_task: int) -> int:
     """Into how many tasks to cut an amount of work: enough to keep each one small, and every core busy."""
     return max(math.ceil(amount / per_task), spark.sparkContext.defaultParallelism)
@@ -36,3 +54,10 @@ def tasks_for(spark: SparkSession, amount: int, per_task: int) -> int:
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors needn't have this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def _as_bytes(size: str) -> int:
+    parts = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size.strip().lower())
+    if parts is None:
+        raise ValueError(f"expected a size such as 64m, not {size!r}")
+    return int(parts[1]) * 1024 ** ["", *"kmgtp"].index(parts[2])

@@ -8,6 +8,7 @@ table readable and is never mistaken for a finished one.
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -36,11 +37,16 @@ class Version:
         reader = self.table.spark.read.schema(self.schema).option("basePath", self.table.path)
         return reader.parquet(*map(self.table.folder, self.parts)).select(self.schema.names)
 
-    def commit(self, **notes) -> "Version":
-        """Make this the table's current version. ``notes`` are kept with it and must fit in JSON."""
-        manifest = {"parts": self.parts, "notes": notes, "schema": self.schema.jsonValue()}
+    def noting(self, **notes) -> Self:
+        """This version with further notes, which must fit in JSON."""
+        return replace(self, notes={**self.notes, **notes})
+
+    def commit(self, **notes) -> Self:
+        """Make this the table's current version, and keep its notes and the given ones with it."""
+        version = self.noting(**notes)
+        manifest = {"parts": self.parts, "notes": version.notes, "schema": self.schema.jsonValue()}
         files.write_json(self.table.spark, f"{self.table.folder(self.number)}/{MANIFEST}", manifest)
-        return replace(self, notes=notes)
+        return version
 
 
 @dataclass

@@ -12,8 +12,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 from pyspark.sql import SparkSession
 
-from reelfit.operators.lookup import BROADCAST_SETTING
-from reelfit.session import build_session
+from reelfit.session import BROADCAST_SETTING, build_session
 from tests import samples
 
 pytest.register_assert_rewrite("tests.compare")

@@ -5,7 +5,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from reelfit.operators.lookup import BROADCAST_SETTING, Lookup, count_ratings
+from reelfit.operators.lookup import Lookup, count_ratings
+from reelfit.session import BROADCAST_SETTING, broadcast_limit
 from reelfit.sources.tables import small_table
 from tests.plans import plan_of
 
@@ -21,6 +22,14 @@ def test_every_row_keeps_its_place_and_gets_its_value(session, entries):
     assert Counter(map(tuple, joined.collect())) == Counter((key, entries.get(key)) for key in keys)
 
 
+@pytest.mark.parametrize(("threshold", "limit"), [(None, 64 * 2**20), ("-1", 2**20), ("200MB", 200 * 2**20)])
+def test_the_broadcast_limit_follows_the_session(spark, threshold, limit):
+    session = spark.newSession()
+    if threshold:
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert broadcast_limit(session) == limit
+
+
 def test_text_and_arrays_count_toward_the_broadcast_limit(spark):
     session = spark.newSession()
     session.conf.set(BROADCAST_SETTING, "10000")
