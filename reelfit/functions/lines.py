@@ -38,7 +38,8 @@ def rating_line_fault(line: Column) -> Column:
 
 def rating_fields(line: Column) -> list[Column]:
     """The four typed fields of a good rating line. An empty or ``NA`` rating is null."""
-    fields = F.split(line, DELIMITER)
+    # A good line has no comma, and splitting at a single character doesn't compile a pattern for every line.
+    fields = F.split(F.replace(line, F.lit(DELIMITER), F.lit(",")), ",")
     return [
         F.trim(F.get(fields, index)).try_cast(data_type).alias(name)
         for index, (name, _, data_type) in enumerate(RATING_FIELDS)

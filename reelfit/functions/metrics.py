@@ -14,7 +14,7 @@ def rmse(predicted: Column | str = "prediction", actual: str = "rating") -> Colu
     such rows and make a model look better for failing to score them.
     """
     error = F.col(actual) - (F.col(predicted) if isinstance(predicted, str) else predicted)
-    return F.when(F.count(error) == F.count("*"), F.sqrt(F.avg(error * error)))
+    return F.when(F.count(error) == F.count("*"), F.sqrt(F.avg(error * error))).alias("rmse")
 
 
 def comparable(score: Column | str) -> Column:

@@ -37,7 +37,7 @@ def errors_by(scored: DataFrame, *groups: str) -> DataFrame:
     return scored.groupBy(*groups).agg(
         F.count("*").alias("n_test"),
         F.avg(F.col("rating") - F.col("prediction")).alias("mean_error"),
-        rmse().alias("rmse"),
+        rmse(),
     )
 
 

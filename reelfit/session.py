@@ -30,7 +30,24 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("reelfit").config(map={**DEFAULTS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    apply_defaults(spark, local_defaults(spark))
+    return spark
+
+
+def local_defaults(spark: SparkSession) -> dict[str, str]:
+    """On a single machine, one shuffle partition per core suits better than Spark's 200."""
+    context = spark.sparkContext
+    is_local = context.master.startswith("local")
+    return {"spark.sql.shuffle.partitions": str(context.defaultParallelism)} if is_local else {}
+
+
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Set those of ``defaults`` that the session has no value for, and return their names."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
 
 
 def broadcast_limit(spark: SparkSession) -> int:

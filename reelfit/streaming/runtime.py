@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from reelfit.session import apply_defaults, local_defaults
 from reelfit.sources import files
 from reelfit.sources.store import StoredTable
 from reelfit.sources.tables import SCHEMAS, table_path
@@ -101,11 +102,9 @@ class Sink:
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they needn't stay changed."""
-    unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_DEFAULTS[name])
+    applied = apply_defaults(spark, STATE_DEFAULTS | local_defaults(spark))
     try:
         yield
     finally:
-        for name in unset:
+        for name in applied:
             spark.conf.unset(name)
