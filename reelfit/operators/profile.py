@@ -1,8 +1,6 @@
 """Exact descriptions of a rating log. Unless a function says otherwise, every row counts."""
 
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelfit.functions.ratings import RATING_COLUMNS, STAR_SCALE, is_finite, is_missing, is_off_scale
@@ -18,33 +16,6 @@ GRAIN_KEYS = {"year": "rating_year", "month": "rating_month"}
 BIN_WIDTH = {"movie": 1000, "user": 100}
 
 
-class Fingerprint(NamedTuple):
-    """A summary of rows that doesn't depend on their order, but changes if one is lost, doubled or altered."""
-
-    n_rows: int
-    hash_sum: int
-    hash_xor: int
-
-    @staticmethod
-    def aggregates(*columns: str) -> dict[str, Column]:
-        """The fields as aggregates over ``columns``. The sum uses 16 bits of each hash, so it can't overflow."""
-        row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
-        return {
-            "n_rows": F.count("*"),
-            "hash_sum": F.coalesce(F.sum(row_hash.bitwiseAND(0xFFFF)), F.lit(0)),
-            "hash_xor": F.coalesce(F.bit_xor(row_hash), F.lit(0)),
-        }
-
-    @classmethod
-    def of(cls, rows: DataFrame) -> "Fingerprint":
-        """The fingerprint of whole rows."""
-        return cls(*rows.agg(*cls.aggregates(*rows.columns).values()).first())
-
-    def combined_with(self, other: "Fingerprint") -> "Fingerprint":
-        """The fingerprint of both sets of rows together."""
-        return Fingerprint(self.n_rows + other.n_rows, self.hash_sum + other.hash_sum, self.hash_xor ^ other.hash_xor)
-
-
 def per_entity(rows: DataFrame) -> DataFrame:
     """Each row twice, as the ``entity`` and ``entity_id`` of its movie and of its user."""
     return rows.selectExpr("stack(2, 'movie', movie_id, 'user', user_id) AS (entity, entity_id)")
@@ -147,15 +118,24 @@ def volume_spread(volumes: DataFrame) -> DataFrame:
 
 
 def genre_summary(ratings: DataFrame, catalogue: Lookup) -> DataFrame:
-    """Per genre name: its ratings, distinct users and movies, and the mean and sample deviation of its ratings."""
-    rated = by_genre(ratings, catalogue).groupBy("genre")
-    figures = rated.agg(
-        F.count("*").alias("n_ratings"),
-        F.count_distinct("user_id").alias("n_users"),
-        F.avg("rating").alias("mean_rating"),
-        F.stddev_samp("rating").alias("sd_rating"),
+    """Per genre name: its ratings, distinct users and movies, and the mean and sample deviation of its ratings.
+
+    All but the users follow from one row per movie, so the only large shuffle carries just genre and user.
+    """
+    movies = ratings.groupBy("movie_id").agg(
+        F.count("*").alias("n"), F.avg("rating").alias("mean"), F.var_pop("rating").alias("variance")
+    )
+    genre_mean = F.expr("sum(n * mean) OVER (PARTITION BY genre) / sum(n) OVER (PARTITION BY genre)")
+    figures = (
+        by_genre(movies, catalogue)
+        .withColumn("squares", F.col("n") * (F.col("variance") + F.pow(F.col("mean") - genre_mean, 2)))
+        .groupBy("genre")
+        .agg(
+            F.sum("n").alias("n_ratings"),
+            F.count("*").alias("n_movies"),
+            F.expr("sum(n * mean) / sum(n)").alias("mean_rating"),
+            F.expr("sqrt(try_divide(sum(squares), sum(n) - 1))").alias("sd_rating"),
+        )
     )
-    # A second distinct count in the same aggregation would make Spark triple every row.
-    movies = by_genre(ratings.select("movie_id").distinct(), catalogue).groupBy("genre")
-    joined = figures.join(movies.agg(F.count("*").alias("n_movies")), "genre")
-    return joined.select("genre", "n_ratings", "n_users", "n_movies", "mean_rating", "sd_rating")
+    users = by_genre(ratings, catalogue).groupBy("genre").agg(F.count_distinct("user_id").alias("n_users"))
+    return figures.join(users, "genre").select("genre", "n_ratings", "n_users", "n_movies", "mean_rating", "sd_rating")

@@ -22,7 +22,8 @@ from reelfit.functions.matrices import as_matrix, list_lengths, list_values, row
 from reelfit.functions.metrics import SCORE_DECIMALS, comparable
 from reelfit.operators.lookup import Lookup
 from reelfit.operators.ordering import top_per_group
-from reelfit.operators.recommend import N_PLACES, Pages
+from reelfit.operators.pages import Pages
+from reelfit.operators.recommend import N_PLACES
 from reelfit.session import ship_with_tasks
 from reelfit.sources.scratch import materialize, observed
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelfit.functions.ratings import RATING_COLUMNS
 from reelfit.operators.effects import DEFAULT_PENALTY
-from reelfit.operators.profile import Fingerprint
+from reelfit.operators.fingerprint import Fingerprint
 from reelfit.operators.upkeep import CurrentRatings, MonthlyLog, MovieTotals, StoredCatalogue
 from reelfit.plans.inputs import output_folder
 from reelfit.sources.store import StoredTable

@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from reelfit.sources import files
 
+# A file can be split only between row groups, and one of the usual size would hold twenty million ratings.
+ROW_GROUP_BYTES = 4 * 2**20
+
 _folders_to_remove: ContextVar[list[str] | None] = ContextVar("folders_to_remove", default=None)
 
 
@@ -47,9 +50,9 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
-    """Compute ``frame`` once, into a new Parquet table."""
+    """Compute ``frame`` once, into a new Parquet table that many tasks can read even if one task wrote it."""
     folder = new_folder(frame.sparkSession, label)
-    frame.write.parquet(folder)
+    frame.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 

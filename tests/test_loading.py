@@ -1,9 +1,11 @@
 """Reading text files and zip archives. All files here, and the damage done to them, are made up for the tests."""
 
+import random
 import zipfile
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelfit.operators.loading import Members
 from reelfit.plans import ingest
@@ -101,6 +103,16 @@ def test_lines_survive_a_round_trip_through_many_blocks(spark, tmp_path):
     assert sorted(found.drop("archive_name").collect()) == expected
 
 
+def test_the_lines_of_one_large_archive_are_shared_among_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    text = random.Random(1).randbytes(12_000_000).hex("\n", 100)
+    folder = folder_with(tmp_path / "in", {"large.zip": zip_of({RATINGS_MEMBER: text}, zipfile.ZIP_STORED)})
+    tasks = ingest.read_archive_lines(session, folder).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(size for _, size in tasks) == 120_000
+    assert max(size for _, size in tasks) < 40_000
+
+
 def test_loading_archives_joins_one_catalogue_and_quarantines_the_rest(spark, tmp_path):
     folder, output = folder_with(tmp_path / "in", ARCHIVES), str(tmp_path / "out")
     ratings = [
