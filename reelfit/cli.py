@@ -36,6 +36,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = jobs()[options.job]
     stores_its_result = "output_dir" in inspect.signature(job).parameters
     extras = {"output_dir": options.output} if stores_its_result else {}
+    if "penalty" in options:
+        extras["penalty"] = options.penalty
     if "members" in options:
         extras["members"] = Members(*options.members)
     with temporary_folders(spark):
@@ -56,7 +58,10 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--rows", type=int, default=20, help="how many rows of the result to print")
         command.add_argument("--master", help="the Spark master, unless spark-submit names it")
         command.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE")
-        if "members" in inspect.signature(job).parameters:
+        parameters = inspect.signature(job).parameters
+        if "penalty" in parameters:
+            command.add_argument("--penalty", type=float, help="a tuned penalty, in place of the model's default")
+        if "members" in parameters:
             command.add_argument(
                 "--members",
                 nargs=2,

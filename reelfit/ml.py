@@ -5,21 +5,51 @@ from collections.abc import Sequence
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasLabelCol, HasPredictionCol
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+    MLReadable,
+    MLWritable,
+)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelfit.operators.effects import MOVIE_AND_USER, EffectModel, fit_effects
+from reelfit.operators.model_store import load_model, save_model
 
 
-class AdditiveEffectsModel(Model, HasPredictionCol):
-    """Adds a prediction column, which is null for unseen values. ``save_model`` can store its ``effects``."""
+class _ModelWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        save_model(self.instance.effects, f"{path}/effects")
 
-    def __init__(self, effects: EffectModel, predictionCol: str = "prediction"):
+
+class _ModelReader(DefaultParamsReader):
+    def load(self, path: str) -> "AdditiveEffectsModel":
+        model = super().load(path)
+        model.effects = load_model(self.sparkSession, f"{path}/effects")
+        return model
+
+
+class AdditiveEffectsModel(Model, HasPredictionCol, MLReadable, MLWritable):
+    """Adds a prediction column, which is null for rows with a value that training never saw."""
+
+    def __init__(self, effects: EffectModel | None = None, predictionCol: str = "prediction"):
         super().__init__()
         self.effects = effects
         self._set(predictionCol=predictionCol)
 
+    def write(self) -> _ModelWriter:
+        """A writer that stores the effect tables beside MLlib's metadata."""
+        return _ModelWriter(self)
+
+    @classmethod
+    def read(cls) -> _ModelReader:
+        """A reader for what ``write`` stored."""
+        return _ModelReader(cls)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         prediction = self.effects.prediction().alias(self.getPredictionCol())
         return self.effects.attach(dataset).select(*dataset.columns, prediction)

@@ -24,11 +24,13 @@ def user_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).model(n_effects=2, penalty=0).effects("user_id")
 
 
-def regularized_effects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def regularized_effects(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, penalty: float | None = None
+) -> DataFrame:
     """Fit and save the five-effect model, and quarantine the rows without a finite rating."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
     quarantine(inputs.ratings.filter(~is_finite()), folder)
-    return save_model(inputs.model(n_effects=5), f"{folder}/model")
+    return save_model(inputs.model(n_effects=5, penalty=penalty), f"{folder}/model")
 
 
 def converged_effects(spark: SparkSession, data_dir: str) -> DataFrame:

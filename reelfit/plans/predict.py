@@ -1,7 +1,8 @@
 """Jobs that fit a model on the log and predict withheld ratings.
 
 The ``predict_`` jobs score the withheld rows whose movie and user are known. They store the
-predictions, log their root mean squared error and keep it in the table's notes.
+predictions, log their root mean squared error and keep it in the table's notes. A job that
+takes a ``penalty`` uses its model's default if none is given.
 """
 
 import logging
@@ -32,29 +33,39 @@ def predict_movie_user(spark: SparkSession, data_dir: str, output_dir: str | Non
     return _report(Inputs(spark, data_dir).scored(n_effects=2, penalty=0), output_dir)
 
 
-def predict_reg_movie(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def predict_reg_movie(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, penalty: float | None = None
+) -> DataFrame:
     """Predict from the mean and a regularised movie effect."""
-    return _report(Inputs(spark, data_dir).scored(n_effects=1), output_dir)
+    return _report(Inputs(spark, data_dir).scored(n_effects=1, penalty=penalty), output_dir)
 
 
-def predict_reg_movie_user(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def predict_reg_movie_user(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, penalty: float | None = None
+) -> DataFrame:
     """Predict from the mean and regularised movie and user effects."""
-    return _report(Inputs(spark, data_dir).scored(n_effects=2), output_dir)
+    return _report(Inputs(spark, data_dir).scored(n_effects=2, penalty=penalty), output_dir)
 
 
-def predict_reg_genres(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def predict_reg_genres(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, penalty: float | None = None
+) -> DataFrame:
     """Predict from the mean and regularised movie, user and genres effects."""
-    return _report(Inputs(spark, data_dir).scored(n_effects=3), output_dir)
+    return _report(Inputs(spark, data_dir).scored(n_effects=3, penalty=penalty), output_dir)
 
 
-def predict_reg_year(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def predict_reg_year(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, penalty: float | None = None
+) -> DataFrame:
     """Predict from the mean and regularised movie, user, genres and year effects."""
-    return _report(Inputs(spark, data_dir).scored(n_effects=4), output_dir)
+    return _report(Inputs(spark, data_dir).scored(n_effects=4, penalty=penalty), output_dir)
 
 
-def predict_reg_month(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def predict_reg_month(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, penalty: float | None = None
+) -> DataFrame:
     """Predict from the mean and regularised movie, user, genres, year and month effects."""
-    return _report(Inputs(spark, data_dir).scored(n_effects=5), output_dir)
+    return _report(Inputs(spark, data_dir).scored(n_effects=5, penalty=penalty), output_dir)
 
 
 def predict_ensemble(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -63,13 +74,15 @@ def predict_ensemble(spark: SparkSession, data_dir: str, output_dir: str | None
     return _report(ensemble_predictions(inputs.train, inputs.withheld), output_dir)
 
 
-def score_saved_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_saved_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, penalty: float | None = None
+) -> DataFrame:
     """Save the five-effect model, then score every withheld row from the saved copy alone.
 
     ``prediction`` is null for a row with unseen values; ``fallback`` uses the effects that exist.
     """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
-    save_model(inputs.model(n_effects=5), f"{folder}/model")
+    save_model(inputs.model(n_effects=5, penalty=penalty), f"{folder}/model")
 
     model = load_model(spark, f"{folder}/model", inputs.catalogue)
     scores = {"n_unseen": model.n_unseen(), "prediction": model.prediction(), "fallback": model.fallback()}

@@ -22,10 +22,12 @@ def top_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.favourite_genres(inputs.ratings, inputs.catalogue)
 
 
-def recommend_movies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def recommend_movies(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, penalty: float | None = None
+) -> DataFrame:
     """Store, for every user, up to ten unrated movies from their top genres that are predicted at 4 or more."""
     table = StoredTable(spark, f"{output_folder(spark, output_dir)}/recommendations")
-    return table.publish(_recommendations(Inputs(spark, data_dir)))
+    return table.publish(_recommendations(Inputs(spark, data_dir), penalty))
 
 
 def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +59,8 @@ def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(inputs.model(n_effects=2).predict(inputs.train))
 
 
-def _recommendations(inputs: Inputs) -> DataFrame:
-    return recommend.recommend(inputs.model(n_effects=3), inputs.ratings, inputs.catalogue)
+def _recommendations(inputs: Inputs, penalty: float | None = None) -> DataFrame:
+    return recommend.recommend(inputs.model(n_effects=3, penalty=penalty), inputs.ratings, inputs.catalogue)
 
 
 def _factor_recommendations(inputs: Inputs) -> DataFrame:

@@ -19,9 +19,10 @@ def test_a_result_is_printed_and_stored(spark, awkward_dir, tmp_path, capsys):
     assert StoredTable(spark, str(tmp_path / "volume_deviation")).read().count() == 2
 
 
-def test_a_prediction_job_reports_its_error(spark, awkward_dir, tmp_path, caplog):
-    main(["predict_reg_movie_user", awkward_dir, "--output", str(tmp_path)])
+@pytest.mark.parametrize(("options", "penalty"), [([], 4.7), (["--penalty", "2.5"], 2.5)])
+def test_a_prediction_job_reports_its_error(spark, awkward_dir, tmp_path, caplog, options, penalty):
+    main(["predict_reg_movie_user", awkward_dir, "--output", str(tmp_path), *options])
     train, test = brute_force.train_and_test(awkward_dir)
     notes = StoredTable(spark, str(tmp_path / "predictions")).require().notes
-    assert notes == {"n_rows": len(test), "rmse": pytest.approx(brute_force.held_out_rmse(train, test, 4.7))}
+    assert notes == {"n_rows": len(test), "rmse": pytest.approx(brute_force.held_out_rmse(train, test, penalty))}
     assert str(notes["rmse"]) in caplog.text

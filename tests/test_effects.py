@@ -3,7 +3,7 @@
 import math
 
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
@@ -139,8 +139,12 @@ def test_saving_and_loading_change_no_prediction(spark, train, held_out, tmp_pat
     assert predictions(loaded.predict(held_out)) == predictions(model.predict(held_out))
 
 
-def test_the_estimator_works_with_mllib(train, held_out):
+def test_the_estimator_works_with_mllib(train, held_out, tmp_path):
     estimator = AdditiveEffects(labelCol="stars")
     fitted = Pipeline(stages=[estimator]).fit(train.withColumnRenamed("rating", "stars"), {estimator.penalty: 1.0})
     error = RegressionEvaluator(labelCol="rating").evaluate(fitted.transform(held_out))
     assert error == pytest.approx(0.131914, abs=1e-6)
+
+    fitted.save(str(tmp_path / "model"))
+    loaded = PipelineModel.load(str(tmp_path / "model"))
+    assert predictions(loaded.transform(held_out)) == predictions(fitted.transform(held_out))
