@@ -12,7 +12,7 @@ import numpy as np
 
 from reelfit.llm.ragged import offsets_of
 
-_HEADER = struct.Struct("<4sIII")
+_HEADER = "<4sIII"
 _MAGIC = b"RPG1"
 
 # A rule takes the room of about four symbols, so it must be used more often than that.
@@ -80,23 +80,23 @@ class Grammar:
         symbols = np.concatenate([self.rules.ravel(), self.sequence])
         high_bits = range(16, (self.n_terminals + len(self.rules) - 1).bit_length())
         planes = (np.packbits(symbols & (1 << bit) != 0) for bit in high_bits)
-        header = _HEADER.pack(_MAGIC, self.n_terminals, len(self.rules), len(self.sequence))
+        header = struct.pack(_HEADER, _MAGIC, self.n_terminals, len(self.rules), len(self.sequence))
         return b"".join([header, self.spans.astype("<u4"), symbols.astype("<u2"), *planes])
 
     @classmethod
     def from_bytes(cls, stored: bytes) -> Self:
         """The reverse of ``to_bytes``."""
-        magic, n_terminals, n_rules, length = _HEADER.unpack_from(stored)
+        magic, n_terminals, n_rules, length = struct.unpack_from(_HEADER, stored)
         if magic != _MAGIC:
             raise ValueError("these bytes don't hold a grammar")
-        n_symbols, at = 2 * n_rules + length, _HEADER.size + 4 * n_rules
+        n_symbols, at = 2 * n_rules + length, struct.calcsize(_HEADER) + 4 * n_rules
         symbols = np.frombuffer(stored, "<u2", n_symbols, at).astype(np.uint32)
         at += 2 * n_symbols
         for bit in range(16, (n_terminals + n_rules - 1).bit_length()):
             plane = np.frombuffer(stored, np.uint8, -(-n_symbols // 8), at)
             symbols |= np.unpackbits(plane, count=n_symbols).astype(np.uint32) << bit
             at += len(plane)
-        spans = np.frombuffer(stored, "<u4", n_rules, _HEADER.size)
+        spans = np.frombuffer(stored, "<u4", n_rules, struct.calcsize(_HEADER))
         return cls(n_terminals, symbols[: 2 * n_rules].reshape(-1, 2), spans, symbols[2 * n_rules :])
 
 
