@@ -140,7 +140,8 @@ def fit_quality_model(
         return total
 
     system = sum_over_tasks(sample, normal_equations, n_features * (n_features + 1)).reshape(n_features, -1)
-    inverse = np.linalg.inv(system[:, :-1] + ridge * np.eye(n_features))
+    # By eigenvalues, because OpenBLAS's threaded LU factorisation can hang in a process that has forked a JVM.
+    inverse = np.linalg.pinv(system[:, :-1] + ridge * np.eye(n_features), hermitian=True)
     weights = inverse @ system[:, -1]
 
     @F.arrow_udf("double")
