@@ -1,14 +1,12 @@
 """Comparing a job's result with what DuckDB computes from the same tables."""
 
-import os
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelfit.sources.tables import SCHEMAS, table_path
-
 TOLERANCE = 1e-10
 
 
@@ -17,10 +15,9 @@ def run_sql(sql: str, data_dir: str, **other_tables: pa.Table) -> pa.Table:
     with duckdb.connect() as connection:
         for name, table in other_tables.items():
             connection.register(name, table)
-        for name in SCHEMAS.keys() - other_tables.keys():
-            path = table_path(data_dir, name)
-            if os.path.exists(path):
-                connection.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem not in other_tables:
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(connection.sql(sql))
 
 
