@@ -40,13 +40,15 @@ class Matching:
     """What counts as a match, and how many bytes of benchmark text are searched for in one pass.
 
     A verbatim copy is always found. At the default radius, so is nearly every window with a
-    similarity of 0.9, and about three in four of those at exactly 0.8.
+    similarity of 0.9, and about three in four of those at exactly 0.8. ``screen`` doesn't change the
+    result: it skips texts that share no shingle with any item, which pays for large benchmarks.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
     radius: int = 11
     page_bytes: int = 2 * 2**20
+    screen: bool = False
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -185,12 +187,16 @@ class BenchmarkPage:
             index = HammingIndex(np.array(list(prints.values())), matching.radius)
             self.indexes[shingle_words][size] = np.array(list(prints)), index
         n_items_with = Counter(shingle for bag in self.bags.values() for shingle in bag)
+        self.all_shingles = pa.array(n_items_with, pa.uint64())
         self.rare_weight = math.log1p(len(self.bags))
         self.weights = {shingle: math.log1p(len(self.bags) / n) for shingle, n in n_items_with.items() if n > 1}
 
     def search(self, texts: pa.Array) -> pa.Array:
         """The list of matches in each text. Of equally similar windows, the first counts."""
         words, offsets = word_hashes(texts)
+        if self.matching.screen:
+            lengths = np.diff(offsets) * self._shares_a_shingle(words, offsets)
+            words, offsets = words[ranges(offsets[:-1], lengths)], offsets_of(lengths)
         best = [{} for _ in range(len(texts))]
         for shingle_words, indexes in self.indexes.items():
             shingles = shingle_hashes(words, shingle_words)
@@ -207,6 +213,13 @@ class BenchmarkPage:
                     best[text][item] = (self.item_ids[item], *span, similarity)
         return pa.array([list(matches.values()) for matches in best], pa.list_(_ARROW_MATCH))
 
+    def _shares_a_shingle(self, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        shares = np.zeros(len(offsets) - 1, bool)
+        for shingle_words in self.indexes:
+            places = np.flatnonzero(pc.is_in(shingle_hashes(words, shingle_words), self.all_shingles))
+            shares[np.searchsorted(offsets, places, "right") - 1] = True
+        return shares
+
     def _similarity(self, item: Counter, window: Counter) -> float:
         def weight(bag: Counter) -> float:
             return math.fsum(n * self.weights.get(shingle, self.rare_weight) for shingle, n in bag.items())

@@ -16,9 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelfit.llm.frames import sum_over_tasks
 from reelfit.llm.ragged import offsets_of, ranges, run_offsets, sums
 from reelfit.llm.texts import Words, blocks, distinct, flat_bytes, from_bytes, per_text
+from reelfit.operators.task_sums import sum_over_tasks
 
 # The letters that digits and signs commonly stand for.
 LEETSPEAK = {
@@ -31,6 +31,7 @@ _LOOKALIKE = math.log(0.1)
 _DOUBLED = math.log(0.0002)
 _STRETCHED = math.log(0.5)
 _INSERTED_SIGN = math.log(0.02)
+_BREAK_WITHOUT_SPACE = math.log(0.005)
 _BREAK_IN_SPACED_WORD = math.log(0.02)
 
 # Readings are code points, except for these two.
@@ -163,6 +164,7 @@ def _lattice(points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     between = ~solid & in_word & _shifted(legible, unit, 1) & _shifted(legible, unit, -1) & ~repeats
     spacing = between & ((points == _shifted(points, unit, 2)) | (points == _shifted(points, unit, -2)))
     costs[1, between] = _INSERTED_SIGN
+    costs[0, between & _shifted(solid, unit, 1) & _shifted(solid, unit, -1)] = _BREAK_WITHOUT_SPACE
     costs[0, spacing], costs[1, spacing] = _BREAK_IN_SPACED_WORD, 0
     return readings, costs
 

@@ -1,17 +1,8 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Callable, Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelfit.functions.matrices import as_matrix
-from reelfit.functions.vectors import vector
-
-_SLICE = 32
-
 
 def row_key() -> Column:
     """A key that is never null, and that two rows share only if they have the same id and text."""
@@ -35,25 +26,3 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, value: Co
     chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn("value", value)
     return rows.groupBy("doc_id", "label").agg(F.min("value").alias("value")).drop("doc_id")
-
-
-def sum_over_tasks(frame: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
-    """Add up the arrays of ``size`` numbers that ``function`` makes of each partition.
-
-    The arrays are added slice by slice in a shuffle, so only their total leaves the executors.
-    """
-    n_slices = -(-size // _SLICE)
-
-    def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = np.zeros((n_slices, _SLICE))
-        slices.ravel()[:size] = function(batches).ravel()
-        used = np.flatnonzero(slices.any(axis=1))
-        numbers = pa.ListArray.from_arrays(_SLICE * np.arange(len(used) + 1), slices[used].ravel())
-        yield pa.record_batch({"slice": used, "numbers": numbers})
-
-    parts = frame.mapInArrow(in_slices, "slice bigint, numbers array<double>")
-    added = parts.groupBy("slice").agg(vector(f"sum(numbers[{i}])" for i in range(_SLICE)).alias("numbers")).toArrow()
-    total = np.zeros((n_slices, _SLICE))
-    if added.num_rows:
-        total[added["slice"].to_numpy()] = as_matrix(added["numbers"])
-    return total.ravel()[:size]

@@ -110,6 +110,20 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(read_corpus_table(spark, data_dir))
 
 
+JOBS = (
+    quality_verdicts,
+    quality_scores,
+    languages,
+    toxicity_scores,
+    lm_scores,
+    simhash_groups,
+    benchmark_contamination,
+    shard_assignment,
+    packed_pieces,
+    token_files,
+)
+
+
 def _training_labels(spark: SparkSession, data_dir: str, name: str, held_out: tuple[int, int]) -> DataFrame:
     labels = read_corpus_table(spark, data_dir, "labels").select("doc_id", F.col(name).alias("label"))
     return labels.filter(~in_fold(*held_out))

@@ -16,10 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelfit.llm.frames import sum_over_tasks
 from reelfit.llm.gru import END, Network, Shape, Trainer
 from reelfit.llm.ragged import offsets_of, sums
 from reelfit.llm.texts import Words, blocks, flat_bytes, from_bytes
+from reelfit.operators.task_sums import sum_over_tasks
 from reelfit.sources.scratch import materialize
 
 _BLOCK_BYTES = 4 * 2**20

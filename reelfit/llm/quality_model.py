@@ -14,11 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelfit.functions.matrices import as_matrix
+from reelfit.functions.matrices import as_matrix, mix
 from reelfit.functions.vectors import vector
-from reelfit.llm.frames import labelled_sample, sum_over_tasks
-from reelfit.llm.ragged import mix, owners, sums
+from reelfit.llm.frames import labelled_sample
+from reelfit.llm.ragged import owners, sums
 from reelfit.llm.texts import Words, is_alphanumeric, per_text
+from reelfit.operators.task_sums import sum_over_tasks
 from reelfit.session import tasks_for
 from reelfit.sources.scratch import checkpoint
 

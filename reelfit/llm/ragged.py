@@ -44,10 +44,3 @@ def find(sorted_keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         return np.full(wanted.shape, -1)
     places = np.searchsorted(sorted_keys, wanted).clip(max=len(sorted_keys) - 1)
     return np.where(sorted_keys[places] == wanted, places, -1)
-
-
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble unsigned 64-bit integers one to one, with the finaliser of SplitMix64."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)

@@ -61,7 +61,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2, bu
     columns = ["doc_id", row_key().alias("row_key"), fingerprint("text", shingle_words).alias("node")]
     rows = materialize(docs.select(*columns), "fingerprints")
 
-    buckets = _buckets(checkpoint(rows.select("node").distinct()), radius, bucket_rows)
+    buckets = fingerprint_buckets(checkpoint(rows.select("node").distinct()), radius, bucket_rows)
     in_order = buckets.repartition("mask", "key").sortWithinPartitions("mask", "key", "node")
     links = in_order.mapInArrow(partial(_links, radius=radius), "high bigint, low bigint")
     roots = Lookup.measure(connected_components(links), "node")
@@ -121,7 +121,7 @@ def close_pairs(prints: np.ndarray, stops: np.ndarray, radius: int) -> tuple[np.
     return query[found], 64 * block[found] + lane
 
 
-def _buckets(nodes: DataFrame, radius: int, bucket_rows: int) -> DataFrame:
+def fingerprint_buckets(nodes: DataFrame, radius: int, bucket_rows: int) -> DataFrame:
     """Rows of ``node``, ``mask`` and ``key``, in which any two close fingerprints share a mask and key at least once."""
 
     def keyed(rows: DataFrame, masks: Column) -> DataFrame:

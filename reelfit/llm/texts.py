@@ -10,7 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelfit.llm.ragged import mix, offsets_of, ranges, sums
+from reelfit.functions.matrices import mix
+from reelfit.llm.ragged import offsets_of, ranges, sums
 
 BLOCK_BYTES = 2 * 2**20
 
