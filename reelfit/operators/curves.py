@@ -1,39 +1,16 @@
-"""A model's whole error curve from fits at a few penalties.
-
-A penalty enters a model only through factors ``1 / (rows + penalty)``, with at least one row. So
-the mean squared error is a very smooth function of ``log(1 + penalty)``, and a polynomial through
-Chebyshev points reproduces it: each further point cuts the difference about fivefold. Nineteen
-points usually reach the precision of the sums themselves. The polynomial's last coefficients
-show whether they did, and if not, as many fits again are added in between.
-
-Tuning therefore costs the same for a grid of any size. See L. N. Trefethen, "Approximation
-Theory and Approximation Practice", chapter 8.
-"""
+"""Grids of penalties, and the search for the lowest point of an error curve. Every error comes from a real fit."""
 
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from numpy.polynomial.chebyshev import Chebyshev, chebpts2
-
-# Five models times 19 penalties stay under the 100 columns up to which Spark generates code.
-PENALTIES_PER_FIT = 19
-
-# A polynomial is accepted once its last two coefficients are this small, relative to the errors.
-TAIL_TOLERANCE = 3e-12
-
-# Sums over millions of equal rows are less precise than that. Coefficients that stay level below
-# this size even after more fits were added are taken for such rounding noise.
-NOISE_TOLERANCE = 1e-8
 
 # Errors this close count as equal, so the order of a floating-point sum never picks a penalty.
 TIE_TOLERANCE = 1e-13
 
-_MAX_POINTS = 300
-
-# Fits at the given penalties and returns, per curve, their mean squared errors, or None if undefined.
-Measure = Callable[[list[float]], list[Sequence[float] | None]]
+_STEPS_PER_BRACKET = 24
+_NARROWEST_BRACKET = 1e-12
 
 
 @dataclass(frozen=True)
@@ -43,37 +20,16 @@ class Grid:
     highest: float
     n_steps: int
 
+    def __post_init__(self):
+        if not 0 < self.highest < math.inf or self.n_steps < 1:
+            raise ValueError(f"a grid needs a positive, finite end and at least one step, unlike {self}")
+
     @property
     def penalties(self) -> list[float]:
         """The penalties in order. Dividing last gives 1.7 where 17 * 0.1 would give 1.7000000000000002."""
         return [index * self.highest / self.n_steps for index in range(self.n_steps + 1)]
 
 
-@dataclass(frozen=True)
-class ErrorCurve:
-    """A model's test error as a function of its penalty. An undefined curve has no polynomial."""
-
-    unpenalised: float | None = None
-    change: Chebyshev | None = None
-
-    def rmse(self, penalty: float) -> float | None:
-        """The root mean squared error that a fit at ``penalty`` has."""
-        if self.change is None:
-            return None
-        return math.sqrt(max(self.unpenalised + (self.change(math.log1p(penalty)) - self.change(0.0)), 0.0))
-
-    def best_of(self, penalties: Sequence[float]) -> tuple[float | None, float | None]:
-        """The best of some penalties, and its error."""
-        return lowest_error([(penalty, self.rmse(penalty)) for penalty in penalties])
-
-    def best_up_to(self, highest: float) -> tuple[float | None, float | None]:
-        """The best of all real penalties from 0 to ``highest``: an end, or a point where the curve is level."""
-        if self.change is None:
-            return None, None
-        level = [root.real for root in self.change.deriv().trim().roots() if 0 < root.real < math.log1p(highest)]
-        return self.best_of([0.0, *map(math.expm1, level), float(highest)])
-
-
 def lowest_error(points: Sequence[tuple[float, float | None]]) -> tuple[float | None, float | None]:
     """Of (penalty, error) pairs, the one with the lowest error and then the smallest penalty. Nulls never win."""
     defined = [(penalty, error) for penalty, error in points if error is not None and not math.isnan(error)]
@@ -83,35 +39,30 @@ def lowest_error(points: Sequence[tuple[float, float | None]]) -> tuple[float |
     return min(point for point in defined if point[1] <= lowest + TIE_TOLERANCE)
 
 
-def trace_curves(measure: Measure, highest: float) -> list[ErrorCurve]:
-    """Trace some error curves from penalty 0 to ``highest``, asking ``measure`` for as few fits as will do."""
-    if not 0 < highest < math.inf:
-        raise ValueError(f"the highest penalty must be positive and finite, not {highest}")
-    span = math.log1p(highest)
-    points = span * (chebpts2(PENALTIES_PER_FIT) + 1) / 2
-    errors = measure(np.expm1(points).tolist())
-    while len(points) < _MAX_POINTS:
-        curves = [_through(points, values) for values in errors]
-        if all(_is_resolved(curve, values) for curve, values in zip(curves, errors, strict=True)):
-            return curves
-        between = span * (chebpts2(2 * len(points) - 1)[1::2] + 1) / 2
-        for batch in np.array_split(between, math.ceil(len(between) / PENALTIES_PER_FIT)):
-            more = measure(np.expm1(batch).tolist())
-            errors = [None if old is None else [*old, *new] for old, new in zip(errors, more, strict=True)]
-        points = np.concatenate([points, between])
-    raise ArithmeticError("the error curve isn't smooth; did the rows change between fits?")
-
-
-def _through(points: np.ndarray, errors: Sequence[float] | None) -> ErrorCurve:
-    if errors is None or not np.isfinite(errors).all():
-        return ErrorCurve()
-    return ErrorCurve(errors[0], Chebyshev.fit(points, np.subtract(errors, errors[0]), len(points) - 1))
-
-
-def _is_resolved(curve: ErrorCurve, errors: Sequence[float] | None) -> bool:
-    if curve.change is None:
-        return True
-    sizes = np.abs(curve.change.coef)
-    tail = sizes[-2:].max()
-    has_levelled_off = len(sizes) > PENALTIES_PER_FIT and sizes[-len(sizes) // 3 :].max() <= 30 * tail
-    return tail <= (NOISE_TOLERANCE if has_levelled_off else TAIL_TOLERANCE) * max(errors) + TIE_TOLERANCE**2
+def refine(
+    measure: Callable[[list[float]], Sequence[float | None]], grid: Grid, tolerance: float = 5e-9
+) -> tuple[float | None, float | None]:
+    """The best real penalty within the grid's range, and the error that ``measure`` gave for it.
+
+    After the grid itself, the bracket around every dip is measured ever more finely, for as long as
+    the errors beside it leave room for a point that is ``tolerance`` better than the best so far.
+    """
+    measured, wanted = {}, grid.penalties
+    while wanted:
+        measured.update(zip(wanted, measure(wanted), strict=True))
+        best = lowest_error(list(measured.items()))
+        if None in measured.values():
+            return best
+        penalties, errors = zip(*sorted(measured.items()), strict=True)
+        finer = set()
+        for index, error in enumerate(errors):
+            left, right = max(index - 1, 0), min(index + 1, len(errors) - 1)
+            # At an end of the range, the two nearest points both lie on one side.
+            nearby = errors[max(min(left, len(errors) - 3), 0) :][:3]
+            may_hide_better = error - (max(nearby) - error) < best[1] - tolerance
+            is_dip = error <= min(errors[left], errors[right])
+            if is_dip and may_hide_better and penalties[right] - penalties[left] > _NARROWEST_BRACKET:
+                for side in {left, right} - {index}:
+                    finer.update(np.linspace(penalties[index], penalties[side], _STEPS_PER_BRACKET // 2 + 1).tolist())
+        wanted = sorted(finer - measured.keys())
+    return best

@@ -10,7 +10,8 @@ The order therefore matters; ``operators.joint`` has a fit in which it doesn't.
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,6 +73,19 @@ class EffectModel:
         """One key's effect table."""
         return self.tables[key].frame.select(key, "n_ratings", "effect")
 
+    def in_month(self, year: int | None, month: int | None) -> Self:
+        """The model for ratings made in one month: its calendar effects, where it has them, are part of the mean."""
+        mu, tables = self.mu, dict(self.tables)
+        for key, value in (("rating_year", year), ("rating_month", month)):
+            if key in tables and (entry := tables.pop(key).frame.filter(F.col(key) == value).first()):
+                mu += entry.effect
+        return replace(self, mu=mu, tables=tables)
+
+    def weighed_by(self, rows: DataFrame) -> Self:
+        """The same model, ready to spread the movies and users that are hot in ``rows`` rather than in training."""
+        tables = {key: table.weighed_by(rows) if key in rows.columns else table for key, table in self.tables.items()}
+        return replace(self, tables=tables, catalogue=self.catalogue and self.catalogue.weighed_by(rows))
+
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add one effect column per key, null where training never saw the row's value."""
         return _attach_effects(rows, self.tables, "effect", self.catalogue)
@@ -144,28 +158,39 @@ def fit_path(
     catalogue: Lookup | None = None,
     mu: float | None = None,
 ) -> PenaltyPath:
-    """Fit the keys at several penalties in the same passes over ``train``.
+    """Fit the keys at several penalties in the same passes over ``train``."""
+    return PathFitter(train, keys, catalogue, mu).fit(penalties)
+
+
+class PathFitter:
+    """Fits ``keys`` on ``train`` at any penalties. The mean and the first key's sums are computed once for all.
 
     There is one pass per key, until only coarse keys remain: those share a last pass that rolls
     the rows up by all of them. So the five standard effects take three passes. Sums are combined
     within each task before they are shuffled, which makes a hot key as cheap as any other.
     """
-    if not keys or len(set(keys)) < len(keys):
-        raise ValueError(f"a model needs one or more distinct keys, not {keys!r}")
-    if not penalties or not all(0 <= penalty < math.inf for penalty in penalties):
-        raise ValueError(f"penalties must be finite and not negative, unlike {penalties!r}")
-
-    mu, first = _fit_first(with_keys(train, keys[:1], catalogue), keys[0], penalties, mu)
-    tables = {keys[0]: first}
-    residuals = _Residuals(train, "1", [f"rating - {double(mu)}"] * len(penalties), catalogue, dict(tables))
-    for stage, key in enumerate(keys[1:], start=1):
-        remaining = keys[stage:]
-        if residuals.rows is train and len(remaining) > 1 and COARSE_KEYS.issuperset(remaining):
-            residuals = residuals.rolled_up(remaining)
-        effects = _shrunk([f"resid_sums[{index}]" for index in range(len(penalties))], penalties)
-        table = residuals.summed_by([key]).select(key, "n_ratings", effects.alias("effects"))
-        tables[key] = residuals.to_subtract[key] = Lookup.store(table, key)
-    return PenaltyPath(mu, tuple(penalties), tables, catalogue)
+
+    def __init__(self, train: DataFrame, keys: Sequence[str], catalogue: Lookup | None = None, mu: float | None = None):
+        if not keys or len(set(keys)) < len(keys):
+            raise ValueError(f"a model needs one or more distinct keys, not {keys!r}")
+        self.train, self.keys, self._catalogue = train, keys, catalogue
+        self._mu, self._first_sums = _sum_first(with_keys(train, keys[:1], catalogue), keys[0], mu)
+
+    def fit(self, penalties: Sequence[float], n_effects: int | None = None) -> PenaltyPath:
+        """Fit all keys, or the first few, at each of the penalties."""
+        if not penalties or not all(0 <= penalty < math.inf for penalty in penalties):
+            raise ValueError(f"penalties must be finite and not negative, unlike {penalties!r}")
+        keys, width = self.keys[:n_effects], len(penalties)
+        tables = {keys[0]: self._first_sums.with_column("effects", _shrunk(["resid_sum"] * width, penalties), width)}
+        residuals = _Residuals(self.train, "1", [f"rating - {double(self._mu)}"] * width, self._catalogue, dict(tables))
+        for stage, key in enumerate(keys[1:], start=1):
+            remaining = keys[stage:]
+            if residuals.rows is self.train and len(remaining) > 1 and COARSE_KEYS.issuperset(remaining):
+                residuals = residuals.rolled_up(remaining)
+            effects = _shrunk([f"resid_sums[{index}]" for index in range(width)], penalties)
+            table = residuals.summed_by([key]).select(key, "n_ratings", effects.alias("effects"))
+            tables[key] = residuals.to_subtract[key] = Lookup.store(table, key)
+        return PenaltyPath(self._mu, tuple(penalties), tables, self._catalogue)
 
 
 @dataclass
@@ -194,8 +219,8 @@ class _Residuals:
         return _Residuals(checkpoint(self.summed_by(keys)), "n_ratings", sums, None)
 
 
-def _fit_first(train: DataFrame, key: str, penalties: Sequence[float], mu: float | None) -> tuple[float | None, Lookup]:
-    """One pass gives the mean, the check for missing ratings and the first key's effects."""
+def _sum_first(train: DataFrame, key: str, mu: float | None) -> tuple[float | None, Lookup]:
+    """One pass gives the mean, the check for missing ratings and the first key's ``resid_sum``."""
     totals = train.groupBy(key).agg(
         F.count("*").alias("n_ratings"),
         F.sum("rating").alias("rating_sum"),
@@ -208,8 +233,7 @@ def _fit_first(train: DataFrame, key: str, penalties: Sequence[float], mu: float
         raise MissingRatingError(f"{figures['n_missing']} training rows have no finite rating")
     if mu is None and table.size.n_ratings:
         mu = figures["rating_sum"] / table.size.n_ratings
-    table = table.with_column("resid_sum", F.expr(f"rating_sum - n_ratings * {double(mu)}"))
-    return mu, table.with_column("effects", _shrunk(["resid_sum"] * len(penalties), penalties), len(penalties))
+    return mu, table.with_column("resid_sum", F.expr(f"rating_sum - n_ratings * {double(mu)}"))
 
 
 def _shrunk(sums: Sequence[str], penalties: Sequence[float]) -> Column:

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from reelfit.functions.calendar import utc_year
 from reelfit.functions.vectors import double, vector
-from reelfit.operators.curves import Grid, trace_curves
+from reelfit.operators.curves import Grid
 from reelfit.operators.lookup import Lookup
+from reelfit.operators.tuning import in_batches
+from reelfit.session import side_by_side
 from reelfit.sources.scratch import checkpoint
 from reelfit.sources.tables import small_table
 
@@ -88,16 +90,13 @@ def cross_validate(ratings: DataFrame, grid: Grid, n_folds: int = 5) -> DataFram
     """
     fold = (F.pmod("user_id", F.lit(n_folds)) + F.pmod("movie_id", F.lit(n_folds))) % n_folds
     folds = Folds(ratings, fold, trains=ne)
-
-    def measure(penalties: list[float]) -> list[list[float]]:
-        return [errors for _, (_, errors) in sorted(folds.squared_errors(penalties).items())]
-
-    curves = trace_curves(measure, grid.highest)
-    points = []
-    for index, penalty in enumerate(grid.penalties):
-        errors = [curve.rmse(penalty) for curve in curves]
-        summary = (fmean(errors), max(errors)) if errors and None not in errors else (None, None)
-        points.append((index, penalty, len(errors), *summary))
+    batches, points = in_batches(grid.penalties), []
+    measured = side_by_side(ratings.sparkSession, folds.squared_errors, batches)
+    for penalties, by_fold in zip(batches, measured, strict=True):
+        for index, penalty in enumerate(penalties):
+            errors = [math.sqrt(squared[index]) for _, squared in by_fold.values()]
+            summary = (fmean(errors), max(errors)) if errors else (None, None)
+            points.append((len(points), penalty, len(errors), *summary))
     schema = "penalty_index int, penalty double, n_folds int, mean_rmse double, worst_rmse double"
     return small_table(ratings.sparkSession, points, schema)
 

@@ -3,9 +3,11 @@
 import math
 import re
 import sys
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -23,6 +25,7 @@ DEFAULTS = {
 BROADCAST_SETTING = "spark.reelfit.broadcastBytes"
 _USUAL_BROADCAST_LIMIT = "64m"
 _ALWAYS_BROADCAST_BYTES = 2**20
+_JOBS_SIDE_BY_SIDE = 6
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -68,6 +71,13 @@ def tasks_for(spark: SparkSession, amount: int, per_task: int) -> int:
     return max(math.ceil(amount / per_task), spark.sparkContext.defaultParallelism)
 
 
+def side_by_side[T, R](spark: SparkSession, function: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """Call ``function`` on each item, a few at a time, so that independent Spark jobs fill each other's idle cores."""
+    with ThreadPoolExecutor(_JOBS_SIDE_BY_SIDE) as pool:
+        calls = [pool.submit(copy_context().run, inheritable_thread_target(spark)(function), item) for item in items]
+    return [call.result() for call in calls]
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors needn't have this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

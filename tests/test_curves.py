@@ -1,82 +1,77 @@
-"""Error curves that are traced from a few fits equal a separate fit at every penalty."""
+"""Every point of an error curve is the error of a fit at that penalty."""
 
-import random
-
-import pandas as pd
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
-from reelfit.operators.curves import PENALTIES_PER_FIT, ErrorCurve, Grid, lowest_error, trace_curves
-from reelfit.plans.tune import refine_penalty
+from reelfit.operators.curves import Grid, lowest_error, refine
+from reelfit.operators.tuning import PENALTIES_PER_FIT, in_batches, sweep
+from reelfit.plans import tune
+from reelfit.plans.inputs import Inputs
 from tests import brute_force
-
-KEYS = ("a", "b", "c", "d", "e")
-ROWS = st.lists(st.tuples(*[st.integers(0, 3)] * len(KEYS), st.integers(1, 10)), min_size=2, max_size=12)
+from tests.samples import write_tables
 
 
-def traced(error_at, highest=10):
+def refined(error_at):
     asked = []
 
     def measure(penalties):
-        asked.append(penalties)
-        return [[error_at(penalty) ** 2 for penalty in penalties]]
-
-    return trace_curves(measure, highest)[0], asked
-
-
-@settings(max_examples=15, deadline=None, derandomize=True, database=None)
-@given(ROWS)
-def test_five_effects_on_a_handful_of_rows(rows):
-    train = pd.DataFrame(rows, columns=[*KEYS, "rating"])
-    test = train.assign(rating=train.rating.to_numpy()[::-1] + 0.25)
-
-    def error_at(penalty):
-        return brute_force.held_out_rmse(train, test, penalty, KEYS)
-
-    curve, asked = traced(error_at)
-    assert all(len(batch) <= PENALTIES_PER_FIT for batch in asked)
-    for penalty in (0, 0.1, 0.25, 1.7, 4.75, 9.9, 10):
-        assert curve.rmse(penalty) == pytest.approx(error_at(penalty), abs=1e-11)
-
-
-def test_a_real_log_needs_a_single_batch_of_fits(medium_dir):
-    train, test = brute_force.train_and_test(medium_dir)
-    curve, asked = traced(lambda penalty: brute_force.held_out_rmse(train, test, penalty))
-    assert len(asked) == 1
-    for penalty in Grid(10, 40).penalties:
-        assert curve.rmse(penalty) == pytest.approx(brute_force.held_out_rmse(train, test, penalty), abs=1e-13)
-
-
-def test_a_wide_range_gets_more_fits():
-    curve, asked = traced(lambda penalty: 1 + 30 / (30 + penalty), highest=10_000)
-    assert len(asked) > 1
-    assert curve.rmse(70) == pytest.approx(1.3, abs=1e-11)
-
-
-@pytest.mark.parametrize("noise", [1e-11, 1e-10, 1e-9])
-def test_rounding_noise_in_very_long_sums_does_not_cause_endless_fits(noise):
-    def error_at(penalty):
-        return 0.8 + (1 / (1 + penalty) - 0.2) ** 2
-
-    curve, asked = traced(lambda penalty: error_at(penalty) + noise * random.Random(penalty).uniform(-1, 1))
-    assert len(asked) <= 2
-    assert curve.rmse(4.7) == pytest.approx(error_at(4.7), abs=3 * noise)
-
-
-def test_errors_that_jump_are_refused():
-    with pytest.raises(ArithmeticError):
-        traced(lambda penalty: 1 + (penalty > 3))
+        asked.extend(penalties)
+        return list(map(error_at, penalties))
+
+    penalty, error = refine(measure, Grid(10, 100))
+    assert len(set(asked)) == len(asked) < 600
+    assert penalty is None or (penalty in asked and error == error_at(penalty))
+    return penalty, error
+
+
+@pytest.mark.concurrent
+def test_an_error_that_is_exactly_zero_at_one_penalty(spark, tmp_path):
+    ratings, probe = [(1, 1, 4.0, 0), (2, 2, 2.0, 0)], [(1, 1, 3.75, 0)]
+    data_dir = write_tables(tmp_path, ratings=ratings, probe_ratings=probe, movies=[])
+    at_one = pytest.approx((1, 0), abs=1e-12)
+    assert tuple(tune.sweep_movie_user(spark, data_dir).filter("penalty_index = 10").first()[1:]) == at_one
+    assert tuple(tune.best_penalties(spark, data_dir).filter("n_effects = 2").first()[1:]) == at_one
+    assert tuple(tune.refine_penalty(spark, data_dir).first()[1:]) == at_one
+
+
+@pytest.mark.concurrent
+def test_models_with_different_grids_are_judged_on_the_same_rows(spark, small_dir):
+    inputs, (train, test) = Inputs(spark, small_dir), brute_force.train_and_test(small_dir)
+    points = sweep(inputs.train, inputs.withheld, {1: Grid(10_000, 30), 2: Grid(1, 2)}).collect()
+    assert len(points) == 34
+    for n_effects, _, penalty, error in points:
+        keys = brute_force.MOVIE_AND_USER[:n_effects]
+        assert error == pytest.approx(brute_force.held_out_rmse(train, test, penalty, keys), abs=1e-13)
+
+
+@pytest.mark.parametrize("n_penalties", [1, 24, 25, 101])
+def test_batches_hold_every_penalty_once(n_penalties):
+    batches = in_batches(range(n_penalties))
+    assert sum(batches, []) == list(range(n_penalties))
+    assert all(0 < len(batch) <= PENALTIES_PER_FIT for batch in batches)
+
+
+@pytest.mark.parametrize(
+    ("error_at", "lowest"),
+    [
+        (lambda penalty: 0.8 + (1 / (1 + penalty) - 0.21) ** 2, 0.8),
+        (lambda penalty: abs(penalty - 2**0.5), 0),
+        (lambda penalty: abs(penalty - 0.04), 0),
+        (lambda penalty: 11 - penalty, 1),
+        (lambda penalty: min(0.5 + (penalty - 2) ** 2, 0.49 + abs(penalty - 7.05)), 0.49),
+    ],
+    ids=["smooth", "pointed", "inside the first step", "at the end", "in the second-best dip"],
+)
+def test_refining_reaches_the_lowest_point(error_at, lowest):
+    assert refined(error_at)[1] == pytest.approx(lowest, abs=1e-8)
 
 
 def test_a_flat_curve_picks_no_penalty():
-    curve, _ = traced(lambda penalty: 0.7)
-    assert curve.best_of(Grid(10, 100).penalties) == curve.best_up_to(10) == (0, 0.7)
+    assert refined(lambda penalty: 0.7) == (0, 0.7)
 
 
 def test_nulls_never_win_and_ties_go_to_the_smallest_penalty():
     assert lowest_error([(0, None), (2, 0.5), (1, 0.5)]) == (1, 0.5)
-    assert lowest_error([(0, None)]) == ErrorCurve().best_up_to(10) == (None, None)
+    assert lowest_error([(0, None)]) == refined(lambda penalty: None) == (None, None)
 
 
 def test_grid_values_are_the_nearest_doubles():
@@ -84,9 +79,10 @@ def test_grid_values_are_the_nearest_doubles():
     assert Grid(10, 40).penalties[-2:] == [9.75, 10]
 
 
+@pytest.mark.concurrent
 def test_the_refined_penalty_is_the_lowest_point(spark, small_dir):
     train, test = brute_force.train_and_test(small_dir)
-    n_test, penalty, error = refine_penalty(spark, small_dir).first()
+    n_test, penalty, error = tune.refine_penalty(spark, small_dir).first()
     assert n_test == len(test)
     assert error == pytest.approx(brute_force.held_out_rmse(train, test, penalty), abs=1e-12)
     for other in (*Grid(10, 20).penalties, penalty - 1e-3, penalty + 1e-3):

@@ -14,7 +14,7 @@ from reelfit.operators.effects import KEYS, MissingRatingError, fit_effects, fit
 from reelfit.operators.ensemble import ensemble_predictions
 from reelfit.operators.features import as_catalogue
 from reelfit.operators.model_store import load_model, save_model
-from reelfit.operators.tuning import best_points, squared_errors, sweep
+from reelfit.operators.tuning import best_points, held_out_errors, sweep
 from reelfit.sources.tables import RATING_SCHEMA, SCHEMAS, small_table
 
 # In UTC: the last second of 1999, and the first of January 2000, February 2000 and January 2001.
@@ -68,9 +68,9 @@ def test_effects_at_penalty_one(path, key, expected):
 
 
 def test_errors_after_each_effect(path, held_out):
-    n_test, errors = squared_errors(path, held_out, [1, 2, 3, 4, 5])
+    n_test, errors = held_out_errors(path, held_out, [(depth, penalty) for depth in range(1, 6) for penalty in (0, 1)])
     assert n_test == 3
-    plain, regularized = ([math.sqrt(row[index]) for row in errors] for index in (0, 1))
+    plain, regularized = ([errors[depth, penalty] for depth in range(1, 6)] for penalty in (0, 1))
     assert plain[:2] == pytest.approx([0.540062, 0.612845], abs=1e-6)
     assert regularized == pytest.approx([0.259094, 0.131914, 0.401593, 0.499672, 0.514938], abs=1e-6)
 
@@ -111,7 +111,8 @@ def test_an_unseen_year_makes_the_error_null_instead_of_smaller(spark, path):
     rows = small_table(spark, [*TEST, (1, 10, 4.0, 0)], RATING_SCHEMA)
     scored = path.at(1).predict_warm(rows)
     assert tuple(scored.agg(F.count("*"), F.count("prediction"), rmse()).first()) == (4, 3, None)
-    assert [errors is None for errors in squared_errors(path, rows, [3, 4, 5])[1]] == [False, True, True]
+    _, errors = held_out_errors(path, rows, [(3, 1), (4, 1), (5, 1)])
+    assert [error is None for error in errors.values()] == [False, True, True]
 
 
 @pytest.mark.parametrize("rating", [None, math.nan, math.inf])
