@@ -52,7 +52,7 @@ def load_rating_lines(lines: DataFrame, folder: str) -> DataFrame:
 
 def extract_lines(archives: DataFrame, folder: str, members: Members = EXPORT_MEMBERS) -> DataFrame:
     """The numbered lines of the archives' members; unreadable archives are quarantined."""
-    blocks = materialize(unpack(archives, list(members)), "blocks")
+    blocks = _stored_blocks(archives, members)
     quarantine(unreadable_archives(blocks), folder)
     return block_lines(blocks)
 
@@ -63,7 +63,7 @@ def load_exports(archives: DataFrame, folder: str, members: Members = EXPORT_MEM
     All archives make up one catalogue, in which the greatest archive name and then the last line
     wins. A second run replaces the table, so it adds no rows.
     """
-    blocks = materialize(unpack(archives, list(members)), "blocks")
+    blocks = _stored_blocks(archives, members)
     rating_lines, movie_lines = (block_lines(blocks.filter(F.col("member_name") == name)) for name in members)
     bad_lines = bad_rating_lines(rating_lines).unionByName(bad_movie_lines(movie_lines))
     quarantine(bad_lines.unionByName(unreadable_archives(blocks), allowMissingColumns=True), folder)
@@ -79,10 +79,10 @@ def inspect_exports(archives: DataFrame, members: Members = EXPORT_MEMBERS) -> D
     """Per archive: its ``status``, its members' line counts, and the first archive that it is a ``copy_of``."""
 
     def n_lines(member: str) -> Column:
-        return F.sum(F.when(F.col("member_name") == member, F.col("n_lines")))
+        return F.when(F.count("problem") == 0, F.sum(F.when(F.col("member_name") == member, F.col("n_lines"))))
 
     per_archive = checkpoint(
-        unpack(archives, list(members), with_text=False)
+        unpack(archives, list(members), audit=True)
         .groupBy("archive_name")
         .agg(
             F.max("checksum").alias("checksum"),
@@ -106,3 +106,15 @@ def inspect_exports(archives: DataFrame, members: Members = EXPORT_MEMBERS) -> D
         "n_movie_lines",
         F.nullif(F.col("original"), F.col("archive_name")).alias("copy_of"),
     )
+
+
+def _stored_blocks(archives: DataFrame, members: Members) -> DataFrame:
+    """Unpack once, into a table that any number of tasks can parse. Of a damaged archive, only the summary counts."""
+    broke_off = F.isnotnull("problem") & (F.col("n_blocks") > 0)
+    blocks, damage = observed(unpack(archives, list(members)), n_broken_off=F.count_if(broke_off))
+    blocks = materialize(blocks, "blocks")
+    if not damage.get["n_broken_off"]:
+        return blocks
+    damaged = Lookup.store(blocks.filter(broke_off).select("archive_name").distinct(), "archive_name")
+    marked = damaged.attach(blocks, F.lit(True).alias("damaged"))
+    return marked.filter(F.isnull("damaged") | F.isnull("member_name")).drop("damaged")

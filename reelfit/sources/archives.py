@@ -7,8 +7,8 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
-from itertools import islice
-from urllib.parse import unquote
+from itertools import batched
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelfit.session import ship_with_tasks
-from reelfit.sources.tables import small_table
+from reelfit.sources.folders import Opener, line_blocks, list_files
 
 ship_with_tasks(__name__)
 
 RATINGS_MEMBER = "export/ratings.dat"
 MOVIES_MEMBER = "export/movies.dat"
 
-BLOCK_BYTES = 64 * 1024
 _BLOCKS_PER_BATCH = 256
 
 _BLOCK_SCHEMA = pa.schema(
@@ -31,6 +30,7 @@ _BLOCK_SCHEMA = pa.schema(
         "archive_name": pa.string(),
         "checksum": pa.string(),
         "problem": pa.string(),
+        "n_blocks": pa.int64(),
         "member_name": pa.string(),
         "first_line_no": pa.int64(),
         "n_lines": pa.int64(),
@@ -53,40 +53,39 @@ _DAMAGE = (
 
 
 def read_zip_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``archive_name`` and ``zip_bytes`` of each file under ``folder``. Spark reads files of up to 2 GB this way.
-
-    Spark's scan passes over empty files. They are failed downloads that should be reported, so
-    they are added from its listing, with null bytes.
-    """
-    scan = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    found = scan.select(F.substring_index("path", "/", -1).alias("archive_name"), F.col("content").alias("zip_bytes"))
-    names = [(unquote(uri.rpartition("/")[2]),) for uri in scan.inputFiles()]
-    empty = small_table(spark, names, "archive_name string").subtract(found.select("archive_name"))
-    return found.unionByName(empty, allowMissingColumns=True)
+    """Every file under ``folder``, for ``unpack`` to open. Its ``archive_name`` is its path relative to ``folder``."""
+    listing = list_files(spark, folder)
+    return listing.files.select(F.col("name").alias("archive_name"), "folder").repartition(listing.n_tasks)
 
 
 def unpack(
-    archives: DataFrame, members: Sequence[str] = (RATINGS_MEMBER, MOVIES_MEMBER), with_text: bool = True
+    archives: DataFrame, members: Sequence[str] = (RATINGS_MEMBER, MOVIES_MEMBER), audit: bool = False
 ) -> DataFrame:
-    """Inflate the named members into blocks of whole lines.
+    """Inflate the named members into blocks of whole lines. Archives are rows with ``zip_bytes``, or listed files.
 
-    Each archive gives one summary row, without a ``member_name``, that holds its ``checksum``
-    and, if it can't be read, the ``problem``. Each member found then gives one or more blocks:
-    ``text`` holds ``n_lines`` lines joined by LF, from ``first_line_no`` on. A member is never
-    in memory as a whole, and once its blocks are stored, any number of tasks can parse them.
+    Each member found gives one or more blocks: ``text`` holds ``n_lines`` lines joined by LF, from
+    ``first_line_no`` on. Each archive then gives one summary row, without a ``member_name``, that
+    holds the ``problem`` if it can't be read. Files are streamed and inflated once, so damage may
+    show only after some blocks have gone out; the summary's ``n_blocks`` says how many. An ``audit``
+    gives no text, and adds the archive's ``checksum`` to its summary.
     """
+    source = "zip_bytes" if "zip_bytes" in archives.columns else "folder"
+
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        opener = Opener()
+        for row in (row for batch in batches for row in zip(*batch.columns, strict=True)):
+            name, origin = (value.as_py() for value in row)
+            if origin is None:
+                yield {"archive_name": name, "problem": "no content"}
+                continue
+            with io.BytesIO(origin) if source == "zip_bytes" else opener.open(origin, name) as file:
+                yield from ({"archive_name": name, **record} for record in _archive_records(file, members, audit))
 
     def inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (
-            {"archive_name": name.as_py(), **record}
-            for batch in batches
-            for name, content in zip(*batch.columns, strict=True)
-            for record in _archive_records(content.as_py(), members, with_text)
-        )
-        while chunk := list(islice(records, _BLOCKS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(chunk, _BLOCK_SCHEMA)
+        for chunk in batched(records(batches), _BLOCKS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(chunk), _BLOCK_SCHEMA)
 
-    return archives.select("archive_name", "zip_bytes").mapInArrow(inflate, from_arrow_schema(_BLOCK_SCHEMA))
+    return archives.select("archive_name", source).mapInArrow(inflate, from_arrow_schema(_BLOCK_SCHEMA))
 
 
 def block_lines(blocks: DataFrame) -> DataFrame:
@@ -101,33 +100,28 @@ def unreadable_archives(blocks: DataFrame) -> DataFrame:
     return blocks.filter(F.isnotnull("problem")).select("archive_name", F.col("problem").alias("reason"))
 
 
-def _archive_records(content: bytes | None, members: Sequence[str], with_text: bool) -> Iterator[dict]:
-    if content is None:
-        yield {"problem": "no content"}
-        return
-    summary = {"checksum": hashlib.sha256(content).hexdigest()}
+def _archive_records(file: BinaryIO, members: Sequence[str], audit: bool) -> Iterator[dict]:
+    summary = {"checksum": hashlib.file_digest(file, "sha256").hexdigest() if audit else None, "n_blocks": 0}
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        # Damage shows only at the end of a member, so check before giving out any line.
-        if damaged := archive.testzip():
-            raise zipfile.BadZipFile(f"member {damaged} is damaged")
+        with zipfile.ZipFile(file) as archive:
+            for name in dict.fromkeys(archive.namelist()):
+                with archive.open(name) as member:
+                    for block in _member_blocks(member, with_text=not audit) if name in members else ():
+                        summary["n_blocks"] += 1
+                        yield {"member_name": name, **block}
+                    # Other members are read too, since a checksum is compared only at a member's end.
+                    while member.read(2**20):
+                        pass
     except _DAMAGE as error:
-        yield {**summary, "problem": str(error) or type(error).__name__}
-        return
+        summary["problem"] = str(error) or type(error).__name__
     yield summary
-    with archive:
-        for name in members:
-            if name in archive.namelist():
-                with archive.open(name) as member:
-                    yield from ({"member_name": name, **block} for block in _member_blocks(member, with_text))
 
 
-def _member_blocks(member: zipfile.ZipExtFile, with_text: bool) -> Iterator[dict]:
+def _member_blocks(member: BinaryIO, with_text: bool) -> Iterator[dict]:
     line_no = 1
-    while block := member.read(BLOCK_BYTES) + member.readline():
-        block = block.replace(b"\r\n", b"\n").removesuffix(b"\n")
+    for block in line_blocks(member):
         n_lines = block.count(b"\n") + 1
-        text = block.decode("utf-8", errors="replace") if with_text else None
+        text = block.decode(errors="replace") if with_text else None
         yield {"first_line_no": line_no, "n_lines": n_lines, "text": text}
         line_no += n_lines
     if line_no == 1:

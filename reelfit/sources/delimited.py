@@ -4,20 +4,51 @@ They are read as text and typed by the declared fields in ``functions.lines``. T
 won't do: it treats quotes specially, drops surplus fields and accepts numbers such as ``1e3``.
 """
 
+from collections.abc import Iterator
+from itertools import batched
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfit.functions.lines import is_rating_line, movie_fields, rating_fields, rating_line_fault
+from reelfit.sources.folders import Opener, line_blocks, list_files
+
+SPLIT_BYTES = 16 * 2**20
+
+_COMPRESSED_NAME = r"\.(gz|bz2|zst|lz4)\z"
+_BLOCKS_PER_BATCH = 64
+
+
+def read_line_files(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """``file_name``, relative to ``path``, and ``raw_line`` for each line of every file there, whatever its name.
+
+    Lines end in LF or CRLF, and bytes that aren't UTF-8 become U+FFFD. As in archives and tables
+    of lines, a byte order mark is a character of the first line. Tasks share a file in stretches
+    of ``split_bytes``, unless it is compressed.
+    """
+    listing = list_files(spark, path)
+    compressed = F.col("name").rlike(_COMPRESSED_NAME)
+    starts = F.sequence(F.lit(0), F.when(compressed, 0).otherwise(F.col("size") - 1), F.lit(split_bytes))
+    filled = listing.files.filter("size > 0")
+    splits = filled.select("folder", "name", compressed.alias("compressed"), F.explode(starts).alias("start"))
+
+    def blocks(opener: Opener, folder: str, name: str, compressed: bool, start: int) -> Iterator[bytes]:
+        with opener.open(folder, name, decompress=compressed) as stream:
+            if start:
+                stream.seek(start - 1)
+                stream.readline()
+            yield from line_blocks(stream) if compressed else line_blocks(stream, start + split_bytes - stream.tell())
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opener = Opener()
+        for split in (row for batch in batches for row in batch.to_pylist()):
+            for run in batched(blocks(opener, **split), _BLOCKS_PER_BATCH):
+                texts = [block.decode(errors="replace") for block in run]
+                yield pa.record_batch({"file_name": [split["name"]] * len(run), "text": texts})
 
-def read_line_files(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name`` and ``raw_line`` for each line of the text files under ``path``. Lines end in LF or CRLF."""
-    text = spark.read.schema("value string").text(path, lineSep="\n", recursiveFileLookup=True)
-    # Spark reports the name as part of a URI, in which a plus sign stands for itself.
-    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    line = F.col("value")
-    raw_line = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return text.select(file_name.alias("file_name"), raw_line.alias("raw_line"))
+    texts = splits.repartition(listing.n_tasks).mapInArrow(read, "file_name string, text string")
+    return texts.select("file_name", F.explode(F.split("text", "\n")).alias("raw_line"))
 
 
 def parse_ratings(lines: DataFrame) -> DataFrame:

@@ -23,6 +23,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def uri_of(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, which may be relative to the session's default file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries; none if it doesn't exist."""
     system, location = _locate(spark, folder)

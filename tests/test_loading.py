@@ -1,5 +1,6 @@
 """Reading text files and zip archives. All files here, and the damage done to them, are made up for the tests."""
 
+import gzip
 import random
 import zipfile
 from collections import Counter
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from reelfit.operators.loading import Members
 from reelfit.plans import ingest
-from reelfit.sources.archives import BLOCK_BYTES, MOVIES_MEMBER, RATINGS_MEMBER
+from reelfit.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER
 from reelfit.sources.delimited import bad_rating_lines, parse_movies, read_line_files
+from reelfit.sources.folders import BLOCK_BYTES
 from reelfit.sources.store import StoredTable
 from reelfit.sources.tables import small_table
 from tests.samples import RATING_LINES, write_tables, zip_of
@@ -37,11 +39,13 @@ ARCHIVES = {
     "web page.zip": b"<html>not found</html>",
 }
 UNREADABLE = {"cut off.zip", "empty file.zip", "flipped byte.zip", "web page.zip"}
+AWKWARD_NAMES = ("_a.zip", ".b.zip", "jan/e.zip", "feb/e.zip", "_in/year=1/.x/f", "g[1]*%20:?#é", "n" * 200)
 
 
 def folder_with(folder, contents):
     folder.mkdir()
     for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(content)
     return str(folder)
 
@@ -133,6 +137,53 @@ def test_loading_archives_joins_one_catalogue_and_quarantines_the_rest(spark, tm
     }
 
 
+def test_every_archive_is_read_whatever_its_name(spark, tmp_path):
+    loaded = ingest.load_archives(spark, folder_with(tmp_path / "in \u00e9%", dict.fromkeys(AWKWARD_NAMES, STORED)))
+    assert sorted(row.archive_name for row in loaded.collect()) == sorted(AWKWARD_NAMES)
+
+
+def test_every_text_file_is_read_whatever_its_name(spark, tmp_path):
+    contents = dict.fromkeys(AWKWARD_NAMES, b"1::2::3::4") | {"packed.gz": gzip.compress(b"1::2::3::4\n")}
+    folder = folder_with(tmp_path / "in", contents | {"empty": b""})
+    assert sorted(row.file_name for row in ingest.read_ratings(spark, folder).collect()) == sorted(contents)
+    assert read_line_files(spark, f"{folder}/_a.zip").collect() == [("_a.zip", "1::2::3::4")]
+
+
+@pytest.mark.parametrize("split_bytes", [1, 7, 64])
+def test_tasks_share_a_text_file_without_losing_or_doubling_a_line(spark, tmp_path, split_bytes):
+    lines = ["\u00e9" * (number % 11) for number in range(60)]
+    folder = folder_with(tmp_path / "in", {"a": "\r\n".join(lines).encode()})
+    assert rows_of(read_line_files(spark, folder, split_bytes)) == Counter(("a", line) for line in lines)
+
+
+def test_all_readers_reject_a_line_with_a_byte_order_mark(spark, tmp_path):
+    marked, content = "\ufeff1::2::3::4", "\ufeff1::2::3::4\n5::6::1::8\n".encode()
+    for job, delivery in ((ingest.read_ratings, content), (ingest.load_archives, zip_of({RATINGS_MEMBER: content}))):
+        output = str(tmp_path / f"{job.__name__} output")
+        loaded = job(spark, folder_with(tmp_path / job.__name__, {"a": delivery}), output)
+        assert [row.user_id for row in loaded.collect()] == [5]
+        assert [row.raw_line for row in StoredTable(spark, f"{output}/quarantine").read().collect()] == [marked]
+    assert bad_rating_lines(small_table(spark, [(marked,)], "raw_line string")).count() == 1
+
+
+def test_an_archive_of_over_two_gigabytes(spark, tmp_path):
+    # A zip file may follow any other bytes. These are a hole in the file, which takes no room.
+    with open(tmp_path / "huge.zip", "wb") as file:
+        file.seek(2**31 + 1)
+        file.write(STORED)
+    assert [row.user_id for row in ingest.load_archives(spark, str(tmp_path)).collect()] == [4]
+
+
+def test_damage_that_shows_late_takes_back_the_archives_earlier_lines(spark, tmp_path):
+    long = zip_of({RATINGS_MEMBER: "1::2::3::4\n" * 50_000 + "5::6::1::8\n", "notes": "fine"}, zipfile.ZIP_STORED)
+    contents = {"late.zip": long.replace(b"5::6::1", b"5::6::2"), "other.zip": long.replace(b"fine", b"bent")}
+    contents["ok.zip"] = STORED
+    lines = ingest.read_archive_lines(spark, folder_with(tmp_path / "in", contents), str(tmp_path / "out"))
+    assert {row.archive_name for row in lines.collect()} == {"ok.zip"}
+    quarantined = StoredTable(spark, str(tmp_path / "out/quarantine")).read()
+    assert sorted(row.archive_name for row in quarantined.collect()) == ["late.zip", "other.zip"]
+
+
 def test_members_can_have_other_names(spark, tmp_path):
     folder = folder_with(tmp_path / "in", {"a.zip": zip_of({"r": "1::2::3::4", "m": "2::Title::Drama"})})
     loaded = ingest.load_archives(spark, folder, members=Members(ratings="r", movies="m"))
