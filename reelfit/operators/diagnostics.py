@@ -1,8 +1,5 @@
-"""Where and how badly a model errs, and how sure one can be of its error."""
+"""Where and how badly a model errs."""
 
-from collections.abc import Sequence
-
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,12 +9,8 @@ from reelfit.operators.effects import MOVIE_AND_USER, EffectModel, effect_of, fi
 from reelfit.operators.lookup import Lookup
 from reelfit.operators.ordering import top_per_group
 from reelfit.operators.profile import ENTITY_KEYS
-from reelfit.sources.scratch import materialize
 from reelfit.sources.tables import small_table
 
-BOOTSTRAP_GROUPS = 8192
-BOOTSTRAP_REPLICATES = 2000
-
 
 def coverage(scored: DataFrame) -> DataFrame:
     """The error over ``all`` rows, which is null if any lacks a ``prediction``, and over the ``warm`` ones."""
@@ -79,33 +72,3 @@ def best_and_worst(train: DataFrame, catalogue: Lookup, penalty: float, n_places
     order = [comparable("score") * F.col("direction"), "movie_id"]
     leaders = catalogue.attach(top_per_group(listed, ["regularized", "side"], order, n_places), "title")
     return leaders.select("regularized", "side", "place", "movie_id", "title", "n_ratings", "score")
-
-
-def bootstrap_comparison(
-    scored: DataFrame, models: Sequence[str], confidence: float = 0.95, seed: int = 1
-) -> DataFrame:
-    """The errors of two prediction columns and their difference, ``gain``, each with a bootstrap interval.
-
-    Rows are dealt at random into a fixed number of groups, and the groups' sums are resampled.
-    Sums of independent rows vary as the rows do, so this gives the interval that resampling rows
-    would, in one pass instead of one per replicate. Both models see the same resamples.
-    """
-    squared = [F.pow(F.col("rating") - F.col(model), 2).alias(model) for model in models]
-    # Written down first, so that a task that is run again can't deal its rows differently.
-    dealt = materialize(scored.select(F.floor(F.rand(seed) * BOOTSTRAP_GROUPS).alias("hand"), *squared), "dealt")
-    groups = sorted(dealt.groupBy("hand").agg(F.count("*"), *map(F.sum, models)).collect())
-    figures = [(None, None, None)] * 3
-    if groups:
-        sums = np.array(groups)[:, 1:]
-        random = np.random.default_rng(seed)
-        picks = (random.integers(len(sums), size=len(sums)) for _ in range(BOOTSTRAP_REPLICATES))
-        replicates = [_errors_and_gain(np.bincount(pick, minlength=len(sums)) @ sums) for pick in picks]
-        bounds = np.quantile(replicates, [(1 - confidence) / 2, (1 + confidence) / 2], axis=0)
-        figures = np.vstack([_errors_and_gain(sums.sum(axis=0)), bounds]).T.tolist()
-    rows = [(measure, *values) for measure, values in zip([*models, "gain"], figures, strict=True)]
-    return small_table(scored.sparkSession, rows, "measure string, estimate double, ci_low double, ci_high double")
-
-
-def _errors_and_gain(totals: np.ndarray) -> tuple[float, float, float]:
-    first, second = np.sqrt(totals[1:] / totals[0])
-    return first, second, first - second

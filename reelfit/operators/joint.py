@@ -13,6 +13,10 @@ from reelfit.sources.scratch import observed
 log = logging.getLogger(__name__)
 
 
+class NotSettledError(ArithmeticError):
+    """The effects were still moving when the fit had to stop."""
+
+
 @dataclass(frozen=True)
 class JointFit:
     """A model, and how far any of its effects would still move if it were refitted against the others."""
@@ -20,27 +24,29 @@ class JointFit:
     model: EffectModel
     n_iterations: int
     largest_move: float
-    settled: bool
 
 
-def fit_jointly(train: DataFrame, penalty: float, tolerance: float = 1e-3, max_iterations: int = 500) -> JointFit:
+def fit_jointly(
+    train: DataFrame, penalty: float, tolerance: float = 1e-3, max_iterations: int | None = None
+) -> JointFit:
     """Refit movies against users and users against movies until no effect would move by ``tolerance``.
 
     Plain alternation crawls in one direction: raising every movie while lowering every user. So
     each iteration also takes the best step along that direction, which about halves their number.
+    With ``max_iterations``, a fit that hasn't settled by then raises ``NotSettledError``.
     """
     model = fit_effects(train, MOVIE_AND_USER, penalty)
     rows = train.select(*MOVIE_AND_USER, (F.col("rating") - F.lit(model.mu)).alias("resid"))
     n_iterations = 1
     movies, largest_move = _refit_movies(rows, model)
-    while largest_move >= tolerance and n_iterations < max_iterations:
+    while largest_move >= tolerance and n_iterations != max_iterations:
         model = EffectModel(model.mu, penalty, {"movie_id": movies, "user_id": _refit_users(rows, movies, penalty)})
         movies, largest_move = _refit_movies(rows, model)
         n_iterations += 1
-    settled = largest_move < tolerance
-    level, outcome = (logging.INFO, "settled") if settled else (logging.WARNING, "had not settled")
-    log.log(level, "effects %s after %d iterations; the largest move left is %.2g", outcome, n_iterations, largest_move)
-    return JointFit(model, n_iterations, largest_move, settled)
+    if not largest_move < tolerance:
+        raise NotSettledError(f"after {n_iterations} iterations, an effect would still move by {largest_move:.2g}")
+    log.info("effects settled after %d iterations; the largest move left is %.2g", n_iterations, largest_move)
+    return JointFit(model, n_iterations, largest_move)
 
 
 def _refit_users(rows: DataFrame, movies: Lookup, penalty: float) -> Lookup:

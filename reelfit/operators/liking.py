@@ -9,12 +9,9 @@ from pyspark.sql import functions as F
 
 from reelfit.functions.ratings import LIKED_FROM
 from reelfit.operators.effects import DEFAULT_PENALTY, MOVIE_AND_USER, EffectModel, effect_of, fit_effects, is_warm
-from reelfit.sources.scratch import checkpoint
+from reelfit.sources.scratch import materialize
 from reelfit.sources.tables import small_table
 
-# Rows whose effects agree to this many stars are counted together before the regression.
-CELL_WIDTH = 0.05
-
 # No outcome is ever called certain.
 MIN_PROBABILITY = 1e-6
 
@@ -44,8 +41,7 @@ def fit_liking(train: DataFrame, penalty: float = DEFAULT_PENALTY[2]) -> LikingM
     """Fit on rows with finite ratings.
 
     A row's own rating is taken out of the effects that describe it, or the regression would trust
-    the effects of rarely rated movies far more than they deserve. Rows are then counted in a grid
-    over the two effects, so the regression iterates over that grid and not over the log.
+    the effects of rarely rated movies far more than they deserve. The regression runs over all rows.
     """
     if penalty <= 0:
         raise ValueError("leaving a row out of its own effects needs a positive penalty")
@@ -57,12 +53,13 @@ def fit_liking(train: DataFrame, penalty: float = DEFAULT_PENALTY[2]) -> LikingM
     own_resid, features = F.col("rating") - F.lit(model.mu), []
     for key in MOVIE_AND_USER:
         effect, weight = F.col(f"{effect_of(key)}.effect"), F.col(f"{effect_of(key)}.n_ratings") + penalty
-        features.append((F.rint((effect * weight - own_resid) / (weight - 1) / CELL_WIDTH) * CELL_WIDTH).alias(key))
+        features.append(((effect * weight - own_resid) / (weight - 1)).alias(key))
         own_resid -= effect
-    cells = rows.groupBy(*features, is_liked().cast("double").alias("label")).count()
+    described = rows.select(*features, is_liked().cast("double").alias("label"))
 
     # One imagined row of each outcome keeps the fit finite if the log has only one of them, or no rows.
-    prior = small_table(train.sparkSession, [(0.0, 0.0, 0.0, 1), (0.0, 0.0, 1.0, 1)], cells.schema.simpleString())
-    examples = checkpoint(cells.union(prior)).withColumn("features", array_to_vector(F.array(*MOVIE_AND_USER)))
-    fitted = LogisticRegression(weightCol="count", regParam=1e-6, tol=1e-5).fit(examples)
+    prior = small_table(train.sparkSession, [(0.0, 0.0, 0.0), (0.0, 0.0, 1.0)], described.schema.simpleString())
+    examples = materialize(described.union(prior), "examples")
+    examples = examples.withColumn("features", array_to_vector(F.array(*MOVIE_AND_USER)))
+    fitted = LogisticRegression(regParam=1e-6, tol=1e-5).fit(examples)
     return LikingModel(model, fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))

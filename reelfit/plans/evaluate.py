@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelfit.functions.metrics import comparable
 from reelfit.operators import diagnostics
+from reelfit.operators.bootstrap import bootstrap_comparison
 from reelfit.operators.effects import DEFAULT_PENALTY
 from reelfit.operators.features import by_genre, with_keys
 from reelfit.operators.folds import backtest
@@ -62,4 +63,4 @@ def bootstrap_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     model = inputs.model(n_effects=5)
     predictions = {"four": model.prediction(4), "five": model.prediction(5)}
     scored = model.attach(inputs.withheld).withColumns(predictions).dropna(subset="five")
-    return diagnostics.bootstrap_comparison(scored, list(predictions))
+    return bootstrap_comparison(scored, list(predictions))

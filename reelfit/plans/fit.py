@@ -34,7 +34,7 @@ def regularized_effects(
 
 
 def converged_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refit movie and user effects against each other until they settle. The log says whether they did."""
+    """Refit movie and user effects against each other until they settle, and log how long that took."""
     model = fit_jointly(Inputs(spark, data_dir).train, DEFAULT_PENALTY[2]).model
     movies, users = (
         model.effects(key).select(F.lit(entity).alias("entity"), F.col(key).alias("entity_id"), "n_ratings", "effect")

@@ -4,11 +4,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from reelfit.operators.joint import fit_jointly
+from reelfit.operators.joint import NotSettledError, fit_jointly
 from reelfit.plans import describe, evaluate, fit, ingest, predict, split, suggest, tune
 from reelfit.plans.inputs import Inputs
 from tests import brute_force
-from tests.samples import write_tables
+from tests.compare import assert_same_rows
+from tests.samples import awkward_tables, write_tables
 
 
 @pytest.mark.parametrize("data_dir", ["small_dir", "awkward_dir"], indirect=True)
@@ -23,10 +24,9 @@ def test_converged_effects_would_not_move(spark, data_dir):
         np.testing.assert_allclose(fitted.effect[entity], groups.sum() / (groups.size() + 4.7), rtol=0, atol=1e-3)
 
 
-def test_a_fit_that_is_cut_short_says_so(spark, awkward_dir, caplog):
-    outcome = fit_jointly(Inputs(spark, awkward_dir).train, 4.7, max_iterations=1)
-    assert not outcome.settled and outcome.largest_move > 1e-3
-    assert "had not settled" in caplog.text
+def test_a_fit_that_is_cut_short_gives_no_effects(spark, awkward_dir):
+    with pytest.raises(NotSettledError):
+        fit_jointly(Inputs(spark, awkward_dir).train, 4.7, max_iterations=1)
 
 
 @pytest.mark.parametrize("data_dir", ["small_dir", "awkward_dir"], indirect=True)
@@ -67,6 +67,24 @@ def test_bootstrap_intervals_match_resampling_the_rows(spark, medium_dir):
         assert [row.ci_low, row.ci_high] == pytest.approx([low, high], abs=(high - low) / 10)
 
 
+@pytest.mark.concurrent
+def test_bootstrap_intervals_do_not_depend_on_the_file_layout(spark, awkward_dir, tmp_path):
+    tables = awkward_tables()
+    write_tables(tmp_path, movies=tables["movies"])
+    for part in range(5):
+        shares = {name: tables[name][part::5][::-1] for name in ("ratings", "probe_ratings")}
+        data_dir = write_tables(tmp_path, **shares)
+    assert_same_rows(*(evaluate.bootstrap_rmse(spark, folder).toArrow() for folder in (data_dir, awkward_dir)))
+
+
+@pytest.mark.concurrent
+def test_the_default_factor_settings_hold_up_on_the_log_alone(spark, medium_dir, tmp_path):
+    (tmp_path / "ratings.parquet").symlink_to(f"{medium_dir}/ratings.parquet")
+    default, *others = tune.sweep_factor_settings(spark, str(tmp_path)).collect()
+    assert default.rmse < 0.98 * default.baseline_rmse
+    assert default.rmse < 1.01 * min(other.rmse for other in others), str([default, *others])
+
+
 @pytest.mark.concurrent
 def test_factors_beat_the_additive_model(spark, medium_dir):
     train, test = brute_force.train_and_test(medium_dir)
