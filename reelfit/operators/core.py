@@ -1,42 +1,47 @@
 """The well-supported core of the graph that links users to the movies they rated."""
 
-from itertools import cycle
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelfit.operators.lookup import Lookup, count_ratings
-from reelfit.operators.profile import per_entity
-from reelfit.sources.scratch import materialize
+from reelfit.operators.lookup import WEIGHT, Lookup, count_ratings
+from reelfit.operators.profile import ENTITY_KEYS, per_entity
+from reelfit.sources.scratch import checkpoint, materialize, observed
+
+_MEMBER = ["entity", "entity_id"]
+
+# The links are written anew once fewer than this share of those stored are still alive.
+_LIVE_SHARE = 0.9
 
 
 def core_members(ratings: DataFrame, min_links: int) -> DataFrame:
     """The largest set of users and movies that each have ``min_links`` links inside it, with their ``n_links``.
 
-    Movies and users with too few links are ruled out in turn until nothing changes. Most users go
-    at the start, and their links with them. After that only the short lists of those ruled out
-    are rewritten, never the links.
+    Members with too few links are removed until there are none. Each step shuffles only the links
+    of those just removed, to subtract them from their neighbours' counts, and the table of links
+    that is scanned for them shrinks as members go.
     """
     links = materialize(ratings.select("user_id", "movie_id").distinct(), "links")
-    regulars = Lookup.store(count_ratings(links, "user_id").filter(F.col("n_ratings") >= min_links), "user_id")
-    links = materialize(regulars.matching(links), "links")
-
-    ruled_out: dict[str, Lookup] = {}
-    for key, other in cycle([("movie_id", "user_id"), ("user_id", "movie_id")]):
-        marked = _mark_live(links, ruled_out.get(other))
-        degrees = marked.groupBy(key).agg(F.count_if("live").alias("n_live"))
-        weak = Lookup.store(degrees.filter(F.col("n_live") < min_links), key)
-        # The lists only grow, so an unchanged length means an unchanged list.
-        if weak.size.n_keys == (ruled_out[key].size.n_keys if key in ruled_out else 0):
-            break
-        ruled_out[key] = weak
-
-    for weak in ruled_out.values():
-        links = _mark_live(links, weak).filter("live")
-    return per_entity(links).groupBy("entity", "entity_id").agg(F.count("*").alias("n_links"))
-
-
-def _mark_live(links: DataFrame, ruled_out: Lookup | None) -> DataFrame:
-    if ruled_out is None:
-        return links.withColumn("live", F.lit(True))
-    return ruled_out.attach(links, "n_live").withColumn("live", F.isnull("n_live")).drop("n_live")
+    members, n_stored = count_ratings(per_entity(links), *_MEMBER), None
+    is_weak = F.col(WEIGHT) < min_links
+    while True:
+        members, figures = observed(members, n_weak=F.count_if(is_weak), n_live=F.sum(WEIGHT) / 2)
+        members = checkpoint(members)
+        if not figures.get["n_weak"]:
+            return members.withColumnRenamed(WEIGHT, "n_links")
+        n_live = figures.get["n_live"]
+        if n_stored and n_live < _LIVE_SHARE * n_stored:
+            links, n_stored = materialize(_links_of(members, links, n_ends=2), "links"), None
+        n_stored = n_stored or n_live
+
+        lost = per_entity(_links_of(members.filter(is_weak), links, n_ends=1)).groupBy(_MEMBER).count()
+        left = F.col(WEIGHT) - F.coalesce("count", F.lit(0))
+        members = members.filter(~is_weak).join(lost, _MEMBER, "left").select(*_MEMBER, left.alias(WEIGHT))
+
+
+def _links_of(members: DataFrame, links: DataFrame, n_ends: int) -> DataFrame:
+    """The links that have at least ``n_ends`` of their two ends among ``members``."""
+    for entity, key in ENTITY_KEYS.items():
+        own = members.filter(F.col("entity") == entity).select(F.col("entity_id").alias(key))
+        links = Lookup.measure(own, key).attach(links, F.lit(1).alias(entity))
+    n_found = sum(F.coalesce(entity, F.lit(0)) for entity in ENTITY_KEYS)
+    return links.filter(n_found >= n_ends).select("user_id", "movie_id")

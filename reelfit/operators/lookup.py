@@ -98,7 +98,7 @@ class Lookup:
         hot = F.broadcast(self._side(hot_keys, "_n_salts"))
         n_salts = F.coalesce("_n_salts", F.lit(1))
         # The ids deal out a hot key's rows within an input partition, and the partition deals out exact copies.
-        deal = F.xxhash64(F.spark_partition_id(), *(name for name in ("user_id", "movie_id") if name in rows.columns))
+        deal = F.xxhash64(F.spark_partition_id(), *(name for name in rows.columns if name.endswith("_id")))
         salt = F.pmod(deal, n_salts)
         if not self.size.n_null_keys:
             salt = F.when(_has_null(self.keys), deal).otherwise(salt)
@@ -125,11 +125,23 @@ def count_ratings(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias(WEIGHT))
 
 
+def count_each(rows: DataFrame, keys: Sequence[str]) -> dict[str, Lookup]:
+    """For each key by itself, the number of rows per value. All the tables are made and measured in one pass."""
+    counted_by = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys)).alias("_counted_by")
+    counts = rows.groupingSets([[key] for key in keys], *keys).agg(counted_by, F.count("*").alias(WEIGHT))
+    own = {key: F.col("_counted_by") == key for key in keys}
+    sizes = {key: F.array(*_measurements(counts.select(key, WEIGHT), [key], own[key]).values()) for key in keys}
+    counts, measured = observed(counts, **sizes)
+    stored = checkpoint(counts)
+    return {key: Lookup(stored.filter(own[key]).select(key, WEIGHT), (key,), Size(*measured.get[key])) for key in keys}
+
+
 def _has_null(keys: Sequence[str]) -> Column:
     return F.expr(" OR ".join(f"`{key}` IS NULL" for key in keys))
 
 
-def _measurements(frame: DataFrame, keys: Sequence[str]) -> dict[str, Column]:
+def _measurements(frame: DataFrame, keys: Sequence[str], counts: Column | None = None) -> dict[str, Column]:
+    """The fields of ``Size`` as aggregates, over all rows or those for which ``counts`` holds."""
     row_bytes = [f"{_ROW_OVERHEAD_BYTES + 8 * len(frame.columns)}L"]
     for column in frame.schema:
         kind = column.dataType
@@ -137,9 +149,13 @@ def _measurements(frame: DataFrame, keys: Sequence[str]) -> dict[str, Column]:
             row_bytes.append(f"8 * coalesce(array_size(`{column.name}`), 0)")
         elif isinstance(kind, ArrayType | StringType):
             row_bytes.append(f"coalesce(octet_length(string(`{column.name}`)), 0)")
+    per_row = {
+        "n_keys": F.lit(1),
+        "n_null_keys": _has_null(keys).cast("int"),
+        "n_bytes": F.expr(" + ".join(row_bytes)),
+        "n_ratings": F.col(WEIGHT) if WEIGHT in frame.columns else F.lit(0),
+    }
     return {
-        "n_keys": F.count("*"),
-        "n_null_keys": F.count_if(_has_null(keys)),
-        "n_bytes": F.expr(f"coalesce(sum({' + '.join(row_bytes)}), 0)"),
-        "n_ratings": F.expr(f"coalesce(sum({WEIGHT if WEIGHT in frame.columns else 0}), 0)"),
+        name: F.coalesce(F.sum(value if counts is None else F.when(counts, value)), F.lit(0))
+        for name, value in per_row.items()
     }

@@ -40,12 +40,13 @@ class Found(NamedTuple):
 class Tally:
     """Rows sorted by all of their columns, for asking which row stands at a position.
 
-    Equal rows are counted rather than kept, so any number of copies takes up one entry.
+    Equal rows are counted rather than kept, so any number of copies takes up one entry. If the
+    rows have been counted already, ``weight`` names the column that says how many each stands for.
     """
 
-    def __init__(self, rows: DataFrame, local_rows: int = LOCAL_ROWS):
-        self._order = rows.columns
-        counted = rows.groupBy(*self._order).agg(F.count("*").alias("n_copies"))
+    def __init__(self, rows: DataFrame, local_rows: int = LOCAL_ROWS, weight: str | None = None):
+        self._order = [column for column in rows.columns if column != weight]
+        counted = rows.groupBy(*self._order).agg((F.sum(weight) if weight else F.count("*")).alias("n_copies"))
         self._entries = counted.orderBy(*self._order).limit(local_rows + 1).collect()
         self._ranged = None
         if len(self._entries) > local_rows:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reelfit.functions.ratings import RATING_COLUMNS
 from reelfit.functions.vectors import double, vector
 from reelfit.operators.ordering import Found, Tally
-from reelfit.sources.scratch import materialize
+from reelfit.sources.scratch import checkpoint, materialize
 
 # The columns that are hashed, after the seed.
 IDENTITY = ("user_id", "movie_id", "ts")
@@ -30,9 +30,9 @@ LOT_DIGITS = 3
 COPIES_PER_RUN = 10_000
 
 
-def quantiles(rows: DataFrame, column: str, shares: Sequence[Fraction]) -> list[float]:
-    """Exact, linearly interpolated quantiles; none if there are no rows."""
-    tally = Tally(rows.select(column))
+def quantiles(rows: DataFrame, column: str, shares: Sequence[Fraction], weight: str | None = None) -> list[float]:
+    """Exact, linearly interpolated quantiles; none if there are no rows. A row counts ``weight`` times, if given."""
+    tally = Tally(rows.select(column, *filter(None, [weight])), weight=weight)
     if not tally:
         return []
     places = [1 + (len(tally) - 1) * share for share in shares]
@@ -53,11 +53,13 @@ def draw(rows: DataFrame, share: float, seed: int, identity: Sequence[str] = IDE
     lot = F.conv(F.substring(digest, 1, LOT_DIGITS), 16, 10).cast("int")
     rows = materialize(rows.select(*identity, "rating", lot.alias("lot")), "lots")
 
-    breaks = sorted(set(quantiles(rows, "rating", [Fraction(quarter, 4) for quarter in range(5)])))
+    counts = checkpoint(rows.groupBy("rating", "lot").count())
+    breaks = sorted(set(quantiles(counts, "rating", [Fraction(quarter, 4) for quarter in range(5)], weight="count")))
     stratum = sum(((F.col("rating") > edge).cast("int") for edge in breaks[1:-1]), F.lit(1))
     rows = rows.withColumn("stratum", stratum)
 
-    cuts = _last_drawn(rows, share, digest, identity)
+    lots = counts.groupBy(stratum.alias("stratum"), "lot").agg(F.sum("count").alias("count"))
+    cuts = _last_drawn(rows, lots, share, digest, identity)
     marked = rows.select(*identity, "rating", "stratum", _is_up_to(cuts, digest).alias("drawn"))
     for cut in cuts:
         if cut.copy_no < cut.row.n_copies:
@@ -84,13 +86,12 @@ def number_copies(rows: DataFrame, run_length: int = COPIES_PER_RUN) -> DataFram
     return runs.select(*rows.columns, copy_no.alias("copy_no"))
 
 
-def _last_drawn(rows: DataFrame, share: float, digest: Column, identity: Sequence[str]) -> list[Found]:
-    """Count rows per lot to see in which lot each stratum's quota runs out, then sort only those lots."""
+def _last_drawn(rows: DataFrame, lots: DataFrame, share: float, digest: Column, identity: Sequence[str]) -> list[Found]:
+    """See from the rows per lot in which lot each stratum's quota runs out, then sort only those lots."""
     stratum = Window.partitionBy("stratum")
     quota = F.ceil(F.sum("count").over(stratum) * F.lit(Decimal(str(share)))).cast("bigint")
     surplus = F.sum("count").over(stratum.orderBy("lot")) - quota
-    lots = rows.groupBy("stratum", "lot").count().withColumn("surplus", surplus)
-    last_lots = sorted(lots.filter("surplus >= 0 AND surplus < count").collect())
+    last_lots = sorted(lots.withColumn("surplus", surplus).filter("surplus >= 0 AND surplus < count").collect())
 
     in_last_lot = " OR ".join(f"lot = {last.lot} AND stratum = {last.stratum}" for last in last_lots) or "false"
     contenders = rows.filter(in_last_lot).select("stratum", digest.alias("digest"), "rating", *identity, "lot")

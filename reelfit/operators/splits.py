@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelfit.functions.ratings import RATING_COLUMNS
 from reelfit.operators.effects import MOVIE_AND_USER
-from reelfit.operators.lookup import Lookup, count_ratings
+from reelfit.operators.lookup import count_each
 from reelfit.operators.sampling import draw
 
 
@@ -26,8 +26,7 @@ TEST = Holdout(share=0.2, seed=2)
 
 def mark_known(rows: DataFrame, seen: DataFrame, keys: Sequence[str] = MOVIE_AND_USER) -> DataFrame:
     """Add ``KEY_known`` for each key: whether the row's value occurs in ``seen``. Keys are tested separately."""
-    for key in keys:
-        known = Lookup.store(count_ratings(seen, key), key)
+    for key, known in count_each(seen, keys).items():
         flag = f"{key}_known"
         rows = known.attach(rows, F.col("n_ratings").alias(flag)).withColumn(flag, F.isnotnull(flag))
     return rows
