@@ -1,5 +1,7 @@
 """UTC calendar parts of epoch seconds. The session's time zone never affects them."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,3 +26,8 @@ def utc_year(seconds: str = "ts") -> Column:
 def utc_month(seconds: str = "ts") -> Column:
     """The UTC month of the year, 1 to 12."""
     return F.month(utc_date(seconds))
+
+
+def as_utc(moment: datetime) -> datetime:
+    """The moment's UTC date and time, without a zone. One that has no zone is taken to be in UTC."""
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment

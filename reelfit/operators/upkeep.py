@@ -13,7 +13,8 @@ from reelfit.operators.upserts import UpsertTable
 from reelfit.session import tasks_for
 from reelfit.sources.delimited import bad_movie_lines, parse_movies
 from reelfit.sources.scratch import observed
-from reelfit.sources.store import StoredTable
+from reelfit.sources.store import StoredTable, Version
+from reelfit.sources.tables import small_table
 
 RATE, RETRACT = "rate", "retract"
 
@@ -37,8 +38,16 @@ class CurrentRatings:
     that an older rating which arrives after it can't bring the pair back.
     """
 
+    KEYS, ORDER = ("user_id", "movie_id"), ("ts", "event_id", "rating")
+
     def __init__(self, spark: SparkSession, folder: str):
-        self.pairs = UpsertTable(StoredTable(spark, folder), ("user_id", "movie_id"), ("ts", "event_id", "rating"))
+        self.pairs = UpsertTable(StoredTable(spark, folder), self.KEYS, self.ORDER)
+
+    @classmethod
+    def standing(cls, ratings: DataFrame, events: DataFrame) -> DataFrame:
+        """The ratings that stand once ``events`` are applied to a log, without storing anything."""
+        contenders = _without_event(usable(ratings)).unionByName(cls.changes(events))
+        return latest_per_key(contenders, cls.KEYS, cls.ORDER).dropna(subset="rating").select(*RATING_COLUMNS)
 
     @staticmethod
     def changes(events: DataFrame) -> DataFrame:
@@ -63,37 +72,38 @@ class CurrentRatings:
 
 @dataclass(frozen=True)
 class MovieTotals:
-    """Each movie's number and sum of ratings, from which its effect follows for any mean and penalty.
-
-    ``memory`` limits how many of the latest batch ids are remembered; None means all.
-    """
+    """Each movie's number and sum of ratings, from which its effect follows for any mean and penalty."""
 
     table: StoredTable
-    memory: int | None = None
-
-    def apply(self, batch_id: str | int, added: DataFrame, withdrawn: DataFrame | None = None) -> bool:
-        """Fold in a batch of ratings and take out others, unless this batch has been applied. Say if it was new."""
-        before = self.table.current()
-        applied = before.notes["batches"] if before else []
-        if batch_id in applied:
-            return False
+
+    def apply(self, batch_id: str, added: DataFrame) -> bool:
+        """Fold in a batch of ratings, unless this batch has been applied. Say if it was new.
+
+        The ids of the applied batches are a table too, of which each version of the totals names its own version.
+        """
+        spark, before = self.table.spark, self.table.current()
+        ids, applied = StoredTable(spark, f"{self.table.path}_batches"), small_table(spark, [(batch_id,)], "id string")
         rows = usable(added).selectExpr("movie_id", "1L AS n_ratings", "1L AS n_added", "rating AS rating_sum")
-        if withdrawn is not None:
-            rows = rows.union(usable(withdrawn).selectExpr("movie_id", "-1L", "0L", "-rating"))
         if before:
-            rows = rows.unionByName(before.read().withColumn("n_added", F.lit(0)))
+            earlier = Version(ids, (before.notes["batches"],), applied.schema).read()
+            if not earlier.filter(F.col("id") == batch_id).isEmpty():
+                return False
+            applied, rows = earlier.union(applied), rows.unionByName(before.read().withColumn("n_added", F.lit(0)))
         totals = rows.groupBy("movie_id").agg(*(F.sum(name).alias(name) for name in rows.columns[1:]))
-        totals, overall = observed(totals.filter("n_ratings > 0"), mu=F.sum("rating_sum") / F.sum("n_ratings"))
-        remembered = [*applied, batch_id][-(self.memory or 0) :]
-        self.table.draft(totals).commit(batches=remembered, **overall.get)
+        self.table.draft(totals).commit(batches=ids.draft(applied.coalesce(1)).commit().number)
         return True
 
     def effects(self, penalty: float) -> DataFrame:
         """Per movie: ``n_ratings``, the ``n_added`` of those that the last batch brought, and the ``effect``."""
-        version = self.table.require()
-        resid_sum = F.col("rating_sum") - F.col("n_ratings") * F.lit(version.notes["mu"])
-        effect = resid_sum / (F.col("n_ratings") + penalty)
-        return version.read().select("movie_id", "n_ratings", "n_added", effect.alias("effect"))
+        return effects_from_totals(self.table.read(), penalty)
+
+
+def effects_from_totals(totals: DataFrame, penalty: float) -> DataFrame:
+    """The rows with ``n_ratings``, with their ``effect`` around the mean of all in place of their ``rating_sum``."""
+    rated = totals.filter("n_ratings > 0")
+    mu = rated.agg(F.sum("rating_sum") / F.sum("n_ratings")).first()[0]
+    effect = (F.col("rating_sum") - F.col("n_ratings") * F.lit(mu)) / (F.col("n_ratings") + penalty)
+    return rated.withColumn("effect", effect).drop("rating_sum")
 
 
 class MonthlyLog:

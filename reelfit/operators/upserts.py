@@ -4,49 +4,56 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelfit.operators.ordering import latest_per_key
-from reelfit.sources.store import StoredTable
+from reelfit.sources.scratch import observed
+from reelfit.sources.store import StoredTable, Version
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """Per key, the row that comes last in ``order`` wins, so batches may arrive late or twice.
+    """Per key, the row that comes last in ``order`` wins, so batches may arrive late or twice. Keys are never null.
 
-    A merge writes only its own changes, and readers settle them against the rest. Once more than
-    ``max_parts`` writes have piled up, the table is rewritten in one piece. Keys are never null.
+    A merge writes only its own changes, as a new part, and readers settle the parts against each
+    other. Once more than ``max_parts`` parts of a like size have piled up, those alone are rewritten
+    as one. A part is so rewritten only together with several times as many newer rows: the number
+    of parts, and of writes per row, grows with the logarithm of the number of batches.
     """
 
     table: StoredTable
     keys: Sequence[str]
     order: Sequence[str]
-    max_parts: int = 16
+    max_parts: int = 8
 
     def merge(self, changes: DataFrame) -> None:
         """Insert or update rows. If this is stopped, the table stays as it was."""
-        version = self.table.draft(self.latest(changes), on_top_of=self.table.current()).commit()
-        if len(version.parts) > self.max_parts:
-            self.table.publish(self.read())
+        version = self._add_part(changes, self.table.current())
+        sizes = version.notes["sizes"]
+        outgrown = (i for i in range(len(sizes) - self.max_parts) if sizes[i] * self.max_parts <= sum(sizes[i:]))
+        if (first := next(outgrown, None)) is not None:
+            older = replace(version, parts=version.parts[:first]).noting(sizes=sizes[:first])
+            self._add_part(replace(version, parts=version.parts[first:]).read(), older)
 
     def read(self) -> DataFrame:
-        """The winning row of every key. Rows of the first, large part compete only if their key has changed since."""
+        """The winning row of every key. The first, large part is scanned once and joined with the reduced others."""
         version = self.table.require()
         base = replace(version, parts=version.parts[:1]).read()
         if len(version.parts) == 1:
             return base
-        changes = replace(version, parts=version.parts[1:]).read()
-        changed = changes.select(*self.keys)
-        contenders = base.join(changed, list(self.keys), "left_semi").unionByName(changes)
-        untouched = base.join(changed, list(self.keys), "left_anti")
-        return self.latest(contenders).unionByName(untouched).select(*base.columns)
-
-    def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The winning rows of just the keys in ``wanted``, which has this table's columns."""
-        version = self.table.current()
-        if version is None:
-            return wanted.limit(0)
-        return self.latest(version.read().join(wanted.select(*self.keys), list(self.keys), "left_semi"))
+        changes = self.latest(replace(version, parts=version.parts[1:]).read())
+        entry = F.struct(*self.order, *(column for column in base.columns if column not in (*self.keys, *self.order)))
+        old, new = base.select(*self.keys, entry.alias("_old")), changes.select(*self.keys, entry.alias("_new"))
+        winners = old.join(new, list(self.keys), "full").select(*self.keys, F.greatest("_old", "_new").alias("_winner"))
+        return winners.select(*self.keys, "_winner.*").select(*base.columns)
 
     def latest(self, rows: DataFrame) -> DataFrame:
         """The rows that win among ``rows``."""
         return latest_per_key(rows, self.keys, self.order)
+
+    def _add_part(self, rows: DataFrame, before: Version | None) -> Version:
+        """The notes keep each part's number of rows. An empty part counts as one row, since it too must be opened."""
+        winners, count = observed(self.latest(rows), n_rows=F.count("*"))
+        written = self.table.draft(winners, on_top_of=before)
+        earlier = before.notes.get("sizes", [1] * len(before.parts)) if before else []
+        return written.commit(sizes=[*earlier, max(count.get["n_rows"], 1)])

@@ -60,10 +60,18 @@ def stream_rmse_monitor(spark: SparkSession, data_dir: str, output_dir: str | No
     return scoring.monitor_error(_events(spark, data_dir), model, sink).finish()
 
 
-def stream_answer_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Answer each arriving request with ten unrated movies, also for new and anonymous visitors."""
+def stream_answer_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, refresh: bool = False
+) -> DataFrame:
+    """Answer each arriving request with ten unrated movies, also for new and anonymous visitors.
+
+    A user's answer stays the same, however the log grows, until a run is asked to ``refresh`` it.
+    """
     inputs, sink = Inputs(spark, data_dir), _sink(spark, output_dir)
-    suggester = Suggester.prepare(_frozen_model(inputs, sink, n_effects=2), inputs.ratings, inputs.catalogue)
+    folder = sink.path("suggester")
+    if refresh or Suggester.load(spark, folder) is None:
+        Suggester.prepare(inputs.model(n_effects=2), inputs.ratings, inputs.catalogue).save(folder)
+    suggester = Suggester.load(spark, folder)
     return scoring.answer_requests(read_stream(spark, data_dir, "recommendation_requests"), suggester, sink).finish()
 
 

@@ -8,6 +8,7 @@ table readable and is never mistaken for a finished one.
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
+from itertools import groupby
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +45,7 @@ class Version:
     def commit(self, **notes) -> Self:
         """Make this the table's current version, and keep its notes and the given ones with it."""
         version = self.noting(**notes)
-        manifest = {"parts": self.parts, "notes": version.notes, "schema": self.schema.jsonValue()}
+        manifest = {"parts": _as_runs(self.parts), "notes": version.notes, "schema": self.schema.jsonValue()}
         files.write_json(self.table.spark, f"{self.table.folder(self.number)}/{MANIFEST}", manifest)
         return version
 
@@ -68,7 +69,7 @@ class StoredTable:
             path = f"{self.folder(number)}/{MANIFEST}"
             if files.exists(self.spark, path):
                 found = files.read_json(self.spark, path)
-                return Version(self, tuple(found["parts"]), StructType.fromJson(found["schema"]), found["notes"])
+                return Version(self, _from_runs(found["parts"]), StructType.fromJson(found["schema"]), found["notes"])
         return None
 
     def require(self) -> Version:
@@ -100,3 +101,13 @@ class StoredTable:
         while files.exists(self.spark, self.folder(self._highest_seen + 1)):
             self._highest_seen += 1
         return self._highest_seen
+
+
+def _as_runs(parts: Sequence[int]) -> list[int | list[int]]:
+    """Consecutive numbers become a pair of the first and the last, so a manifest doesn't grow with every append."""
+    runs = ([part for _, part in run] for _, run in groupby(enumerate(parts), lambda entry: entry[1] - entry[0]))
+    return [[run[0], run[-1]] if len(run) > 1 else run[0] for run in runs]
+
+
+def _from_runs(runs: Sequence[int | list[int]]) -> tuple[int, ...]:
+    return tuple(part for run in runs for part in ([run] if isinstance(run, int) else range(run[0], run[1] + 1)))

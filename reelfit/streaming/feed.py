@@ -1,21 +1,25 @@
 """Tables that follow the live feed, whose events may come late, out of order or more than once."""
 
+import math
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reelfit.functions.calendar import utc_date, utc_datetime
 from reelfit.functions.ratings import is_finite
-from reelfit.operators.upkeep import RATE, RETRACT, CurrentRatings, MovieTotals, is_kind
-from reelfit.sources.store import StoredTable
-from reelfit.streaming.runtime import LiveTable, Sink, once_each
+from reelfit.operators.upkeep import RATE, RETRACT, CurrentRatings, effects_from_totals, is_kind
+from reelfit.streaming.runtime import LiveTable, Sink, once_each, thin_out
 
 LATE_AFTER_HOURS = 24
 
 
 def track_current_ratings(events: DataFrame, sink: Sink) -> LiveTable:
     """Keep each user's current rating per movie. The stored table is the only state, and copies change nothing."""
-    current = CurrentRatings(events.sparkSession, sink.path("current_ratings"))
-    return LiveTable(sink.for_each_batch(events, "append", lambda batch, _: current.apply(batch)), current.read)
+    pairs = CurrentRatings(events.sparkSession, sink.path("current_ratings")).pairs
+    return sink.upsert(events, pairs, CurrentRatings.changes).shown_as(lambda rows: rows.dropna(subset="rating"))
 
 
 def track_daily_volume(events: DataFrame, sink: Sink) -> LiveTable:
@@ -34,20 +38,26 @@ def track_daily_volume(events: DataFrame, sink: Sink) -> LiveTable:
 def track_movie_effects(events: DataFrame, penalty: float, sink: Sink) -> LiveTable:
     """Keep movie effects over the ratings that stand, taking out those that are changed or withdrawn.
 
-    A batch moves the movies' totals first and stores its pairs second. If it is run again after a
-    stop, the totals know its number and the pairs don't mind getting it twice.
+    Each pair's winning event is kept in keyed state, so a batch touches only its own pairs and
+    hands on by how much they change their movies' totals.
     """
-    spark = events.sparkSession
-    pairs = CurrentRatings(spark, sink.path("current_ratings")).pairs
-    totals = MovieTotals(StoredTable(spark, sink.path("movie_totals")), memory=1)
-
-    def update(batch: DataFrame, number: int) -> None:
-        changes = CurrentRatings.changes(batch)
-        before = pairs.rows_for(changes).persist()
-        try:
-            totals.apply(number, added=pairs.latest(changes.unionByName(before)), withdrawn=before)
-        finally:
-            before.unpersist()
-        pairs.merge(changes)
-
-    return LiveTable(sink.for_each_batch(events, "append", update), lambda: totals.effects(penalty).drop("n_added"))
+    totals = sink.accumulate(_changes_to_totals(CurrentRatings.changes(events)), "movie_totals", "movie_id")
+    return totals.shown_as(lambda rows: effects_from_totals(rows, penalty))
+
+
+def _changes_to_totals(changes: DataFrame) -> DataFrame:
+    def settle(pair: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """An entry is a time, an event id and a rating, which is NaN for a retraction."""
+        before = state.get if state.exists else (-math.inf, 0, math.nan)
+        columns = ([batch[name].tolist() for name in ("ts", "event_id", "rating")] for batch in batches)
+        arrivals = (entry for own in columns for entry in zip(*own, strict=True))
+        winner = max(arrivals)
+        if winner[:2] > before[:2]:
+            state.update(winner)
+            gained, lost = ([] if math.isnan(rating) else [rating] for *_, rating in (winner, before))
+            change = {"n_ratings": [len(gained) - len(lost)], "rating_sum": [math.fsum(gained) - math.fsum(lost)]}
+            yield pd.DataFrame({"movie_id": [pair[1]], **change})
+
+    pairs = thin_out(changes, CurrentRatings.KEYS, CurrentRatings.ORDER).groupBy(*CurrentRatings.KEYS)
+    schemas = "movie_id bigint, n_ratings bigint, rating_sum double", "ts bigint, event_id bigint, rating double"
+    return pairs.applyInPandasWithState(settle, *schemas, "append", GroupStateTimeout.NoTimeout)

@@ -22,5 +22,9 @@ def ingest_lines(lines: DataFrame, catalogue: Lookup, sink: Sink) -> LiveTable:
         "raw_line": F.when(~good, line),
         "outcome": F.when(good, "loaded").otherwise("quarantined"),
     }
-    table = sink.append(enrich(typed, catalogue).withColumns(verdict).drop("good"), "lines", partition_by=["outcome"])
-    return LiveTable(table.query, lambda: table.read().filter("outcome = 'loaded'").drop(*verdict))
+
+    def judged(batch: DataFrame) -> DataFrame:
+        return enrich(batch, catalogue.weighed_by(batch)).withColumns(verdict).drop("good")
+
+    table = sink.append(typed, "lines", judged, partition_by=["outcome"])
+    return table.shown_as(lambda rows: rows.filter("outcome = 'loaded'").drop(*verdict))

@@ -7,12 +7,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from reelfit.operators.upserts import UpsertTable
 from reelfit.session import apply_defaults, local_defaults
 from reelfit.sources import files
-from reelfit.sources.store import StoredTable
-from reelfit.sources.tables import SCHEMAS, table_path
+from reelfit.sources.store import StoredTable, Version
+from reelfit.sources.tables import SCHEMAS, small_table, table_path
 
 FILES_PER_BATCH = 10_000
 
@@ -24,6 +26,9 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# What a sink makes of one batch. This runs as a batch job, so it can measure the batch and spread its hot keys.
+Step = Callable[[DataFrame], DataFrame]
+
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Read an input table as a stream, with its declared schema. Files added to its folder are picked up."""
@@ -34,28 +39,38 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def once_each(events: DataFrame) -> DataFrame:
-    """Let each ``event_id`` through once. There is no watermark, because a copy may come any time later.
+def thin_out(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """Of rows that lie close together and share their non-null ``keys``, keep only the last in ``order``.
 
-    On a stream, Spark shuffles every copy to the task that owns the id. So copies that lie close
-    together are dropped first, and a storm of one event can't swamp that task.
+    On a stream, Spark shuffles every row to the task that owns its key's state, without reducing
+    them first. After this step, a storm on one key can't swamp that task.
     """
 
-    def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def last_per_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, first_rows = np.unique(batch["event_id"], return_index=True)
-            yield batch.take(first_rows)
+            ordered = batch.sort_by([(column, "ascending") for column in (*keys, *order)])
+            key_changes = np.any([np.diff(ordered[key]) != 0 for key in keys], axis=0)
+            yield ordered.filter(np.append(key_changes, True))
+
+    return rows.mapInArrow(last_per_key, rows.schema)
 
-    return events.mapInArrow(without_nearby_copies, events.schema).dropDuplicates(["event_id"])
+
+def once_each(events: DataFrame) -> DataFrame:
+    """Let each ``event_id`` through once. There is no watermark, because a copy may come any time later."""
+    return thin_out(events, ["event_id"]).dropDuplicates(["event_id"])
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A running query. ``read`` gives its result so far, at any time after its first batch."""
+    """A running query. ``read`` gives its result so far, at any time; before the first batch it has no rows."""
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
 
+    def shown_as(self, view: Step) -> "LiveTable":
+        """The same query, with ``view`` applied to whatever is read."""
+        return LiveTable(self.query, lambda: view(self.read()))
+
     def finish(self) -> DataFrame:
         """Wait until the query has stopped, and return its result."""
         self.query.awaitTermination()
@@ -77,26 +92,67 @@ class Sink:
         """Where one of the job's tables lies."""
         return f"{self.folder}/{name}"
 
-    def append(self, stream: DataFrame, name: str, partition_by: Sequence[str] = ()) -> LiveTable:
-        """Append rows through Spark's file sink, whose log makes each batch count exactly once."""
-        writer = stream.writeStream.format("parquet").partitionBy(*partition_by).option("path", self.path(name))
-        spark = stream.sparkSession
-        return LiveTable(self._start(spark, writer), lambda: spark.read.schema(stream.schema).parquet(self.path(name)))
+    def append(self, stream: DataFrame, name: str, step: Step, partition_by: Sequence[str] = ()) -> LiveTable:
+        """Append the rows that ``step`` makes of each batch."""
+        table = StoredTable(stream.sparkSession, self.path(name), partition_by)
+        write = _once_per_batch(table, lambda batch, before: table.draft(step(batch), on_top_of=before))
+        return self._start(stream, "append", write, table, table.read, step)
+
+    def accumulate(self, stream: DataFrame, name: str, key: str, step: Step = lambda batch: batch) -> LiveTable:
+        """Keep, per value of ``key``, the sums of all other columns of ``step``'s rows. For keys with few values."""
+        table = StoredTable(stream.sparkSession, self.path(name))
+
+        def totals(batch: DataFrame, before: Version | None = None) -> DataFrame:
+            terms = step(batch).unionByName(before.read()) if before else step(batch)
+            return terms.groupBy(key).agg(*(F.sum(column).alias(column) for column in terms.columns if column != key))
+
+        write = _once_per_batch(table, lambda batch, before: table.draft(totals(batch, before)))
+        return self._start(stream, "append", write, table, table.read, totals)
+
+    def upsert(self, stream: DataFrame, table: UpsertTable, step: Step) -> LiveTable:
+        """Merge the rows that ``step`` makes of each batch of new or updated rows. A repeated batch changes nothing."""
+        return self._start(stream, "update", lambda batch, _: table.merge(step(batch)), table.table, table.read, step)
 
     def replace(self, summary: DataFrame, name: str) -> LiveTable:
         """Publish the whole of a small aggregate after every batch."""
         table = StoredTable(summary.sparkSession, self.path(name))
-        query = self.for_each_batch(summary, "complete", lambda rows, _: table.draft(rows).commit())
-        return LiveTable(query, table.read)
-
-    def for_each_batch(self, stream: DataFrame, mode: str, write: Callable[[DataFrame, int], object]) -> StreamingQuery:
+        return self._start(summary, "complete", lambda rows, _: table.draft(rows).commit(), table, table.read)
+
+    def _start(
+        self,
+        stream: DataFrame,
+        mode: str,
+        write: Callable[[DataFrame, int], object],
+        table: StoredTable,
+        read: Callable[[], DataFrame],
+        step: Step = lambda batch: batch,
+    ) -> LiveTable:
         """Call ``write`` with every batch and its number. After a stop it may get the last batch again."""
-        return self._start(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(write))
-
-    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        spark, writer = stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(write)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         with _state_defaults(spark):
-            return writer.option("checkpointLocation", self.path("progress")).trigger(**trigger).start()
+            query = writer.option("checkpointLocation", self.path("progress")).trigger(**trigger).start()
+        no_rows = small_table(spark, [], stream.schema.toDDL())
+        return LiveTable(query, lambda: read() if table.current() else step(no_rows))
+
+
+def _once_per_batch(
+    table: StoredTable, draft: Callable[[DataFrame, Version | None], Version]
+) -> Callable[[DataFrame, int], None]:
+    """The table's notes name its last batch, so that a batch which is run again isn't written again."""
+
+    def write(batch: DataFrame, number: int) -> None:
+        before = table.current()
+        if before and before.notes["batch"] == number:
+            # Spark commits the stream's state only if the batch is read to its end.
+            batch.write.format("noop").mode("append").save()
+            return
+        try:
+            draft(batch.persist(), before).commit(batch=number)
+        finally:
+            batch.unpersist()
+
+    return write
 
 
 @contextmanager

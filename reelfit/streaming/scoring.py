@@ -1,4 +1,7 @@
-"""Using a fitted model on streams. The model's tables are joined in; the stream never changes them."""
+"""Using a fitted model on streams. The stream never changes the model.
+
+Its tables are joined to one batch at a time, so a user or movie that is hot only in that batch is spread too.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,19 +18,28 @@ from reelfit.streaming.runtime import LiveTable, Sink, once_each
 def score_events(events: DataFrame, model: EffectModel, sink: Sink) -> LiveTable:
     """Append every ``rate`` event with a ``prediction`` from the effects that exist; ``n_unseen`` counts the rest."""
     scores = {"n_unseen": model.n_unseen(), "prediction": model.fallback()}
-    scored = model.attach(once_each(events.filter(is_kind(RATE)))).withColumns(scores)
-    return sink.append(scored.select("event_id", "user_id", "movie_id", "rating", *scores), "scored")
+
+    def scored(batch: DataFrame) -> DataFrame:
+        rows = model.weighed_by(batch).attach(batch).withColumns(scores)
+        return rows.select("event_id", "user_id", "movie_id", "rating", *scores)
+
+    return sink.append(once_each(events.filter(is_kind(RATE))), "scored", scored)
 
 
 def monitor_error(events: DataFrame, model: EffectModel, sink: Sink) -> LiveTable:
     """Keep, per day of arrival, the model's error and the number of ratings that it can and can't score."""
-    days = model.predict(_finite_ratings(events)).groupBy(F.col("received_at").cast("date").alias("received_date"))
-    errors = days.agg(
-        F.count("prediction").alias("n_scored"),
-        F.count_if(F.isnull("prediction")).alias("n_cold"),
-        F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2))).alias("rmse"),
-    )
-    return sink.replace(errors, "daily_errors")
+
+    def terms(batch: DataFrame) -> DataFrame:
+        return model.weighed_by(batch).predict(batch).selectExpr(
+            "date(received_at) AS received_date",
+            "bigint(prediction IS NOT NULL) AS n_scored",
+            "bigint(prediction IS NULL) AS n_cold",
+            "pow(rating - prediction, 2) AS squared_error",
+        )
+
+    days = sink.accumulate(_finite_ratings(events), "daily_errors", "received_date", terms)
+    error = F.sqrt(F.try_divide("squared_error", "n_scored"))
+    return days.shown_as(lambda rows: rows.withColumn("rmse", error).drop("squared_error"))
 
 
 def track_user_effects(events: DataFrame, model: EffectModel, sink: Sink) -> LiveTable:
@@ -39,19 +51,19 @@ def track_user_effects(events: DataFrame, model: EffectModel, sink: Sink) -> Liv
     users = model.tables["movie_id"].attach(_finite_ratings(events), "effect").groupBy("user_id")
     running = users.agg(F.count("*").alias("n_events"), F.sum(resid).alias("event_sum"))
 
-    def upsert(changed: DataFrame, _: int) -> None:
+    def with_training(changed: DataFrame) -> DataFrame:
         trained_sum = (F.col("effect") * (F.col("n_ratings") + model.penalty)).alias("trained_sum")
         both = model.tables["user_id"].attach(changed, "n_ratings", trained_sum).fillna(0, ["n_ratings", "trained_sum"])
         n_ratings = F.col("n_ratings") + F.col("n_events")
         effect = (F.col("trained_sum") + F.col("event_sum")) / (n_ratings + model.penalty)
-        table.merge(both.select("user_id", "n_events", n_ratings.alias("n_ratings"), effect.alias("effect")))
+        return both.select("user_id", "n_events", n_ratings.alias("n_ratings"), effect.alias("effect"))
 
-    return LiveTable(sink.for_each_batch(running, "update", upsert), table.read)
+    return sink.upsert(running, table, with_training)
 
 
 def answer_requests(requests: DataFrame, suggester: Suggester, sink: Sink) -> LiveTable:
     """Append the answer to every request, once."""
-    return sink.append(suggester.answer(requests), "answers")
+    return sink.append(requests, "answers", suggester.answer)
 
 
 def _finite_ratings(events: DataFrame) -> DataFrame:

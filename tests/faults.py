@@ -1,7 +1,7 @@
 """Stopping a job at its most delicate moment."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 from unittest import mock
 
@@ -12,13 +12,22 @@ from reelfit.sources.store import Version
 MESSAGE = "stopped by the test"
 
 
-@contextmanager
-def stopped_before_append(table_folder: Path) -> Iterator[None]:
+def stopped_before_append(table_folder: Path) -> AbstractContextManager:
     """Expect the block to stop after it has written rows on top of this table, and before it commits them."""
+    return _stopped(lambda version: version.table.path == str(table_folder) and len(version.parts) > 1)
+
+
+def stopped_before_commit(table_folder: Path, number: int) -> AbstractContextManager:
+    """Expect the block to stop after this table's write with the given number, and before it is committed."""
+    return _stopped(lambda version: version.table.path == str(table_folder) and version.number == number)
+
+
+@contextmanager
+def _stopped(is_fatal: Callable[[Version], bool]) -> Iterator[None]:
     commit = Version.commit
 
     def commit_or_stop(version: Version, **notes) -> Version:
-        if version.table.path == str(table_folder) and len(version.parts) > 1:
+        if is_fatal(version):
             raise InterruptedError(MESSAGE)
         return commit(version, **notes)
 

@@ -1,8 +1,10 @@
 """Stored tables and intermediate results."""
 
 import os
+from dataclasses import replace
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -51,6 +53,25 @@ def test_upserts_give_the_same_rows_before_and_after_a_rewrite(spark, tmp_path):
     assert states == [(1, ["a", "b"]), (2, ["c", "b"]), (1, ["c", "b", "d"])]
 
 
+@pytest.mark.concurrent
+def test_what_upserts_write_follows_their_batches_and_not_the_table(spark, tmp_path):
+    table = UpsertTable(StoredTable(spark, str(tmp_path)), ["id"], ["ts"], max_parts=4)
+    table.merge(spark.range(10_000).withColumn("ts", F.lit(0)))
+    for batch in range(1, 41):
+        table.merge(spark.range(10 * batch, 10 * batch + 10, numPartitions=1).withColumn("ts", F.lit(batch)))
+        assert table.table.require().parts[0] == 1 and len(table.table.require().parts) <= 10
+    n_written = sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+    assert n_written - 10_000 <= 3 * 400
+    assert dict(table.read().collect()) == {key: key // 10 if key < 410 else 0 for key in range(10_000)}
+
+
+def test_a_manifest_does_not_grow_with_appends(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    written = replace(table.draft(spark.range(1)), parts=(*range(2, 5000), 5002, 1)).commit()
+    assert table.require() == written
+    assert (tmp_path / "version=1/_manifest.json").stat().st_size < 500
+
+
 def test_intermediate_tables_lie_in_the_shared_folder_and_only_own_ones_are_removed(spark):
     kept = materialize(spark.range(3), "kept")
     with temporary_folders(spark):

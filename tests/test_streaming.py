@@ -8,8 +8,8 @@ from reelfit.plans import live, live_sql
 from reelfit.streaming.feed import track_daily_volume, track_movie_effects
 from reelfit.streaming.runtime import STATE_DEFAULTS, Sink, read_stream
 from tests.compare import assert_same_rows, run_sql
-from tests.faults import stopped_before_append
-from tests.samples import RATING_LINES, awkward_tables, write_tables
+from tests.faults import stopped_before_commit
+from tests.samples import EPOCH, RATING_LINES, awkward_tables, write_tables
 
 TABLES = awkward_tables()
 
@@ -42,11 +42,11 @@ def test_a_job_resumes_after_a_stop_between_its_write_and_its_commit(spark, tmp_
     assert_same_rows(job(spark, data_dir, str(tmp_path / "out")).toArrow(), expected)
 
 
-def test_movie_effects_survive_a_stop_between_their_two_tables(spark, tmp_path):
+def test_movie_effects_survive_a_stop_between_their_state_and_their_totals(spark, tmp_path):
     for start in range(2):
         data_dir = write_tables(tmp_path / "in", rating_feed=TABLES["rating_feed"][start::2])
     events, sink = read_stream(spark, data_dir, "rating_feed", files_per_batch=1), Sink(str(tmp_path / "out"))
-    with stopped_before_append(tmp_path / "out/current_ratings"):
+    with stopped_before_commit(tmp_path / "out/movie_totals", number=2):
         track_movie_effects(events, 1.7, sink).finish()
     expected = run_sql(live_sql.STREAM_MOVIE_EFFECTS_SQL, data_dir)
     assert_same_rows(track_movie_effects(events, 1.7, sink).finish().toArrow(), expected)
@@ -82,3 +82,43 @@ def test_bad_lines_are_quarantined_with_their_reason(spark, awkward_dir, tmp_pat
     rows = sorted(quarantined.select("line_no", "raw_line", "reason").collect())
     assert [row.raw_line for row in rows] == list(RATING_LINES[6:])
     assert all(row.reason for row in rows)
+
+
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+@pytest.mark.concurrent
+def test_a_job_gives_an_empty_table_before_its_first_file(spark, tmp_path, empty_dir, name):
+    streamed = STREAMED_TABLES[name]
+    data_dir = write_tables(tmp_path, ratings=TABLES["ratings"], movies=TABLES["movies"])
+    (tmp_path / f"{streamed}.parquet").mkdir()
+    expected = run_sql(getattr(live_sql, f"{name.upper()}_SQL"), empty_dir)
+    assert_same_rows(getattr(live, name)(spark, data_dir).toArrow(), expected)
+
+
+@pytest.mark.concurrent
+def test_a_users_answer_changes_only_on_a_refresh(spark, tmp_path):
+    def best_movie(request_id, **options):
+        data_dir = write_tables(tmp_path / "in", recommendation_requests=[(request_id, 1, EPOCH)])
+        answers = live.stream_answer_requests(spark, data_dir, str(tmp_path / "out"), **options)
+        return answers.filter(f"request_id = {request_id} AND place = 1").first().movie_id
+
+    write_tables(tmp_path / "in", ratings=TABLES["ratings"], movies=TABLES["movies"])
+    first = best_movie(1)
+    write_tables(tmp_path / "in", ratings=[(1, first, 3.0, 0)])
+    assert best_movie(2) == first != best_movie(3, refresh=True)
+
+
+@pytest.mark.concurrent
+def test_a_batch_of_movie_effects_touches_only_its_own_pairs(spark, tmp_path):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    for batch in range(40):
+        users = [0, *range(10 * batch + 1, 10 * batch + 10)]
+        rating = 1.0 + batch % 5
+        events = [(10 * batch + row, "rate", user, row % 3, rating, 0, EPOCH) for row, user in enumerate(users)]
+        data_dir = write_tables(tmp_path / "in", rating_feed=events)
+    events = read_stream(spark, data_dir, "rating_feed", files_per_batch=1)
+    table = track_movie_effects(events, 1.7, Sink(str(tmp_path / "out")))
+    assert_same_rows(table.finish().toArrow(), run_sql(live_sql.STREAM_MOVIE_EFFECTS_SQL, data_dir))
+    states = [progress.stateOperators[0] for progress in table.query.recentProgress]
+    assert (len(states), states[-1].numRowsTotal, max(state.numRowsUpdated for state in states)) == (40, 361, 10)
+    assert sorted(path.name for path in (tmp_path / "out").iterdir()) == ["movie_totals", "progress"]
