@@ -4,19 +4,35 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from reelfit.operators.loading import EXPORT_MEMBERS, Members
-from reelfit.plans import compare, describe, evaluate, fit, ingest, live, maintain, predict, split, suggest, tune
+from reelfit.operators.curves import Grid
+from reelfit.operators.loading import Members
+from reelfit.operators.splits import Holdout
+from reelfit.operators.study import StudySettings
+from reelfit.plans import compare, describe, evaluate, fit, ingest, live, maintain, predict, serve, split, suggest, tune
 from reelfit.session import build_session
 from reelfit.sources.scratch import temporary_folders
 from reelfit.sources.store import StoredTable
 
-_JOB_MODULES = (ingest, maintain, describe, split, fit, predict, tune, evaluate, compare, suggest, live)
+Jobs = dict[str, Callable[..., DataFrame]]
 
+_JOB_MODULES = (ingest, maintain, describe, split, fit, predict, tune, evaluate, compare, serve, suggest, live)
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+# The option that gives each of these arguments, to the jobs that take it.
+_OPTIONS = {
+    "penalty": {"type": float, "help": "a tuned penalty, in place of the model's default"},
+    "model_dir": {"help": "the folder of a stored model to use, in place of fitting one"},
+    "moment": {"type": datetime.fromisoformat, "help": "the date and time to recommend for, in UTC"},
+    "cutoff": {"type": datetime.fromisoformat, "help": "events received from this UTC time on judge the models"},
+    "refresh": {"action": "store_true", "help": "fit the model again, and read anew what users have rated"},
+    "members": {"nargs": 2, "metavar": ("RATINGS", "MOVIES"), "help": "the full names of the members in each zip file"},
+}
+
+
+def jobs() -> Jobs:
     """Every job, by name."""
     return {
         name: function
@@ -26,20 +42,23 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
     """Run the job that the command line names, store its result if asked to, and print its first rows."""
-    options = _parser().parse_args(arguments)
+    offered = offered or jobs()
+    options = _parser(offered).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("reelfit").setLevel(logging.INFO)
     spark = build_session(options.master, dict(options.conf))
 
-    job = jobs()[options.job]
+    job = offered[options.job]
     stores_its_result = "output_dir" in inspect.signature(job).parameters
     extras = {"output_dir": options.output} if stores_its_result else {}
-    if "penalty" in options:
-        extras["penalty"] = options.penalty
-    if "members" in options:
+    extras |= {name: value for name in _OPTIONS if (value := getattr(options, name, None)) is not None}
+    if "members" in extras:
         extras["members"] = Members(*options.members)
+    if "grid" in options:
+        grids = dict.fromkeys(compare.STANDARD.grids, options.grid) if options.grid else compare.STANDARD.grids
+        extras["settings"] = StudySettings(options.validation, options.test, grids)
     with temporary_folders(spark):
         result = job(spark, options.input, **extras)
         if options.output and not stores_its_result:
@@ -47,10 +66,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(options.rows, truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reelfit", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in offered.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         command.add_argument("input", help="the folder of input tables, or of delivered files")
@@ -59,19 +78,26 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--master", help="the Spark master, unless spark-submit names it")
         command.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE")
         parameters = inspect.signature(job).parameters
-        if "penalty" in parameters:
-            command.add_argument("--penalty", type=float, help="a tuned penalty, in place of the model's default")
-        if "members" in parameters:
-            command.add_argument(
-                "--members",
-                nargs=2,
-                default=EXPORT_MEMBERS,
-                metavar=("RATINGS", "MOVIES"),
-                help="the full names of the two members in each zip file",
-            )
+        for argument in filter(parameters.__contains__, _OPTIONS):
+            command.add_argument(f"--{argument.replace('_', '-')}", **_OPTIONS[argument])
+        if "settings" in parameters:
+            for holdout in ("validation", "test"):
+                default, meaning = getattr(compare.STANDARD, holdout), f"how to draw the {holdout} rows"
+                command.add_argument(f"--{holdout}", type=_holdout, default=default, metavar="SHARE:SEED", help=meaning)
+            command.add_argument("--grid", type=_grid, metavar="HIGHEST:STEPS", help="the penalties for every model")
     return parser
 
 
+def _holdout(text: str) -> Holdout:
+    share, seed = text.split(":")
+    return Holdout(float(share), int(seed))
+
+
+def _grid(text: str) -> Grid:
+    highest, n_steps = text.split(":")
+    return Grid(float(highest), int(n_steps))
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, equals, value = text.partition("=")
     if not equals:

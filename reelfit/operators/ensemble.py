@@ -1,7 +1,7 @@
 """Combining the plain and the regularised movie and movie-and-user models."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfit.functions.vectors import vector
@@ -14,6 +14,11 @@ MEMBERS = ("pred_1", "pred_2", "pred_3", "pred_4")
 _NOISE = 1e-13
 
 
+def mean_of_members() -> Column:
+    """The plain mean of the four members' columns."""
+    return F.expr(f"({' + '.join(MEMBERS)}) / {len(MEMBERS)}")
+
+
 def ensemble_predictions(
     train: DataFrame,
     rows: DataFrame,
@@ -25,8 +30,7 @@ def ensemble_predictions(
     path = fit_path(train, MOVIE_AND_USER, sorted({penalty for penalty, _ in members}))
     predictions = {name: F.expr(path.prediction_sql(*member)) for name, member in zip(MEMBERS, members, strict=True)}
     scored = path.attach(rows).filter(is_warm()).withColumns(predictions)
-    mean = F.expr(f"({' + '.join(MEMBERS)}) / {len(MEMBERS)}")
-    return scored.select(*rows.columns, *MEMBERS, mean.alias("prediction"))
+    return scored.select(*rows.columns, *MEMBERS, mean_of_members().alias("prediction"))
 
 
 def learn_weights(scored: DataFrame) -> DataFrame:

@@ -16,22 +16,28 @@ FACTOR_NAMES = dict(zip(KEYS, ("movie", "user", "genres", "year", "month"), stri
 SCHEMA = "factor string, factor_value string, n_ratings bigint, effect double"
 
 
-def save_model(model: EffectModel, folder: str) -> DataFrame:
+def save_model(model: EffectModel, folder: str, name: str | None = None) -> DataFrame:
     """Store all effects and the mean as one table, and return it.
 
-    A single table means that a model is replaced as a whole or not at all. The penalty and the
-    order, type and size of each effect go into its notes.
+    A single table means that a model is replaced as a whole or not at all. Its name, the penalty
+    and the order, type and size of each effect go into its notes.
     """
     spark = model.tables[model.keys[0]].frame.sparkSession
     parts = [small_table(spark, [("mu", "all", model.n_ratings, model.mu)], SCHEMA)]
     factors = []
     for key, table in model.tables.items():
-        name = FACTOR_NAMES.get(key, key)
-        parts.append(table.frame.select(F.lit(name), F.col(key).cast("string"), "n_ratings", "effect"))
+        factor = FACTOR_NAMES.get(key, key)
+        parts.append(table.frame.select(F.lit(factor), F.col(key).cast("string"), "n_ratings", "effect"))
         key_type = table.frame.schema[key].dataType.simpleString()
-        factors.append({"name": name, "key": key, "type": key_type, "size": table.size._asdict()})
+        factors.append({"name": factor, "key": key, "type": key_type, "size": table.size._asdict()})
     stored = StoredTable(spark, folder, partition_by=["factor"])
-    return stored.publish(reduce(DataFrame.union, parts), mu=model.mu, penalty=model.penalty, factors=factors)
+    notes = {"name": name, "mu": model.mu, "penalty": model.penalty, "factors": factors}
+    return stored.publish(reduce(DataFrame.union, parts), **notes)
+
+
+def model_name(spark: SparkSession, folder: str) -> str | None:
+    """The name under which the model in ``folder`` was saved, if any."""
+    return StoredTable(spark, folder).require().notes.get("name")
 
 
 def load_model(spark: SparkSession, folder: str, catalogue: Lookup | None = None) -> EffectModel:

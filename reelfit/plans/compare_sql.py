@@ -2,11 +2,13 @@
 
 from reelfit.operators.study import CANDIDATES
 from reelfit.plans.describe_sql import histogram, volume
-from reelfit.plans.shared_sql import CURVES_AND_BEST, holdout, members, model, rmse, with_keys
+from reelfit.plans.shared_sql import CURVES_AND_BEST, curves_and_best, holdout, members, model, rmse, with_keys
 
-_PARTITIONS = f"""
-{holdout("first_draw", "ratings", seed=1, one_in=10)},
-{holdout("second_draw", "(FROM first_draw WHERE NOT warm)", seed=2, one_in=5)},
+
+def _partitions(seeds: tuple[int, int] = (1, 2), one_in: tuple[int, int] = (10, 5)) -> str:
+    return f"""
+{holdout("first_draw", "ratings", seeds[0], one_in[0])},
+{holdout("second_draw", "(FROM first_draw WHERE NOT warm)", seeds[1], one_in[1])},
 partitions AS MATERIALIZED (
     SELECT * EXCLUDE (drawn, warm), 'validation' AS subset FROM first_draw WHERE warm
     UNION ALL
@@ -19,9 +21,12 @@ test AS (FROM keyed WHERE subset = 'test'),
 development AS (FROM keyed WHERE subset <> 'validation'),
 validation AS (FROM keyed WHERE subset = 'validation')"""
 
+
+_PARTITIONS = _partitions()
+
 _METHODS = ", ".join(f"('{name}', '{candidate.method}')" for name, candidate in CANDIDATES.items())
 
-_LEADERBOARD = f"""{_PARTITIONS}, {CURVES_AND_BEST},
+_RANKING = f"""
 {members("FROM best WHERE n_effects = 1", "FROM best WHERE n_effects = 2")},
 entries AS (
     SELECT 'pred_' || n_effects AS pred_index, n_effects, penalty, rmse FROM curves WHERE n_effects <= 2 AND penalty = 0
@@ -33,9 +38,26 @@ entries AS (
 leaderboard AS MATERIALIZED (
     SELECT *, row_number() OVER (ORDER BY round(rmse, 9) NULLS LAST, pred_index)::INT AS place
     FROM entries JOIN (VALUES {_METHODS}) labels(pred_index, method) USING (pred_index)
+),
+chosen AS (FROM leaderboard WHERE pred_index <> 'pred_5' ORDER BY place LIMIT 1)"""
+
+STUDY_AND_WINNER = f"{_PARTITIONS}, {CURVES_AND_BEST}, {_RANKING}"
+
+_VALIDATED = f"""{model(5, "SELECT penalty FROM chosen", score="validation", fit="development")},
+validated AS (
+    SELECT user_id, movie_id, rating, ts, pred_index, [p1, p2, p3, p4, p5][n_effects] AS prediction FROM fit, chosen
 )"""
 
 
+def _run(run: int, partitions: str, curves: str = CURVES_AND_BEST) -> str:
+    return f"""(
+    WITH {partitions}, {curves}, {_RANKING}, {_VALIDATED},
+    final AS (SELECT pred_index, {rmse("prediction")} AS validation_rmse FROM validated GROUP BY pred_index)
+    SELECT {run} AS run, pred_index, penalty, rmse AS test_rmse, place, validation_rmse,
+        pred_index = (SELECT pred_index FROM chosen) AS wins
+    FROM leaderboard LEFT JOIN final USING (pred_index))"""
+
+
 def _final(n_effects: int) -> str:
     return f"""
     WITH {_PARTITIONS}, {CURVES_AND_BEST},
@@ -53,17 +75,37 @@ SELECT user_id, movie_id, rating, ts, title, genres, subset FROM partitions LEFT
 
 STUDY_ERROR_CURVES_SQL = f"WITH {_PARTITIONS}, {CURVES_AND_BEST} FROM curves"
 
-STUDY_LEADERBOARD_SQL = f"WITH {_LEADERBOARD} SELECT pred_index, method, penalty, rmse, place FROM leaderboard"
+STUDY_LEADERBOARD_SQL = f"WITH {STUDY_AND_WINNER} SELECT pred_index, method, penalty, rmse, place FROM leaderboard"
 
 STUDY_FINAL_FOUR_EFFECTS_SQL = _final(4)
 
 STUDY_FINAL_FIVE_EFFECTS_SQL = _final(5)
 
-STUDY_VALIDATION_PREDICTIONS_SQL = f"""
-WITH {_LEADERBOARD},
-chosen AS (FROM leaderboard WHERE pred_index <> 'pred_5' ORDER BY place LIMIT 1),
-{model(5, "SELECT penalty FROM chosen", score="validation", fit="development")}
-SELECT user_id, movie_id, rating, ts, pred_index, [p1, p2, p3, p4, p5][n_effects] AS prediction FROM fit, chosen
+STUDY_VALIDATION_PREDICTIONS_SQL = f"WITH {STUDY_AND_WINNER}, {_VALIDATED} FROM validated"
+
+_AT_OWN_PENALTY = ", ".join(
+    f"max(p{candidate.n_effects}) FILTER (pred_index = '{name}') AS {name}"
+    for name, candidate in CANDIDATES.items()
+    if candidate.n_effects
+)
+
+STUDY_TEST_PREDICTIONS_SQL = f"""
+WITH {STUDY_AND_WINNER}, {model(5, "SELECT DISTINCT penalty FROM leaderboard WHERE penalty IS NOT NULL")},
+wide AS (SELECT user_id, movie_id, ts, {_AT_OWN_PENALTY} FROM fit JOIN leaderboard USING (penalty) GROUP BY ALL)
+SELECT user_id, movie_id, rating, ts, pred_1, pred_2, pred_3, pred_4, (pred_1 + pred_2 + pred_3 + pred_4) / 4 AS pred_5,
+    pred_6, pred_7, pred_8
+FROM test JOIN wide USING (user_id, movie_id, ts)
+"""
+
+_WIDE_GRID = "SELECT i::INT AS penalty_index, i / 2 AS penalty FROM range(41) steps(i)"
+
+STUDY_STABILITY_SQL = f"""
+SELECT * EXCLUDE wins, (sum(wins::INT) OVER (PARTITION BY pred_index))::INT AS n_wins
+FROM (
+    {_run(1, _PARTITIONS)}
+    UNION ALL {_run(2, _partitions(seeds=(3, 4)))}
+    UNION ALL {_run(3, _partitions(seeds=(5, 6), one_in=(5, 4)), curves_and_best(_WIDE_GRID))}
+)
 """
 
 STUDY_REPORT_TABLES_SQL = f"""

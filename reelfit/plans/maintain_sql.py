@@ -1,21 +1,8 @@
 """What the jobs in ``maintain`` return on their first run, in DuckDB SQL."""
 
-from reelfit.plans.shared_sql import EFFECTIVE_EVENTS, PARSED_MOVIE_LINES, RATED_AT
+from reelfit.plans.shared_sql import PARSED_MOVIE_LINES, RATED_AT, standing_ratings
 
-MERGE_RATING_FEED_SQL = f"""
-WITH {EFFECTIVE_EVENTS},
-winners AS (
-    FROM (
-        SELECT *, 'rate' AS event_kind, 'log' AS origin FROM ratings WHERE isfinite(rating)
-        UNION ALL BY NAME
-        SELECT *, 'feed' AS origin FROM effective_events
-    )
-    QUALIFY row_number() OVER (
-        PARTITION BY user_id, movie_id ORDER BY ts DESC, event_id DESC NULLS LAST, rating DESC
-    ) = 1
-)
-SELECT user_id, movie_id, rating, ts, origin FROM winners WHERE event_kind = 'rate'
-"""
+MERGE_RATING_FEED_SQL = standing_ratings()
 
 MERGE_CATALOGUE_SQL = f"""
 WITH {PARSED_MOVIE_LINES},

@@ -14,6 +14,7 @@ from reelfit.functions.metrics import rmse
 from reelfit.operators.cold_start import predict_unrated
 from reelfit.operators.ensemble import ensemble_predictions
 from reelfit.operators.factors import fit_factors
+from reelfit.operators.features import as_catalogue
 from reelfit.operators.liking import fit_liking, is_liked
 from reelfit.operators.model_store import load_model, save_model
 from reelfit.plans.inputs import Inputs, output_folder
@@ -75,16 +76,23 @@ def predict_ensemble(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def score_saved_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, penalty: float | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    penalty: float | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Save the five-effect model, then score every withheld row from the saved copy alone.
+    """Score every withheld row from a saved model alone; the log needn't be there.
 
     ``prediction`` is null for a row with unseen values; ``fallback`` uses the effects that exist.
+    Without ``model_dir``, the five-effect model is first fitted and saved.
     """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
-    save_model(inputs.model(n_effects=5, penalty=penalty), f"{folder}/model")
+    if model_dir is None:
+        model_dir = f"{folder}/model"
+        save_model(inputs.model(n_effects=5, penalty=penalty), model_dir)
 
-    model = load_model(spark, f"{folder}/model", inputs.catalogue)
+    model = load_model(spark, model_dir, as_catalogue(inputs.table("movies")))
     scores = {"n_unseen": model.n_unseen(), "prediction": model.prediction(), "fallback": model.fallback()}
     scored = model.attach(inputs.table("probe_ratings")).withColumns(scores)
     return StoredTable(spark, f"{folder}/scored").publish(scored.select("user_id", "movie_id", "ts", *scores))

@@ -62,6 +62,23 @@ effective_events AS (
 )"""
 
 
+def standing_ratings(condition: str = "true") -> str:
+    """A query for the ratings that stand once the feed's events that meet ``condition`` are applied to the log."""
+    return f"""
+    WITH {EFFECTIVE_EVENTS},
+    winners AS (
+        FROM (
+            SELECT *, 'rate' AS event_kind, 'log' AS origin FROM ratings WHERE isfinite(rating)
+            UNION ALL BY NAME
+            SELECT *, 'feed' AS origin FROM effective_events WHERE {condition}
+        )
+        QUALIFY row_number() OVER (
+            PARTITION BY user_id, movie_id ORDER BY ts DESC, event_id DESC NULLS LAST, rating DESC
+        ) = 1
+    )
+    SELECT user_id, movie_id, rating, ts, origin FROM winners WHERE event_kind = 'rate'"""
+
+
 def rmse(prediction: str) -> str:
     """An aggregate for the root mean squared error, which is null if any prediction is."""
     return f"if(count({prediction}) = count(*), sqrt(avg((rating - ({prediction})) ** 2)), NULL)"
@@ -73,7 +90,14 @@ def grid(n_effects: int) -> str:
     return f"SELECT i::INT AS penalty_index, i / {per_unit} AS penalty FROM range({10 * per_unit + 1}) steps(i)"
 
 
-def model(n_effects: int, penalties: float | str, score: str = "test", fit: str = "train", name: str = "fit") -> str:
+def model(
+    n_effects: int,
+    penalties: float | str,
+    score: str = "test",
+    fit: str = "train",
+    name: str = "fit",
+    mean_of: str = "train",
+) -> str:
     """Fit the first effects on ``fit``, separately for each penalty, and predict the rows of ``score``.
 
     ``NAME_KEY`` is a key's effect table. ``NAME`` has the scored rows once per penalty, with
@@ -83,7 +107,7 @@ def model(n_effects: int, penalties: float | str, score: str = "test", fit: str
     tables = []
 
     def predicted(rows: str, keys: Sequence[str]) -> str:
-        query = f"SELECT r.*, penalty, (SELECT avg(rating) FROM train) AS p0 FROM {rows} r, ({values})"
+        query = f"SELECT r.*, penalty, (SELECT avg(rating) FROM {mean_of}) AS p0 FROM {rows} r, ({values})"
         for depth, key in enumerate(keys, start=1):
             query = f"""
             SELECT r.*, effect AS e{depth}, p{depth - 1} + effect AS p{depth}
@@ -101,22 +125,23 @@ def model(n_effects: int, penalties: float | str, score: str = "test", fit: str
     return ",".join([*tables, f"\n{name} AS ({predicted(score, _KEYS[:n_effects])})"])
 
 
-def curve(n_effects: int, fitted: str = "fit") -> str:
-    """A query for one model's error at each penalty of its grid."""
+def curve(n_effects: int, fitted: str = "fit", penalties: str | None = None) -> str:
+    """A query for one model's error at each penalty of its standard grid, or of another."""
     return f"""
     SELECT penalty_index, penalty, rmse
-    FROM ({grid(n_effects)})
+    FROM ({penalties or grid(n_effects)})
     LEFT JOIN (SELECT penalty, {rmse(f"p{n_effects}")} AS rmse FROM {fitted} GROUP BY penalty) USING (penalty)"""
 
 
-_ALL_CURVES = " UNION ALL ".join(
-    f"SELECT {n} AS n_effects, * FROM ({curve(n, 'fine' if n <= 3 else 'coarse')})" for n in range(1, 6)
-)
-
-CURVES_AND_BEST = f"""
-{model(3, grid(3), name="fine")},
-{model(5, grid(5), name="coarse")},
-curves AS MATERIALIZED ({_ALL_CURVES}),
+def curves_and_best(penalties: str | None = None) -> str:
+    """``curves`` of the five models, on their standard grids or all on another, and each one's ``best`` point."""
+    all_curves = " UNION ALL ".join(
+        f"SELECT {n} AS n_effects, * FROM ({curve(n, 'fine' if n <= 3 else 'coarse', penalties)})" for n in range(1, 6)
+    )
+    return f"""
+{model(3, penalties or grid(3), name="fine")},
+{model(5, penalties or grid(5), name="coarse")},
+curves AS MATERIALIZED ({all_curves}),
 best AS MATERIALIZED (
     SELECT n_effects, if(rmse IS NULL, NULL, penalty) AS penalty, rmse
     FROM curves
@@ -124,6 +149,9 @@ best AS MATERIALIZED (
 )"""
 
 
+CURVES_AND_BEST = curves_and_best()
+
+
 def members(movie_penalty: float | str, movie_user_penalty: float | str) -> str:
     """``members``: the test rows with the ensemble's four predictions."""
     return f"""

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelfit.operators import recommend, recommend_quality
 from reelfit.operators.effects import DEFAULT_PENALTY
 from reelfit.operators.factors import fit_factors
+from reelfit.operators.model_store import load_model
 from reelfit.operators.similarity import nearest_neighbours
 from reelfit.plans.inputs import Inputs, output_folder
 from reelfit.sources.store import StoredTable
@@ -23,11 +24,20 @@ def top_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_movies(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, penalty: float | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    penalty: float | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Store, for every user, up to ten unrated movies from their top genres that are predicted at 4 or more."""
+    """Store, for every user, up to ten unrated movies from their top genres that are predicted at 4 or more.
+
+    The predictions are those of the model saved in ``model_dir``, or else of a new movie, user and genres model.
+    """
+    inputs = Inputs(spark, data_dir)
+    model = load_model(spark, model_dir, inputs.catalogue) if model_dir else inputs.model(3, penalty)
     table = StoredTable(spark, f"{output_folder(spark, output_dir)}/recommendations")
-    return table.publish(_recommendations(Inputs(spark, data_dir), penalty))
+    return table.publish(recommend.recommend(recommend.as_of(model, inputs.ratings), inputs.ratings, inputs.catalogue))
 
 
 def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +69,8 @@ def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(inputs.model(n_effects=2).predict(inputs.train))
 
 
-def _recommendations(inputs: Inputs, penalty: float | None = None) -> DataFrame:
-    return recommend.recommend(inputs.model(n_effects=3, penalty=penalty), inputs.ratings, inputs.catalogue)
+def _recommendations(inputs: Inputs) -> DataFrame:
+    return recommend.recommend(inputs.model(n_effects=3), inputs.ratings, inputs.catalogue)
 
 
 def _factor_recommendations(inputs: Inputs) -> DataFrame:
