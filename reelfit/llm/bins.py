@@ -88,7 +88,8 @@ def assign(items: DataFrame, size: str, ties: Sequence[str], plan: Sequence[Patt
         earlier = position.to_numpy() - 1
         run = np.searchsorted(run_starts, earlier, "right") - 1
         bin_no, item_no = np.divmod(earlier - run_starts[run], per_bin[run])
-        return pa.StructArray.from_arrays([first_bins[run] + bin_no, offsets[run] + item_no * sizes[run]], ["bin", "offset"])
+        columns = {"bin": first_bins[run] + bin_no, "offset": offsets[run] + item_no * sizes[run]}
+        return pa.record_batch(columns).to_struct_array()
 
     placed = with_position(items, [size, *ties], "position").withColumn("place", place("position"))
     return placed.select(*items.columns, "place.*")

@@ -19,7 +19,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = checkpoint(links.select("high", "low").distinct())
     while True:
         ends = links.select(F.explode(F.array("high", "low")).alias("node"), "low")
-        parents = Lookup.store(ends.groupBy("node").agg(F.min("low").alias("parent"), F.count("*").alias(WEIGHT)), "node")
+        nodes = ends.groupBy("node").agg(F.min("low").alias("parent"), F.count("*").alias(WEIGHT))
+        parents = Lookup.store(nodes, "node")
         for end in ("high", "low"):
             links = parents.attach(links.withColumn("node", F.col(end)), F.col("parent").alias(f"above_{end}"))
         start = F.when(F.col("low") == F.col("above_high"), F.col("high")).otherwise(F.col("above_high"))

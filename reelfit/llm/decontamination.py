@@ -28,7 +28,7 @@ from reelfit.operators.lookup import Lookup
 from reelfit.sources.scratch import materialize
 
 _MATCH = "struct<item_id bigint, first_word bigint, n_words bigint, similarity double>"
-_ARROW_MATCH = pa.struct({"item_id": pa.int64(), "first_word": pa.int64(), "n_words": pa.int64(), "similarity": pa.float64()})
+_ARROW_MATCH = pa.struct(dict.fromkeys(["item_id", "first_word", "n_words"], pa.int64()) | {"similarity": pa.float64()})
 
 # So many windows are fingerprinted at a time, which keeps their counters in the processor's cache.
 _STRETCH = 16_000
@@ -69,7 +69,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """Per input row: ``doc_id``, whether it is ``contaminated``, ``n_items`` found, and their best ``similarity`` or 0."""
+    """Per input row: ``doc_id``, whether it is ``contaminated``, ``n_items`` found, and the best ``similarity``.
+
+    A clean row has 0 for both. ``find_leaks`` says what counts as a match.
+    """
     rows = docs.select("doc_id", row_key().alias("row_key"))
     marked = _leaks_per_row(docs, benchmark, matching).attach(rows, "n_items", "similarity")
     report = marked.select("doc_id", F.isnotnull("n_items").alias("contaminated"), "n_items", "similarity")

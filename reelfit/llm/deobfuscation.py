@@ -144,7 +144,7 @@ def viterbi(
 
 
 def _lattice(points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The readings of each character and their costs. Arc 0 is the plain reading, arc 1 drops it, the rest are leetspeak."""
+    """Each character's readings and their costs. Arc 0 is the plain one, arc 1 drops it, the rest are leetspeak."""
     n_arcs = 2 + max(map(len, LEETSPEAK.values()))
     readings, costs = np.zeros((n_arcs, len(points)), np.uint32), np.full((n_arcs, len(points)), -np.inf, np.float32)
     solid, lengths = _is_alphanumeric(points), np.diff(offsets)
@@ -175,7 +175,7 @@ def _shifted(values: np.ndarray, unit: np.ndarray, distance: int) -> np.ndarray:
 
 
 def _units(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The lower-cased words, and the offsets of each text's. Single characters in a row stay together, spaces included."""
+    """The lower-cased words, and the offsets of each text's. A row of single characters is one, spaces included."""
     words = Words.of(pc.utf8_lower(texts))
     lead = words.data[words.starts]
     single = words.lengths == 1 + (lead >= 0xC0).astype(np.int8) + (lead >= 0xE0) + (lead >= 0xF0)
@@ -184,7 +184,8 @@ def _units(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     kept = words.inside.copy()
     kept[words.starts[continues] - 1] = True
     edges = np.append(np.flatnonzero(~continues), len(continues))
-    return from_bytes(words.data[kept], offsets_of(words.lengths + continues)[edges]), np.searchsorted(edges, words.offsets)
+    units = from_bytes(words.data[kept], offsets_of(words.lengths + continues)[edges])
+    return units, np.searchsorted(edges, words.offsets)
 
 
 def _code_points(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:

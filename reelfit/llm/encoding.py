@@ -117,7 +117,8 @@ class Encoder:
         unprintable = (alphabet <= 0x20) | ((alphabet >= 0x7F) & (alphabet <= 0xA0)) | (alphabet == 0xAD)
         alphabet[unprintable] = 256 + np.arange(unprintable.sum())
         data, offsets = flat_bytes(words)
-        spelt, edges, tokenize = alphabet[data].tobytes().decode("utf-16-le"), offsets.tolist(), self._tokenizer.model.tokenize
+        spelt, edges = alphabet[data].tobytes().decode("utf-16-le"), offsets.tolist()
+        tokenize = self._tokenizer.model.tokenize
         return [tuple([token.id for token in tokenize(spelt[a:b])]) for a, b in zip(edges, edges[1:], strict=False)]
 
     def _forget(self) -> None:

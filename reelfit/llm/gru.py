@@ -149,7 +149,7 @@ class Trainer:
                 self._update(gradient)
 
     def _lanes(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Cut the stream into equal lanes, and what is left into one more. Little text gets few lanes, for enough updates."""
+        """Cut the stream into equal lanes, and the rest into one more. Little text gets few lanes, for more updates."""
         n_lanes = int(np.clip(len(symbols) // (64 * self._window), 1, max(_TOKENS_PER_WINDOW // self._window, 1)))
         inputs, even = np.roll(symbols, 1), len(symbols) - len(symbols) % n_lanes
         yield inputs[:even].reshape(n_lanes, -1).T.copy(), symbols[:even].reshape(n_lanes, -1).T.copy()
@@ -164,7 +164,7 @@ class Trainer:
 
 
 def _step(recurrent: np.ndarray, drive: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The next state; and the update and reset gates, the proposed state and its recurrent part, for backpropagation."""
+    """The next state; and, for backpropagation, the update and reset gates, the proposal and its recurrent part."""
     n = len(state)
     recalled = recurrent @ state
     gates = 0.5 + 0.5 * np.tanh(0.5 * (drive[: 2 * n] + recalled[: 2 * n]))

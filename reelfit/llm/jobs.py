@@ -79,7 +79,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str, max_trusted: int = 20_0
     Trusted are up to ``max_trusted`` of the documents that are labelled good.
     """
     docs = read_corpus_table(spark, data_dir)
-    good = read_corpus_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label")).filter("label = 1")
+    good = read_corpus_table(spark, data_dir, "labels").selectExpr("doc_id", "quality AS label").filter("label = 1")
     trusted = labelled_sample(docs, good, max_trusted, F.col("text")).withColumnRenamed("value", "text")
     return apply_rules(docs, fit_log_ratios(trusted, docs))
 

@@ -12,7 +12,8 @@ WITH split AS MATERIALIZED (
 ),
 placed AS (SELECT row_no, unnest(words) AS word, unnest(range(len(words))) AS place FROM split),
 windows AS (
-    SELECT row_no, place, list(word) OVER (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING) AS run
+    SELECT row_no, place,
+        list(word) OVER (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING) AS run
     FROM placed
 ),
 repeated AS (FROM windows WHERE len(run) = 8 QUALIFY count(*) OVER (PARTITION BY row_no, run) > 1),
@@ -29,7 +30,8 @@ WITH numbered AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, doc_id, text, folds.held_out FROM documents LEFT JOIN folds USING (doc_id)
 ),
 tokens AS MATERIALIZED (
-    SELECT row_no, doc_id, held_out, unnest(regexp_extract_all({_LOWER_CASED}, '{_WORD}') || ['']) AS token FROM numbered
+    SELECT row_no, doc_id, held_out, unnest(regexp_extract_all({_LOWER_CASED}, '{_WORD}') || ['']) AS token
+    FROM numbered
 ),
 counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token),
 totals AS (SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts)

@@ -89,7 +89,7 @@ class LanguageModels:
     trees: dict[str, ContextTree]
 
     def identify(self, text: Column | str) -> Column:
-        """A struct of a text's ``lang``, its posterior probability ``score``, and its ``bits_per_byte`` in that language.
+        """A struct of a text's ``lang``, that language's posterior probability ``score``, and its ``bits_per_byte``.
 
         A tie goes to the first language by name. A text that is null or has no letter is ``und``,
         with a score of 0 and null bits; so is every text if no language was learned.
@@ -139,7 +139,7 @@ def fit_language_models(docs: DataFrame, order: int = 3, max_grams: int = 2_000_
 
 
 def _commonest(counts: DataFrame, max_grams: int) -> DataFrame:
-    """The grams down to the lowest share of their language that ``max_grams`` allows. No ending is rarer than its gram."""
+    """The grams down to the lowest share of their language that ``max_grams`` allows. A gram's endings are no rarer."""
     if counts.count() <= max_grams:
         return counts
     totals = Lookup.store(counts.groupBy("lang").agg(F.sum("n").alias("total"), F.count("*").alias(WEIGHT)), "lang")
@@ -153,4 +153,5 @@ def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         for lang in batch["lang"].unique():
             for texts in blocks(batch["text"].filter(pc.equal(batch["lang"], lang)), 8 * 2**20):
                 grams, counts = pc.value_counts(byte_grams(texts, order)[0]).flatten()
-                yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams.cast(pa.int64()), "n": counts})
+                columns = {"lang": pa.repeat(lang, len(grams)), "gram": grams.cast(pa.int64()), "n": counts}
+                yield pa.record_batch(columns)

@@ -6,6 +6,7 @@ spelling, and split a symbol's probability in proportion to their add-one counts
 has a probability, and the full vocabulary stays a distributed table.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -25,7 +26,8 @@ from reelfit.sources.scratch import materialize
 _BLOCK_BYTES = 4 * 2**20
 _MAX_COMMON_WORD_BYTES = 64
 _ENCODED_SCHEMA = (
-    "doc_id bigint, learn boolean, symbols binary, n_tokens bigint, n_known bigint, log_counts double, rare array<string>"
+    "doc_id bigint, learn boolean, symbols binary, "
+    "n_tokens bigint, n_known bigint, log_counts double, rare array<string>"
 )
 
 
@@ -78,7 +80,8 @@ def score_documents(docs: DataFrame, learn_from: Column, training: Training = Tr
     vocabulary = materialize(counted.groupBy("word", "spelling").agg(F.sum("n").alias("n")), "vocabulary")
     lexicon = _lexicon(vocabulary, training)
 
-    numbered = rows.mapInArrow(partial(_encode, lexicon), _ENCODED_SCHEMA).withColumn("row", F.monotonically_increasing_id())
+    numbered = rows.mapInArrow(partial(_encode, lexicon), _ENCODED_SCHEMA)
+    numbered = numbered.withColumn("row", F.monotonically_increasing_id())
     encoded = materialize(numbered, "symbols")
     network = _train(encoded.filter("learn"), Network.initial(training.shape, lexicon.masses, training.seed), training)
 
@@ -91,7 +94,7 @@ def score_documents(docs: DataFrame, learn_from: Column, training: Training = Tr
 
     # Common words never reach this join. Adaptive execution splits a word that is frequent only outside training.
     rare = encoded.select("row", F.explode("rare").alias("word")).join(vocabulary.select("word", "n"), "word")
-    rare_totals = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("log_rare"))
+    rare_totals = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.expr("sum(log10(n + 1)) AS log_rare"))
     scored = encoded.withColumn("network", network_score("symbols")).drop("symbols", "rare")
     log_counts = F.col("log_counts") + F.coalesce("log_rare", F.lit(0))
     return scored.join(rare_totals, "row", "left").select(
@@ -100,7 +103,7 @@ def score_documents(docs: DataFrame, learn_from: Column, training: Training = Tr
         "n_tokens",
         (F.col("n_known") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(lexicon.n_tokens).cast("bigint").alias("train_tokens"),
-        (log_counts - F.col("n_tokens") * F.log10(F.lit(lexicon.n_tokens + lexicon.n_distinct + 1))).alias("base_score"),
+        (log_counts - F.col("n_tokens") * math.log10(lexicon.n_tokens + lexicon.n_distinct + 1)).alias("base_score"),
         (log_counts + F.col("network")).alias("score"),
     )
 
@@ -109,7 +112,7 @@ def _lexicon(vocabulary: DataFrame, training: Training) -> _Lexicon:
     """The end token is counted as the empty word. A symbol's mass is the sum of its words' add-one counts."""
     is_end = F.col("word") == ""
     spelling = F.when(is_end, -1).otherwise(F.col("spelling") % training.n_spellings)
-    totals = {kind: (n_tokens, n_words) for kind, n_tokens, n_words in vocabulary.groupBy(spelling).agg(F.sum("n"), F.count("*")).collect()}
+    totals = dict(vocabulary.groupBy(spelling).agg(F.array(F.sum("n"), F.count("*"))).collect())
     n_tokens, n_distinct = (sum(total[i] for total in totals.values()) for i in (0, 1))
     n_documents = totals.pop(-1, (0, 0))[0]
 
@@ -156,14 +159,16 @@ def _train_task(network: Network, learning_rate: float, window: int, batches: It
 def _spellings(words: pa.Array) -> np.ndarray:
     """A hash of each word's first two bytes and of any sign at its end, which hint at its language and its place."""
     data, offsets = flat_bytes(words)
-    first, second, last = (data[places].astype(np.int32) for places in (offsets[:-1], np.minimum(offsets[:-1] + 1, offsets[1:] - 1), offsets[1:] - 1))
+    starts, ends = offsets[:-1], offsets[1:] - 1
+    first, second, last = (data[places].astype(np.int32) for places in (starts, np.minimum(starts + 1, ends), ends))
     return first * 1201 + second * 37 + np.where(last < ord("0"), last * 101, 0)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        parts = [pc.value_counts(Words.of(pc.ascii_lower(texts)).strings()) for texts in blocks(batch["text"], _BLOCK_BYTES)]
-        merged = pa.Table.from_struct_array(pa.concat_arrays(parts)).group_by("values", use_threads=False).aggregate([("counts", "sum")])
+        split = (Words.of(pc.ascii_lower(texts)) for texts in blocks(batch["text"], _BLOCK_BYTES))
+        counted = pa.Table.from_struct_array(pa.concat_arrays([pc.value_counts(part.strings()) for part in split]))
+        merged = counted.group_by("values", use_threads=False).aggregate([("counts", "sum")])
         words, counts = (merged[name].combine_chunks() for name in ("values", "counts_sum"))
         yield pa.record_batch({"word": words.cast(pa.string()), "spelling": _spellings(words), "n": counts})
         yield pa.record_batch({"word": [""], "spelling": np.zeros(1, np.int32), "n": [batch.num_rows]})

@@ -49,7 +49,7 @@ def pack_documents(
 
 
 def sequences(pieces: DataFrame) -> DataFrame:
-    """Join pieces that carry their ``ids`` into training rows: ``sequence_id``, ``ids``, ``doc_ids`` and ``offsets``."""
+    """Join pieces that have ``ids`` into training rows of ``sequence_id``, ``ids``, ``doc_ids`` and ``offsets``."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     ids = F.aggregate(parts["ids"], F.lit(b""), lambda so_far, part: F.concat(so_far, part))
     return pieces.groupBy("sequence_id").agg(
@@ -90,7 +90,7 @@ class LengthSums:
             self._index(length, +1)
 
     def completion(self, first: int) -> Counter | None:
-        """How many pieces of which lengths fill a sequence exactly, ``first`` among them. Fewer pieces are preferred."""
+        """How many pieces of which lengths, as few as can be and ``first`` among them, fill a sequence exactly."""
         for n_more in range(4):
             for others in self._combinations(self.capacity - first, n_more, first):
                 needed = Counter((first, *others))

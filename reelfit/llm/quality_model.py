@@ -84,7 +84,8 @@ class FourierFeatures:
     def draw(cls, widths: np.ndarray, n_features: int, seed: int) -> Self:
         """For the kernel that has the standard deviation ``widths[i]`` along statistic ``i``."""
         random = np.random.default_rng(seed)
-        return cls(random.normal(size=(len(widths), n_features)) / widths[:, None], random.uniform(0, 2 * np.pi, n_features))
+        frequencies = random.normal(size=(len(widths), n_features)) / widths[:, None]
+        return cls(frequencies, random.uniform(0, 2 * np.pi, n_features))
 
     def __call__(self, points: np.ndarray) -> np.ndarray:
         return np.sqrt(2 / len(self.phases)) * np.cos(points @ self.frequencies + self.phases)
@@ -105,7 +106,8 @@ class QualityModel:
 
     def _score_block(self, texts: pa.Array) -> pa.Array:
         points = statistics(texts)
-        return pa.array(np.interp(self.features(points) @ self.weights, self.knots, self.probabilities) * points.any(axis=1))
+        calibrated = np.interp(self.features(points) @ self.weights, self.knots, self.probabilities)
+        return pa.array(np.where(points.any(axis=1), calibrated, 0))
 
 
 def fit_quality_model(

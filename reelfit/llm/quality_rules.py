@@ -35,7 +35,7 @@ def fit_log_ratios(trusted: DataFrame, raw: DataFrame, n_buckets: int = 2**16, s
     Both have a ``text``. Each trusted count is raised by ``smoothing``, and each raw count by the
     same share of its total, so that a rare bucket says little. If either is empty, all ratios are 0.
     """
-    texts = raw.select("text", F.lit(False).alias("trusted")).unionByName(trusted.select("text", F.lit(True).alias("trusted")))
+    texts = raw.selectExpr("text", "false AS trusted").union(trusted.selectExpr("text", "true"))
     grams = texts.select("trusted", F.explode_outer(_ngram_hashes(words("text"))).alias("hash"))
     counts = grams.groupBy(F.pmod("hash", F.lit(n_buckets))).agg(F.count_if("trusted"), F.count_if(~F.col("trusted")))
     rows = [row for row in counts.collect() if row[0] is not None]
@@ -63,7 +63,7 @@ def apply_rules(docs: DataFrame, log_ratios: list[int], rules: Rules = Rules())
         "doc_id",
         F.size("words").cast("bigint").alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("bigint").alias("word_chars"),
-        (F.octet_length("text") - F.octet_length(_replaced(F.col("text"), SYMBOLS, ""))).cast("bigint").alias("n_symbols"),
+        (F.octet_length("text") - F.octet_length(_replaced("text", SYMBOLS, ""))).cast("bigint").alias("n_symbols"),
         _n_repeated(_let(lines, F.sort_array)).cast("bigint").alias("n_dup_lines"),
         _n_repeat_words(F.col("words"), rules.repeat_window).cast("bigint").alias("n_repeat_words"),
         _mean_weight(_ngram_hashes(F.col("words")), log_ratios).alias("log_ratio"),
@@ -142,6 +142,7 @@ def _n_repeat_words(word_list: Column, window: int) -> Column:
 
     def of(own: Column) -> Column:
         entries = F.sort_array(F.transform(own, lambda value, i: F.struct(value.alias("hash"), i.alias("start"))))
-        return F.when(F.size(F.array_distinct(own)) == F.size(own), 0).otherwise(_let(_let(entries, repeated_starts), covered))
+        all_differ = F.size(F.array_distinct(own)) == F.size(own)
+        return F.when(all_differ, 0).otherwise(_let(_let(entries, repeated_starts), covered))
 
     return _let(hashes, of)

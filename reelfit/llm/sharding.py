@@ -42,8 +42,10 @@ def assign_shards(docs: DataFrame, *, capacity: int | None = None, n_shards: int
 
     # The serial number only lets the sort spread any number of identical rows over tasks.
     serial = sharded.withColumn("serial", F.monotonically_increasing_id())
-    ordered = with_position(materialize(serial, "shards"), ["shard", "doc_id", "size", "text_crc32", "serial"], "position")
-    firsts = Lookup.store(ordered.groupBy("shard").agg(F.min("position").alias("first"), F.count("*").alias(WEIGHT)), "shard")
+    order = ["shard", "doc_id", "size", "text_crc32", "serial"]
+    ordered = with_position(materialize(serial, "shards"), order, "position")
+    shards = ordered.groupBy("shard").agg(F.min("position").alias("first"), F.count("*").alias(WEIGHT))
+    firsts = Lookup.store(shards, "shard")
     slot = (F.col("position") - F.col("first")).alias("slot")
     return firsts.attach(ordered, "first").select("doc_id", "size", "text_crc32", "shard", slot)
 

@@ -122,7 +122,7 @@ def close_pairs(prints: np.ndarray, stops: np.ndarray, radius: int) -> tuple[np.
 
 
 def fingerprint_buckets(nodes: DataFrame, radius: int, bucket_rows: int) -> DataFrame:
-    """Rows of ``node``, ``mask`` and ``key``, in which any two close fingerprints share a mask and key at least once."""
+    """Rows of ``node``, ``mask`` and ``key``, in which any two close nodes share a mask and key at least once."""
 
     def keyed(rows: DataFrame, masks: Column) -> DataFrame:
         return rows.select("node", F.explode(masks).alias("mask")).withColumn("key", F.expr("node & mask"))

@@ -14,6 +14,7 @@ from reelfit.functions.matrices import mix
 from reelfit.llm.ragged import offsets_of, ranges, sums
 
 BLOCK_BYTES = 2 * 2**20
+MAX_BLOCK_TEXTS = 2**14
 
 
 def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.Array]:
@@ -22,7 +23,8 @@ def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.Array
     _, offsets = flat_bytes(texts)
     start = 0
     while start < len(texts):
-        stop = max(int(np.searchsorted(offsets, offsets[start] + block_bytes, "right")) - 1, start + 1)
+        last_fitting = int(np.searchsorted(offsets, offsets[start] + block_bytes, "right")) - 1
+        stop = min(max(last_fitting, start + 1), start + MAX_BLOCK_TEXTS)
         yield texts[start:stop]
         start = stop
 

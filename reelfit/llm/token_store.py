@@ -67,7 +67,7 @@ class TokenStore:
         # The last key only lets the sort spread any number of identical rows over tasks.
         keyed = rows.withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
         parts = keyed.repartitionByRange(tasks_for(spark, n_bytes, part_bytes), "doc_id", "text_hash", "origin")
-        ordered = parts.sortWithinPartitions("doc_id", "text_hash").select("doc_id", F.make_valid_utf8("text").alias("text"))
+        ordered = parts.sortWithinPartitions("doc_id", "text_hash").selectExpr("doc_id", "make_valid_utf8(text) text")
         shards = ordered.mapInArrow(compress, _SHARD_SCHEMA).withColumn("part", F.spark_partition_id())
         shards.write.options(**_ONE_SHARD_PER_ROW_GROUP).parquet(f"{folder}/shards")
 
@@ -82,16 +82,19 @@ class TokenStore:
 
         The checksum is of the ids as little-endian unsigned 32-bit integers. ``with_ids`` adds the ``ids`` too.
         """
-        schema = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint" + (", ids array<int>" if with_ids else "")
+        schema = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
+        schema += ", ids array<int>" if with_ids else ""
         return self._shards().mapInArrow(partial(_documents, with_ids), schema)
 
     def read(self, start: int, stop: int) -> DataFrame:
         """The stream from ``start`` up to ``stop``, as a row of ``start`` and ``ids`` for each shard it touches."""
         parts = self._parts().filter(F.col("part_start") < stop)
-        first_part, last_part = parts.agg(F.max(F.when(F.col("part_start") <= start, F.col("part"))), F.max("part")).first()
+        begun = F.when(F.col("part_start") <= start, F.col("part"))
+        first_part, last_part = parts.agg(F.max(begun), F.max("part")).first()
         nearby = self._shards().filter(F.col("part").between(first_part or 0, last_part or 0))
         touched = nearby.filter((F.col("start") < stop) & (F.col("start") + F.col("n_tokens") > start))
-        return touched.select("start", "grammar").mapInArrow(partial(_slices, start, stop), "start bigint, ids array<int>")
+        grammars = touched.select("start", "grammar")
+        return grammars.mapInArrow(partial(_slices, start, stop), "start bigint, ids array<int>")
 
     def _stored_shards(self) -> DataFrame:
         return self.spark.read.schema(f"{_SHARD_SCHEMA}, part int").parquet(f"{self.folder}/shards")
@@ -104,7 +107,9 @@ class TokenStore:
         return shards.withColumn("start", F.col("part_start") + F.col("start_in_part"))
 
 
-def _shards(tokenizer: str, end_id: int, shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shards(
+    tokenizer: str, end_id: int, shard_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     encoder, start = None, 0
     for batch in batches:
         encoder, first_row = encoder or Encoder(tokenizer, end_id), 0

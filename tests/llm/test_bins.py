@@ -109,7 +109,8 @@ def assert_valid_shards(found, rows):
 @pytest.mark.concurrent
 def test_shards_of_a_fixed_capacity(shuffling_spark):
     rows = ODD_DOCUMENTS + [(100 + number, prose(number, number)) for number in range(150)]
-    *ordinary, long, longest = assert_valid_shards(assign_shards(documents(shuffling_spark, rows), capacity=9000).collect(), rows)
+    found = assign_shards(documents(shuffling_spark, rows), capacity=9000).collect()
+    *ordinary, long, longest = assert_valid_shards(found, rows)
     assert (long, longest) == (70_001, len(ODD_DOCUMENTS[8][1]) + 1)
     assert max(ordinary) <= 9000 and len(ordinary) == math.ceil(sum(ordinary) / 9000)
 

@@ -47,7 +47,8 @@ def test_sliding_fingerprints_equal_separate_ones():
 def test_the_index_finds_all_fingerprints_within_the_radius(radius):
     chance = random.Random(radius)
     stored = [chance.getrandbits(64) for _ in range(20)]
-    asked = [own ^ sum(1 << bit for bit in chance.sample(range(64), n)) for own in stored * 8 for n in range(radius + 3)]
+    flips = [sum(1 << bit for bit in chance.sample(range(64), n)) for n in range(radius + 3) for _ in range(160)]
+    asked = [chance.choice(stored) ^ flipped for flipped in flips]
     found = HammingIndex(np.array(stored, np.uint64), radius).search(np.array(asked, np.uint64))
     close = {(i, j) for i, one in enumerate(asked) for j, two in enumerate(stored) if (one ^ two).bit_count() <= radius}
     assert set(zip(*found, strict=True)) == close

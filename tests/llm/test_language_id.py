@@ -43,7 +43,8 @@ def code_length(text, training, order):
 def trained(spark, training=TRAINING, **options):
     rows = [(number, text) for number, texts in enumerate(training.values()) for text in texts]
     docs = documents(spark, [*rows, (0, None), (9, "no language is known for this")])
-    return fit_language_models(docs.withColumn("lang", F.get(F.lit(list(training)), F.col("doc_id").cast("int"))), **options)
+    lang = F.get(F.lit(list(training)), F.col("doc_id").cast("int"))
+    return fit_language_models(docs.withColumn("lang", lang), **options)
 
 
 @pytest.mark.parametrize("order", [0, 3, 5])
@@ -78,6 +79,7 @@ def test_a_tie_goes_to_the_first_language(spark):
 
 
 def test_the_job_is_right_on_held_out_documents(spark, medium_dir):
-    truth, found = dict(read_rows(medium_dir, "documents", "doc_id", "lang")), jobs.languages(spark, medium_dir).collect()
+    truth = dict(read_rows(medium_dir, "documents", "doc_id", "lang"))
+    found = jobs.languages(spark, medium_dir).collect()
     assert {row.doc_id: row.held_out for row in found} == {doc_id: is_held_out(doc_id, 4, 2) for doc_id in truth}
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in found if row.held_out]) > 0.98

@@ -24,7 +24,8 @@ def test_each_stage_removes_what_it_should_and_no_more(spark, medium_dir):
         kept.append(dict(docs.select("doc_id", "text").collect()))
     good, identified, unique, clean = kept
 
-    verdicts = Counter((label, doc_id in good) for doc_id, label in read_rows(medium_dir, "labels", "doc_id", "quality"))
+    truth = read_rows(medium_dir, "labels", "doc_id", "quality")
+    verdicts = Counter((label, doc_id in good) for doc_id, label in truth)
     assert verdicts[1, False] <= 0.02 * verdicts[1, True] and verdicts[0, True] <= 0.05 * verdicts[0, False]
     assert identified == good
     assert 0.95 * len(set(good.values())) < len(set(unique.values())) == len(unique) < len(good)
@@ -79,7 +80,8 @@ def test_bytes_that_are_not_utf8_and_a_file_of_null_texts(spark, tmp_path, job):
         (tmp_path / f"{name}.parquet").symlink_to(f"{plain_dir}/{name}.parquet")
     docs = jobs.read_corpus_table(spark, plain_dir)
     # Made-up damage: a word, then bytes that no UTF-8 text has.
-    docs.union(docs.withColumn("text", F.expr("string(X'776F726420FFC3')"))).write.parquet(f"{tmp_path}/documents.parquet")
+    damaged = docs.withColumn("text", F.expr("string(X'776F726420FFC3')"))
+    docs.union(damaged).write.parquet(f"{tmp_path}/documents.parquet")
     assert sorted(row.doc_id for row in job(spark, str(tmp_path)).collect()) == [1, 1, 4, 4]
 
 

@@ -27,7 +27,7 @@ MIXED = [(100 + seed, prose(seed, 30 + seed) if seed % 3 else junk(seed)) for se
 @pytest.mark.concurrent
 def test_base_rules_on_odd_rows(spark, tmp_path):
     run = "a b c d e f g h"
-    edges = [f"{run} {run}", f"{run} i x {run} i {prose(1, 40)}", f"{run} {prose(2, 37)} {run}", f"{run} {prose(2, 38)} {run}"]
+    edges = [f"{run} {run}", f"{run} i x {run} i {prose(1, 40)}", *(f"{run} {prose(2, n)} {run}" for n in (37, 38))]
     edges += ["a " * 8, "a " * 9, prose(3, 19), prose(3, 20), f"{run} {run.upper()}"]
     data_dir = write_corpus(tmp_path, ODD_DOCUMENTS + list(enumerate(edges, 20)))
     verdicts = jobs.quality_verdicts(spark, data_dir)
@@ -42,10 +42,12 @@ def test_log_ratios_equal_those_of_plain_counts(spark):
 
     raw = [(1, "a b c a b"), (2, "x x x y"), (3, "a b y"), (4, "c")]
     in_trusted, in_raw = (Counter(gram for _, text in rows for gram in ngrams(text)) for rows in (raw[:1], raw))
-    weight = {gram: math.log((in_trusted[gram] + 1) / (n * in_trusted.total() / in_raw.total() + 1)) for gram, n in in_raw.items()}
+    scale = in_trusted.total() / in_raw.total()
+    weight = {gram: math.log((in_trusted[gram] + 1) / (n * scale + 1)) for gram, n in in_raw.items()}
     ratios = fit_log_ratios(documents(spark, raw[:1]), documents(spark, [*raw, (5, None)]), smoothing=1)
     found = dict(apply_rules(documents(spark, raw), ratios).select("doc_id", "log_ratio").collect())
-    assert found == pytest.approx({doc_id: np.mean([weight[gram] for gram in ngrams(text)]) for doc_id, text in raw}, abs=1e-6)
+    expected = {doc_id: np.mean([weight[gram] for gram in ngrams(text)]) for doc_id, text in raw}
+    assert found == pytest.approx(expected, abs=1e-6)
 
 
 @pytest.mark.concurrent
@@ -121,7 +123,9 @@ def test_the_labelled_sample_is_bounded_and_leaves_out_doubtful_labels(spark):
 
 @pytest.mark.concurrent
 def test_the_classifier_job_is_right_on_held_out_documents(spark, medium_dir):
-    truth, found = dict(read_rows(medium_dir, "labels", "doc_id", "quality")), jobs.quality_scores(spark, medium_dir).collect()
+    truth = dict(read_rows(medium_dir, "labels", "doc_id", "quality"))
+    found = jobs.quality_scores(spark, medium_dir).collect()
     assert all(row.held_out == is_held_out(row.doc_id, 4, 2) and row.predicted == (row.score >= 0.7) for row in found)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in found if row.held_out and truth.get(row.doc_id) == label]) > 0.9
+        judged = [row for row in found if row.held_out and truth.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in judged]) > 0.9

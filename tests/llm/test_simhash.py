@@ -50,14 +50,16 @@ def variants(n_rows):
 def cloud(n_prints, n_flips):
     chance = random.Random(n_flips)
     centre = chance.getrandbits(63)
-    return [centre ^ sum(1 << bit for bit in chance.sample(range(0, 63, 3), chance.randint(0, n_flips))) for _ in range(n_prints)]
+    flips = (chance.sample(range(0, 63, 3), chance.randint(0, n_flips)) for _ in range(n_prints))
+    return [centre ^ sum(1 << bit for bit in bits) for bits in flips]
 
 
 @pytest.mark.parametrize("radius", [0, 1, 2, 3, 4, 7])
 def test_bit_sliced_comparison_finds_exactly_the_close_pairs(radius):
     prints = [value | value % 2 << 63 for value in cloud(300, 6)]
     stops = np.repeat([1, 64, 65, 200, 300], [1, 63, 1, 135, 100])
-    pairs = [(i, j) for i in range(300) for j in range(i + 1, stops[i]) if (prints[i] ^ prints[j]).bit_count() <= radius]
+    compared = [(i, j) for i in range(300) for j in range(i + 1, stops[i])]
+    pairs = [(i, j) for i, j in compared if (prints[i] ^ prints[j]).bit_count() <= radius]
     assert sorted(zip(*close_pairs(np.array(prints, np.uint64), stops, radius), strict=True)) == pairs
 
 
@@ -73,7 +75,8 @@ def test_crowded_buckets_are_split_without_losing_a_pair(spark):
 @pytest.mark.concurrent
 def test_components_of_a_long_chain_and_a_star(shuffling_spark):
     chain = random.Random(2).sample(range(1000, 1060), 60)
-    links = [sorted(pair, reverse=True) for pair in zip(chain, chain[1:], strict=False)] + [(500, leaf) for leaf in range(200)]
+    links = [sorted(pair, reverse=True) for pair in zip(chain, chain[1:], strict=False)]
+    links += [(500, leaf) for leaf in range(200)]
     roots = dict(connected_components(small_table(shuffling_spark, links, "high bigint, low bigint")).collect())
     assert roots == dict.fromkeys(range(1001, 1060), 1000) | dict.fromkeys([*range(1, 200), 500], 0)
 

@@ -20,7 +20,8 @@ from tests.llm.corpora import ODD_DOCUMENTS, as_bytes, block, documents, prose,
 
 FRAGMENTS = [*" \n\t\r.,'!<|>-sat1Zé× \u0085 　 世́\x1c\x00\x7f", "'ll", "  ", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=8)
-REPETITIVE = st.lists(st.tuples(st.lists(st.sampled_from([0, 1, 2, 70_000]), max_size=5), st.integers(1, 60)), max_size=8)
+MOTIFS = st.lists(st.sampled_from([0, 1, 2, 70_000]), max_size=5)
+REPETITIVE = st.lists(st.tuples(MOTIFS, st.integers(1, 60)), max_size=8)
 
 
 @pytest.fixture(scope="module")
@@ -69,7 +70,8 @@ def test_odd_rows_survive_a_round_trip_through_many_shards(session, tmp_path):
     TokenStore.write(documents(session, rows), str(tmp_path), end_id=2, shard_bytes=1500)
     store = TokenStore(session, str(tmp_path))
     found = sorted(store.documents(with_ids=True).collect(), key=lambda row: row.start)
-    assert Counter((row.doc_id, *row.ids) for row in found) == Counter((doc_id, *token_ids(text, 2)) for doc_id, text in rows)
+    expected = Counter((doc_id, *token_ids(text, 2)) for doc_id, text in rows)
+    assert Counter((row.doc_id, *row.ids) for row in found) == expected
     assert [row.doc_id for row in found] == [None] * 3 + sorted(doc_id for doc_id, _ in rows if doc_id is not None)
     assert [row.start for row in found] == list(accumulate((len(row.ids) for row in found[:-1]), initial=0))
 

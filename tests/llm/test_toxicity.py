@@ -85,7 +85,8 @@ def test_disguised_insults_are_caught_anywhere_in_a_text(spark, model):
 @pytest.mark.concurrent
 def test_labels_of_one_kind_or_none(spark, given, expected):
     docs = documents(spark, ODD_DOCUMENTS[:7])
-    assert set(docs.select(fit_toxicity_model(docs, labels(spark, given)).score("text") >= 0.5).collect()) == {(expected,)}
+    score = fit_toxicity_model(docs, labels(spark, given)).score("text")
+    assert set(docs.select(score >= 0.5).collect()) == {(expected,)}
 
 
 @pytest.mark.concurrent
