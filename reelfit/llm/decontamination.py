@@ -39,8 +39,8 @@ _LEAST_ITEM_BYTES = 256
 class Matching:
     """What counts as a match, and how many bytes of benchmark text are searched for in one pass.
 
-    A verbatim copy is always found. At the default radius, so is nearly every window with a
-    similarity of 0.9, and about three in four of those at exactly 0.8. ``screen`` doesn't change the
+    A verbatim copy is always found. At the default radius, so is nearly every passage with a
+    similarity of 0.85, and about nine in ten of those from 0.8 to that. ``screen`` doesn't change the
     result: it skips texts that share no shingle with any item, which pays for large benchmarks.
     """
 

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelfit.sources.scratch import checkpoint
+
 
 def row_key() -> Column:
     """A key that is never null, and that two rows share only if they have the same id and text."""
@@ -22,7 +24,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, value: Co
     the chosen ids are broadcast, and ``value`` is computed for their rows alone.
     """
     agreed = labels.groupBy("doc_id").agg(F.avg(F.col("label").cast("int")).alias("label")).filter("label IN (0, 1)")
-    present = agreed.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    present = checkpoint(agreed.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+    # Only about twice as many ids as are wanted have so low a hash, which bounds the input of the ranking.
+    likely = present.filter((F.xxhash64("doc_id") / 2.0**64 + 0.5) * present.count() <= 2 * max_rows + 100)
+    chosen = likely.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn("value", value)
     return rows.groupBy("doc_id", "label").agg(F.min("value").alias("value")).drop("doc_id")
