@@ -28,6 +28,10 @@ class Rules:
     repeat_window: int = 8
     min_log_ratio: float = -0.05
 
+    def __post_init__(self):
+        if self.repeat_window not in (2, 4, 8, 16):
+            raise ValueError("repeat_window must be 2, 4, 8 or 16 words")
+
 
 def fit_log_ratios(trusted: DataFrame, raw: DataFrame, n_buckets: int = 2**16, smoothing: float = 16) -> list[int]:
     """Per bucket of n-grams, the log of its probability in ``trusted`` over that in ``raw``, in millionths.
@@ -36,13 +40,17 @@ def fit_log_ratios(trusted: DataFrame, raw: DataFrame, n_buckets: int = 2**16, s
     same share of its total, so that a rare bucket says little. If either is empty, all ratios are 0.
     """
     texts = raw.selectExpr("text", "false AS trusted").union(trusted.selectExpr("text", "true"))
-    grams = texts.select("trusted", F.explode_outer(_ngram_hashes(words("text"))).alias("hash"))
+    # As rows, words are hashed in generated code, which is over twice as fast as inside an array.
+    following = F.slice("word", 2, F.size("word")).alias("following")
+    rows = texts.withColumn("word", words("text")).select("trusted", F.inline_outer(F.arrays_zip("word", following)))
+    single, later = (F.when(F.isnotnull(name), F.xxhash64(name)) for name in ("word", "following"))
+    grams = rows.select("trusted", F.explode(F.array(single, _joint_hash(single, later, 1))).alias("hash")).dropna()
     counts = grams.groupBy(F.pmod("hash", F.lit(n_buckets))).agg(F.count_if("trusted"), F.count_if(~F.col("trusted")))
-    rows = [row for row in counts.collect() if row[0] is not None]
-    n_trusted, n_raw = sum(row[1] for row in rows), sum(row[2] for row in rows)
+    buckets = counts.collect()
+    n_trusted, n_raw = sum(row[1] for row in buckets), sum(row[2] for row in buckets)
     ratios = [0] * n_buckets
     if n_trusted and n_raw:
-        for bucket, in_trusted, in_raw in rows:
+        for bucket, in_trusted, in_raw in buckets:
             ratio = (in_trusted + smoothing) / (in_raw * n_trusted / n_raw + smoothing)
             ratios[bucket] = round(math.log(ratio) / _UNIT)
     return ratios
@@ -59,15 +67,23 @@ def apply_rules(docs: DataFrame, log_ratios: list[int], rules: Rules = Rules())
     text = F.coalesce("text", F.lit(""))
     split = docs.select("doc_id", text.alias("text"), words(text).alias("words"))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+
+    def from_hashes(singles: Column) -> Column:
+        def with_pairs(pairs: Column) -> Column:
+            n_repeat_words = _n_repeat_words(pairs, rules.repeat_window).cast("bigint").alias("n_repeat_words")
+            return F.struct(n_repeat_words, _mean_weight(F.concat(singles, pairs), log_ratios).alias("log_ratio"))
+
+        return _let(_paired(singles, 1), with_pairs)
+
     measured = split.select(
         "doc_id",
         F.size("words").cast("bigint").alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("bigint").alias("word_chars"),
         (F.octet_length("text") - F.octet_length(_replaced("text", SYMBOLS, ""))).cast("bigint").alias("n_symbols"),
-        _n_repeated(_let(lines, F.sort_array)).cast("bigint").alias("n_dup_lines"),
-        _n_repeat_words(F.col("words"), rules.repeat_window).cast("bigint").alias("n_repeat_words"),
-        _mean_weight(_ngram_hashes(F.col("words")), log_ratios).alias("log_ratio"),
+        _n_repeated(F.sort_array(lines)).cast("bigint").alias("n_dup_lines"),
+        _let(F.transform("words", lambda word: F.xxhash64(word)), from_hashes).alias("hashed"),
     )
+    measured = measured.select(*measured.columns[:-1], "hashed.*")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     failed = (F.col("n_words") < rules.min_words) | repetitive
     kept = ~failed & (F.col("log_ratio") >= rules.min_log_ratio)
@@ -90,22 +106,20 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def _paired(hashes: Column, distance: int) -> Column:
-    """A hash of each element together with the one ``distance`` places later."""
-
-    def of(own: Column) -> Column:
-        n_pairs = F.greatest(F.size(own) - distance, F.lit(0))
-        return F.transform(F.slice(own, 1 + distance, n_pairs), lambda later, i: F.xxhash64(own[i], later))
-
-    return _let(hashes, of)
+def _joint_hash(first: Column, second: Column, n_words: int) -> Column:
+    """The hash of two adjoining runs of ``n_words`` words. A word's hash is shifted once for each word after it."""
+    return F.shiftleft(first, n_words).bitwiseXOR(second)
 
 
-def _word_hashes(word_list: Column) -> Column:
-    return F.transform(word_list, lambda word: F.xxhash64(word))
+def _paired(hashes: Column, n_words: int) -> Column:
+    """From the hashes of all runs of ``n_words`` words, those of all runs of twice as many."""
 
+    def of(own: Column) -> Column:
+        n_runs = F.greatest(F.size(own) - n_words, F.lit(0))
+        halves = F.slice(own, 1, n_runs), F.slice(own, 1 + n_words, n_runs)
+        return F.zip_with(*halves, lambda first, second: _joint_hash(first, second, n_words))
 
-def _ngram_hashes(word_list: Column) -> Column:
-    return _let(_word_hashes(word_list), lambda singles: F.concat(singles, _paired(singles, 1)))
+    return _let(hashes, of)
 
 
 def _mean_weight(hashes: Column, weights: list[int]) -> Column:
@@ -123,12 +137,11 @@ def _n_repeated(in_order: Column) -> Column:
     return _let(in_order, lambda own: F.size(F.filter(own, lambda element, i: element == F.get(own, i - 1))))
 
 
-def _n_repeat_words(word_list: Column, window: int) -> Column:
+def _n_repeat_words(pair_hashes: Column, window: int) -> Column:
     """Windows are compared by a 64-bit hash, built by doubling. Only a text in which one repeats is sorted."""
-    hashes, width = _word_hashes(word_list), 1
+    hashes, width = pair_hashes, 2
     while width < window:
-        step = min(width, window - width)
-        hashes, width = _paired(hashes, step), width + step
+        hashes, width = _paired(hashes, width), 2 * width
 
     def repeated_starts(entries: Column) -> Column:
         def has_twin(entry: Column, i: Column) -> Column:
