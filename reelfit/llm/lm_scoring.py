@@ -23,7 +23,7 @@ from reelfit.llm.texts import Words, blocks, flat_bytes, from_bytes
 from reelfit.operators.task_sums import sum_over_tasks
 from reelfit.sources.scratch import materialize
 
-_BLOCK_BYTES = 4 * 2**20
+_BLOCK_BYTES = 8 * 2**20
 _MAX_COMMON_WORD_BYTES = 64
 _ENCODED_SCHEMA = (
     "doc_id bigint, learn boolean, symbols binary, "
@@ -77,7 +77,9 @@ def score_documents(docs: DataFrame, learn_from: Column, training: Training = Tr
     text = F.make_valid_utf8("text").alias("text")
     rows = docs.select(F.col("doc_id").cast("bigint"), learn_from.alias("learn"), text)
     counted = rows.filter("learn").select("text").mapInArrow(_count_words, "word string, spelling int, n bigint")
-    vocabulary = materialize(counted.groupBy("word", "spelling").agg(F.sum("n").alias("n")), "vocabulary")
+    # The tasks have combined their counts already, so Spark needn't do that again before the shuffle.
+    by_word = counted.repartition("word").groupBy("word", "spelling")
+    vocabulary = materialize(by_word.agg(F.sum("n").alias("n")), "vocabulary")
     lexicon = _lexicon(vocabulary, training)
 
     numbered = rows.mapInArrow(partial(_encode, lexicon), _ENCODED_SCHEMA)
@@ -167,9 +169,7 @@ def _spellings(words: pa.Array) -> np.ndarray:
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         split = (Words.of(pc.ascii_lower(texts)) for texts in blocks(batch["text"], _BLOCK_BYTES))
-        counted = pa.Table.from_struct_array(pa.concat_arrays([pc.value_counts(part.strings()) for part in split]))
-        merged = counted.group_by("values", use_threads=False).aggregate([("counts", "sum")])
-        words, counts = (merged[name].combine_chunks() for name in ("values", "counts_sum"))
+        words, counts = pc.value_counts(pa.chunked_array([part.strings() for part in split])).flatten()
         yield pa.record_batch({"word": words.cast(pa.string()), "spelling": _spellings(words), "n": counts})
         yield pa.record_batch({"word": [""], "spelling": np.zeros(1, np.int32), "n": [batch.num_rows]})
 
