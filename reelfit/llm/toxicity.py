@@ -24,6 +24,8 @@ from reelfit.sources.scratch import materialize
 _BEGINNINGS, _ENDINGS = (4, 5, 6, 7), (5,)
 # The share of toxic texts among those with a marker, and the odds that a feature is one before any text is seen.
 _MARKER_PRECISION, _MARKER_ODDS = 0.95, 1e-3
+# More words than this with one marker make a text no more toxic.
+_SATURATION = 4
 
 
 @dataclass(frozen=True)
@@ -70,20 +72,20 @@ def fit_toxicity_model(
 
 def _choose_markers(sample: DataFrame, max_markers: int) -> np.ndarray:
     """The features that are likelier to be markers than to fall on toxic and clean texts by chance."""
-    counted = sample.mapInArrow(_count_features, "feature bigint, n_toxic bigint, n_texts bigint").groupBy("feature")
-    counts = materialize(counted.agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_texts").alias("n_texts")), "features")
-    chance = counts.agg(F.sum("n_toxic") / F.sum("n_texts")).first()[0]
+    counted = sample.mapInArrow(_count_features, "feature bigint, n_toxic bigint, n_words bigint").groupBy("feature")
+    counts = materialize(counted.agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_words").alias("n_words")), "features")
+    chance = counts.agg(F.sum("n_toxic") / F.sum("n_words")).first()[0]
     if chance in (None, 0, 1):
         return np.empty(0, np.int64)
     precision = max(_MARKER_PRECISION, (1 + chance) / 2)
-    n_clean = F.col("n_texts") - F.col("n_toxic")
+    n_clean = F.col("n_words") - F.col("n_toxic")
     evidence = F.col("n_toxic") * math.log(precision / chance) + n_clean * math.log((1 - precision) / (1 - chance))
     best = counts.filter(evidence > -math.log(_MARKER_ODDS)).orderBy(evidence.desc(), "feature").limit(max_markers)
     return np.sort(best.toArrow()["feature"].to_numpy())
 
 
 def _word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One row of feature hashes per distinct word; and for each word of the texts, its row and its text."""
+    """One row of feature hashes per distinct word; and for each text's distinct words, their row and their text."""
     words = Words.of(texts)
     different, occurrences = distinct(words.strings())
     data, offsets = flat_bytes(different)
@@ -91,40 +93,37 @@ def _word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     spans = [(offsets[:-1], np.minimum(lengths, n_bytes)) for n_bytes in (lengths, *_BEGINNINGS)]
     spans += [(offsets[1:] - np.minimum(lengths, n_bytes), np.minimum(lengths, n_bytes)) for n_bytes in _ENDINGS]
     features = np.column_stack([span_hashes(data, *span) + np.uint64(kind) for kind, span in enumerate(spans)])
-    return features.view(np.int64), occurrences, owners(words.offsets)
-
-
-def _distinct_pairs(texts: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(texts << 32 | numbers, axis=None)
+    pairs = np.sort(owners(words.offsets) << 32 | occurrences)
     pairs = pairs[run_offsets(pairs)[:-1]]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+    return features.view(np.int64), pairs & 0xFFFFFFFF, pairs >> 32
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many words of toxic texts, and of all, have each feature. A word counts once per text."""
     for batch in batches:
         labels = batch["label"].to_numpy()
         for texts in blocks(batch["value"]):
             features, rows, text_of = _word_features(texts)
             different, numbers = distinct(features.ravel())
-            text_of, rows = _distinct_pairs(text_of, rows)
-            text_of, numbers = _distinct_pairs(text_of[:, None], numbers.reshape(features.shape)[rows])
-            n_toxic = np.bincount(numbers, labels[text_of]).astype(np.int64)
-            yield pa.record_batch({"feature": different, "n_toxic": n_toxic, "n_texts": np.bincount(numbers)})
+            per_word = {"n_toxic": np.bincount(rows, labels[text_of]), "n_words": np.bincount(rows)}
+            counts = {name: np.bincount(numbers, n.repeat(features.shape[1])) for name, n in per_word.items()}
+            yield pa.record_batch({"feature": different} | {name: n.astype(np.int64) for name, n in counts.items()})
             labels = labels[len(texts) :]
 
 
 def _markers_in(texts: pa.Array, markers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of the distinct markers in each text, and the offsets of each text's."""
+    """The numbers of the markers in each text, once for each distinct word that has them; and each text's offsets."""
     features, rows, text_of = _word_features(texts)
     numbers = find(markers, features)
     marked = np.flatnonzero((numbers >= 0).any(axis=1)[rows])
     word, kind = np.nonzero(numbers[rows[marked]] >= 0)
-    text_of, present = _distinct_pairs(text_of[marked[word]], numbers[rows[marked[word]], kind])
-    return present, np.searchsorted(text_of, np.arange(len(texts) + 1))
+    hits = np.sort(text_of[marked[word]] << 32 | numbers[rows[marked[word]], kind])
+    hits = hits[hits != np.pad(hits, (_SATURATION, 0), constant_values=-1)[: len(hits)]]
+    return hits & 0xFFFFFFFF, np.searchsorted(hits >> 32, np.arange(len(texts) + 1))
 
 
 def _probabilities(weights: np.ndarray, intercept: float, present: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Each text's vector of markers has unit length, so that short and long texts are on one scale."""
+    """Evidence grows with the square root of the number of markers, so that short and long texts are on one scale."""
     log_odds = intercept + sums(weights[present], offsets) / np.sqrt(np.maximum(np.diff(offsets), 1))
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
