@@ -82,9 +82,10 @@ class EffectModel:
         return replace(self, mu=mu, tables=tables)
 
     def weighed_by(self, rows: DataFrame) -> Self:
-        """The same model, ready to spread the movies and users that are hot in ``rows`` rather than in training."""
-        tables = {key: table.weighed_by(rows) if key in rows.columns else table for key, table in self.tables.items()}
-        return replace(self, tables=tables, catalogue=self.catalogue and self.catalogue.weighed_by(rows))
+        """The same model, ready to spread the key values that are hot in ``rows`` rather than in training."""
+        catalogue = self.catalogue and self.catalogue.weighed_by(rows)
+        tables = {key: table.weighed_by(with_keys(rows, [key], catalogue)) for key, table in self.tables.items()}
+        return replace(self, tables=tables, catalogue=catalogue)
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add one effect column per key, null where training never saw the row's value."""

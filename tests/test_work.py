@@ -1,6 +1,7 @@
 """Whole jobs stay within their passes over the data, and no task of a stream gets a hot key's rows."""
 
 from functools import partial
+from statistics import median
 
 import pytest
 
@@ -79,5 +80,5 @@ def test_jobs_stay_within_their_passes(medium_dir, tmp_path):
 @pytest.mark.concurrent
 def test_a_key_that_is_hot_only_in_a_stream_does_not_swamp_a_task(tmp_path):
     measured = measure({name: partial(run_stream, *storm) for name, storm in STORMS.items()}, tmp_path)
-    largest_tasks = {name: max(map(max, work.shuffled.values())) for name, work in measured.items()}
-    assert max(largest_tasks.values()) < N_EVENTS / 2, str(largest_tasks)
+    for name, work in measured.items():
+        assert max(max(tasks) - median(tasks) for tasks in work.shuffled.values()) < N_EVENTS / 4, name
