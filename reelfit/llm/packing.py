@@ -40,10 +40,12 @@ def pack_documents(
     cut = partial(_pieces, read_tokenizer(tokenizer_path), end_id, max_tokens, with_ids)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
     pieces = texts.mapInArrow(cut, _PIECE_SCHEMA + (", ids binary" if with_ids else ""))
-    # The serial number only lets the sort spread any number of identical pieces over tasks.
+    # The serial number lets the sort spread any number of identical pieces over tasks, and leave their ids behind.
     stored = materialize(pieces.withColumn("serial", F.monotonically_increasing_id()), "pieces")
     plan = complement_plan(size_histogram(stored, "length"), max_tokens)
-    placed = assign(stored, "length", ["doc_id", "piece", "start", "ids_crc32", "serial"], plan)
+    placed = assign(stored.drop("ids"), "length", ["doc_id", "piece", "start", "ids_crc32", "serial"], plan)
+    if with_ids:
+        placed = placed.join(stored.select("serial", "ids"), "serial")
     place = F.col("bin").alias("sequence_id"), "offset"
     return placed.select("doc_id", "piece", "start", "length", "ids_crc32", *place, *(["ids"] if with_ids else []))
 
