@@ -27,6 +27,8 @@ def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.Array
         stop = min(max(last_fitting, start + 1), start + MAX_BLOCK_TEXTS)
         yield texts[start:stop]
         start = stop
+    # A worker process outlives its task, and would keep what the blocks took while it waits for the next.
+    pa.default_memory_pool().release_unused()
 
 
 def per_text(
