@@ -52,7 +52,7 @@ class Matching:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """For each document and each item of ``benchmark`` (``item_id``, ``text``) in it, the most similar window.
+    """For each document and each item of ``benchmark`` (integer ``item_id``, ``text``) in it, the closest window.
 
     Rows have ``doc_id``, ``row_key``, ``item_id``, ``first_word`` (from 0), ``n_words`` and
     ``similarity``. Words are runs of letters and digits, whatever their case. A shingle weighs its

@@ -164,7 +164,7 @@ def _lattice(points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     between = ~solid & in_word & _shifted(legible, unit, 1) & _shifted(legible, unit, -1) & ~repeats
     spacing = between & ((points == _shifted(points, unit, 2)) | (points == _shifted(points, unit, -2)))
     costs[1, between] = _INSERTED_SIGN
-    costs[0, between & _shifted(solid, unit, 1) & _shifted(solid, unit, -1)] = _BREAK_WITHOUT_SPACE
+    costs[0, between & (points > _BREAK) & _shifted(solid, unit, 1) & _shifted(solid, unit, -1)] = _BREAK_WITHOUT_SPACE
     costs[0, spacing], costs[1, spacing] = _BREAK_IN_SPACED_WORD, 0
     return readings, costs
 

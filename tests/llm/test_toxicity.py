@@ -66,6 +66,7 @@ def test_viterbi_finds_the_best_of_all_paths():
         ("looooosssser", "loser"),
         ("gooooood", "good"),
         ("We all need 24 books, in 2024.", "we all need 24 books in 2024"),
+        ("a e", "a e"),
         ("  ...  ", ""),
     ],
 )
