@@ -38,6 +38,7 @@ def fit_log_ratios(trusted: DataFrame, raw: DataFrame, n_buckets: int = 2**16, s
 
     Both have a ``text``. Each trusted count is raised by ``smoothing``, and each raw count by the
     same share of its total, so that a rare bucket says little. If either is empty, all ratios are 0.
+    A language that is rarer in ``trusted`` than in ``raw`` scores lower, so their mix should be alike.
     """
     texts = raw.selectExpr("text", "false AS trusted").union(trusted.selectExpr("text", "true"))
     # As rows, words are hashed in generated code, which is over twice as fast as inside an array.
