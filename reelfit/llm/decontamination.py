@@ -10,21 +10,23 @@ The benchmark is sent to the documents in pages of a bounded size, so searching
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelfit.llm.bitplanes import Planes, add, exceeds, majority
 from reelfit.llm.frames import row_key
 from reelfit.llm.ragged import offsets_of, ranges
 from reelfit.llm.texts import Words, is_alphanumeric, per_text, shingle_hashes
-from reelfit.operators.lookup import Lookup
+from reelfit.operators.lookup import WEIGHT, Lookup
 from reelfit.sources.scratch import materialize
 
 _MATCH = "struct<item_id bigint, first_word bigint, n_words bigint, similarity double>"
@@ -40,8 +42,9 @@ class Matching:
     """What counts as a match, and how many bytes of benchmark text are searched for in one pass.
 
     A verbatim copy is always found. At the default radius, so is nearly every passage with a
-    similarity of 0.85, and about nine in ten of those from 0.8 to that. ``screen`` doesn't change the
-    result: it skips texts that share no shingle with any item, which pays for large benchmarks.
+    similarity of 0.85, and about nine in ten of those from 0.8 to that. ``screen`` skips texts that
+    share no shingle with any item, which pays for large benchmarks. Neither it nor ``page_bytes``
+    changes the result.
     """
 
     shingle_words: int = 5
@@ -51,18 +54,27 @@ class Matching:
     screen: bool = False
 
 
+class Item(NamedTuple):
+    """A benchmark item, with the ``weights`` of the shingles that other items have too. Any other shingle weighs 1."""
+
+    item_id: int | None
+    text: str
+    weights: Mapping[int, float] | None = None
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """For each document and each item of ``benchmark`` (integer ``item_id``, ``text``) in it, the closest window.
 
     Rows have ``doc_id``, ``row_key``, ``item_id``, ``first_word`` (from 0), ``n_words`` and
-    ``similarity``. Words are runs of letters and digits, whatever their case. A shingle weighs its
-    number of occurrences times its inverse frequency among the items of the page. An item with
-    fewer words than a shingle matches only verbatim. A document that is shorter than an item is one
-    window. Null texts and texts without words match nothing, and repeated rows give one row.
+    ``similarity``. Words are runs of letters and digits, whatever their case. Each occurrence of an
+    item's shingle weighs its inverse frequency in the whole benchmark, and one that the item lacks
+    weighs as much as the rarest. An item with fewer words than a shingle matches only verbatim. A
+    document that is shorter than an item is one window. Null texts and texts without words match
+    nothing, and repeated rows give one row.
     """
     keyed = docs.select("doc_id", row_key().alias("row_key"), "text")
     found = []
-    for items in _pages(benchmark, matching.page_bytes):
+    for items in _pages(_weighted_items(benchmark, matching.shingle_words), matching.page_bytes):
         matches = per_text("text", BenchmarkPage(items, matching).search, f"array<{_MATCH}>")
         found.append(materialize(keyed.select("doc_id", "row_key", F.inline(matches)), "leaks"))
     return reduce(DataFrame.unionByName, found).distinct()
@@ -90,16 +102,43 @@ def _leaks_per_row(docs: DataFrame, benchmark: DataFrame, matching: Matching) ->
     return Lookup.store(leaks.agg(F.count("*").alias("n_items"), F.max("similarity").alias("similarity")), "row_key")
 
 
-def _pages(benchmark: DataFrame, page_bytes: int) -> Iterator[list[Row]]:
+def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
+    """The fields of ``Item`` for each distinct item that has a word."""
+
+    def as_lists(texts: pa.Array) -> pa.Array:
+        shingles = [np.unique(own).view(np.int64) for _, own in _item_shingles(texts, shingle_words)]
+        return pa.array(shingles, pa.list_(pa.int64()))
+
+    items = benchmark.select("item_id", "text").distinct()
+    items = items.withColumn("shingles", per_text("text", as_lists, "array<bigint>"))
+    items = materialize(items.withColumn("serial", F.monotonically_increasing_id()), "items")
+    items = items.filter(F.size("shingles") > 0)
+    n_items = F.lit(max(items.count(), 1))
+
+    uses = items.select("serial", F.explode("shingles").alias("shingle"))
+    shared = Lookup.store(uses.groupBy("shingle").agg(F.count("*").alias(WEIGHT)).filter(F.col(WEIGHT) > 1), "shingle")
+    weighted = shared.attach(uses, (F.log1p(n_items / F.col(WEIGHT)) / F.log1p(n_items)).alias("weight")).dropna()
+    weights = F.map_from_entries(F.collect_list(F.struct("shingle", "weight"))).alias("weights")
+    return items.join(weighted.groupBy("serial").agg(weights), "serial", "left").select(*Item._fields)
+
+
+def _item_shingles(texts: pa.Array, shingle_words: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each text, the words per shingle and the shingles. A shorter text is one shingle; one without words, none."""
+    words, offsets = word_hashes(texts)
+    for start, stop in pairwise(offsets.tolist()):
+        n_words = min(shingle_words, max(stop - start, 1))
+        yield n_words, shingle_hashes(words[start:stop], n_words)
+
+
+def _pages(items: DataFrame, page_bytes: int) -> Iterator[list[Item]]:
     """Items of like length share a page, since each size in a page costs a slide. There is always a page."""
-    items = benchmark.select("item_id", "text").dropna(subset="text").distinct()
     page, n_bytes = [], 0
     for item in items.orderBy(F.length("text"), "text", "item_id").toLocalIterator():
         size = max(len(item.text.encode()), _LEAST_ITEM_BYTES)
         if page and n_bytes + size > page_bytes:
             yield page
             page, n_bytes = [], 0
-        page.append(item)
+        page.append(Item(*item))
         n_bytes += size
     yield page
 
@@ -170,17 +209,16 @@ def window_fingerprints(shingles: np.ndarray, sizes: Sequence[int]) -> Iterator[
 class BenchmarkPage:
     """Some benchmark items, indexed by the length of their shingles, their number of shingles, and fingerprint."""
 
-    def __init__(self, items: Sequence[tuple[int | None, str]], matching: Matching):
+    def __init__(self, items: Sequence[Item], matching: Matching):
         self.matching = matching
-        self.item_ids = [item_id for item_id, _ in items]
+        self.item_ids = [item.item_id for item in items]
+        self.weights = [item.weights or {} for item in items]
         self.bags: dict[int, Counter] = {}
-        words, offsets = word_hashes(pa.array([text for _, text in items], pa.large_string()))
-        shapes = defaultdict(dict)
-        for item in np.flatnonzero(np.diff(offsets)).tolist():
-            own = words[offsets[item] : offsets[item + 1]]
-            shingle_words = min(matching.shingle_words, len(own))
-            shingles = shingle_hashes(own, shingle_words)
-            self.bags[item] = Counter(shingles.tolist())
+        texts, shapes = pa.array([item.text for item in items], pa.large_string()), defaultdict(dict)
+        for item, (shingle_words, shingles) in enumerate(_item_shingles(texts, matching.shingle_words)):
+            if not len(shingles):
+                continue
+            self.bags[item] = _bag(shingles)
             # An odd number of shingles votes, so that no bit is tied. The last one may so count only in verifying.
             n_voting = (len(shingles) - 1) | 1
             shapes[shingle_words, n_voting][item] = majority(shingles[:n_voting])
@@ -189,10 +227,7 @@ class BenchmarkPage:
         for (shingle_words, size), prints in sorted(shapes.items()):
             index = HammingIndex(np.array(list(prints.values())), matching.radius)
             self.indexes[shingle_words][size] = np.array(list(prints)), index
-        n_items_with = Counter(shingle for bag in self.bags.values() for shingle in bag)
-        self.all_shingles = pa.array(n_items_with, pa.uint64())
-        self.rare_weight = math.log1p(len(self.bags))
-        self.weights = {shingle: math.log1p(len(self.bags) / n) for shingle, n in n_items_with.items() if n > 1}
+        self.all_shingles = pa.array({shingle for bag in self.bags.values() for shingle in bag}, pa.int64())
 
     def search(self, texts: pa.Array) -> pa.Array:
         """The list of matches in each text. Of equally similar windows, the first counts."""
@@ -210,7 +245,7 @@ class BenchmarkPage:
                 if so_far == 1:
                     continue
                 stop = min(start + self.bags[item].total(), int(stops[text]))
-                similarity = self._similarity(self.bags[item], Counter(shingles[start:stop].tolist()))
+                similarity = _similarity(self.bags[item], _bag(shingles[start:stop]), self.weights[item])
                 if similarity > so_far and similarity >= self.matching.min_similarity:
                     span = int(start - offsets[text]), stop - start + shingle_words - 1
                     best[text][item] = (self.item_ids[item], *span, similarity)
@@ -219,15 +254,21 @@ class BenchmarkPage:
     def _shares_a_shingle(self, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         shares = np.zeros(len(offsets) - 1, bool)
         for shingle_words in self.indexes:
-            places = np.flatnonzero(pc.is_in(shingle_hashes(words, shingle_words), self.all_shingles))
+            places = np.flatnonzero(pc.is_in(shingle_hashes(words, shingle_words).view(np.int64), self.all_shingles))
             shares[np.searchsorted(offsets, places, "right") - 1] = True
         return shares
 
-    def _similarity(self, item: Counter, window: Counter) -> float:
-        def weight(bag: Counter) -> float:
-            return math.fsum(n * self.weights.get(shingle, self.rare_weight) for shingle, n in bag.items())
 
-        return round(weight(item & window) / weight(item | window), 12)
+def _bag(shingles: np.ndarray) -> Counter:
+    """How often each shingle occurs, by its hash as a signed integer like Spark's."""
+    return Counter(shingles.view(np.int64).tolist())
+
+
+def _similarity(item: Counter, window: Counter, weights: Mapping[int, float]) -> float:
+    def weight(bag: Counter) -> float:
+        return math.fsum(n * weights.get(shingle, 1) for shingle, n in bag.items())
+
+    return round(weight(item & window) / weight(item | window), 12)
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

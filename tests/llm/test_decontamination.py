@@ -1,5 +1,6 @@
 """Benchmark items are found wherever a slow search of every window finds them. The items are made up."""
 
+import math
 import random
 from collections import Counter
 
@@ -12,6 +13,7 @@ from reelfit.llm.bitplanes import majority
 from reelfit.llm.decontamination import (
     BenchmarkPage,
     HammingIndex,
+    Item,
     Matching,
     contamination,
     decontaminate,
@@ -21,7 +23,7 @@ from reelfit.llm.decontamination import (
 from reelfit.sources.tables import small_table
 from tests.llm.corpora import ODD_DOCUMENTS, block, documents, prose, read_rows
 
-ITEMS = [(number, prose(500 + number, n_words)) for number, n_words in enumerate([14, 15, 37, 38, 60, 150])]
+ITEMS = [Item(number, prose(500 + number, n_words)) for number, n_words in enumerate([14, 15, 37, 38, 60, 150])]
 
 
 def shingles(text):
@@ -56,8 +58,8 @@ def test_the_index_finds_all_fingerprints_within_the_radius(radius):
 
 def test_edited_passages_get_their_exact_similarity_and_nearly_all_are_found():
     chance, texts, truth = random.Random(3), [], []
-    items = [(number, prose(number, 120)) for number in range(60)]
-    for number, item in items:
+    items = [Item(number, prose(number, 120)) for number in range(60)]
+    for number, item, _ in items:
         words = item.split()
         for place in chance.sample(range(120), 1 + number % 4):
             words[place] = "edited"
@@ -73,12 +75,19 @@ def test_edited_passages_get_their_exact_similarity_and_nearly_all_are_found():
     assert BenchmarkPage(items, Matching(screen=True)).search(block(*texts)).to_pylist() == found
 
 
-def test_shingles_that_many_items_share_weigh_less():
+@pytest.mark.parametrize(("session", "page_bytes"), [("spark", 2**20), ("shuffling_spark", 6000)], indirect=["session"])
+@pytest.mark.concurrent
+def test_shingles_that_many_items_share_weigh_less_however_the_items_are_paged(session, page_bytes):
     opening = prose(1, 60)
-    items = [(number, f"{opening} {prose(10 + number, 5)}") for number in range(30)]
-    assert best_similarity(f"{opening} {prose(99, 5)}", items[0][1]) > 0.8
-    found = BenchmarkPage(items, Matching()).search(block(f"{opening} {prose(99, 5)}", items[7][1])).to_pylist()
-    assert [[match["item_id"] for match in matches] for matches in found] == [[], [7]]
+    items = [(number, f"{opening} own{number} {prose(10 + number, 4)}") for number in range(30)]
+    texts = [f"{opening} {prose(99, 5)}", items[7][1], " ".join(["edited", *items[8][1].split()[1:]])]
+    assert best_similarity(texts[0], items[0][1]) > 0.8
+    benchmark = small_table(session, items, "item_id bigint, text string")
+    leaks = find_leaks(documents(session, list(enumerate(texts))), benchmark, Matching(page_bytes=page_bytes))
+    # All 30 items have the opening's 56 shingles, and five of their own. The edit trades a shared one for a new one.
+    shared = math.log(2) / math.log(31)
+    expected = {(1, 7): 1, (2, 8): (55 * shared + 5) / (56 * shared + 6)}
+    assert {(row.doc_id, row.item_id): row.similarity for row in leaks.collect()} == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("screen", [False, True])
@@ -103,7 +112,7 @@ def test_planted_items_among_odd_rows(session, page_bytes):
         (None, ITEMS[0][1]),
         (13, ITEMS[3][1]),
     ]
-    items = [*ITEMS, ITEMS[0], (None, "A short item"), (7, None), (8, ""), (9, "?!")]
+    items = [*(item[:2] for item in [*ITEMS, ITEMS[0]]), (None, "A short item"), (7, None), (8, ""), (9, "?!")]
     benchmark, matching = small_table(session, items, "item_id bigint, text string"), Matching(page_bytes=page_bytes)
     docs = documents(session, ODD_DOCUMENTS + leaking)
     pairs = Counter(map(tuple, find_leaks(docs, benchmark, matching).select("doc_id", "item_id").collect()))
