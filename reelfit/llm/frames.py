@@ -1,5 +1,7 @@
 """DataFrame steps that several corpus operators share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,17 +18,19 @@ def in_fold(n_folds: int, fold: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds == fold
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, value: Column) -> DataFrame:
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, max_rows: int, value: Column, columns: Sequence[str] = ("text",)
+) -> DataFrame:
     """At most ``max_rows`` labelled documents, chosen by a hash of the id, as ``label`` and ``value``.
 
     ``labels`` has ``doc_id`` and a ``label`` of 0 or 1. Null ids, null labels and ids whose labels
     disagree are left out. Of several rows with one id, that with the least ``value`` counts. Only
-    the chosen ids are broadcast, and ``value`` is computed for their rows alone.
+    the chosen ids are broadcast, and ``value`` is computed from the ``columns`` of their rows alone.
     """
     agreed = labels.groupBy("doc_id").agg(F.avg(F.col("label").cast("int")).alias("label")).filter("label IN (0, 1)")
     present = checkpoint(agreed.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
     # Only about twice as many ids as are wanted have so low a hash, which bounds the input of the ranking.
     likely = present.filter((F.xxhash64("doc_id") / 2.0**64 + 0.5) * present.count() <= 2 * max_rows + 100)
     chosen = likely.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn("value", value)
+    rows = docs.select("doc_id", *columns).join(F.broadcast(chosen), "doc_id").withColumn("value", value)
     return rows.groupBy("doc_id", "label").agg(F.min("value").alias("value")).drop("doc_id")

@@ -76,12 +76,13 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str, max_trusted: int = 20_000) -> DataFrame:
     """Keep or reject each document by its length, its repetition, and its likeness to trusted documents.
 
-    Trusted are up to ``max_trusted`` of the documents that are labelled good.
+    Trusted are up to ``max_trusted`` of the documents that are labelled good. The corpus is weighted
+    to their mix of languages before the two are compared.
     """
     docs = read_corpus_table(spark, data_dir)
     good = read_corpus_table(spark, data_dir, "labels").selectExpr("doc_id", "quality AS label").filter("label = 1")
-    trusted = labelled_sample(docs, good, max_trusted, F.col("text")).withColumnRenamed("value", "text")
-    return apply_rules(docs, fit_log_ratios(trusted, docs))
+    trusted = labelled_sample(docs, good, max_trusted, F.struct("text", "lang"), ["text", "lang"]).select("value.*")
+    return apply_rules(docs, fit_log_ratios(trusted, docs, balance_by="lang"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelfit.operators.lookup import WEIGHT, Lookup
+from reelfit.sources.scratch import materialize
+
 SYMBOLS = "#*$%&|<>"
 
 # Weights are whole millionths of a nat, so a document's sum is exact and its verdict the same in every run.
@@ -33,27 +36,30 @@ class Rules:
             raise ValueError("repeat_window must be 2, 4, 8 or 16 words")
 
 
-def fit_log_ratios(trusted: DataFrame, raw: DataFrame, n_buckets: int = 2**16, smoothing: float = 16) -> list[int]:
+def fit_log_ratios(
+    trusted: DataFrame, raw: DataFrame, n_buckets: int = 2**16, smoothing: float = 16, balance_by: str | None = None
+) -> list[int]:
     """Per bucket of n-grams, the log of its probability in ``trusted`` over that in ``raw``, in millionths.
 
     Both have a ``text``. Each trusted count is raised by ``smoothing``, and each raw count by the
     same share of its total, so that a rare bucket says little. If either is empty, all ratios are 0.
-    A language that is rarer in ``trusted`` than in ``raw`` scores lower, so their mix should be alike.
+
+    ``balance_by`` names a column of both, such as the language. The raw counts are then weighted to
+    the trusted mix of its values, null included, so that no text scores low just because its
+    language is rare in ``trusted``. A value that only one of the two has is left out of both.
     """
-    texts = raw.selectExpr("text", "false AS trusted").union(trusted.selectExpr("text", "true"))
-    # As rows, words are hashed in generated code, which is over twice as fast as inside an array.
-    following = F.slice("word", 2, F.size("word")).alias("following")
-    rows = texts.withColumn("word", words("text")).select("trusted", F.inline_outer(F.arrays_zip("word", following)))
-    single, later = (F.when(F.isnotnull(name), F.xxhash64(name)) for name in ("word", "following"))
-    grams = rows.select("trusted", F.explode(F.array(single, _joint_hash(single, later, 1))).alias("hash")).dropna()
-    counts = grams.groupBy(F.pmod("hash", F.lit(n_buckets))).agg(F.count_if("trusted"), F.count_if(~F.col("trusted")))
-    buckets = counts.collect()
-    n_trusted, n_raw = sum(row[1] for row in buckets), sum(row[2] for row in buckets)
+    stratum = (F.xxhash64(balance_by) if balance_by else F.lit(0)).alias("stratum")
+    texts = raw.select("text", stratum, F.lit(False).alias("trusted"))
+    counts = materialize(_count_buckets(texts.union(trusted.select("text", stratum, F.lit(True))), n_buckets), "ngrams")
+    strata = counts.groupBy("stratum").agg(
+        F.try_divide(F.sum("in_trusted"), F.sum("in_raw")).alias("scale"), F.count("*").alias(WEIGHT)
+    )
+    scaled = Lookup.store(strata, "stratum").attach(counts, "scale").filter("scale > 0")
+    # Decimals add up to the same in any order.
+    weighted_raw = (F.col("in_raw") * F.col("scale")).cast("decimal(28, 9)")
     ratios = [0] * n_buckets
-    if n_trusted and n_raw:
-        for bucket, in_trusted, in_raw in buckets:
-            ratio = (in_trusted + smoothing) / (in_raw * n_trusted / n_raw + smoothing)
-            ratios[bucket] = round(math.log(ratio) / _UNIT)
+    for bucket, in_trusted, in_raw in scaled.groupBy("bucket").agg(F.sum("in_trusted"), F.sum(weighted_raw)).collect():
+        ratios[bucket] = round(math.log((in_trusted + smoothing) / (float(in_raw) + smoothing)) / _UNIT)
     return ratios
 
 
@@ -96,6 +102,17 @@ def words(text: Column | str) -> Column:
     return F.array_remove(F.split(_replaced(text, "\t\n\v\f\r", " "), " "), "")
 
 
+def _count_buckets(texts: DataFrame, n_buckets: int) -> DataFrame:
+    """Per stratum and bucket, how many words and word pairs are ``in_trusted`` and ``in_raw`` texts."""
+    # As rows, words are hashed in generated code, which is over twice as fast as inside an array.
+    neighbours = F.arrays_zip("word", F.slice("word", 2, F.size("word")).alias("following"))
+    rows = texts.withColumn("word", words("text")).select("stratum", "trusted", F.inline_outer(neighbours))
+    single, later = (F.when(F.isnotnull(name), F.xxhash64(name)) for name in ("word", "following"))
+    grams = rows.select("stratum", "trusted", F.explode(F.array(single, _joint_hash(single, later, 1))).alias("hash"))
+    buckets = grams.dropna().groupBy("stratum", F.pmod("hash", F.lit(n_buckets)).alias("bucket"))
+    return buckets.agg(F.count_if("trusted").alias("in_trusted"), F.count_if(~F.col("trusted")).alias("in_raw"))
+
+
 def _replaced(text: Column | str, characters: str, by: str) -> Column:
     for character in characters:
         text = F.replace(text, F.lit(character), F.lit(by))

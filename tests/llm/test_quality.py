@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reelfit.llm import jobs
 from reelfit.llm.frames import labelled_sample
@@ -61,6 +62,22 @@ def test_the_rules_job_stays_in_the_jvm_and_keeps_good_documents(spark, medium_d
         assert np.mean([row["kept"] == label for row in judged if quality.get(row["doc_id"]) == label]) > 0.9
 
 
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"], indirect=True)
+@pytest.mark.concurrent
+def test_a_language_that_is_rare_among_trusted_texts_is_not_rejected_for_that(session):
+    syllables = ["ta ne ri", "zu ko pf", "qi xa wy"]
+    clean = [(number, prose(number, 150, syllables[number % 3])) for number in range(180)]
+    docs = documents(session, clean + [(300 + 3 * number, junk(number)) for number in range(10)])
+    docs = docs.withColumn("lang", F.expr("array('aa', NULL, 'cc')[doc_id % 3]"))
+    # All texts of the first language are trusted, a sixth of the second's, and none of the third's.
+    trusted = docs.filter("(doc_id % 3 = 0 AND doc_id < 180) OR (doc_id % 3 = 1 AND doc_id < 30)")
+
+    def kept(**options):
+        return {row.doc_id for row in apply_rules(docs, fit_log_ratios(trusted, docs, **options)).collect() if row.kept}
+
+    assert kept() < kept(balance_by="lang") == set(range(180))
+
+
 def test_statistics_do_not_depend_on_neighbouring_texts():
     texts = [text or "" for _, text in ODD_DOCUMENTS] + ["Go go go 42!\nGo go go 42!\n| é"]
     together = statistics(block(*texts))
