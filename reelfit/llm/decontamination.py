@@ -41,15 +41,15 @@ _LEAST_ITEM_BYTES = 256
 class Matching:
     """What counts as a match, and how many bytes of benchmark text are searched for in one pass.
 
-    A verbatim copy is always found. At the default radius, so is nearly every passage with a
-    similarity of 0.85, and about nine in ten of those from 0.8 to that. ``screen`` skips texts that
-    share no shingle with any item, which pays for large benchmarks. Neither it nor ``page_bytes``
-    changes the result.
+    A verbatim copy is always found. At the default radius, so are about 98 in 100 passages with a
+    similarity from 0.8 to 0.85, and more of the closer ones. ``screen`` skips texts that share no
+    shingle with any item, which pays for large benchmarks. Neither it nor ``page_bytes`` changes
+    the result.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 11
+    radius: int = 14
     page_bytes: int = 2 * 2**20
     screen: bool = False
 
@@ -148,38 +148,57 @@ class HammingIndex:
 
     Each of the four 16-bit blocks gets a tolerance, such that exceeding all four takes more than
     ``radius`` differing bits. A fingerprint is filed under every block value within tolerance of
-    its own, so a search is four exact lookups.
+    its own, so a search is four exact lookups. Few fingerprints get that far: a table gives each
+    block's distance to the nearest stored one, and no stored fingerprint is closer than their sum.
     """
 
     def __init__(self, prints: np.ndarray, radius: int):
         self.prints, self.radius = prints, radius
-        self.filed = np.zeros(2**16, np.uint8)
+        self.tolerances = (radius - np.arange(4)) // 4
+        self.nearest = np.array([_distances_to_nearest(values) for values in _blocks(prints)])
         n_flipped = np.bitwise_count(np.arange(2**16))
+        numbers = np.arange(len(prints), dtype=np.min_scalar_type(len(prints)))
         keys, entries = [], []
-        for block, values in enumerate(prints.view(np.uint16).reshape(-1, 4).T):
-            flips = np.flatnonzero(n_flipped <= (radius - block) // 4)
-            near = (values[:, None] ^ flips).ravel()
-            self.filed[near] |= 1 << block
-            keys.append(4 * near + block)
-            entries.append(np.repeat(np.arange(len(prints), dtype=np.int32), len(flips)))
+        for block, values in enumerate(_blocks(prints)):
+            flips = np.flatnonzero(n_flipped <= self.tolerances[block]).astype(np.int32)
+            keys.append(4 * (values[:, None] ^ flips).ravel() + block)
+            entries.append(np.repeat(numbers, len(flips)))
         keys = np.concatenate(keys)
         self.entries = np.concatenate(entries)[np.argsort(keys)]
-        self.keys, self.counts = np.unique(keys, return_counts=True)
-        self.starts = offsets_of(self.counts)
+        self.keys, counts = np.unique(keys, return_counts=True)
+        self.starts = offsets_of(counts).astype(np.int32)
 
     def search(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a place in ``prints`` and a stored fingerprint's number. A pair may come more than once."""
-        values = prints.view(np.uint16)
-        flags = self.filed.take(values, mode="wrap").view(np.uint32)
-        flags &= 0x08040201
-        cells = np.flatnonzero(flags.view(np.uint8) != 0)
-        slots = np.searchsorted(self.keys, 4 * values.take(cells).astype(np.int64) + (cells & 3))
-        counts = self.counts[slots]
-        places, entries = np.repeat(cells >> 2, counts), self.entries[ranges(self.starts[slots], counts)]
+        values, least = _blocks(prints), np.empty((4, len(prints)), np.uint8)
+        for block in range(4):
+            self.nearest[block].take(values[block], out=least[block], mode="wrap")
+        places = np.flatnonzero(least.sum(axis=0, dtype=np.uint8) <= self.radius)
+        block, which = np.nonzero(least[:, places] <= self.tolerances[:, None])
+        places = places[which]
+        slots = np.searchsorted(self.keys, 4 * values[block, places].astype(np.int32) + block.astype(np.int32))
+        counts = self.starts[slots + 1] - self.starts[slots]
+        places, entries = np.repeat(places, counts), self.entries[ranges(self.starts[slots], counts)]
         close = np.bitwise_count(prints.take(places) ^ self.prints.take(entries)) <= self.radius
         return places[close], entries[close]
 
 
+def _blocks(prints: np.ndarray) -> np.ndarray:
+    """A view of the fingerprints with one row for each 16-bit block."""
+    return prints.view(np.uint16).reshape(-1, 4).T
+
+
+def _distances_to_nearest(values: np.ndarray) -> np.ndarray:
+    """For every 16-bit value, in how few bits it differs from one of ``values``. Each step lets one more bit flip."""
+    distances = np.full(2**16, 16, np.uint8)
+    distances[values] = 0
+    for _ in range(16):
+        # Pair the values that differ in the highest bit, and rotate that bit to the lowest place.
+        clear, flipped = distances.reshape(2, -1)
+        distances = np.column_stack([np.minimum(clear, flipped + 1), np.minimum(flipped, clear + 1)]).ravel()
+    return distances
+
+
 def window_fingerprints(shingles: np.ndarray, sizes: Sequence[int]) -> Iterator[tuple[int, np.ndarray]]:
     """For each of the ascending ``sizes`` that fits, the SimHash of every run of that many shingles.
 

@@ -45,7 +45,7 @@ def test_sliding_fingerprints_equal_separate_ones():
         assert prints.tolist() == [majority(hashes[start : start + size]) for start in range(151 - size)]
 
 
-@pytest.mark.parametrize("radius", [0, 2, 3, 6, 11, 13])
+@pytest.mark.parametrize("radius", [0, 2, 3, 6, 11, 13, 14, 16])
 def test_the_index_finds_all_fingerprints_within_the_radius(radius):
     chance = random.Random(radius)
     stored = [chance.getrandbits(64) for _ in range(20)]
@@ -75,6 +75,16 @@ def test_edited_passages_get_their_exact_similarity_and_nearly_all_are_found():
     assert BenchmarkPage(items, Matching(screen=True)).search(block(*texts)).to_pylist() == found
 
 
+def test_passages_just_above_the_similarity_bar_are_seldom_missed():
+    items, texts = [Item(number, prose(number, 52)) for number in range(300)], []
+    for item in items:
+        words = item.text.split()
+        texts.append(" ".join(["before", *words[:25], "edited", *words[26:], "after"]))
+    assert all(0.8 <= best_similarity(text, item.text) < 0.82 for text, item in zip(texts, items, strict=True))
+    found = BenchmarkPage(items, Matching()).search(block(*texts)).to_pylist()
+    assert np.mean([[match["item_id"] for match in matches] == [number] for number, matches in enumerate(found)]) > 0.93
+
+
 @pytest.mark.parametrize(("session", "page_bytes"), [("spark", 2**20), ("shuffling_spark", 6000)], indirect=["session"])
 @pytest.mark.concurrent
 def test_shingles_that_many_items_share_weigh_less_however_the_items_are_paged(session, page_bytes):
