@@ -18,6 +18,23 @@ def in_fold(n_folds: int, fold: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds == fold
 
 
+def possibly_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """All rows whose ``doc_id`` is in ``ids``, and a few others, found without shuffling ``docs``.
+
+    Only a bitmap of the ids' hashes is broadcast. Its size is bounded, so very many ids let more other rows through.
+    """
+    n_words = min(ids.count() // 2 + 1, 2**20)
+    word = F.pmod(F.shiftright(F.xxhash64("doc_id"), 6), F.lit(n_words))
+    bit = F.expr("shiftleft(1L, int(xxhash64(doc_id) & 63))")
+    bitmap = ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return docs.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+
+
+def agreed_labels(labels: DataFrame) -> DataFrame:
+    """One ``label`` per ``doc_id``. Null labels, and ids whose labels disagree, are left out."""
+    return labels.groupBy("doc_id").agg(F.avg(F.col("label").cast("int")).alias("label")).filter("label IN (0, 1)")
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, max_rows: int, value: Column, columns: Sequence[str] = ("text",)
 ) -> DataFrame:
@@ -27,8 +44,7 @@ def labelled_sample(
     disagree are left out. Of several rows with one id, that with the least ``value`` counts. Only
     the chosen ids are broadcast, and ``value`` is computed from the ``columns`` of their rows alone.
     """
-    agreed = labels.groupBy("doc_id").agg(F.avg(F.col("label").cast("int")).alias("label")).filter("label IN (0, 1)")
-    present = checkpoint(agreed.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+    present = checkpoint(agreed_labels(labels).join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
     # Only about twice as many ids as are wanted have so low a hash, which bounds the input of the ranking.
     likely = present.filter((F.xxhash64("doc_id") / 2.0**64 + 0.5) * present.count() <= 2 * max_rows + 100)
     chosen = likely.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)

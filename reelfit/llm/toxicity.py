@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from reelfit.functions.matrices import list_lengths, list_values
 from reelfit.llm.deobfuscation import Deobfuscator, fit_deobfuscator
-from reelfit.llm.frames import labelled_sample
+from reelfit.llm.frames import agreed_labels, labelled_sample, possibly_among
 from reelfit.llm.ragged import find, offsets_of, owners, run_offsets, sums
+from reelfit.llm.simhash import near_duplicates
 from reelfit.llm.texts import Words, blocks, distinct, flat_bytes, per_text, span_hashes
-from reelfit.sources.scratch import materialize
+from reelfit.sources.scratch import checkpoint, materialize
 
 # A word's features: itself, and its first and last so many bytes.
 _BEGINNINGS, _ENDINGS = (4, 5, 6, 7), (5,)
@@ -46,18 +47,17 @@ class ToxicityModel:
         return pa.array(_probabilities(self.weights, self.intercept, present, offsets))
 
 
-def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, max_markers: int = 4096
-) -> ToxicityModel:
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000) -> ToxicityModel:
     """Learn spelling from all ``docs``, and toxicity from ``labels`` (``doc_id``, and a ``label`` of 1 for toxic).
 
-    At most ``max_labelled`` labelled documents are used, as ``labelled_sample`` chooses them.
+    Texts with one label that are copies or near copies once restored count as one. Of these distinct
+    texts, ``labelled_sample`` chooses at most ``max_labelled``, and every marker found in them is kept.
     Unless both labels occur there are no markers, and all texts get one score, which is above one
     half only if all the labels say toxic.
     """
     deobfuscator = fit_deobfuscator(docs)
-    sample = materialize(labelled_sample(docs, labels, max_labelled, deobfuscator.restore("text")), "restored")
-    markers = _choose_markers(sample, max_markers)
+    sample = materialize(_distinct_sample(docs, labels, max_labelled, deobfuscator), "sample")
+    markers = _choose_markers(sample)
 
     def as_lists(texts: pa.Array) -> pa.Array:
         present, offsets = _markers_in(texts, markers)
@@ -70,7 +70,22 @@ def fit_toxicity_model(
     return ToxicityModel(deobfuscator, markers, *fitted)
 
 
-def _choose_markers(sample: DataFrame, max_markers: int) -> np.ndarray:
+def _distinct_sample(docs: DataFrame, labels: DataFrame, max_rows: int, deobfuscator: Deobfuscator) -> DataFrame:
+    """Restored texts as ``label`` and ``value``, one per label and group of near copies.
+
+    Copies are no further evidence, and are merged before the draw so that they take no other text's
+    place. One word can make a near copy of a clean text toxic, so a group keeps a text of each label.
+    """
+    given, restored = checkpoint(agreed_labels(labels).dropna()), deobfuscator.restore("text")
+    groups = near_duplicates(possibly_among(docs.select("doc_id", "text"), given).withColumn("text", restored))
+    # Of several rows with one id, that with the least hash counts, both in the groups and in the sample.
+    by_id = groups.groupBy("doc_id").agg(F.min_by("component_id", "row_key").alias("component_id"))
+    hashed = F.struct(F.xxhash64(restored).cast("string").alias("hash"), restored.alias("text"))
+    leaders = by_id.join(given, "doc_id").groupBy("component_id", "label").agg(F.min("doc_id").alias("doc_id"))
+    return labelled_sample(docs, leaders, max_rows, hashed).withColumn("value", F.col("value.text"))
+
+
+def _choose_markers(sample: DataFrame) -> np.ndarray:
     """The features that are likelier to be markers than to fall on toxic and clean texts by chance."""
     counted = sample.mapInArrow(_count_features, "feature bigint, n_toxic bigint, n_words bigint").groupBy("feature")
     counts = materialize(counted.agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_words").alias("n_words")), "features")
@@ -80,8 +95,8 @@ def _choose_markers(sample: DataFrame, max_markers: int) -> np.ndarray:
     precision = max(_MARKER_PRECISION, (1 + chance) / 2)
     n_clean = F.col("n_words") - F.col("n_toxic")
     evidence = F.col("n_toxic") * math.log(precision / chance) + n_clean * math.log((1 - precision) / (1 - chance))
-    best = counts.filter(evidence > -math.log(_MARKER_ODDS)).orderBy(evidence.desc(), "feature").limit(max_markers)
-    return np.sort(best.toArrow()["feature"].to_numpy())
+    markers = counts.filter(evidence > -math.log(_MARKER_ODDS)).select("feature")
+    return np.sort(markers.toArrow()["feature"].to_numpy())
 
 
 def _word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -90,6 +90,31 @@ def test_labels_of_one_kind_or_none(spark, given, expected):
     assert set(docs.select(score >= 0.5).collect()) == {(expected,)}
 
 
+@pytest.mark.parametrize(("ending", "max_labelled"), [("", 20_000), (" copy {}", 20_000), ("", 301)])
+@pytest.mark.concurrent
+def test_copies_of_a_long_toxic_text_do_not_hide_other_toxic_texts(spark, ending, max_labelled):
+    # A made-up rant with words of its own, copied to a third of the labelled rows.
+    rant = prose(1, 3000, "zu ko pf qi xa wy gre vo chu bli") + " idiot"
+    rows = [(seed, comment(seed), int(seed % 5 == 0)) for seed in range(300)]
+    rows += [(number, rant + ending.format(number), 1) for number in range(1000, 1150)]
+    model = fit_toxicity_model(
+        documents(spark, [row[:2] for row in rows]), labels(spark, [row[::2] for row in rows]), max_labelled
+    )
+    held_out = documents(spark, [(seed, comment(seed)) for seed in range(300, 400)])
+    assert {row.doc_id for row in held_out.filter(model.score("text") >= 0.5).collect()} == set(range(300, 400, 5))
+
+
+@pytest.mark.concurrent
+def test_every_word_with_enough_evidence_is_a_marker(spark):
+    # Thousands of made-up insults. Each list of 30 stands in eight toxic texts.
+    lists = [" ".join(str(10**6 + 30 * number + place) for place in range(30)) for number in range(100)]
+    texts = [f"{prose(seed, 30)} {lists[seed % 100] if seed < 800 else PLAIN}" for seed in range(5000)]
+    given = labels(spark, [(seed, int(seed < 800)) for seed in range(5000)])
+    model = fit_toxicity_model(documents(spark, enumerate(texts)), given)
+    assert len(model.markers) >= 2 * 30 * len(lists), "each insult is a marker as a word and by its ending"
+    assert documents(spark, enumerate(lists)).filter(model.score("text") >= 0.5).count() == len(lists)
+
+
 @pytest.mark.concurrent
 def test_the_job_is_right_on_held_out_documents_and_never_reads_their_labels(spark, medium_dir, tmp_path):
     truth = dict(read_rows(medium_dir, "labels", "doc_id", "toxic"))
