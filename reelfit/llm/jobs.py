@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfit.llm.decontamination import contamination
-from reelfit.llm.frames import in_fold, labelled_sample
+from reelfit.llm.frames import in_fold, possibly_among
 from reelfit.llm.language_id import LanguageModels, fit_language_models
 from reelfit.llm.lm_scoring import score_documents
 from reelfit.llm.packing import pack_documents
@@ -73,16 +73,19 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id")
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str, max_trusted: int = 20_000) -> DataFrame:
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep or reject each document by its length, its repetition, and its likeness to trusted documents.
 
-    Trusted are up to ``max_trusted`` of the documents that are labelled good. The corpus is weighted
-    to their mix of languages before the two are compared.
+    Trusted are all documents that are labelled good. The corpus is weighted to their mix of languages
+    before the two are compared. A ``lang`` whose labelled documents are all bad counts as raw text alone.
     """
     docs = read_corpus_table(spark, data_dir)
-    good = read_corpus_table(spark, data_dir, "labels").selectExpr("doc_id", "quality AS label").filter("label = 1")
-    trusted = labelled_sample(docs, good, max_trusted, F.struct("text", "lang"), ["text", "lang"]).select("value.*")
-    return apply_rules(docs, fit_log_ratios(trusted, docs, balance_by="lang"))
+    labels = read_corpus_table(spark, data_dir, "labels").select("doc_id", "quality")
+    bad, good = labels.filter("quality = 0"), labels.filter("quality = 1")
+    # Hashing the ids saves sorting the texts.
+    trusted = possibly_among(docs, good).join(good.hint("shuffle_hash"), "doc_id", "left_semi")
+    distrusted = docs.join(bad, "doc_id", "left_semi")
+    return apply_rules(docs, fit_log_ratios(trusted, docs, balance_by="lang", distrusted=distrusted))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,12 @@ class Rules:
 
 
 def fit_log_ratios(
-    trusted: DataFrame, raw: DataFrame, n_buckets: int = 2**16, smoothing: float = 16, balance_by: str | None = None
+    trusted: DataFrame,
+    raw: DataFrame,
+    n_buckets: int = 2**16,
+    smoothing: float = 16,
+    balance_by: str | None = None,
+    distrusted: DataFrame | None = None,
 ) -> list[int]:
     """Per bucket of n-grams, the log of its probability in ``trusted`` over that in ``raw``, in millionths.
 
@@ -46,7 +51,11 @@ def fit_log_ratios(
 
     ``balance_by`` names a column of both, such as the language. The raw counts are then weighted to
     the trusted mix of its values, null included, so that no text scores low just because its
-    language is rare in ``trusted``. A value that only one of the two has is left out of both.
+    language is rare in ``trusted``.
+
+    A value without a trusted text may be junk, or a language that nobody has judged. If it occurs in
+    ``distrusted``, the rows known to be bad, its raw counts get the overall ratio of trusted to raw.
+    Any other value that only one of the two corpora has is left out of both.
     """
     stratum = (F.xxhash64(balance_by) if balance_by else F.lit(0)).alias("stratum")
     texts = raw.select("text", stratum, F.lit(False).alias("trusted"))
@@ -54,6 +63,11 @@ def fit_log_ratios(
     strata = counts.groupBy("stratum").agg(
         F.try_divide(F.sum("in_trusted"), F.sum("in_raw")).alias("scale"), F.count("*").alias(WEIGHT)
     )
+    if distrusted is not None:
+        overall = counts.agg(F.try_divide(F.sum("in_trusted"), F.sum("in_raw"))).first()[0]
+        fallbacks = distrusted.select(stratum).distinct().withColumn("fallback", F.lit(overall).cast("double"))
+        scale = F.when(F.col("scale") == 0, F.col("fallback")).otherwise(F.col("scale"))
+        strata = strata.join(fallbacks, "stratum", "left").withColumn("scale", scale).drop("fallback")
     scaled = Lookup.store(strata, "stratum").attach(counts, "scale").filter("scale > 0")
     # Decimals add up to the same in any order.
     weighted_raw = (F.col("in_raw") * F.col("scale")).cast("decimal(28, 9)")

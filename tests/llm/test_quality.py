@@ -5,6 +5,8 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,6 +80,18 @@ def test_a_language_that_is_rare_among_trusted_texts_is_not_rejected_for_that(se
     assert kept() < kept(balance_by="lang") == set(range(180))
 
 
+@pytest.mark.parametrize("junk_lang", ["zz", None])
+@pytest.mark.concurrent
+def test_junk_under_a_lang_of_its_own_is_rejected_and_an_unlabelled_language_is_not(spark, tmp_path, junk_lang):
+    texts = [prose(seed, 150, "ta ne ri" if seed < 60 else "qi xa wy") for seed in range(90)]
+    texts += [junk(seed) for seed in range(30)]
+    docs = {"doc_id": range(120), "text": texts, "lang": ["aa"] * 60 + ["bb"] * 30 + [junk_lang] * 30}
+    given = {"doc_id": [*range(40), *range(90, 95)], "quality": [1] * 40 + [0] * 5}
+    for name, columns in (("documents", docs), ("labels", given)):
+        pq.write_table(pa.table(columns), tmp_path / f"{name}.parquet")
+    assert {row.doc_id for row in jobs.quality_verdicts(spark, str(tmp_path)).collect() if row.kept} == set(range(90))
+
+
 def test_statistics_do_not_depend_on_neighbouring_texts():
     texts = [text or "" for _, text in ODD_DOCUMENTS] + ["Go go go 42!\nGo go go 42!\n| é"]
     together = statistics(block(*texts))
