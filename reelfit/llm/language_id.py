@@ -115,11 +115,12 @@ class LanguageModels:
         return pa.record_batch(columns).to_struct_array()
 
 
-def fit_language_models(docs: DataFrame, order: int = 3, max_grams: int = 2_000_000) -> LanguageModels:
+def fit_language_models(docs: DataFrame, order: int = 3, max_grams: int | None = None) -> LanguageModels:
     """Count the byte contexts of all documents that have a ``text`` and a ``lang``. Repeated rows count again.
 
-    The trees hold at most ``max_grams`` grams together. Beyond that, each language loses those that
-    are rarest in it, and codes their bytes in a shorter context.
+    The trees hold every gram, so code lengths are those of the full counts. A caller who prefers a
+    smaller, approximate model can give ``max_grams``: beyond that many in all, each language loses the
+    grams that are rarest in it, and codes their bytes in a shorter context.
     """
     if not 0 <= order <= 6:
         raise ValueError("order must be from 0 to 6")
@@ -130,7 +131,7 @@ def fit_language_models(docs: DataFrame, order: int = 3, max_grams: int = 2_000_
     by_depth = merged.select("lang", "n", F.posexplode(endings).alias("depth", "gram"))
     counts = checkpoint(by_depth.groupBy("lang", "depth", "gram").agg(F.sum("n").alias("n")))
 
-    table = _commonest(counts, max_grams).toArrow()
+    table = (counts if max_grams is None else _commonest(counts, max_grams)).toArrow()
     trees = {}
     for lang in sorted(table["lang"].unique().to_pylist()):
         own = table.filter(pc.equal(table["lang"], lang))

@@ -64,6 +64,14 @@ def test_the_probabilities_after_any_context_add_up_to_one(spark, max_grams):
             assert np.exp2(-tree.code_lengths(grams)).sum() == pytest.approx(1)
 
 
+def test_no_count_is_lost_among_millions_of_grams(spark):
+    # Made-up noise, in which nearly every gram is new.
+    noise = np.random.default_rng(1).integers(32, 127, 1_500_000, np.uint8).tobytes().decode()
+    levels = trained(spark, {"aa": [noise]}).trees["aa"].levels
+    assert [level.totals.sum() for level in levels] == [len(noise)] * 4
+    assert sum(len(level.grams) for level in levels) > 2_000_000
+
+
 def test_odd_rows_and_whole_texts(spark):
     rows = [*ODD_DOCUMENTS, (20, prose(1, 3000) + prose(2, 9000, OTHER_SYLLABLES))]
     found = documents(spark, rows).select("doc_id", trained(spark).identify("text")).collect()
