@@ -9,7 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfit.llm.decontamination import decontaminate
-from reelfit.llm.jobs import QUALITY_THRESHOLD, read_corpus_table, trained_language_models, trained_quality_model
+from reelfit.llm.frames import in_fold
+from reelfit.llm.jobs import (
+    LANGUAGE_FOLD,
+    QUALITY_THRESHOLD,
+    read_corpus_table,
+    trained_language_models,
+    trained_quality_model,
+)
+from reelfit.llm.language_id import fit_cost_limits
 from reelfit.llm.packing import pack_documents
 from reelfit.llm.simhash import drop_near_duplicates
 from reelfit.sources.scratch import materialize
@@ -25,12 +33,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_identified_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are more likely than not in one of the learned languages.
 
-    Null texts and texts without a letter go. If no language can be learned, all others stay.
+    Null texts and texts without a letter go, and so do texts that their best language compresses far
+    worse than its training documents. If no language can be learned, all texts with a letter stay.
     """
     models = trained_language_models(docs)
     if not models.trees:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    return docs.filter(models.identify("text")["score"] >= MIN_LANGUAGE_SCORE)
+    limits = fit_cost_limits(models, docs.filter(~in_fold(*LANGUAGE_FOLD)))
+    return docs.filter(models.recognizes("text", MIN_LANGUAGE_SCORE, limits))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -25,6 +25,8 @@ UNDETERMINED = "und"
 
 # The context before a text's first byte. This byte never occurs in UTF-8.
 _START = b"\xff"
+# What a text may cost beyond its language's limit, so that one odd name doesn't make a short text foreign.
+_SPARE_BITS = 64
 
 
 def byte_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -96,6 +98,16 @@ class LanguageModels:
         """
         return per_text(text, self._identify_block, "struct<lang string, score double, bits_per_byte double>")
 
+    def recognizes(self, text: Column | str, min_score: float, limits: dict[str, float]) -> Column:
+        """Whether a text's best language has ``min_score``, and codes it within that language's limit, if it has one.
+
+        The score only compares the learned languages, so it is high for a text in none of them too.
+        """
+        found = self.identify(text)
+        by_lang = F.create_map(*(F.lit(part) for entry in limits.items() for part in entry)).cast("map<string, double>")
+        excess = (found["bits_per_byte"] - F.try_element_at(by_lang, found["lang"])) * F.octet_length(text)
+        return (found["score"] >= min_score) & F.coalesce(excess <= _SPARE_BITS, F.lit(True))
+
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The exact length of each text in bits, with one column per language."""
         grams, offsets = byte_grams(texts, self.order)
@@ -139,6 +151,20 @@ def fit_language_models(docs: DataFrame, order: int = 3, max_grams: int | None =
     return LanguageModels(order, trees)
 
 
+def fit_cost_limits(models: LanguageModels, docs: DataFrame, min_texts: int = 50) -> dict[str, float]:
+    """Per language, the bits per byte that lie far above those of the training ``docs`` that it codes best.
+
+    That is twice their median, or a quarter above their 99th percentile if they vary so much. Copies
+    count once. A language with fewer than ``min_texts`` texts is known too little to have a limit.
+    """
+    found = docs.dropna(subset="lang").select(models.identify("text").alias("found"))
+    costs = found.select("found.lang", "found.bits_per_byte").distinct()
+    # Rounding bounds the number of values that a percentile holds.
+    median, high = (F.percentile(F.round("bits_per_byte", 2), share) for share in (0.5, 0.99))
+    limits = costs.groupBy("lang").agg(F.greatest(2 * median, 1.25 * high), F.count("bits_per_byte"))
+    return {lang: limit for lang, limit, n_texts in limits.collect() if n_texts >= min_texts}
+
+
 def _commonest(counts: DataFrame, max_grams: int) -> DataFrame:
     """The grams down to the lowest share of their language that ``max_grams`` allows. A gram's endings are no rarer."""
     if counts.count() <= max_grams:

@@ -10,6 +10,7 @@ from reelfit.llm import jobs
 from reelfit.llm.__main__ import main
 from reelfit.sources.scratch import materialize
 from reelfit.sources.store import StoredTable
+from reelfit.sources.tables import small_table
 from tests.llm.corpora import ODD_DOCUMENTS, as_bytes, prose, read_rows, token_ids, write_corpus
 
 STAGES = dict(corpus_pipeline.STAGES)
@@ -65,6 +66,17 @@ def test_without_known_languages_all_texts_with_a_letter_stay(spark, tmp_path):
     assert [row.doc_id for row in STAGES["language_id"](spark, docs, data_dir).collect()] == [1]
 
 
+@pytest.mark.parametrize("n_near_copies", [0, 1000])
+@pytest.mark.concurrent
+def test_texts_in_an_unlearned_language_go_and_all_others_stay(spark, tmp_path, n_near_copies):
+    # Both languages are made up. No text of the second has a ``lang``, so it is never learned.
+    known = [(seed, prose(seed, 1 + seed), "aa" if seed % 10 else None) for seed in range(200)]
+    known += [(1000 + number, f"{prose(1, 40)} {number}", "aa") for number in range(n_near_copies)]
+    foreign = [(seed, prose(seed, 40, "zü kro жa wy pf xé"), None) for seed in range(200, 220)]
+    docs = small_table(spark, known + foreign, "doc_id bigint, text string, lang string")
+    assert sorted(STAGES["language_id"](spark, docs, str(tmp_path)).collect()) == known
+
+
 @pytest.mark.parametrize("job", [*jobs.JOBS, corpus_pipeline.run])
 @pytest.mark.concurrent
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
