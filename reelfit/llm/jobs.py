@@ -1,9 +1,9 @@
 """Ready-made corpus jobs over a folder of tables.
 
 ``documents`` has ``doc_id``, ``text`` and ``lang``; ``labels`` has ``doc_id`` with ``quality`` and
-``toxic`` as 0 or 1; ``benchmark`` has ``item_id`` and ``text``. Jobs that learn leave out a fold of
-the ids and mark it ``held_out``, so that their accuracy can be measured. A row without an id is in no
-fold and is never learned from.
+``toxic`` as 0 or 1; ``benchmark`` has ``item_id`` and ``text``; ``embeddings`` has ``vec_id`` and
+``embedding``. Jobs that learn leave out a fold of the ids and mark it ``held_out``, so that their
+accuracy can be measured. A row without an id is in no fold and is never learned from.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,10 +16,13 @@ from reelfit.llm.lm_scoring import score_documents
 from reelfit.llm.packing import pack_documents
 from reelfit.llm.quality_model import QualityModel, fit_quality_model
 from reelfit.llm.quality_rules import apply_rules, fit_log_ratios
+from reelfit.llm.runs import find_runs
 from reelfit.llm.sharding import assign_shards
 from reelfit.llm.simhash import near_duplicates
+from reelfit.llm.token_counts import count_tokens
 from reelfit.llm.token_store import TokenStore
 from reelfit.llm.toxicity import fit_toxicity_model
+from reelfit.llm.whitening import whiten_embeddings
 from reelfit.sources.scratch import new_folder
 from reelfit.sources.tables import table_path
 
@@ -114,7 +117,24 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(read_corpus_table(spark, data_dir))
 
 
-JOBS = (
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stretches in which each document repeats itself, and give its text without the repeats."""
+    return find_runs(read_corpus_table(spark, data_dir))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each embedding its whitened coordinates along the four leading axes."""
+    return whiten_embeddings(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def token_counts(spark: SparkSession, data_dir: str, max_tokens: int = 4096) -> DataFrame:
+    """Count each document's tokens exactly, however long it is, and mark those that exceed a model's context."""
+    counts = count_tokens(read_corpus_table(spark, data_dir))
+    over_limit = (F.col("n_tokens") > max_tokens).alias("over_limit")
+    return counts.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_chunks")
+
+
+DOCUMENT_JOBS = (
     quality_verdicts,
     quality_scores,
     languages,
@@ -125,7 +145,10 @@ JOBS = (
     shard_assignment,
     packed_pieces,
     token_files,
+    periodic_runs,
+    token_counts,
 )
+JOBS = (*DOCUMENT_JOBS, whitened_embeddings)
 
 
 def _training_labels(spark: SparkSession, data_dir: str, name: str, held_out: tuple[int, int]) -> DataFrame:

@@ -77,13 +77,13 @@ def test_texts_in_an_unlearned_language_go_and_all_others_stay(spark, tmp_path,
     assert sorted(STAGES["language_id"](spark, docs, str(tmp_path)).collect()) == known
 
 
-@pytest.mark.parametrize("job", [*jobs.JOBS, corpus_pipeline.run])
+@pytest.mark.parametrize("job", [*jobs.DOCUMENT_JOBS, corpus_pipeline.run])
 @pytest.mark.concurrent
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_corpus(tmp_path, [])).collect() == []
 
 
-@pytest.mark.parametrize("job", jobs.JOBS)
+@pytest.mark.parametrize("job", jobs.DOCUMENT_JOBS)
 @pytest.mark.concurrent
 def test_bytes_that_are_not_utf8_and_a_file_of_null_texts(spark, tmp_path, job):
     (tmp_path / "plain").mkdir()
