@@ -28,6 +28,7 @@ _OPTIONS = {
     "moment": {"type": datetime.fromisoformat, "help": "the date and time to recommend for, in UTC"},
     "cutoff": {"type": datetime.fromisoformat, "help": "events received from this UTC time on judge the models"},
     "refresh": {"action": "store_true", "help": "fit the model again, and read anew what users have rated"},
+    "effects": {"nargs": "+", "metavar": "MODEL", "help": "each model's effects in order, such as user,movie,year"},
     "members": {"nargs": 2, "metavar": ("RATINGS", "MOVIES"), "help": "the full names of the members in each zip file"},
 }
 
@@ -51,7 +52,8 @@ def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) ->
     spark = build_session(options.master, dict(options.conf))
 
     job = offered[options.job]
-    stores_its_result = "output_dir" in inspect.signature(job).parameters
+    parameters = inspect.signature(job).parameters
+    stores_its_result = "output_dir" in parameters
     extras = {"output_dir": options.output} if stores_its_result else {}
     extras |= {name: value for name in _OPTIONS if (value := getattr(options, name, None)) is not None}
     if "members" in extras:
@@ -59,6 +61,8 @@ def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) ->
     if "grid" in options:
         grids = dict.fromkeys(compare.STANDARD.grids, options.grid) if options.grid else compare.STANDARD.grids
         extras["settings"] = StudySettings(options.validation, options.test, grids)
+        if options.grid and "grid" in parameters:
+            extras["grid"] = options.grid
     with temporary_folders(spark):
         result = job(spark, options.input, **extras)
         if options.output and not stores_its_result:

@@ -159,39 +159,51 @@ def fit_path(
     catalogue: Lookup | None = None,
     mu: float | None = None,
 ) -> PenaltyPath:
-    """Fit the keys at several penalties in the same passes over ``train``."""
-    return PathFitter(train, keys, catalogue, mu).fit(penalties)
-
-
-class PathFitter:
-    """Fits ``keys`` on ``train`` at any penalties. The mean and the first key's sums are computed once for all.
+    """Fit the keys at a few penalties in the same passes over ``train``. ``operators.grid_fit`` is for many.
 
     There is one pass per key, until only coarse keys remain: those share a last pass that rolls
     the rows up by all of them. So the five standard effects take three passes. Sums are combined
     within each task before they are shuffled, which makes a hot key as cheap as any other.
     """
+    check_keys(keys)
+    check_penalties(penalties)
+    width = len(penalties)
+    mu, first_sums = sum_first(with_keys(train, keys[:1], catalogue), keys[0], mu)
+    first = {keys[0]: first_sums.with_column("effects", _shrunk(["resid_sum"] * width, penalties), width)}
+    others = fit_residuals(train, [f"rating - {double(mu)}"] * width, keys[1:], penalties, catalogue, first)
+    return PenaltyPath(mu, tuple(penalties), first | others, catalogue)
+
+
+def fit_residuals(
+    train: DataFrame,
+    targets: list[str],
+    keys: Sequence[str],
+    penalties: Sequence[float],
+    catalogue: Lookup | None = None,
+    earlier: Mapping[str, Lookup] | None = None,
+) -> dict[str, Lookup]:
+    """The keys' tables of ``effects``, fitted on one SQL target per penalty less the effects in ``earlier``."""
+    residuals, tables = _Residuals(train, "1", targets, catalogue, dict(earlier or {})), {}
+    for stage, key in enumerate(keys):
+        remaining = keys[stage:]
+        if residuals.rows is train and len(remaining) > 1 and COARSE_KEYS.issuperset(remaining):
+            residuals = residuals.rolled_up(remaining)
+        effects = _shrunk([f"resid_sums[{index}]" for index in range(len(penalties))], penalties)
+        table = residuals.summed_by([key]).select(key, "n_ratings", effects.alias("effects"))
+        tables[key] = residuals.to_subtract[key] = Lookup.store(table, key)
+    return tables
+
+
+def check_keys(keys: Sequence[str]) -> None:
+    """Refuse a list of keys that is no model."""
+    if not keys or len(set(keys)) < len(keys):
+        raise ValueError(f"a model needs one or more distinct keys, not {keys!r}")
+
 
-    def __init__(self, train: DataFrame, keys: Sequence[str], catalogue: Lookup | None = None, mu: float | None = None):
-        if not keys or len(set(keys)) < len(keys):
-            raise ValueError(f"a model needs one or more distinct keys, not {keys!r}")
-        self.train, self.keys, self._catalogue = train, keys, catalogue
-        self._mu, self._first_sums = _sum_first(with_keys(train, keys[:1], catalogue), keys[0], mu)
-
-    def fit(self, penalties: Sequence[float], n_effects: int | None = None) -> PenaltyPath:
-        """Fit all keys, or the first few, at each of the penalties."""
-        if not penalties or not all(0 <= penalty < math.inf for penalty in penalties):
-            raise ValueError(f"penalties must be finite and not negative, unlike {penalties!r}")
-        keys, width = self.keys[:n_effects], len(penalties)
-        tables = {keys[0]: self._first_sums.with_column("effects", _shrunk(["resid_sum"] * width, penalties), width)}
-        residuals = _Residuals(self.train, "1", [f"rating - {double(self._mu)}"] * width, self._catalogue, dict(tables))
-        for stage, key in enumerate(keys[1:], start=1):
-            remaining = keys[stage:]
-            if residuals.rows is self.train and len(remaining) > 1 and COARSE_KEYS.issuperset(remaining):
-                residuals = residuals.rolled_up(remaining)
-            effects = _shrunk([f"resid_sums[{index}]" for index in range(width)], penalties)
-            table = residuals.summed_by([key]).select(key, "n_ratings", effects.alias("effects"))
-            tables[key] = residuals.to_subtract[key] = Lookup.store(table, key)
-        return PenaltyPath(self._mu, tuple(penalties), tables, self._catalogue)
+def check_penalties(penalties: Sequence[float]) -> None:
+    """Refuse penalties that can't be fitted."""
+    if not penalties or not all(0 <= penalty < math.inf for penalty in penalties):
+        raise ValueError(f"penalties must be finite and not negative, unlike {penalties!r}")
 
 
 @dataclass
@@ -220,7 +232,7 @@ class _Residuals:
         return _Residuals(checkpoint(self.summed_by(keys)), "n_ratings", sums, None)
 
 
-def _sum_first(train: DataFrame, key: str, mu: float | None) -> tuple[float | None, Lookup]:
+def sum_first(train: DataFrame, key: str, mu: float | None) -> tuple[float | None, Lookup]:
     """One pass gives the mean, the check for missing ratings and the first key's ``resid_sum``."""
     totals = train.groupBy(key).agg(
         F.count("*").alias("n_ratings"),

@@ -1,114 +1,86 @@
-"""Judging the movie and user model on many splits of one log at once: cross-validation and backtests."""
+"""Judging the movie and user model on many splits of one log: cross-validation and backtests."""
 
 import math
-from collections.abc import Callable, Sequence
-from operator import lt, ne
 from statistics import fmean
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfit.functions.calendar import utc_year
-from reelfit.functions.vectors import double, vector
+from reelfit.functions.metrics import rmse
 from reelfit.operators.curves import Grid
+from reelfit.operators.effects import MOVIE_AND_USER
+from reelfit.operators.grid_fit import GridFitter
+from reelfit.operators.layout import Layout
 from reelfit.operators.lookup import Lookup
-from reelfit.operators.tuning import in_batches
+from reelfit.operators.tuning import CurvePoint, trace_curves
 from reelfit.session import side_by_side
 from reelfit.sources.scratch import checkpoint
 from reelfit.sources.tables import small_table
 
 
-class Folds:
-    """Rows with finite ratings, divided into a few numbered folds that each serve as a test set.
-
-    ``trains(fold, test_fold)`` says whether the rows of ``fold`` are training rows for
-    ``test_fold``; it is called with numbers and with columns. All models are fitted in the same
-    passes, and a user's effect only for the folds in which that user is tested.
-    """
-
-    def __init__(self, ratings: DataFrame, fold: Column, trains: Callable):
-        self._trains = trains
-        self._rows = ratings.select("user_id", "movie_id", "rating", fold.cast("int").alias("fold"))
-        count, total = F.count("*").alias("n_ratings"), F.sum("rating").alias("rating_sum")
-        resummed = [F.sum(name).alias(name) for name in ("n_ratings", "rating_sum")]
-        by_movie = checkpoint(self._rows.groupBy("fold", "movie_id").agg(count, total))
-        totals = sorted(by_movie.groupBy("fold").agg(*resummed).collect())
-
-        self.n_rows = {row.fold: row.n_ratings for row in totals}
-        self.n_train, self.mu = {}, {}
-        for test_fold in self.n_rows:
-            if training := [row for row in totals if trains(row.fold, test_fold)]:
-                self.n_train[test_fold] = sum(row.n_ratings for row in training)
-                self.mu[test_fold] = math.fsum(row.rating_sum for row in training) / self.n_train[test_fold]
-
-        per_test_fold = self._per_test_fold(by_movie, F.lit(list(self.mu)).cast("array<int>"))
-        movies = per_test_fold.groupBy("test_fold", "movie_id").agg(*resummed)
-        self._movies = Lookup.store(movies, "test_fold", "movie_id")
-        active = self._rows.groupBy("user_id").agg(count, F.collect_set("fold").alias("user_folds"))
-        self._user_folds = Lookup.store(active, "user_id")
-
-    def squared_errors(self, penalties: Sequence[float]) -> dict[int, tuple[int, list[float]]]:
-        """Per fold with warm test rows: their number, and their mean squared error at each penalty."""
-        movies = self._movie_scores(penalties)
-        users = self._user_effects(movies, penalties)
-        # A key can be hot in one fold and rare in the others, so its training count says nothing about its test rows.
-        rows = self._rows.withColumnRenamed("fold", "test_fold")
-        test = movies.weighed_by(rows).attach(users.weighed_by(rows).attach(rows, "effects"), "scores")
-        errors = vector(
-            f"sum(pow(rating - scores[{index}] - effects[{index}], 2)) / count(*)" for index in range(len(penalties))
-        )
-        by_fold = test.dropna(subset=["scores", "effects"]).groupBy("test_fold").agg(F.count("*"), errors)
-        return {test_fold: (n_test, values) for test_fold, n_test, values in by_fold.collect()}
-
-    def _movie_scores(self, penalties: Sequence[float]) -> Lookup:
-        """Per test fold and movie, the fold's mean plus the movie's effect at each penalty."""
-        mu = F.lit(None).cast("double")
-        for test_fold, mean in self.mu.items():
-            mu = F.when(F.col("test_fold") == test_fold, mean).otherwise(mu)
-        scores = vector(f"mu + (rating_sum - n_ratings * mu) / (n_ratings + {double(value)})" for value in penalties)
-        return self._movies.with_column("mu", mu).with_column("scores", scores, len(penalties))
-
-    def _user_effects(self, movies: Lookup, penalties: Sequence[float]) -> Lookup:
-        train = self._per_test_fold(self._user_folds.attach(self._rows, "user_folds"), F.col("user_folds"))
-        effects = vector(
-            f"sum(rating - scores[{index}]) / (count(*) + {double(value)})" for index, value in enumerate(penalties)
-        )
-        by_user = movies.attach(train, "scores").groupBy("test_fold", "user_id")
-        users = by_user.agg(F.count("*").alias("n_ratings"), effects.alias("effects"))
-        return Lookup.store(users, "test_fold", "user_id")
-
-    def _per_test_fold(self, rows: DataFrame, test_folds: Column) -> DataFrame:
-        """Repeat each row for those of ``test_folds`` that it is a training row of."""
-        repeated = rows.withColumn("test_fold", F.explode(test_folds))
-        return repeated.filter(self._trains(F.col("fold"), F.col("test_fold")))
-
-
 def cross_validate(ratings: DataFrame, grid: Grid, n_folds: int = 5) -> DataFrame:
-    """The mean and the worst error over the folds, per penalty.
+    """The mean and the worst error over the folds, per penalty. All folds are fitted on one copy of the rows by user.
 
     The fold follows from the user and movie, so repeats of a rating never test each other.
     """
+    spark = ratings.sparkSession
     fold = (F.pmod("user_id", F.lit(n_folds)) + F.pmod("movie_id", F.lit(n_folds))) % n_folds
-    folds = Folds(ratings, fold, trains=ne)
-    batches, points = in_batches(grid.penalties), []
-    measured = side_by_side(ratings.sparkSession, folds.squared_errors, batches)
-    for penalties, by_fold in zip(batches, measured, strict=True):
-        for index, penalty in enumerate(penalties):
-            errors = [math.sqrt(squared[index]) for _, squared in by_fold.values()]
-            summary = (fmean(errors), max(errors)) if errors else (None, None)
-            points.append((len(points), penalty, len(errors), *summary))
+    rows = ratings.select("user_id", "movie_id", "rating", fold.alias("fold"))
+    layout = Layout.for_rows(spark, "user_id", rows.count())
+    stored = layout.store(layout.salted(rows, like=rows), "folds", partition_by=["fold"])
+
+    def curve(test_fold: int) -> list[CurvePoint]:
+        train, test = stored.filter(F.col("fold") != test_fold), stored.filter(F.col("fold") == test_fold)
+        return trace_curves(GridFitter(train, test, MOVIE_AND_USER, layout=layout), {len(MOVIE_AND_USER): grid})
+
+    curves, points = side_by_side(spark, curve, range(n_folds)), []
+    for index, penalty in enumerate(grid.penalties):
+        errors = [own[index].rmse for own in curves if own[index].rmse is not None]
+        points.append((index, penalty, len(errors), *((fmean(errors), max(errors)) if errors else (None, None))))
     schema = "penalty_index int, penalty double, n_folds int, mean_rmse double, worst_rmse double"
-    return small_table(ratings.sparkSession, points, schema)
+    return small_table(spark, points, schema)
 
 
 def backtest(ratings: DataFrame, penalty: float) -> DataFrame:
-    """For each year but the first, the error of a model that was fitted on earlier years only."""
-    folds = Folds(ratings, utc_year(), trains=lt)
-    errors = folds.squared_errors([penalty])
-    years = []
-    for year, mu in folds.mu.items():
-        n_test, squared = errors.get(year, (0, None))
-        rmse = math.sqrt(squared[0]) if n_test else None
-        years.append((year, folds.n_train[year], mu, n_test, folds.n_rows[year] - n_test, rmse))
+    """For each year but the first, the error of a model that was fitted on earlier years only.
+
+    All models are fitted in the same passes, and a user's effect only for the years in which that user is tested.
+    """
+    rows = ratings.select("user_id", "movie_id", "rating", utc_year().alias("year"))
+    count, total = F.count("*").alias("n_ratings"), F.sum("rating").alias("rating_sum")
+    resummed = [F.sum(name).alias(name) for name in ("n_ratings", "rating_sum")]
+    by_movie = checkpoint(rows.groupBy("year", "movie_id").agg(count, total))
+    years = sorted(by_movie.groupBy("year").agg(*resummed).collect())
+    n_train, mu = {}, {}
+    for index, tested in enumerate(years[1:], start=1):
+        n_train[tested.year] = sum(earlier.n_ratings for earlier in years[:index])
+        mu[tested.year] = math.fsum(earlier.rating_sum for earlier in years[:index]) / n_train[tested.year]
+
+    mean = F.create_map(*(F.lit(part) for entry in mu.items() for part in entry)).cast("map<int, double>")
+    sums = _per_test_year(by_movie, F.map_keys(mean)).groupBy("test_year", "movie_id").agg(*resummed)
+    own_mean = mean[F.col("test_year")]
+    score = own_mean + (F.col("rating_sum") - F.col("n_ratings") * own_mean) / (F.col("n_ratings") + penalty)
+    movies = Lookup.store(sums.withColumn("score", score), "test_year", "movie_id")
+
+    active = Lookup.store(rows.groupBy("user_id").agg(count, F.collect_set("year").alias("years")), "user_id")
+    train = movies.attach(_per_test_year(active.attach(rows, "years"), F.col("years")), "score")
+    effect = F.sum(F.col("rating") - F.col("score")) / (F.count("*") + penalty)
+    by_user = train.groupBy("test_year", "user_id")
+    users = Lookup.store(by_user.agg(count, effect.alias("effect")), "test_year", "user_id")
+
+    # A key can be hot in one year and rare before, so its training count says nothing about its test rows.
+    test = rows.withColumnRenamed("year", "test_year")
+    warm = movies.weighed_by(test).attach(users.weighed_by(test).attach(test, "effect"), "score").dropna()
+    by_year = warm.groupBy("test_year").agg(F.struct(F.count("*"), rmse(F.col("score") + F.col("effect"))))
+    judged, results = dict(by_year.collect()), []
+    for year, n_rows, _ in years[1:]:
+        n_test, error = judged.get(year, (0, None))
+        results.append((year, n_train[year], mu[year], n_test, n_rows - n_test, error))
     schema = "rating_year int, n_train bigint, mu double, n_test bigint, n_cold bigint, rmse double"
-    return small_table(ratings.sparkSession, years, schema)
+    return small_table(ratings.sparkSession, results, schema)
+
+
+def _per_test_year(rows: DataFrame, test_years: Column) -> DataFrame:
+    """Repeat each row for those of ``test_years`` that it is a training row of."""
+    return rows.withColumn("test_year", F.explode(test_years)).filter("year < test_year")

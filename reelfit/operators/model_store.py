@@ -16,6 +16,12 @@ FACTOR_NAMES = dict(zip(KEYS, ("movie", "user", "genres", "year", "month"), stri
 SCHEMA = "factor string, factor_value string, n_ratings bigint, effect double"
 
 
+def keys_named(factors: str) -> tuple[str, ...]:
+    """The keys behind a list of names such as ``user,movie,year``."""
+    keys = {name: key for key, name in FACTOR_NAMES.items()}
+    return tuple(keys.get(name, name) for name in map(str.strip, factors.split(",")))
+
+
 def save_model(model: EffectModel, folder: str, name: str | None = None) -> DataFrame:
     """Store all effects and the mean as one table, and return it.
 

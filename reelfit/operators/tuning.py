@@ -6,15 +6,16 @@ can't be left out without changing what is compared, so it makes the error null
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelfit.functions.vectors import double, vector
 from reelfit.operators.curves import Grid, lowest_error, refine
-from reelfit.operators.effects import KEYS, MOVIE_AND_USER, PathFitter, PenaltyPath, effect_of, fit_path, is_warm
+from reelfit.operators.effects import KEYS, MOVIE_AND_USER, fit_path
+from reelfit.operators.grid_fit import GridFitter
 from reelfit.operators.lookup import Lookup
-from reelfit.session import side_by_side
 from reelfit.sources.tables import small_table
 
 FINE_GRID = Grid(highest=10, n_steps=100)
@@ -23,68 +24,28 @@ COARSE_GRID = Grid(highest=10, n_steps=40)
 # The grid of each standard model, by its number of effects.
 STANDARD_GRIDS = {1: FINE_GRID, 2: FINE_GRID, 3: FINE_GRID, 4: COARSE_GRID, 5: COARSE_GRID}
 
-# So many penalties are fitted in the same passes. With more, the sums outgrow the 100 columns for which
-# Spark generates code.
-PENALTIES_PER_FIT = 24
+CURVE_SCHEMA = "n_effects int, penalty_index int, penalty double, rmse double"
 
-# A model: its number of effects, and its penalty.
-Point = tuple[int, float]
-Errors = dict[Point, float | None]
 
+class CurvePoint(NamedTuple):
+    """A model's test error at one penalty of its grid."""
 
-def in_batches(penalties: Sequence[float]) -> list[list[float]]:
-    """Cut the penalties into as few, equally long runs as ``PENALTIES_PER_FIT`` allows."""
-    n_batches, n = math.ceil(len(penalties) / PENALTIES_PER_FIT), len(penalties)
-    return [list(penalties[batch * n // n_batches : (batch + 1) * n // n_batches]) for batch in range(n_batches)]
-
-
-def measure_errors(fitter: PathFitter, test: DataFrame, points: Sequence[Point]) -> tuple[int, Errors]:
-    """Fit every model in ``points``, and give the number of rows judged and each model's test error.
-
-    Models with one penalty share their first effects, so a penalty is fitted once, as deeply as
-    its largest model needs. All are judged on the same rows.
-    """
-    keys = fitter.keys[: max(n_effects for n_effects, _ in points)]
-    least_depth = max((depth for depth, key in enumerate(keys, start=1) if key in MOVIE_AND_USER), default=1)
-    depth_of = {penalty: max(n_effects, least_depth) for n_effects, penalty in sorted(points)}
-    batches = [
-        batch
-        for depth in sorted(set(depth_of.values()), reverse=True)
-        for batch in in_batches(sorted(penalty for penalty in depth_of if depth_of[penalty] == depth))
-    ]
-
-    def measure(penalties: list[float]) -> tuple[int, Errors]:
-        path = fitter.fit(penalties, depth_of[penalties[0]])
-        return held_out_errors(path, test, [point for point in points if point[1] in penalties])
-
-    results = side_by_side(test.sparkSession, measure, batches)
-    return results[0][0], {point: error for _, errors in results for point, error in errors.items()}
-
-
-def held_out_errors(path: PenaltyPath, test: DataFrame, points: Sequence[Point]) -> tuple[int, Errors]:
-    """Score some of the path's models in one pass: the number of rows judged, and each model's error."""
-    keys = list(path.tables)
-    first_gap = " ".join(f"WHEN `{effect_of(key)}` IS NULL THEN {depth}" for depth, key in enumerate(keys))
-    scored_depth = F.expr(f"min(CASE WHEN rating IS NULL THEN 0 {first_gap} ELSE {len(keys)} END)")
-    sums = vector(f"sum(pow(rating - {path.prediction_sql(penalty, depth)}, 2))" for depth, penalty in points)
-    n_test, deepest, totals = path.attach(test).filter(is_warm(keys)).agg(F.count("*"), scored_depth, sums).first()
-    return n_test, {
-        point: math.sqrt(total / n_test) if n_test and point[0] <= deepest else None
-        for point, total in zip(points, totals, strict=True)
-    }
+    n_effects: int
+    penalty_index: int
+    penalty: float
+    rmse: float | None
 
 
 def best_real_penalty(
     train: DataFrame, test: DataFrame, keys: Sequence[str], start: Grid, catalogue: Lookup | None = None
 ) -> tuple[int, float | None, float | None]:
     """The number of rows judged, the best real penalty in the range of ``start``, and the error of its fit."""
-    fitter, n_test = PathFitter(train, keys, catalogue), 0
+    fitter, n_test = GridFitter(train, test, keys, catalogue), 0
 
     def measure(penalties: list[float]) -> list[float | None]:
         nonlocal n_test
-        points = [(len(keys), penalty) for penalty in penalties]
-        n_test, errors = measure_errors(fitter, test, points)
-        return [errors[point] for point in points]
+        n_test, errors = fitter.fit(penalties).errors([len(keys)])
+        return [errors[len(keys), penalty] for penalty in penalties]
 
     best = refine(measure, start)
     return n_test, *best
@@ -98,17 +59,21 @@ def sweep(
     keys: Sequence[str] = KEYS,
 ) -> DataFrame:
     """The test ``rmse`` of a fit at every penalty of each model's grid. ``grids`` goes by the model's ``n_effects``."""
-    wanted = [(n_effects, penalty) for n_effects, grid in grids.items() for penalty in grid.penalties]
-    _, errors = measure_errors(PathFitter(train, keys, catalogue), test, wanted)
-    points = [
-        (n_effects, index, penalty, errors[n_effects, penalty])
+    points = trace_curves(GridFitter(train, test, keys[: max(grids)], catalogue), grids)
+    return small_table(train.sparkSession, points, CURVE_SCHEMA)
+
+
+def trace_curves(fitter: GridFitter, grids: Mapping[int, Grid]) -> list[CurvePoint]:
+    """The rows of ``sweep``. The models share their first effects, and are all judged on the same rows."""
+    _, errors = fitter.fit(sorted({penalty for grid in grids.values() for penalty in grid.penalties})).errors(grids)
+    return [
+        CurvePoint(n_effects, index, penalty, errors[n_effects, penalty])
         for n_effects, grid in grids.items()
         for index, penalty in enumerate(grid.penalties)
     ]
-    return small_table(train.sparkSession, points, "n_effects int, penalty_index int, penalty double, rmse double")
 
 
-def best_points(curves: Iterable[Row]) -> dict[int, tuple[float | None, float | None]]:
+def best_points(curves: Iterable[Row | CurvePoint]) -> dict[int, tuple[float | None, float | None]]:
     """Per ``n_effects`` in a sweep's rows, the best penalty and its error; both None if the curve is null."""
     points: dict[int, list] = {}
     for row in curves:

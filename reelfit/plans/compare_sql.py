@@ -1,8 +1,19 @@
 """What the jobs in ``compare`` return, in DuckDB SQL."""
 
+from reelfit.operators.model_store import keys_named
 from reelfit.operators.study import CANDIDATES
 from reelfit.plans.describe_sql import histogram, volume
-from reelfit.plans.shared_sql import CURVES_AND_BEST, curves_and_best, holdout, members, model, rmse, with_keys
+from reelfit.plans.shared_sql import (
+    CURVES_AND_BEST,
+    curve,
+    curves_and_best,
+    grid,
+    holdout,
+    members,
+    model,
+    rmse,
+    with_keys,
+)
 
 
 def _partitions(seeds: tuple[int, int] = (1, 2), one_in: tuple[int, int] = (10, 5)) -> str:
@@ -68,6 +79,20 @@ def _final(n_effects: int) -> str:
     FROM fit"""
 
 
+def _tuned(effects: str) -> str:
+    keys = keys_named(effects)
+    depth = len(keys)
+    return f"""(
+    WITH {model(depth, grid(5), order=keys, name="tuning")},
+    chosen AS MATERIALIZED (
+        FROM ({curve(depth, "tuning", grid(5))}) WHERE rmse IS NOT NULL ORDER BY round(rmse, 13), penalty LIMIT 1
+    ),
+    {model(depth, "SELECT penalty FROM chosen", score="validation", fit="development", order=keys)}
+    SELECT '{effects}' AS effects, (SELECT penalty FROM chosen) AS penalty, (SELECT rmse FROM chosen) AS test_rmse,
+        {rmse(f"p{depth}")} AS validation_rmse
+    FROM fit)"""
+
+
 STUDY_PARTITIONS_SQL = f"""
 WITH {_PARTITIONS}
 SELECT user_id, movie_id, rating, ts, title, genres, subset FROM partitions LEFT JOIN movies USING (movie_id)
@@ -81,6 +106,17 @@ STUDY_FINAL_FOUR_EFFECTS_SQL = _final(4)
 
 STUDY_FINAL_FIVE_EFFECTS_SQL = _final(5)
 
+_FOUR, _FIVE, _USERS_FIRST = "movie,user,genres,year", "movie,user,genres,year,month", "user,movie"
+
+STUDY_TUNE_MODEL_SQL = f"""
+WITH {_PARTITIONS},
+calls(call_no, effects) AS (VALUES (1, '{_FOUR}'), (2, '{_FIVE}'), (3, '{_USERS_FIRST}'), (4, '{_FOUR}')),
+tuned AS ({_tuned(_FOUR)} UNION ALL {_tuned(_FIVE)} UNION ALL {_tuned(_USERS_FIRST)})
+SELECT *, call_no > min(call_no) OVER (PARTITION BY effects) AS reused,
+    41 * count(DISTINCT effects) OVER (ORDER BY call_no) AS n_stored
+FROM calls JOIN tuned USING (effects)
+"""
+
 STUDY_VALIDATION_PREDICTIONS_SQL = f"WITH {STUDY_AND_WINNER}, {_VALIDATED} FROM validated"
 
 _AT_OWN_PENALTY = ", ".join(

@@ -97,6 +97,7 @@ def model(
     fit: str = "train",
     name: str = "fit",
     mean_of: str = "train",
+    order: Sequence[str] = _KEYS,
 ) -> str:
     """Fit the first effects on ``fit``, separately for each penalty, and predict the rows of ``score``.
 
@@ -115,14 +116,14 @@ def model(
             LEFT JOIN {name}_{key} e ON r.penalty = e.penalty AND r.{key} IS NOT DISTINCT FROM e.{key}"""
         return query
 
-    for depth, key in enumerate(_KEYS[:n_effects]):
+    for depth, key in enumerate(order[:n_effects]):
         tables.append(f"""
         {name}_{key} AS MATERIALIZED (
             SELECT penalty, {key}, count(*) AS n_ratings, sum(rating - p{depth}) / (count(*) + penalty) AS effect
-            FROM ({predicted(fit, _KEYS[:depth])})
+            FROM ({predicted(fit, order[:depth])})
             GROUP BY penalty, {key}
         )""")
-    return ",".join([*tables, f"\n{name} AS ({predicted(score, _KEYS[:n_effects])})"])
+    return ",".join([*tables, f"\n{name} AS ({predicted(score, order[:n_effects])})"])
 
 
 def curve(n_effects: int, fitted: str = "fit", penalties: str | None = None) -> str:

@@ -18,6 +18,8 @@ DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A stored rating takes about six bytes, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # A study generates several hundred classes, and one that has left the cache must warm up again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,14 +1,15 @@
-"""The few file operations that Spark's readers and writers lack, on any file system Hadoop can reach."""
+"""The few file operations that Spark's readers and writers lack, on any storage that the session's settings reach."""
 
 import json
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -23,6 +24,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system and all its folders spelt out, so that it means the same wherever it is used."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def uri_of(spark: SparkSession, path: str) -> str:
     """The full URI of a path, which may be relative to the session's default file system."""
     system, location = _locate(spark, path)
@@ -37,6 +44,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location)]
 
 
+def walk(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
+    """The relative path and the size of every file under a folder; or the name and size of one file."""
+    system, location = _locate(spark, qualified(spark, path))
+    root = (location.getParent() if system.isFile(location) else location).toUri().getPath().rstrip("/")
+    entries = system.listFiles(location, True)
+    while entries.hasNext():
+        entry = entries.next()
+        yield entry.getPath().toUri().getPath().removeprefix(f"{root}/"), entry.getLen()
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     """Read a small JSON document."""
     system, location = _locate(spark, path)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelfit.sources import files
+from reelfit.sources.bucketed import Buckets
 
 MANIFEST = "_manifest.json"
 
@@ -83,10 +84,13 @@ class StoredTable:
         """The table's current rows."""
         return self.require().read()
 
-    def draft(self, rows: DataFrame, on_top_of: Version | None = None) -> Version:
+    def draft(self, rows: DataFrame, on_top_of: Version | None = None, buckets: Buckets | None = None) -> Version:
         """Write ``rows``, alone or in addition to an earlier version. Readers see them after ``commit``."""
         number = self._highest_number() + 1
-        rows.write.partitionBy(*self.partition_by).parquet(self.folder(number))
+        if buckets:
+            buckets.write(rows, self.folder(number), self.partition_by)
+        else:
+            rows.write.partitionBy(*self.partition_by).parquet(self.folder(number))
         return Version(self, (*(on_top_of.parts if on_top_of else ()), number), rows.schema)
 
     def publish(self, rows: DataFrame, **notes) -> DataFrame:

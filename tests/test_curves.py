@@ -3,7 +3,8 @@
 import pytest
 
 from reelfit.operators.curves import Grid, lowest_error, refine
-from reelfit.operators.tuning import PENALTIES_PER_FIT, in_batches, sweep
+from reelfit.operators.grid_fit import PENALTIES_PER_BLOCK, Blocks
+from reelfit.operators.tuning import sweep
 from reelfit.plans import tune
 from reelfit.plans.inputs import Inputs
 from tests import brute_force
@@ -43,11 +44,12 @@ def test_models_with_different_grids_are_judged_on_the_same_rows(spark, small_di
         assert error == pytest.approx(brute_force.held_out_rmse(train, test, penalty, keys), abs=1e-13)
 
 
-@pytest.mark.parametrize("n_penalties", [1, 24, 25, 101])
-def test_batches_hold_every_penalty_once(n_penalties):
-    batches = in_batches(range(n_penalties))
-    assert sum(batches, []) == list(range(n_penalties))
-    assert all(0 < len(batch) <= PENALTIES_PER_FIT for batch in batches)
+@pytest.mark.parametrize("n_penalties", [1, 16, 17, 24, 25, 101])
+def test_blocks_hold_every_penalty_once(n_penalties):
+    blocks = Blocks(list(range(n_penalties)))
+    held = sum((blocks.filled[start : start + blocks.width] for start in blocks.starts), [])
+    assert held[:n_penalties] == list(range(n_penalties)) and len(held) == len(blocks.starts) * blocks.width
+    assert len(held) - n_penalties < blocks.width <= PENALTIES_PER_BLOCK
 
 
 @pytest.mark.parametrize(

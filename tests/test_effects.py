@@ -13,8 +13,9 @@ from reelfit.operators.curves import Grid
 from reelfit.operators.effects import KEYS, MissingRatingError, fit_effects, fit_path
 from reelfit.operators.ensemble import ensemble_predictions
 from reelfit.operators.features import as_catalogue
+from reelfit.operators.grid_fit import GridFitter
 from reelfit.operators.model_store import load_model, save_model
-from reelfit.operators.tuning import best_points, held_out_errors, sweep
+from reelfit.operators.tuning import best_points, sweep
 from reelfit.sources.tables import RATING_SCHEMA, SCHEMAS, small_table
 
 # In UTC: the last second of 1999, and the first of January 2000, February 2000 and January 2001.
@@ -67,8 +68,8 @@ def test_effects_at_penalty_one(path, key, expected):
     assert dict(path.at(1).effects(key).drop("n_ratings").collect()) == pytest.approx(expected, abs=1e-12)
 
 
-def test_errors_after_each_effect(path, held_out):
-    n_test, errors = held_out_errors(path, held_out, [(depth, penalty) for depth in range(1, 6) for penalty in (0, 1)])
+def test_errors_after_each_effect(path, train, held_out):
+    n_test, errors = GridFitter(train, held_out, KEYS, path.catalogue).fit([0, 1]).errors(range(1, 6))
     assert n_test == 3
     plain, regularized = ([errors[depth, penalty] for depth in range(1, 6)] for penalty in (0, 1))
     assert plain[:2] == pytest.approx([0.540062, 0.612845], abs=1e-6)
@@ -107,12 +108,13 @@ def test_a_sweep_of_very_few_rows_equals_separate_fits(train, held_out):
     assert best_points(curve.collect())[2][0] == 2
 
 
-def test_an_unseen_year_makes_the_error_null_instead_of_smaller(spark, path):
+def test_an_unseen_year_makes_the_error_null_instead_of_smaller(spark, train, path):
     rows = small_table(spark, [*TEST, (1, 10, 4.0, 0)], RATING_SCHEMA)
     scored = path.at(1).predict_warm(rows)
     assert tuple(scored.agg(F.count("*"), F.count("prediction"), rmse()).first()) == (4, 3, None)
-    _, errors = held_out_errors(path, rows, [(3, 1), (4, 1), (5, 1)])
-    assert [error is None for error in errors.values()] == [False, True, True]
+    for penalties in ([1], [1, 2]):
+        _, errors = GridFitter(train, rows, KEYS, path.catalogue).fit(penalties).errors([3, 4, 5])
+        assert [errors[depth, 1] is None for depth in (3, 4, 5)] == [False, True, True]
 
 
 @pytest.mark.parametrize("rating", [None, math.nan, math.inf])
