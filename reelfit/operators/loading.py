@@ -1,7 +1,7 @@
 """Turning deliveries into stored tables. Bad input is set aside with a reason and never stops a load."""
 
 import logging
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +10,10 @@ from reelfit.functions.ratings import RATING_COLUMNS
 from reelfit.operators.features import enrich
 from reelfit.operators.lookup import Lookup
 from reelfit.operators.ordering import latest_per_key
-from reelfit.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, block_lines, unpack, unreadable_archives
-from reelfit.sources.delimited import bad_movie_lines, bad_rating_lines, parse_movies, parse_ratings
+from reelfit.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, block_lines, unpack
+from reelfit.sources.delimited import Delivery, bad_movie_lines, bad_rating_lines, parse_movies, parse_ratings
 from reelfit.sources.scratch import checkpoint, materialize, observed
-from reelfit.sources.store import StoredTable
+from reelfit.sources.store import StoredTable, Version
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +27,9 @@ class Members(NamedTuple):
 
 EXPORT_MEMBERS = Members()
 
+# Of several listings of one movie, the last in this order wins.
+LISTING_ORDER = ("archive_name", "line_no")
+
 
 class Load(NamedTuple):
     """The stored ratings, with title and genres, and the catalogue that those came from."""
@@ -35,26 +38,68 @@ class Load(NamedTuple):
     catalogue: Lookup
 
 
-def quarantine(rejects: DataFrame, folder: str) -> DataFrame:
+class Unpacked(NamedTuple):
+    """Archives inflated once, into ``blocks`` that any number of tasks can parse."""
+
+    blocks: DataFrame
+    members: Members
+
+    @classmethod
+    def of(cls, archives: DataFrame, members: Members, with_checksum: bool = False) -> Self:
+        """Unpack into the shared folder. Of a damaged archive, only the summary counts."""
+        broke_off = F.isnotnull("problem") & (F.col("n_blocks") > 0)
+        blocks = unpack(archives, list(members), with_checksum=with_checksum)
+        blocks, damage = observed(blocks, n_broken_off=F.count_if(broke_off))
+        blocks = materialize(blocks, "blocks")
+        if not damage.get["n_broken_off"]:
+            return cls(blocks, members)
+        damaged = Lookup.store(blocks.filter(broke_off).select("archive_name").distinct(), "archive_name")
+        marked = damaged.attach(blocks, F.lit(True).alias("damaged"))
+        return cls(marked.filter(F.isnull("damaged") | F.isnull("member_name")).drop("damaged"), members)
+
+    def ratings(self, *kept: str) -> DataFrame:
+        """The good rating lines, typed, with their archive, ``line_no`` and the blocks' ``kept`` columns."""
+        return parse_ratings(self._lines(self.members.ratings, *kept))
+
+    def listings(self) -> DataFrame:
+        """The catalogue lines that have a usable id, with their archive and ``line_no``."""
+        return parse_movies(self._lines(self.members.movies)).dropna(subset="movie_id").drop("member_name")
+
+    def bad_lines(self) -> DataFrame:
+        """All other lines of the two members, each with a ``reason``."""
+        rating_lines, movie_lines = map(self._lines, self.members)
+        return bad_rating_lines(rating_lines).unionByName(bad_movie_lines(movie_lines))
+
+    def unreadable(self) -> DataFrame:
+        """``archive_name`` and ``reason`` of each archive that couldn't be unpacked."""
+        return self.blocks.filter(F.isnotnull("problem")).select("archive_name", F.col("problem").alias("reason"))
+
+    def _lines(self, member: str, *kept: str) -> DataFrame:
+        return block_lines(self.blocks.filter(F.col("member_name") == member), *kept)
+
+
+def quarantine(rejects: DataFrame, folder: str, on_top_of: Version | None = None, **notes) -> DataFrame:
     """Store rejected input in ``folder/quarantine``, report how much there is, and return it."""
     rejects, count = observed(rejects, n_rejected=F.count("*"))
-    version = StoredTable(rejects.sparkSession, f"{folder}/quarantine").draft(rejects).commit(**count.get)
+    draft = StoredTable(rejects.sparkSession, f"{folder}/quarantine").draft(rejects, on_top_of)
+    version = draft.commit(**count.get, **notes)
     if version.notes["n_rejected"]:
         log.warning("%d rejected inputs are listed in %s", version.notes["n_rejected"], version.table.path)
     return version.read()
 
 
-def load_rating_lines(lines: DataFrame, folder: str) -> DataFrame:
-    """Store the good lines, typed, in ``folder/ratings`` and return them; quarantine the others."""
-    quarantine(bad_rating_lines(lines), folder)
+def load_rating_lines(delivery: Delivery, folder: str) -> DataFrame:
+    """Store the good lines, typed, in ``folder/ratings`` and return them; quarantine all other input."""
+    lines, unreadable = delivery
+    quarantine(bad_rating_lines(lines).unionByName(unreadable, allowMissingColumns=True), folder)
     return StoredTable(lines.sparkSession, f"{folder}/ratings").publish(parse_ratings(lines))
 
 
 def extract_lines(archives: DataFrame, folder: str, members: Members = EXPORT_MEMBERS) -> DataFrame:
     """The numbered lines of the archives' members; unreadable archives are quarantined."""
-    blocks = _stored_blocks(archives, members)
-    quarantine(unreadable_archives(blocks), folder)
-    return block_lines(blocks)
+    unpacked = Unpacked.of(archives, members)
+    quarantine(unpacked.unreadable(), folder)
+    return block_lines(unpacked.blocks)
 
 
 def load_exports(archives: DataFrame, folder: str, members: Members = EXPORT_MEMBERS) -> Load:
@@ -63,15 +108,11 @@ def load_exports(archives: DataFrame, folder: str, members: Members = EXPORT_MEM
     All archives make up one catalogue, in which the greatest archive name and then the last line
     wins. A second run replaces the table, so it adds no rows.
     """
-    blocks = _stored_blocks(archives, members)
-    rating_lines, movie_lines = (block_lines(blocks.filter(F.col("member_name") == name)) for name in members)
-    bad_lines = bad_rating_lines(rating_lines).unionByName(bad_movie_lines(movie_lines))
-    quarantine(bad_lines.unionByName(unreadable_archives(blocks), allowMissingColumns=True), folder)
-
-    listings = parse_movies(movie_lines).dropna(subset="movie_id")
-    movies = latest_per_key(listings.drop("member_name"), ["movie_id"], ["archive_name", "line_no"])
+    unpacked = Unpacked.of(archives, members)
+    quarantine(unpacked.bad_lines().unionByName(unpacked.unreadable(), allowMissingColumns=True), folder)
+    movies = latest_per_key(unpacked.listings(), ["movie_id"], LISTING_ORDER)
     catalogue = Lookup.store(movies.select("movie_id", "title", "genres"), "movie_id")
-    ratings = enrich(parse_ratings(rating_lines).select("archive_name", *RATING_COLUMNS), catalogue)
+    ratings = enrich(unpacked.ratings().select("archive_name", *RATING_COLUMNS), catalogue)
     return Load(StoredTable(archives.sparkSession, f"{folder}/ratings").publish(ratings), catalogue)
 
 
@@ -82,7 +123,7 @@ def inspect_exports(archives: DataFrame, members: Members = EXPORT_MEMBERS) -> D
         return F.when(F.count("problem") == 0, F.sum(F.when(F.col("member_name") == member, F.col("n_lines"))))
 
     per_archive = checkpoint(
-        unpack(archives, list(members), audit=True)
+        unpack(archives, list(members), with_text=False, with_checksum=True)
         .groupBy("archive_name")
         .agg(
             F.max("checksum").alias("checksum"),
@@ -106,15 +147,3 @@ def inspect_exports(archives: DataFrame, members: Members = EXPORT_MEMBERS) -> D
         "n_movie_lines",
         F.nullif(F.col("original"), F.col("archive_name")).alias("copy_of"),
     )
-
-
-def _stored_blocks(archives: DataFrame, members: Members) -> DataFrame:
-    """Unpack once, into a table that any number of tasks can parse. Of a damaged archive, only the summary counts."""
-    broke_off = F.isnotnull("problem") & (F.col("n_blocks") > 0)
-    blocks, damage = observed(unpack(archives, list(members)), n_broken_off=F.count_if(broke_off))
-    blocks = materialize(blocks, "blocks")
-    if not damage.get["n_broken_off"]:
-        return blocks
-    damaged = Lookup.store(blocks.filter(broke_off).select("archive_name").distinct(), "archive_name")
-    marked = damaged.attach(blocks, F.lit(True).alias("damaged"))
-    return marked.filter(F.isnull("damaged") | F.isnull("member_name")).drop("damaged")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelfit.session import ship_with_tasks
-from reelfit.sources.folders import Opener, line_blocks, list_files
+from reelfit.sources.folders import LEFTOVER, LEFTOVER_NAME, Folder, Opener, line_blocks, rows_of
 
 ship_with_tasks(__name__)
 
@@ -24,6 +24,7 @@ RATINGS_MEMBER = "export/ratings.dat"
 MOVIES_MEMBER = "export/movies.dat"
 
 _BLOCKS_PER_BATCH = 256
+_SOURCE_COLUMNS = ("archive_name", "folder", "zip_bytes", "problem")
 
 _BLOCK_SCHEMA = pa.schema(
     {
@@ -54,59 +55,63 @@ _DAMAGE = (
 
 def read_zip_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file under ``folder``, for ``unpack`` to open. Its ``archive_name`` is its path relative to ``folder``."""
-    listing = list_files(spark, folder)
-    return listing.files.select(F.col("name").alias("archive_name"), "folder").repartition(listing.n_tasks)
+    return as_archives(Folder(spark, folder).to_open(F.lit(True)))
+
+
+def as_archives(to_open: DataFrame) -> DataFrame:
+    """A folder's files under the names that ``unpack`` expects. Writers' leftovers come with their ``problem``."""
+    problem = F.when(F.col("name").rlike(LEFTOVER_NAME), LEFTOVER)
+    return to_open.withColumn("problem", problem).withColumnsRenamed({"name": "archive_name", "content": "zip_bytes"})
 
 
 def unpack(
-    archives: DataFrame, members: Sequence[str] = (RATINGS_MEMBER, MOVIES_MEMBER), audit: bool = False
+    archives: DataFrame,
+    members: Sequence[str] = (RATINGS_MEMBER, MOVIES_MEMBER),
+    with_text: bool = True,
+    with_checksum: bool = False,
 ) -> DataFrame:
     """Inflate the named members into blocks of whole lines. Archives are rows with ``zip_bytes``, or listed files.
 
     Each member found gives one or more blocks: ``text`` holds ``n_lines`` lines joined by LF, from
     ``first_line_no`` on. Each archive then gives one summary row, without a ``member_name``, that
     holds the ``problem`` if it can't be read. Files are streamed and inflated once, so damage may
-    show only after some blocks have gone out; the summary's ``n_blocks`` says how many. An ``audit``
-    gives no text, and adds the archive's ``checksum`` to its summary.
+    show only after some blocks have gone out; the summary's ``n_blocks`` says how many. The
+    ``checksum`` is the SHA-256 of the archive's bytes, in each of its rows.
     """
-    source = "zip_bytes" if "zip_bytes" in archives.columns else "folder"
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         opener = Opener()
-        for row in (row for batch in batches for row in zip(*batch.columns, strict=True)):
-            name, origin = (value.as_py() for value in row)
-            if origin is None:
-                yield {"archive_name": name, "problem": "no content"}
+        for name, folder, content, problem in rows_of(batches):
+            if problem or (folder is None and content is None):
+                yield {"archive_name": name, "problem": problem or "no content"}
                 continue
-            with io.BytesIO(origin) if source == "zip_bytes" else opener.open(origin, name) as file:
-                yield from ({"archive_name": name, **record} for record in _archive_records(file, members, audit))
+            with opener.open(name, folder, content) as file:
+                checksum = hashlib.file_digest(file, "sha256").hexdigest() if with_checksum else None
+                for record in _archive_records(file, members, with_text):
+                    yield {"archive_name": name, "checksum": checksum, **record}
 
     def inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in batched(records(batches), _BLOCKS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(chunk), _BLOCK_SCHEMA)
 
-    return archives.select("archive_name", source).mapInArrow(inflate, from_arrow_schema(_BLOCK_SCHEMA))
+    sources = (name if name in archives.columns else F.expr("string(NULL)").alias(name) for name in _SOURCE_COLUMNS)
+    return archives.select(*sources).mapInArrow(inflate, from_arrow_schema(_BLOCK_SCHEMA))
 
 
-def block_lines(blocks: DataFrame) -> DataFrame:
-    """One row per line of the unpacked blocks, numbered from 1 within its member."""
+def block_lines(blocks: DataFrame, *kept: str) -> DataFrame:
+    """One row per line of the unpacked blocks, numbered from 1 within its member, with the ``kept`` columns."""
     lines = blocks.select("*", F.posexplode(F.split("text", "\n")).alias("offset", "raw_line"))
     line_no = F.col("first_line_no") + F.col("offset")
-    return lines.select("archive_name", "member_name", line_no.alias("line_no"), "raw_line")
-
-
-def unreadable_archives(blocks: DataFrame) -> DataFrame:
-    """``archive_name`` and ``reason`` of each archive that couldn't be unpacked."""
-    return blocks.filter(F.isnotnull("problem")).select("archive_name", F.col("problem").alias("reason"))
+    return lines.select("archive_name", "member_name", line_no.alias("line_no"), "raw_line", *kept)
 
 
-def _archive_records(file: BinaryIO, members: Sequence[str], audit: bool) -> Iterator[dict]:
-    summary = {"checksum": hashlib.file_digest(file, "sha256").hexdigest() if audit else None, "n_blocks": 0}
+def _archive_records(file: BinaryIO, members: Sequence[str], with_text: bool) -> Iterator[dict]:
+    summary = {"n_blocks": 0}
     try:
         with zipfile.ZipFile(file) as archive:
             for name in dict.fromkeys(archive.namelist()):
                 with archive.open(name) as member:
-                    for block in _member_blocks(member, with_text=not audit) if name in members else ():
+                    for block in _member_blocks(member, with_text) if name in members else ():
                         summary["n_blocks"] += 1
                         yield {"member_name": name, **block}
                     # Other members are read too, since a checksum is compared only at a member's end.

@@ -4,51 +4,75 @@ They are read as text and typed by the declared fields in ``functions.lines``. T
 won't do: it treats quotes specially, drops surplus fields and accepts numbers such as ``1e3``.
 """
 
+import codecs
 from collections.abc import Iterator
 from itertools import batched
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfit.functions.lines import is_rating_line, movie_fields, rating_fields, rating_line_fault
-from reelfit.sources.folders import Opener, line_blocks, list_files
-
-SPLIT_BYTES = 16 * 2**20
-
-_COMPRESSED_NAME = r"\.(gz|bz2|zst|lz4)\z"
+from reelfit.session import ship_with_tasks
+from reelfit.sources.folders import (
+    CODECS,
+    HIDDEN_NAME,
+    LEFTOVER,
+    LEFTOVER_NAME,
+    Folder,
+    Opener,
+    decompressed,
+    line_blocks,
+    rows_of,
+)
+from reelfit.sources.scratch import checkpoint
+
+ship_with_tasks(__name__)
+
+# Up to so many files are kept from Spark's reader by name. With more, tasks read all files themselves.
+MOST_EXCEPTIONS = 10_000
+
+_COMPRESSED_NAME = rf"\.({'|'.join(CODECS)})\z"
+# Endings that Hadoop takes for formats of its own, or can read only with native libraries.
+_FOREIGN_CODEC_NAME = r"(?i)\.(zst|zstd|lz4|snappy|deflate|gzip)\z"
 _BLOCKS_PER_BATCH = 64
+_FINDINGS = "file_name string, reason string"
 
 
-def read_line_files(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """``file_name``, relative to ``path``, and ``raw_line`` for each line of every file there, whatever its name.
+class Delivery(NamedTuple):
+    """``file_name`` and ``raw_line`` of all ``lines``; and ``file_name`` and ``reason`` of the ``unreadable`` files."""
 
-    Lines end in LF or CRLF, and bytes that aren't UTF-8 become U+FFFD. As in archives and tables
-    of lines, a byte order mark is a character of the first line. Tasks share a file in stretches
-    of ``split_bytes``, unless it is compressed.
-    """
-    listing = list_files(spark, path)
-    compressed = F.col("name").rlike(_COMPRESSED_NAME)
-    starts = F.sequence(F.lit(0), F.when(compressed, 0).otherwise(F.col("size") - 1), F.lit(split_bytes))
-    filled = listing.files.filter("size > 0")
-    splits = filled.select("folder", "name", compressed.alias("compressed"), F.explode(starts).alias("start"))
-
-    def blocks(opener: Opener, folder: str, name: str, compressed: bool, start: int) -> Iterator[bytes]:
-        with opener.open(folder, name, decompress=compressed) as stream:
-            if start:
-                stream.seek(start - 1)
-                stream.readline()
-            yield from line_blocks(stream) if compressed else line_blocks(stream, start + split_bytes - stream.tell())
+    lines: DataFrame
+    unreadable: DataFrame
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        opener = Opener()
-        for split in (row for batch in batches for row in batch.to_pylist()):
-            for run in batched(blocks(opener, **split), _BLOCKS_PER_BATCH):
-                texts = [block.decode(errors="replace") for block in run]
-                yield pa.record_batch({"file_name": [split["name"]] * len(run), "text": texts})
 
-    texts = splits.repartition(listing.n_tasks).mapInArrow(read, "file_name string, text string")
-    return texts.select("file_name", F.explode(F.split("text", "\n")).alias("raw_line"))
+def read_line_files(spark: SparkSession, path: str, most_exceptions: int = MOST_EXCEPTIONS) -> Delivery:
+    """Every line of every file at ``path``, but for writers' leftovers and damaged compressed files.
+
+    Lines end in LF or CRLF, and bytes that aren't UTF-8 become U+FFFD. Spark's text reader does the work.
+    Tasks first look for the few files that it would skip, alter or fail on, and read those themselves.
+    So a byte order mark stays a character of the first line, as in archives; only storage that tasks
+    can't open directly isn't searched for marks, since that would mean loading every file twice.
+    """
+    folder, name = Folder(spark, path), F.col("name")
+    is_leftover, is_odd = name.rlike(LEFTOVER_NAME), name.rlike(HIDDEN_NAME) | name.rlike(_FOREIGN_CODEC_NAME)
+    doubtful = ~is_leftover & (F.lit(folder.is_direct) | is_odd | name.rlike(_COMPRESSED_NAME))
+    findings = checkpoint(folder.to_open(doubtful).withColumn("is_odd", is_odd).mapInArrow(_inspect, _FINDINGS))
+    leftovers = folder.listing.files.filter(is_leftover & (F.col("size") > 0)).select("name", F.lit(LEFTOVER))
+    unreadable = findings.dropna().union(leftovers)
+
+    exceptions = dict(findings.limit(most_exceptions + 1).collect())
+    if len(exceptions) > most_exceptions:
+        damaged = unreadable.select(F.col("file_name").alias("name"))
+        intact = folder.to_open(~is_leftover).join(damaged, "name", "left_anti").repartition(folder.listing.n_tasks)
+        return Delivery(_read_in_tasks(intact), unreadable)
+    scanned = folder.scan(spark.read.format("text").option("lineSep", "\n"))
+    ordinary = scanned.filter(~name.isin(list(exceptions))) if exceptions else scanned
+    lines = ordinary.select(name.alias("file_name"), _without_return(F.make_valid_utf8("value")).alias("raw_line"))
+    if intact := [file_name for file_name, reason in exceptions.items() if reason is None]:
+        lines = lines.union(_read_in_tasks(folder.to_open(name.isin(intact))))
+    return Delivery(lines, unreadable)
 
 
 def parse_ratings(lines: DataFrame) -> DataFrame:
@@ -73,3 +97,39 @@ def bad_movie_lines(lines: DataFrame) -> DataFrame:
     movie_id, _, _ = movie_fields(F.col("raw_line"))
     reason = F.when(F.trim("raw_line") == "", "blank").otherwise("movie_id")
     return lines.filter(movie_id.isNull()).withColumn("reason", reason)
+
+
+def _without_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.substring(line, 1, F.length(line) - 1)).otherwise(line)
+
+
+def _inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The files that Spark's reader mustn't get, with a ``reason`` if they can't be read at all."""
+    opener = Opener()
+    for name, folder, content, is_odd in rows_of(batches):
+        reason = None
+        try:
+            with opener.open(name, folder, content) as file:
+                is_empty = not file.read(1)
+                file.seek(0)
+                stream = file if is_empty else decompressed(name, file)
+                is_odd |= stream.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8
+                while stream is not file and stream.read(2**20):
+                    pass
+        except OSError as error:
+            reason = str(error)
+        if is_odd or reason:
+            yield pa.record_batch({"file_name": [name], "reason": pa.array([reason], pa.string())})
+
+
+def _read_in_tasks(to_open: DataFrame) -> DataFrame:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opener = Opener()
+        for name, folder, content in rows_of(batches):
+            with opener.open(name, folder, content) as file:
+                for run in batched(line_blocks(decompressed(name, file)), _BLOCKS_PER_BATCH):
+                    texts = [block.decode(errors="replace") for block in run]
+                    yield pa.record_batch({"file_name": [name] * len(run), "text": texts})
+
+    texts = to_open.mapInArrow(read, "file_name string, text string")
+    return texts.select("file_name", F.explode(F.split("text", "\n")).alias("raw_line"))

@@ -1,22 +1,24 @@
-"""Every file under a folder, listed and opened by tasks.
+"""A folder of delivered files, including those that Spark's readers pass over without a word.
 
-Spark's own readers won't do for deliveries. They pass over empty files and names that start with
-``_`` or ``.`` without a word, drop a byte order mark, and fail on a binary file of over 2 GB. So
-tasks read through Arrow's file systems: shared mounts, HDFS, S3, Google Cloud Storage and Azure.
+These readers skip empty files and names that start with ``_`` or ``.``, and can't hold a binary file of
+over 2 GB. On a shared mount or HDFS, tasks list and open such files directly. Any other storage is reached
+only through Spark and Hadoop, so that the session's endpoints and credentials apply; what they can't read
+is then reported. ``spark.reelfit.directSchemes`` may name further schemes that Arrow reaches by itself.
 """
 
 import io
 import re
 from collections.abc import Iterator
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import batched
 from typing import BinaryIO, NamedTuple
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from reelfit.session import ship_with_tasks, tasks_for
 from reelfit.sources import files
@@ -25,12 +27,24 @@ from reelfit.sources.tables import small_table
 
 ship_with_tasks(__name__)
 
+DIRECT_SETTING = "spark.reelfit.directSchemes"
+
 BLOCK_BYTES = 64 * 1024
 BYTES_PER_TASK = 64 * 2**20
 
+# Arrow's codec for each ending of a compressed file's name.
+CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd", "lz4": "lz4"}
+
+# Names that Spark's readers skip, or that Hadoop can't open.
+HIDDEN_NAME = r"(\A|/)[_.]|:|\._COPYING_\z"
+# What Hadoop's and Spark's writers leave beside their output: unfinished attempts, checksums and markers.
+LEFTOVER_NAME = r"(\A|/)((_temporary|\.(spark|hive)-staging[^/]*)/|(\.[^/]+\.crc|_SUCCESS)\z)|\._COPYING_\z"
+LEFTOVER = "a writer's leftover"
+
 _OPENING_COST_BYTES = 64 * 1024
 _ENTRY_SCHEMA = "name string, size bigint"
-_ENTRIES_PER_BATCH = 10_000
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_ENTRIES_PER_BATCH = 100_000
 
 
 class StorageError(Exception):
@@ -38,62 +52,142 @@ class StorageError(Exception):
 
 
 class Listing(NamedTuple):
-    """Each file's ``folder`` as a URI, ``name`` relative to that, and ``size``; and how many tasks should read them."""
+    """The ``name`` and ``size`` of each file, and how many tasks should read them all."""
 
     files: DataFrame
     n_tasks: int
 
 
-def list_files(spark: SparkSession, path: str) -> Listing:
-    """List one file, or a folder and all folders under it. The folders of one depth are listed side by side."""
-    uri, only = re.sub("^s3[an]:", "s3:", files.uri_of(spark, path)), None
-    if not files.exists(spark, path):
-        raise FileNotFoundError(path)
-    if files.is_file(spark, path):
-        uri, only = uri.rsplit("/", 1)
-
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The entries of some folders. Those that are folders themselves have no size."""
-        system, root = fs.FileSystem.from_uri(uri)
-        for folder in (name for batch in batches for name in batch["name"].to_pylist()):
-            wanted = [f"{root}/{unquote(only)}"] if only else fs.FileSelector(f"{root}/{folder}")
-            for found in batched(system.get_file_info(wanted), _ENTRIES_PER_BATCH):
-                names = [f"{folder}/{entry.base_name}".removeprefix("/") for entry in found]
-                sizes = [None if entry.type == fs.FileType.Directory else entry.size or 0 for entry in found]
-                yield pa.record_batch({"name": names, "size": pa.array(sizes, pa.int64())})
-
-    folders, levels, n_bytes = small_table(spark, [("", None)], _ENTRY_SCHEMA), [], 0
-    while True:
-        totals = {"n_folders": F.count_if(F.isnull("size")), "n_bytes": F.sum(F.col("size") + _OPENING_COST_BYTES)}
-        level, figures = observed(folders.mapInArrow(entries, _ENTRY_SCHEMA), **totals)
-        levels.append(checkpoint(level))
-        n_bytes += figures.get["n_bytes"] or 0
-        if not (n_folders := figures.get["n_folders"]):
-            break
-        folders = levels[-1].filter(F.isnull("size")).repartition(min(n_folders, spark.sparkContext.defaultParallelism))
-    found = reduce(DataFrame.union, levels).dropna(subset="size").select(F.lit(uri).alias("folder"), "name", "size")
-    return Listing(found, tasks_for(spark, n_bytes, BYTES_PER_TASK))
+class Folder:
+    """One file, or a folder and all folders under it. A file's ``name`` is its path relative to that folder."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        if not files.exists(spark, path):
+            raise FileNotFoundError(path)
+        self.spark, self._path = spark, files.qualified(spark, path)
+        self._uri, self._only = files.uri_of(spark, path), None
+        if files.is_file(spark, path):
+            self._uri, self._only = self._uri.rsplit("/", 1)
+        self.is_direct = self._uri.partition(":")[0] in spark.conf.get(DIRECT_SETTING, "file,hdfs").split(",")
+        self._direct_uri = re.sub("^s3[an]:", "s3:", self._uri) if self.is_direct else None
+
+    @cached_property
+    def listing(self) -> Listing:
+        """Every file, whatever its name or size."""
+        parts, n_bytes = zip(*(self._list_in_tasks() if self.is_direct else self._list_in_pages()), strict=True)
+        found = reduce(DataFrame.union, parts).dropna(subset="size")
+        return Listing(found, tasks_for(self.spark, sum(n_bytes), BYTES_PER_TASK))
+
+    def scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        """What one of Spark's readers makes of the folder, with the ``name`` of each row's file."""
+        rows = reader.option("recursiveFileLookup", True).load(re.sub(r"[][{}*?\\]", r"\\\g<0>", self._path))
+        n_folders = re.sub("^[^/]*(//[^/]*)?", "", self._uri).rstrip("/").count("/")
+        encoded = F.regexp_replace("_metadata.file_path", rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{n_folders}}}/", "")
+        decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+        return rows.withColumn("name", F.when(F.col("_metadata.file_path").contains("%"), decoded).otherwise(encoded))
+
+    def to_open(self, condition: Column) -> DataFrame:
+        """The arguments of ``Opener.open`` for each file whose ``name`` meets the condition."""
+        listed = self.listing.files.filter(condition)
+        if self.is_direct:
+            return self._unloaded(listed).repartition(self.listing.n_tasks)
+        binaries = self._binaries(self.spark.read).filter(condition)
+        return self._loaded(binaries.filter(self._loads)).union(self._unloaded(listed.filter(~self._loads)))
+
+    def watch(self, reader: DataStreamReader) -> DataFrame:
+        """The same as a stream of arriving files. It lacks those that ``passed_over`` lists."""
+        binaries = self._binaries(reader)
+        return self._loaded(binaries.filter(self._loads)).union(self._unloaded(binaries.filter(~self._loads)))
+
+    def passed_over(self) -> DataFrame:
+        """``name`` and ``reason`` of the files that a stream never sees. Spark takes ``_a=b`` for a partition."""
+        is_hidden = F.col("name").rlike(r"(\A|/)(\.|_[^/=]*+(/|\z))")
+        reason = F.when(F.col("name").rlike(LEFTOVER_NAME), LEFTOVER).when(is_hidden, "hidden name")
+        return self.listing.files.select("name", reason.when(F.col("size") == 0, "empty file").alias("reason")).dropna()
+
+    @property
+    def _loads(self) -> Column:
+        """Whether Spark should load a file into a row. One that tasks can stream needn't be held whole."""
+        most = int(self.spark.conf.get("spark.sql.sources.binaryFile.maxLength"))
+        fits = F.col("size") <= (min(most, BYTES_PER_TASK) if self.is_direct else most)
+        return fits & ~F.col("name").rlike(HIDDEN_NAME) & (F.col("size") > 0)
+
+    def _binaries(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        return self.scan(reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA)).withColumnRenamed("length", "size")
+
+    def _loaded(self, binaries: DataFrame) -> DataFrame:
+        return binaries.select("name", F.lit(None).cast("string").alias("folder"), "content")
+
+    def _unloaded(self, listed: DataFrame) -> DataFrame:
+        content = F.when(F.col("size") == 0, F.lit(b"")).alias("content")
+        return listed.select("name", F.lit(self._direct_uri).cast("string").alias("folder"), content)
+
+    def _list_in_tasks(self) -> Iterator[tuple[DataFrame, int]]:
+        """The folders of one depth are listed side by side. Entries that are folders themselves have no size."""
+        uri, only = self._direct_uri, self._only
+
+        def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, root = fs.FileSystem.from_uri(uri)
+            for folder in (name for batch in batches for name in batch["name"].to_pylist()):
+                wanted = [f"{root}/{unquote(only)}"] if only else fs.FileSelector(f"{root}/{folder}")
+                for found in batched(system.get_file_info(wanted), _ENTRIES_PER_BATCH):
+                    names = [f"{folder}/{entry.base_name}".removeprefix("/") for entry in found]
+                    sizes = [None if entry.type == fs.FileType.Directory else entry.size or 0 for entry in found]
+                    yield pa.record_batch({"name": names, "size": pa.array(sizes, pa.int64())})
+
+        folders = small_table(self.spark, [("", None)], _ENTRY_SCHEMA)
+        n_cores = self.spark.sparkContext.defaultParallelism
+        while True:
+            totals = {"n_folders": F.count_if(F.isnull("size")), "n_bytes": F.sum(F.col("size") + _OPENING_COST_BYTES)}
+            level, figures = observed(folders.mapInArrow(entries, _ENTRY_SCHEMA), **totals)
+            level = checkpoint(level)
+            yield level, figures.get["n_bytes"] or 0
+            if not (n_folders := figures.get["n_folders"]):
+                return
+            folders = level.filter(F.isnull("size")).repartition(min(n_folders, n_cores))
+
+    def _list_in_pages(self) -> Iterator[tuple[DataFrame, int]]:
+        yield small_table(self.spark, [], _ENTRY_SCHEMA), 0
+        for page in batched(files.walk(self.spark, self._path), _ENTRIES_PER_BATCH):
+            n_bytes = sum(size + _OPENING_COST_BYTES for _, size in page)
+            yield checkpoint(small_table(self.spark, page, _ENTRY_SCHEMA)), n_bytes
 
 
 class Opener:
-    """Opens listed files inside a task, connecting to each file system once."""
+    """Opens files inside a task, connecting to each file system once."""
 
     def __init__(self):
         self._systems: dict[str, tuple[fs.FileSystem, str]] = {}
 
-    def open(self, folder: str, name: str, decompress: bool = False) -> BinaryIO:
-        """A seekable stream of the file's bytes; or of its content, by the codec that its name's ending calls for."""
+    def open(self, name: str, folder: str | None, content: bytes | None) -> BinaryIO:
+        """A seekable stream of the ``content`` that Spark loaded, or else of the file in ``folder``."""
+        if content is not None:
+            return io.BytesIO(content)
+        if folder is None:
+            raise OSError("no content that Spark can load")
         if folder not in self._systems:
             self._systems[folder] = fs.FileSystem.from_uri(folder)
         system, root = self._systems[folder]
-        opening = system.open_input_stream if decompress else system.open_input_file
-        return io.BufferedReader(_Stored(opening(f"{root}/{name}")), 16 * BLOCK_BYTES)
+        try:
+            return io.BufferedReader(_Stored(system.open_input_file(f"{root}/{name}")), BLOCK_BYTES)
+        except OSError as error:
+            raise StorageError(str(error)) from error
+
+
+def decompressed(name: str, stream: BinaryIO) -> BinaryIO:
+    """A file's content, by the codec that its name's ending calls for. Reading damaged content raises ``OSError``."""
+    codec = CODECS.get(name.rpartition(".")[2]) if "." in name else None
+    return io.BufferedReader(pa.CompressedInputStream(stream, codec), 16 * BLOCK_BYTES) if codec else stream
+
+
+def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """Rows one at a time, so that only one file's content is a Python object."""
+    return ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns, strict=True))
 
 
-def line_blocks(stream: BinaryIO, n_bytes: float = float("inf")) -> Iterator[bytes]:
-    """The lines that start within the next ``n_bytes``, joined by LF into blocks. Lines end in LF or CRLF."""
-    while n_bytes > 0 and (block := stream.read(min(BLOCK_BYTES, n_bytes) - 1) + stream.readline()):
-        n_bytes -= len(block)
+def line_blocks(stream: BinaryIO) -> Iterator[bytes]:
+    """Whole lines, joined by LF into blocks. Lines end in LF or CRLF."""
+    while block := stream.read(BLOCK_BYTES - 1) + stream.readline():
         yield block.replace(b"\r\n", b"\n").removesuffix(b"\n")
 
 

@@ -11,6 +11,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import SparkSession
 
 _RATING = {"user_id": pa.int64(), "movie_id": pa.int64(), "rating": pa.float64(), "ts": pa.int64()}
 
@@ -102,6 +103,22 @@ def write_tables(folder: Path, **tables: Sequence[Sequence]) -> str:
     return str(folder)
 
 
+def folder_with(folder: Path, contents: dict[str, bytes]) -> str:
+    """Write files into ``folder``, and return it."""
+    folder.mkdir(exist_ok=True)
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
+def mounted(spark: SparkSession, folder: Path) -> tuple[SparkSession, str]:
+    """A new session, and a path to ``folder`` that means something only with that session's Hadoop settings."""
+    session, table = spark.newSession(), f"store{uuid.uuid4().hex}"
+    session.conf.set(f"fs.viewfs.mounttable.{table}.link./mount", folder.as_uri())
+    return session, f"viewfs://{table}/mount"
+
+
 def zip_of(members: dict[str, bytes | str], compression: int = zipfile.ZIP_DEFLATED) -> bytes:
     """The bytes of a zip file."""
     buffer = io.BytesIO()

@@ -1,10 +1,13 @@
 """Reading text files and zip archives. All files here, and the damage done to them, are made up for the tests."""
 
+import bz2
 import gzip
 import random
+import re
 import zipfile
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +18,8 @@ from reelfit.sources.delimited import bad_rating_lines, parse_movies, read_line_
 from reelfit.sources.folders import BLOCK_BYTES
 from reelfit.sources.store import StoredTable
 from reelfit.sources.tables import small_table
-from tests.samples import RATING_LINES, write_tables, zip_of
+from tests.plans import plan_of
+from tests.samples import RATING_LINES, folder_with, mounted, write_tables, zip_of
 
 pytestmark = pytest.mark.concurrent
 
@@ -40,14 +44,13 @@ ARCHIVES = {
 }
 UNREADABLE = {"cut off.zip", "empty file.zip", "flipped byte.zip", "web page.zip"}
 AWKWARD_NAMES = ("_a.zip", ".b.zip", "jan/e.zip", "feb/e.zip", "_in/year=1/.x/f", "g[1]*%20:?#é", "n" * 200)
-
-
-def folder_with(folder, contents):
-    folder.mkdir()
-    for name, content in contents.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(content)
-    return str(folder)
+LINE = b"1::2::3::4\n"
+SPOILT = {
+    "cut off.gz": gzip.compress(random.Random(1).randbytes(300_000).hex("\n", 10).encode())[:-500],
+    "no archive.bz2": LINE,
+    "_temporary/0/a": LINE,
+    "d/a._COPYING_": LINE,
+}
 
 
 def rows_of(frame):
@@ -81,7 +84,7 @@ def test_catalogue_lines_keep_quotes_and_further_delimiters(spark):
 def test_text_files_end_lines_only_at_line_feeds(spark, tmp_path):
     folder = folder_with(tmp_path / "in", {"a b+c%.dat": b"one\r\n\ntwo\rthree\nlast"})
     lines = ["one", "", "two\rthree", "last"]
-    assert rows_of(read_line_files(spark, folder)) == Counter(("a b+c%.dat", line) for line in lines)
+    assert rows_of(read_line_files(spark, folder).lines) == Counter(("a b+c%.dat", line) for line in lines)
 
 
 def test_every_line_of_a_rating_file_is_loaded_or_quarantined(spark, tmp_path):
@@ -146,14 +149,51 @@ def test_every_text_file_is_read_whatever_its_name(spark, tmp_path):
     contents = dict.fromkeys(AWKWARD_NAMES, b"1::2::3::4") | {"packed.gz": gzip.compress(b"1::2::3::4\n")}
     folder = folder_with(tmp_path / "in", contents | {"empty": b""})
     assert sorted(row.file_name for row in ingest.read_ratings(spark, folder).collect()) == sorted(contents)
-    assert read_line_files(spark, f"{folder}/_a.zip").collect() == [("_a.zip", "1::2::3::4")]
+    assert read_line_files(spark, f"{folder}/_a.zip").lines.collect() == [("_a.zip", "1::2::3::4")]
 
 
 @pytest.mark.parametrize("split_bytes", [1, 7, 64])
 def test_tasks_share_a_text_file_without_losing_or_doubling_a_line(spark, tmp_path, split_bytes):
     lines = ["\u00e9" * (number % 11) for number in range(60)]
     folder = folder_with(tmp_path / "in", {"a": "\r\n".join(lines).encode()})
-    assert rows_of(read_line_files(spark, folder, split_bytes)) == Counter(("a", line) for line in lines)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    assert rows_of(read_line_files(session, folder).lines) == Counter(("a", line) for line in lines)
+
+
+def test_ordinary_files_go_through_sparks_text_scan_alone(spark, tmp_path):
+    contents = {"a": LINE, "x=1/g[1]*%20 +?#\u00e9": LINE, "b.gz": gzip.compress(LINE), "c.bz2": bz2.compress(LINE)}
+    folder = folder_with(tmp_path / "in [a]%", contents)
+    lines = read_line_files(spark, folder).lines
+    assert "FileScan text" in plan_of(lines) and not re.search("Arrow|Python|Exchange", plan_of(lines))
+    assert sorted(lines.collect()) == [(name, "1::2::3::4") for name in sorted(contents)]
+    assert read_line_files(spark, f"{folder}/b.gz").lines.collect() == [("b.gz", "1::2::3::4")]
+
+
+@pytest.mark.parametrize("most_exceptions", [100, 1])
+def test_damaged_files_and_leftovers_are_reported_and_give_no_line(spark, tmp_path, most_exceptions):
+    intact = {"a": LINE, "_b": LINE, "c.zst": pa.compress(LINE, "zstd", asbytes=True)}
+    folder = folder_with(tmp_path / "in", intact | SPOILT | {"_SUCCESS": b"", "empty.gz": b"", "_empty.gz": b""})
+    lines, unreadable = read_line_files(spark, folder, most_exceptions)
+    assert sorted(lines.collect()) == [(name, "1::2::3::4") for name in sorted(intact)]
+    assert sorted(row.file_name for row in unreadable.collect()) == sorted(SPOILT)
+
+
+def test_a_leftover_copy_of_an_archive_is_not_loaded(spark, tmp_path):
+    folder = folder_with(tmp_path / "in", {"a.zip": STORED, "_temporary/0/a.zip": STORED})
+    loaded = ingest.load_archives(spark, folder, str(tmp_path / "out"))
+    assert [row.archive_name for row in loaded.collect()] == ["a.zip"]
+    assert StoredTable(spark, str(tmp_path / "out/quarantine")).read().first().archive_name == "_temporary/0/a.zip"
+
+
+@pytest.mark.parametrize("job", [ingest.read_ratings, ingest.load_archives])
+def test_storage_that_only_the_sessions_settings_reach(spark, tmp_path, job):
+    content = LINE if job is ingest.read_ratings else STORED
+    folder_with(tmp_path / "in", {"a": content, "b/\u00e9 %+": content, "_hidden": content} | SPOILT)
+    session, root = mounted(spark, tmp_path)
+    assert sorted(row[0] for row in job(session, f"{root}/in", f"{root}/out").collect()) == ["a", "b/\u00e9 %+"]
+    quarantined = StoredTable(session, f"{root}/out/quarantine").read()
+    assert sorted(row[0] for row in quarantined.collect()) == sorted(["_hidden", *SPOILT])
 
 
 def test_all_readers_reject_a_line_with_a_byte_order_mark(spark, tmp_path):
