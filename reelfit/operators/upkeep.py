@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelfit.functions.ratings import RATING_COLUMNS, is_finite
 from reelfit.operators.features import CALENDAR_KEYS, usable, with_keys
 from reelfit.operators.loading import quarantine
+from reelfit.operators.lookup import Lookup
 from reelfit.operators.ordering import latest_per_key
 from reelfit.operators.upserts import UpsertTable
 from reelfit.session import tasks_for
@@ -65,9 +66,21 @@ class CurrentRatings:
         """Merge feed events, in any order and any number of times."""
         self.pairs.merge(self.changes(events))
 
-    def read(self) -> DataFrame:
-        """The ratings that stand. ``event_id`` is null for those from the log."""
-        return self.pairs.read().dropna(subset="rating")
+    def read(self, among: Lookup | None = None) -> DataFrame:
+        """The ratings that stand, of all users or of some. ``event_id`` is null for those from the log."""
+        return self.pairs.read(among).dropna(subset="rating")
+
+    def movie_changes(self, arrivals: Lookup) -> DataFrame:
+        """What merging one row per pair would add to a movie's ``n_ratings`` and ``rating_sum``, pair by pair."""
+        entry = F.struct(*self.ORDER)
+        stored = self.pairs.read(among=arrivals) if self.pairs.table.current() else arrivals.frame.limit(0)
+        new, old = arrivals.frame.select(*self.KEYS, entry.alias("new")), stored.select(*self.KEYS, entry.alias("old"))
+        winners = new.join(old, list(self.KEYS), "left").filter("old IS NULL OR new > old")
+        return winners.selectExpr(
+            "movie_id",
+            "bigint(new.rating IS NOT NULL) - bigint(old.rating IS NOT NULL) AS n_ratings",
+            "coalesce(new.rating, 0) - coalesce(old.rating, 0) AS rating_sum",
+        )
 
 
 @dataclass(frozen=True)

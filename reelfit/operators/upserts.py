@@ -3,13 +3,17 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelfit.operators.lookup import Lookup
 from reelfit.operators.ordering import latest_per_key
 from reelfit.sources.scratch import observed
 from reelfit.sources.store import StoredTable, Version
 
+# Up to so many values of the first key are looked up one by one. More would touch most pages anyway.
+_MOST_SOUGHT = 128
+
 
 @dataclass(frozen=True)
 class UpsertTable:
@@ -35,9 +39,14 @@ class UpsertTable:
             older = replace(version, parts=version.parts[:first]).noting(sizes=sizes[:first])
             self._add_part(replace(version, parts=version.parts[first:]).read(), older)
 
-    def read(self) -> DataFrame:
-        """The winning row of every key. The first, large part is scanned once and joined with the reduced others."""
+    def read(self, among: Lookup | None = None) -> DataFrame:
+        """The winning row of every key. The first, large part is scanned once and joined with the reduced others.
+
+        ``among`` is a table on the first key or keys. Only the rows that it matches are then settled.
+        """
         version = self.table.require()
+        if among:
+            return self.latest(among.matching(version.read().filter(_may_match(among))))
         base = replace(version, parts=version.parts[:1]).read()
         if len(version.parts) == 1:
             return base
@@ -53,7 +62,22 @@ class UpsertTable:
 
     def _add_part(self, rows: DataFrame, before: Version | None) -> Version:
         """The notes keep each part's number of rows. An empty part counts as one row, since it too must be opened."""
-        winners, count = observed(self.latest(rows), n_rows=F.count("*"))
+        winners, count = observed(self.latest(rows).sortWithinPartitions(*self.keys), n_rows=F.count("*"))
         written = self.table.draft(winners, on_top_of=before)
         earlier = before.notes.get("sizes", [1] * len(before.parts)) if before else []
         return written.commit(sizes=[*earlier, max(count.get["n_rows"], 1)])
+
+
+def _may_match(among: Lookup) -> Column:
+    """A filter for Parquet. Parts are sorted by key, so for a few values it skips all pages but theirs."""
+    key = F.col(among.keys[0])
+    sought = among.frame.select(key).distinct().limit(_MOST_SOUGHT + 1).collect()
+    if len(sought) > _MOST_SOUGHT:
+        return F.lit(True)
+    # Of a longer list in ``isin``, Parquet would use only the least and the greatest value.
+    return _any([key == value for (value,) in sought] or [F.lit(False)])
+
+
+def _any(conditions: Sequence[Column]) -> Column:
+    half = len(conditions) // 2
+    return _any(conditions[:half]) | _any(conditions[half:]) if half else conditions[0]

@@ -1,17 +1,15 @@
 """Tables that follow the live feed, whose events may come late, out of order or more than once."""
 
-import math
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reelfit.functions.calendar import utc_date, utc_datetime
 from reelfit.functions.ratings import is_finite
+from reelfit.operators.lookup import Lookup
 from reelfit.operators.upkeep import RATE, RETRACT, CurrentRatings, effects_from_totals, is_kind
-from reelfit.streaming.runtime import LiveTable, Sink, once_each, thin_out
+from reelfit.sources.store import StoredTable
+from reelfit.sources.tables import small_table
+from reelfit.streaming.runtime import LiveTable, Sink, once_each
 
 LATE_AFTER_HOURS = 24
 
@@ -38,26 +36,24 @@ def track_daily_volume(events: DataFrame, sink: Sink) -> LiveTable:
 def track_movie_effects(events: DataFrame, penalty: float, sink: Sink) -> LiveTable:
     """Keep movie effects over the ratings that stand, taking out those that are changed or withdrawn.
 
-    Each pair's winning event is kept in keyed state, so a batch touches only its own pairs and
-    hands on by how much they change their movies' totals.
+    Each pair's winning event is stored. A batch looks up only its own pairs there, adds by how much they
+    change their movies' totals, and then merges them. In that order, a batch that is run again after a
+    stop either finds the winners as they were, or finds its number on the totals.
     """
-    totals = sink.accumulate(_changes_to_totals(CurrentRatings.changes(events)), "movie_totals", "movie_id")
-    return totals.shown_as(lambda rows: effects_from_totals(rows, penalty))
-
-
-def _changes_to_totals(changes: DataFrame) -> DataFrame:
-    def settle(pair: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """An entry is a time, an event id and a rating, which is NaN for a retraction."""
-        before = state.get if state.exists else (-math.inf, 0, math.nan)
-        columns = ([batch[name].tolist() for name in ("ts", "event_id", "rating")] for batch in batches)
-        arrivals = (entry for own in columns for entry in zip(*own, strict=True))
-        winner = max(arrivals)
-        if winner[:2] > before[:2]:
-            state.update(winner)
-            gained, lost = ([] if math.isnan(rating) else [rating] for *_, rating in (winner, before))
-            change = {"n_ratings": [len(gained) - len(lost)], "rating_sum": [math.fsum(gained) - math.fsum(lost)]}
-            yield pd.DataFrame({"movie_id": [pair[1]], **change})
-
-    pairs = thin_out(changes, CurrentRatings.KEYS, CurrentRatings.ORDER).groupBy(*CurrentRatings.KEYS)
-    schemas = "movie_id bigint, n_ratings bigint, rating_sum double", "ts bigint, event_id bigint, rating double"
-    return pairs.applyInPandasWithState(settle, *schemas, "append", GroupStateTimeout.NoTimeout)
+    spark = events.sparkSession
+    current, totals = CurrentRatings(spark, sink.path("current_ratings")), StoredTable(spark, sink.path("movie_totals"))
+
+    def stored_totals() -> DataFrame:
+        schema = "movie_id bigint, n_ratings bigint, rating_sum double"
+        return totals.read() if totals.current() else small_table(spark, [], schema)
+
+    def settle(changes: DataFrame, batch: int) -> None:
+        arrivals = Lookup.store(current.pairs.latest(changes), *current.KEYS)
+        if (before := totals.current()) is None or before.notes["batch"] != batch:
+            movies = current.movie_changes(arrivals).unionByName(stored_totals()).groupBy("movie_id")
+            sums = (F.sum(name).alias(name) for name in ("n_ratings", "rating_sum"))
+            totals.draft(movies.agg(*sums)).commit(batch=batch)
+        current.pairs.merge(arrivals.frame)
+
+    query = sink.follow(CurrentRatings.changes(events), settle)
+    return LiveTable(query, lambda: effects_from_totals(stored_totals(), penalty))

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from reelfit.operators.upserts import UpsertTable
 from reelfit.session import apply_defaults, local_defaults
@@ -28,6 +28,8 @@ STATE_DEFAULTS = {
 
 # What a sink makes of one batch. This runs as a batch job, so it can measure the batch and spread its hot keys.
 Step = Callable[[DataFrame], DataFrame]
+# What stores a batch, given its number.
+Write = Callable[[DataFrame, int], object]
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -36,28 +38,31 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, so write the file's name as a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return file_source(spark, files_per_batch).schema(SCHEMAS[name]).parquet(path)
 
 
-def thin_out(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
-    """Of rows that lie close together and share their non-null ``keys``, keep only the last in ``order``.
+def file_source(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
+    """A reader of arriving files. By default, Spark would ignore one that is dated a week before the latest."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="365000d")
+
+
+def thin_out(rows: DataFrame, key: str) -> DataFrame:
+    """Of rows that lie close together and share their non-null ``key``, keep only one.
 
     On a stream, Spark shuffles every row to the task that owns its key's state, without reducing
     them first. After this step, a storm on one key can't swamp that task.
     """
 
-    def last_per_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def one_per_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ordered = batch.sort_by([(column, "ascending") for column in (*keys, *order)])
-            key_changes = np.any([np.diff(ordered[key]) != 0 for key in keys], axis=0)
-            yield ordered.filter(np.append(key_changes, True))
+            yield batch.take(np.unique(batch[key], return_index=True)[1])
 
-    return rows.mapInArrow(last_per_key, rows.schema)
+    return rows.mapInArrow(one_per_key, rows.schema)
 
 
 def once_each(events: DataFrame) -> DataFrame:
     """Let each ``event_id`` through once. There is no watermark, because a copy may come any time later."""
-    return thin_out(events, ["event_id"]).dropDuplicates(["event_id"])
+    return thin_out(events, "event_id").dropDuplicates(["event_id"])
 
 
 @dataclass(frozen=True)
@@ -118,22 +123,24 @@ class Sink:
         table = StoredTable(summary.sparkSession, self.path(name))
         return self._start(summary, "complete", lambda rows, _: table.draft(rows).commit(), table, table.read)
 
+    def follow(self, stream: DataFrame, write: Write, mode: str = "append") -> StreamingQuery:
+        """Call ``write`` with every batch and its number. After a stop it may get the last batch again."""
+        writer = stream.writeStream.outputMode(mode).foreachBatch(write)
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        with _state_defaults(stream.sparkSession):
+            return writer.option("checkpointLocation", self.path("progress")).trigger(**trigger).start()
+
     def _start(
         self,
         stream: DataFrame,
         mode: str,
-        write: Callable[[DataFrame, int], object],
+        write: Write,
         table: StoredTable,
         read: Callable[[], DataFrame],
         step: Step = lambda batch: batch,
     ) -> LiveTable:
-        """Call ``write`` with every batch and its number. After a stop it may get the last batch again."""
-        spark, writer = stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(write)
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _state_defaults(spark):
-            query = writer.option("checkpointLocation", self.path("progress")).trigger(**trigger).start()
-        no_rows = small_table(spark, [], stream.schema.toDDL())
-        return LiveTable(query, lambda: read() if table.current() else step(no_rows))
+        no_rows = small_table(stream.sparkSession, [], stream.schema.toDDL())
+        return LiveTable(self.follow(stream, write, mode), lambda: read() if table.current() else step(no_rows))
 
 
 def _once_per_batch(

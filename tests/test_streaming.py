@@ -1,9 +1,11 @@
 """Streaming jobs give their batch result however the input is cut up, and whenever they are stopped."""
 
+import json
 import shutil
 
 import pytest
 
+from reelfit.operators.upkeep import CurrentRatings
 from reelfit.plans import live, live_sql
 from reelfit.streaming.feed import track_daily_volume, track_movie_effects
 from reelfit.streaming.runtime import STATE_DEFAULTS, Sink, read_stream
@@ -119,6 +121,8 @@ def test_a_batch_of_movie_effects_touches_only_its_own_pairs(spark, tmp_path):
     events = read_stream(spark, data_dir, "rating_feed", files_per_batch=1)
     table = track_movie_effects(events, 1.7, Sink(str(tmp_path / "out")))
     assert_same_rows(table.finish().toArrow(), run_sql(live_sql.STREAM_MOVIE_EFFECTS_SQL, data_dir))
-    states = [progress.stateOperators[0] for progress in table.query.recentProgress]
-    assert (len(states), states[-1].numRowsTotal, max(state.numRowsUpdated for state in states)) == (40, 361, 10)
-    assert sorted(path.name for path in (tmp_path / "out").iterdir()) == ["movie_totals", "progress"]
+    winners = CurrentRatings(spark, str(tmp_path / "out/current_ratings"))
+    manifests = (tmp_path / "out/current_ratings").glob("*/_manifest.json")
+    written = sorted(json.loads(manifest.read_text())["notes"]["sizes"][-1] for manifest in manifests)
+    assert (len(table.query.recentProgress), winners.read().count(), written[:40]) == (40, 361, [10] * 40)
+    assert sum(written) <= 2 * 400

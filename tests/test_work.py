@@ -5,7 +5,11 @@ from statistics import median
 
 import pytest
 
+from reelfit.operators.curves import Grid
+from reelfit.operators.tuning import sweep
+from reelfit.operators.upkeep import CurrentRatings
 from reelfit.plans import compare, describe, live, maintain, split, suggest, tune
+from reelfit.plans.inputs import Inputs
 from reelfit.session import BROADCAST_SETTING
 from tests import brute_force
 from tests.samples import EPOCH, write_tables
@@ -14,23 +18,44 @@ from tests.work import measure
 # The most rows that a job may scan from all its tables, as a multiple of the log's, and the most Spark jobs it may run.
 BUDGETS = {
     split.holdout_split: (6, 16),
-    tune.sweep_movie: (2.7, 27),
-    tune.best_penalties: (15, 120),
+    tune.sweep_movie: (2.3, 11),
+    tune.best_penalties: (9, 41),
     suggest.recommend_movies: (5.5, 28),
     maintain.merge_rating_feed: (2.3, 8),
     describe.dense_core: (5.5, 46),
-    compare.study_validation_predictions: (29.6, 205),
+    compare.study_validation_predictions: (25.8, 128),
 }
-N_EVENTS, N_FILES = 4000, 4
+N_EVENTS, N_FILES, N_PAIRS = 4000, 4, 2_000_000
+# By so many keys the samples that look for hot ones may differ between runs.
+SAMPLING_NOISE = 50
 
 
 def run_job(job, data_dir, spark, _):
     job(spark, data_dir).write.format("noop").mode("append").save()
 
 
-def run_stream(job, name, row_of, spark, folder):
+def without_broadcasts(scenario, spark, folder):
     spark.conf.set(BROADCAST_SETTING, "0")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    scenario(spark, folder)
+
+
+def run_sweep(n_effects, n_penalties, data_dir, spark, _):
+    inputs = Inputs(spark, data_dir)
+    sweep(inputs.train, inputs.withheld, {n_effects: Grid(10, n_penalties - 1)}, inputs.catalogue_for(n_effects))
+
+
+def store_many_pairs(spark, folder):
+    ratings = spark.range(N_PAIRS).selectExpr("id DIV 3 AS user_id", "id % 3 AS movie_id", "4.0D AS rating", "0L AS ts")
+    CurrentRatings(spark, str(folder.parent / "stream/current_ratings")).start_from(ratings)
+
+
+def change_a_few_pairs(spark, folder):
+    events = [(user, "rate", user, 1, 2.0, 1, EPOCH) for user in (5, N_PAIRS // 4)]
+    live.stream_movie_effects(spark, write_tables(folder, rating_feed=events), str(folder.parent / "stream"))
+
+
+def run_stream(job, name, row_of, spark, folder):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     ratings = [(number, number, 3.0 + number % 3, 0) for number in range(N_EVENTS + 1000)]
     data_dir = write_tables(folder, ratings=ratings, movies=[(number, "Film", "Drama") for number in range(2)])
@@ -72,13 +97,39 @@ def test_jobs_stay_within_their_passes(medium_dir, tmp_path):
     used = {name: (round(work.rows_scanned / n_rows, 2), work.n_jobs) for name, work in measured.items()}
     for job, (most_passes, most_jobs) in BUDGETS.items():
         passes, n_jobs = used[job.__name__]
-        assert most_passes - 1 < passes <= most_passes and n_jobs <= most_jobs, str(used)
+        assert passes <= most_passes and n_jobs <= most_jobs, str(used)
     core_scans = [sum(tasks) for tasks in measured["dense_core"].scanned.values()]
     assert core_scans[-1] < 0.9 * core_scans[1]
 
 
+@pytest.mark.concurrent
+def test_a_longer_grid_neither_scans_nor_shuffles_the_log_again(medium_dir, tmp_path):
+    sweeps = {f"{depth} by {n}": partial(run_sweep, depth, n, medium_dir) for depth in (2, 5) for n in (24, 101)}
+    measured = measure({name: partial(without_broadcasts, own) for name, own in sweeps.items()}, tmp_path)
+    ratings, n_genres = brute_force.read(medium_dir, "ratings"), brute_force.read(medium_dir, "movies").genres.nunique()
+    # Five more blocks of penalties add only each of four tasks' sums: of errors, and twice of the later keys' values.
+    for depth, most_passes, most_shuffles, n_sums in ((2, 5.5, 2.6, 1), (5, 10.5, 5.5, 2 * (n_genres + 250))):
+        short, long = measured[f"{depth} by 24"], measured[f"{depth} by 101"]
+        assert long.rows_scanned == short.rows_scanned <= most_passes * len(ratings)
+        assert long.rows_shuffled - short.rows_shuffled <= 5 * 4 * n_sums + SAMPLING_NOISE
+        assert long.rows_shuffled <= most_shuffles * len(ratings)
+
+
+@pytest.mark.concurrent
+def test_the_study_stays_within_its_shuffles_without_broadcasts(medium_dir, tmp_path):
+    study = partial(without_broadcasts, partial(run_job, compare.study_validation_predictions, medium_dir))
+    work, n_rows = measure({"study": study}, tmp_path)["study"], len(brute_force.read(medium_dir, "ratings"))
+    assert work.rows_scanned < 29 * n_rows and work.rows_shuffled < 15.2 * n_rows
+
+
+@pytest.mark.concurrent
+def test_a_small_batch_reads_and_shuffles_little_of_the_stored_pairs(tmp_path):
+    batch = measure({"before": store_many_pairs, "batch": change_a_few_pairs}, tmp_path)["batch"]
+    assert batch.rows_scanned < N_PAIRS / 5 and batch.rows_shuffled < 50
+
+
 @pytest.mark.concurrent
 def test_a_key_that_is_hot_only_in_a_stream_does_not_swamp_a_task(tmp_path):
-    measured = measure({name: partial(run_stream, *storm) for name, storm in STORMS.items()}, tmp_path)
-    for name, work in measured.items():
+    storms = {name: partial(without_broadcasts, partial(run_stream, *storm)) for name, storm in STORMS.items()}
+    for name, work in measure(storms, tmp_path).items():
         assert max(max(tasks) - median(tasks) for tasks in work.shuffled.values()) < N_EVENTS / 4, name

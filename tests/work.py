@@ -28,6 +28,11 @@ class Work:
         """All rows read from Parquet files."""
         return sum(map(sum, self.scanned.values()))
 
+    @property
+    def rows_shuffled(self) -> int:
+        """All rows read from shuffles."""
+        return sum(map(sum, self.shuffled.values()))
+
 
 def measure(scenarios: Mapping[str, Scenario], folder: Path) -> dict[str, Work]:
     """Run the scenarios one after the other, each with a new folder."""
