@@ -7,14 +7,17 @@ A job that uses a model fits it on its first run, and keeps that one from then o
 from pyspark.sql import DataFrame, SparkSession
 
 from reelfit.operators.effects import DEFAULT_PENALTY, EffectModel
+from reelfit.operators.exports import StoredExports
 from reelfit.operators.features import as_catalogue
+from reelfit.operators.loading import EXPORT_MEMBERS, Members
 from reelfit.operators.model_store import load_model, save_model
 from reelfit.operators.recommend import Suggester
 from reelfit.plans.inputs import Inputs, output_folder
+from reelfit.sources.folders import Folder
 from reelfit.sources.store import StoredTable
 from reelfit.sources.tables import read_table
 from reelfit.streaming import feed, scoring
-from reelfit.streaming.ingest import ingest_lines
+from reelfit.streaming.ingest import ingest_archives, ingest_lines
 from reelfit.streaming.runtime import Sink, read_stream
 
 
@@ -24,6 +27,20 @@ def stream_ingest_ratings(spark: SparkSession, data_dir: str, output_dir: str |
     return ingest_lines(lines, catalogue, _sink(spark, output_dir)).finish()
 
 
+def stream_load_archives(
+    spark: SparkSession, zip_dir: str, output_dir: str | None = None, members: Members = EXPORT_MEMBERS
+) -> DataFrame:
+    """Keep stored ratings and a catalogue in step with a folder of zip files, loading each distinct export once.
+
+    Bad lines and unreadable archives are quarantined, and so are empty and hidden files, which a stream never sees.
+    """
+    folder, sink = Folder(spark, zip_dir), _sink(spark, output_dir)
+    exports = StoredExports(spark, sink.folder, members)
+    loaded = ingest_archives(folder, exports, sink).finish()
+    exports.report(folder.passed_over())
+    return loaded
+
+
 def stream_current_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each user's current rating per movie from the feed, with its corrections, retractions and late events."""
     return feed.track_current_ratings(_events(spark, data_dir), _sink(spark, output_dir)).finish()

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelfit.operators import recommend, recommend_quality
-from reelfit.operators.effects import DEFAULT_PENALTY
+from reelfit.operators.effects import DEFAULT_PENALTY, EffectModel
 from reelfit.operators.factors import fit_factors
+from reelfit.operators.features import as_catalogue
 from reelfit.operators.model_store import load_model
+from reelfit.operators.refresh import StoredRecommendations
 from reelfit.operators.similarity import nearest_neighbours
 from reelfit.plans.inputs import Inputs, output_folder
 from reelfit.sources.store import StoredTable
@@ -40,6 +42,30 @@ def recommend_movies(
     return table.publish(recommend.recommend(recommend.as_of(model, inputs.ratings), inputs.ratings, inputs.catalogue))
 
 
+def refresh_recommendations(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    penalty: float | None = None,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Apply the feed to stored recommendations, making anew only the lists of its users, and return all lists.
+
+    The first run in a folder starts from the model and lists of ``recommend_movies``. Later runs keep that
+    model and read neither the log nor ``model_dir``.
+    """
+    inputs = Inputs(spark, data_dir)
+
+    def first_model() -> EffectModel:
+        model = load_model(spark, model_dir, inputs.catalogue) if model_dir else inputs.model(3, penalty)
+        return recommend.as_of(model, inputs.ratings)
+
+    stored = StoredRecommendations(output_folder(spark, output_dir), as_catalogue(inputs.table("movies")))
+    stored.start_from(inputs.ratings, first_model)
+    stored.apply(inputs.table("rating_feed"))
+    return stored.read()
+
+
 def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the recommendations by the withheld movies that users went on to like."""
     inputs = Inputs(spark, data_dir)

@@ -1,6 +1,6 @@
 """What the exact jobs in ``suggest`` return, in DuckDB SQL that tries every candidate and suits small tables only."""
 
-from reelfit.plans.shared_sql import MOVIE_GENRES, TRAIN, model
+from reelfit.plans.shared_sql import MOVIE_GENRES, TRAIN, model, standing_ratings
 
 _FAVOURITES = f"""{TRAIN}, {MOVIE_GENRES},
 favourites AS (
@@ -40,6 +40,42 @@ TOP_GENRES_SQL = f"WITH {_FAVOURITES} FROM favourites"
 
 RECOMMEND_MOVIES_SQL = f"WITH {_RECOMMENDED} FROM recommended"
 
+REFRESH_RECOMMENDATIONS_SQL = f"""
+WITH {_RECOMMENDED},
+touched AS (SELECT user_id FROM rating_feed WHERE event_kind = 'retract' OR (event_kind = 'rate' AND isfinite(rating))),
+own AS MATERIALIZED (FROM ({standing_ratings()}) SEMI JOIN touched USING (user_id)),
+own_effects AS (
+    SELECT user_id, sum(rating - (SELECT avg(rating) FROM train) - coalesce(effect, 0)) / (count(*) + 4.7) AS effect
+    FROM own LEFT JOIN fit_movie_id USING (movie_id)
+    GROUP BY user_id
+),
+own_favourites AS (
+    SELECT user_id, genre FROM own JOIN movie_genres USING (movie_id)
+    GROUP BY user_id, genre
+    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, genre) <= 3
+),
+rescored AS (
+    SELECT user_id, movie_id, (SELECT avg(rating) FROM train) + m.effect + u.effect + g.effect AS prediction
+    FROM (
+        SELECT user_id, movie_id FROM own_favourites JOIN movie_genres USING (genre)
+        EXCEPT
+        SELECT user_id, movie_id FROM own
+    )
+    JOIN movies USING (movie_id) JOIN fit_movie_id m USING (movie_id)
+    JOIN own_effects u USING (user_id) JOIN fit_genres g USING (genres)
+),
+relisted AS (
+    SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY round(prediction, 9) DESC, movie_id)::INT AS place,
+        movie_id, prediction
+    FROM rescored
+    WHERE round(prediction, 9) >= 4
+    QUALIFY place <= 10
+)
+SELECT *, place AS old_place, false AS refreshed FROM recommended ANTI JOIN touched USING (user_id)
+UNION ALL
+SELECT relisted.*, recommended.place, true FROM relisted LEFT JOIN recommended USING (user_id, movie_id)
+"""
+
 RECOMMENDATION_HIT_RATE_SQL = f"""
 WITH {_RECOMMENDED},
 liked AS (

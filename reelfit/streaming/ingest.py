@@ -1,12 +1,15 @@
-"""Loading rating lines as they arrive."""
+"""Loading rating lines and zipped exports as they arrive."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelfit.functions.lines import is_rating_line, rating_fields, rating_line_fault
+from reelfit.operators.exports import StoredExports
 from reelfit.operators.features import enrich
 from reelfit.operators.lookup import Lookup
-from reelfit.streaming.runtime import LiveTable, Sink
+from reelfit.sources.archives import as_archives
+from reelfit.sources.folders import Folder
+from reelfit.streaming.runtime import FILES_PER_BATCH, LiveTable, Sink, file_source
 
 
 def ingest_lines(lines: DataFrame, catalogue: Lookup, sink: Sink) -> LiveTable:
@@ -28,3 +31,14 @@ def ingest_lines(lines: DataFrame, catalogue: Lookup, sink: Sink) -> LiveTable:
 
     table = sink.append(typed, "lines", judged, partition_by=["outcome"])
     return table.shown_as(lambda rows: rows.filter("outcome = 'loaded'").drop(*verdict))
+
+
+def ingest_archives(
+    folder: Folder, exports: StoredExports, sink: Sink, files_per_batch: int = FILES_PER_BATCH
+) -> LiveTable:
+    """Add each zip file that appears in ``folder`` to the stored exports. A file is read once, when it appears.
+
+    So upload a file under a name that starts with ``.`` or ``_``, and rename it when it is complete.
+    """
+    archives = as_archives(folder.watch(file_source(folder.spark, files_per_batch)))
+    return LiveTable(sink.follow(archives, exports.add), exports.read)
