@@ -26,7 +26,7 @@ from reelfit.functions.vectors import double, vector
 from reelfit.operators import effects
 from reelfit.operators.effects import MOVIE_AND_USER, EffectModel, PenaltyPath, effect_of
 from reelfit.operators.features import CALENDAR_KEYS, with_keys
-from reelfit.operators.layout import SALT, Layout
+from reelfit.operators.layout import SALT, Layout, is_hot
 from reelfit.operators.lookup import Lookup, count_ratings
 from reelfit.session import side_by_side
 from reelfit.sources.scratch import checkpoint
@@ -109,8 +109,8 @@ class GridFitter:
 
     @cached_property
     def has_hot_values(self) -> bool:
-        """Whether the training rows of some value of the second key may lie in several buckets."""
-        return self.train.filter(F.col(SALT) > 0).count() > 0
+        """Whether the rows of some value of the second key lie in several buckets. Its effects are then broadcast."""
+        return self.train.select(SALT).union(self.test.select(SALT)).filter(is_hot()).count() > 0
 
     def _prepared(self, rows: DataFrame) -> DataFrame:
         """The mean goes with the rows too. With it and the penalties as data, all fits run the same generated code."""
@@ -259,15 +259,14 @@ class GridFit:
 
     def with_second_effects(self, rows: DataFrame, train: DataFrame, are_narrow: bool = True) -> DataFrame:
         """Repeat rows for each ``block`` of their second key's effects. ``train`` must hold all of those values."""
-        layout, name = self.fitter.layout, effect_of(self.fitter.keys[1])
-        own = self._ordinary_effects(train).select(layout.key, SALT, "block", F.col("effects").alias(name))
-        rows = layout.extended(rows, own, are_narrow)
+        layout, own = self.fitter.layout, ("block", F.col("effects").alias(effect_of(self.fitter.keys[1])))
+        ordinary = self._ordinary_effects(train).select(layout.key, SALT, *own)
+        joined = layout.extended(rows.filter(~is_hot()), ordinary, are_narrow)
         if not self.fitter.has_hot_values:
-            return rows
-        hot = self._hot_effects().select(layout.key, "block", "effects").toDF("_key", "_block", "_effects")
-        rows = rows.join(F.broadcast(hot), F.expr(f"`{layout.key}` <=> _key"), "left")
-        either = {"block": F.coalesce("_block", "block"), name: F.coalesce("_effects", name)}
-        return rows.withColumns(either).drop(*hot.columns)
+            return joined
+        hot = F.broadcast(self._hot_effects().select(F.col(layout.key).alias("_key"), *own))
+        spread = rows.filter(is_hot()).join(hot, F.expr(f"`{layout.key}` <=> _key"), "left")
+        return joined.unionByName(spread.drop("_key"))
 
     def _attached(self) -> DataFrame:
         """The test rows, once per block, with all effects. Joins that shuffle come before the rows are repeated."""
@@ -280,15 +279,15 @@ class GridFit:
             return self.later[key].attach(rows, F.col("effects").alias(effect_of(key)))
 
         rows = reduce(with_later, (key for key in self.later if key not in small), fitter.test)
-        tested = fitter.layout.matching(fitter.train, fitter.test)
+        tested = fitter.layout.matching(fitter.train, fitter.test.filter(~is_hot()))
         rows = self.with_second_effects(rows, tested, are_narrow=len(small) == len(self.later))
         return reduce(with_later, sorted(small), self.blocks.complete(rows))
 
     def _ordinary_effects(self, train: DataFrame) -> DataFrame:
-        return self._second_effects(train.filter(F.col(SALT) == 0), SALT)
+        return self._second_effects(train.filter(~is_hot()), SALT)
 
     def _hot_effects(self) -> DataFrame:
-        return self._second_effects(self.fitter.train.filter(F.col(SALT) > 0))
+        return self._second_effects(self.fitter.train.filter(is_hot()))
 
     def _second_effects(self, train: DataFrame, *salt: str) -> DataFrame:
         groups = self.blocks.repeat(train).groupBy(self.fitter.keys[1], *salt, "block")

@@ -8,7 +8,7 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfit.operators.lookup import N_SHARES, WEIGHT, count_ratings
@@ -25,6 +25,11 @@ _SHARES_PER_BUCKET = 4
 _SAMPLED_ROWS_PER_SHARE = 64
 
 
+def is_hot() -> Column:
+    """Whether a row's key value may have rows in other buckets too."""
+    return F.col(SALT) > 0
+
+
 class Layout(NamedTuple):
     """How about ``n_rows`` rows are divided into buckets by ``key`` and salt."""
 

@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 from reelfit.sources import files
 from reelfit.sources.scratch import ROW_GROUP_BYTES
 
+DATABASE_SETTING = "spark.reelfit.scratchDatabase"
+
 
 class Buckets(NamedTuple):
     """``n_buckets`` files by the hash of the ``keys``."""
@@ -43,7 +45,7 @@ class Buckets(NamedTuple):
 
 @contextmanager
 def _passing_table(spark: SparkSession) -> Iterator[str]:
-    name = f"spark_catalog.default.reelfit_{uuid.uuid4().hex}"
+    name = f"spark_catalog.`{spark.conf.get(DATABASE_SETTING, 'default')}`.reelfit_{uuid.uuid4().hex}"
     try:
         yield name
     finally:

@@ -36,6 +36,7 @@ MOST_EXCEPTIONS = 10_000
 _COMPRESSED_NAME = rf"\.({'|'.join(CODECS)})\z"
 # Endings that Hadoop takes for formats of its own, or can read only with native libraries.
 _FOREIGN_CODEC_NAME = r"(?i)\.(zst|zstd|lz4|snappy|deflate|gzip)\z"
+_MOST_LOADED_BYTES = 256 * 2**20
 _BLOCKS_PER_BATCH = 64
 _FINDINGS = "file_name string, reason string"
 
@@ -52,12 +53,15 @@ def read_line_files(spark: SparkSession, path: str, most_exceptions: int = MOST_
 
     Lines end in LF or CRLF, and bytes that aren't UTF-8 become U+FFFD. Spark's text reader does the work.
     Tasks first look for the few files that it would skip, alter or fail on, and read those themselves.
-    So a byte order mark stays a character of the first line, as in archives; only storage that tasks
-    can't open directly isn't searched for marks, since that would mean loading every file twice.
+    So a byte order mark stays a character of the first line, as in archives.
+
+    On storage that tasks can't open directly, looking at a file means loading it whole. There, only compressed
+    files of up to 256 MB are looked at: Spark drops the mark of any other, and fails on a larger damaged one.
     """
     folder, name = Folder(spark, path), F.col("name")
     is_leftover, is_odd = name.rlike(LEFTOVER_NAME), name.rlike(HIDDEN_NAME) | name.rlike(_FOREIGN_CODEC_NAME)
-    doubtful = ~is_leftover & (F.lit(folder.is_direct) | is_odd | name.rlike(_COMPRESSED_NAME))
+    is_worth_loading = name.rlike(_COMPRESSED_NAME) & (F.col("size") <= _MOST_LOADED_BYTES)
+    doubtful = ~is_leftover & (F.lit(folder.is_direct) | is_odd | is_worth_loading)
     findings = checkpoint(folder.to_open(doubtful).withColumn("is_odd", is_odd).mapInArrow(_inspect, _FINDINGS))
     leftovers = folder.listing.files.filter(is_leftover & (F.col("size") > 0)).select("name", F.lit(LEFTOVER))
     unreadable = findings.dropna().union(leftovers)

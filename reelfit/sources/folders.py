@@ -87,7 +87,7 @@ class Folder:
         return rows.withColumn("name", F.when(F.col("_metadata.file_path").contains("%"), decoded).otherwise(encoded))
 
     def to_open(self, condition: Column) -> DataFrame:
-        """The arguments of ``Opener.open`` for each file whose ``name`` meets the condition."""
+        """The arguments of ``Opener.open`` for each file whose ``name`` and ``size`` meet the condition."""
         listed = self.listing.files.filter(condition)
         if self.is_direct:
             return self._unloaded(listed).repartition(self.listing.n_tasks)

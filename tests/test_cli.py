@@ -26,3 +26,9 @@ def test_a_prediction_job_reports_its_error(spark, awkward_dir, tmp_path, caplog
     notes = StoredTable(spark, str(tmp_path / "predictions")).require().notes
     assert notes == {"n_rows": len(test), "rmse": pytest.approx(brute_force.held_out_rmse(train, test, penalty))}
     assert str(notes["rmse"]) in caplog.text
+
+
+def test_the_model_to_tune_and_its_grid_are_options(spark, awkward_dir, tmp_path):
+    main(["study_tune_model", awkward_dir, "--output", str(tmp_path), "--grid", "6:3", "--effects", "year"])
+    curve = StoredTable(spark, str(tmp_path / "models/year/curve")).read()
+    assert sorted(row.penalty for row in curve.dropna().collect()) == [0, 2, 4, 6]

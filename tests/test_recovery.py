@@ -1,13 +1,13 @@
-"""Jobs that draw, peel and rank rows give the same result when shuffle output keeps getting lost."""
+"""Jobs that draw, peel, rank and bucket rows give the same result when shuffle output keeps getting lost."""
 
 import pytest
 
-from reelfit.plans import describe, split, suggest
+from reelfit.plans import describe, split, suggest, tune
 from tests.compare import assert_same_rows
 from tests.losses import result_despite_losses
 
 
-@pytest.mark.parametrize("job", [split.holdout_split, describe.dense_core, suggest.recommend_movies])
+@pytest.mark.parametrize("job", [split.holdout_split, describe.dense_core, suggest.recommend_movies, tune.sweep_year])
 @pytest.mark.concurrent
 def test_lost_shuffle_output_changes_no_result(spark, medium_dir, tmp_path, job):
     disturbed = result_despite_losses(job, spark, medium_dir, tmp_path)
