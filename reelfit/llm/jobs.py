@@ -23,6 +23,7 @@ from reelfit.llm.token_counts import count_tokens
 from reelfit.llm.token_store import TokenStore
 from reelfit.llm.toxicity import fit_toxicity_model
 from reelfit.llm.whitening import whiten_embeddings
+from reelfit.operators.lookup import Lookup, count_ratings
 from reelfit.sources.scratch import new_folder
 from reelfit.sources.tables import table_path
 
@@ -84,10 +85,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_corpus_table(spark, data_dir)
     labels = read_corpus_table(spark, data_dir, "labels").select("doc_id", "quality")
-    bad, good = labels.filter("quality = 0"), labels.filter("quality = 1")
-    # Hashing the ids saves sorting the texts.
-    trusted = possibly_among(docs, good).join(good.hint("shuffle_hash"), "doc_id", "left_semi")
-    distrusted = docs.join(bad, "doc_id", "left_semi")
+    good = Lookup.store(count_ratings(labels.filter("quality = 1").dropna(), "doc_id"), "doc_id")
+    trusted = good.matching(possibly_among(docs.select("doc_id", "text", "lang"), good.frame))
+    distrusted = docs.join(labels.filter("quality = 0"), "doc_id", "left_semi")
     return apply_rules(docs, fit_log_ratios(trusted, docs, balance_by="lang", distrusted=distrusted))
 
 
@@ -100,9 +100,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the language whose model compresses each document best."""
     docs = read_corpus_table(spark, data_dir)
-    found = trained_language_models(docs).identify("text").alias("found")
-    rows = docs.select("doc_id", in_fold(*LANGUAGE_FOLD).alias("held_out"), found)
-    return rows.select("doc_id", "held_out", "found.*").withColumnRenamed("lang", "lang_pred")
+    rows = trained_language_models(docs).labelled(docs).select("row.doc_id", "found")
+    held_out = in_fold(*LANGUAGE_FOLD).alias("held_out")
+    return rows.select("doc_id", held_out, "found.*").withColumnRenamed("lang", "lang_pred")
 
 
 def shard_assignment(spark: SparkSession, data_dir: str, n_shards: int = 16) -> DataFrame:

@@ -4,9 +4,12 @@ Each language has a tree of byte contexts with the counts of what followed them.
 the longest context that has seen it, after an escape from each longer one. Escapes follow method C
 with exclusion (Moffat, "Implementing the PPM data compression scheme", 1990). The counts are frozen
 while scoring, so a byte's cost depends on its context alone and is computed once per block.
+
+Only a bounded number of grams is sent to the tasks. If there are more, those of the commonest contexts
+are, and the costs of all other bytes are joined in from the stored counts. No count is dropped.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,28 +19,45 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelfit.llm.ragged import find, ranges, run_offsets, sums
-from reelfit.llm.texts import blocks, distinct, padded, per_text
-from reelfit.operators.lookup import WEIGHT, Lookup
-from reelfit.sources.scratch import checkpoint
+from reelfit.functions.matrices import as_matrix
+from reelfit.functions.vectors import vector
+from reelfit.llm.frames import row_key
+from reelfit.llm.ragged import find, owners, ranges, run_offsets, sums
+from reelfit.llm.texts import BLOCK_BYTES, blocks, distinct, flat_bytes, padded, per_text
+from reelfit.operators.lookup import WEIGHT, Lookup, count_ratings
+from reelfit.session import tasks_for
+from reelfit.sources.scratch import checkpoint, materialize
 
 UNDETERMINED = "und"
 
+_VERDICT = "struct<lang string, score double, bits_per_byte double>"
+_PARTLY_CODED = "struct<bits array<double>, rare array<struct<gram bigint, n bigint>>, n_bytes bigint>"
+
 # The context before a text's first byte. This byte never occurs in UTF-8.
 _START = b"\xff"
 # What a text may cost beyond its language's limit, so that one odd name doesn't make a short text foreign.
 _SPARE_BITS = 64
+# A page of stored counts, which one task holds, has at most about so many grams.
+_GRAMS_PER_PAGE = 2**22
 
 
-def byte_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte with the ``order`` before it as one integer, the latest lowest, and the offsets of each text's."""
+def byte_grams(texts: pa.Array, order: int, stretch: int = 5 * BLOCK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each byte with the ``order`` before it as one integer, the latest lowest, and the offsets of each text's.
+
+    They come a ``stretch`` of bytes at a time, so that a very long text takes no more memory than a block.
+    """
     data, offsets = padded(texts, before=_START * order)
-    grams = np.zeros(len(data), np.uint32 if order < 4 else np.uint64)
-    for back in range(order, -1, -1):
-        grams <<= 8
-        grams[back:] |= data[: len(data) - back]
     padding = ranges(offsets[:-1], np.full(len(texts), order))
-    return np.delete(grams, padding), offsets - order * np.arange(len(offsets))
+    own_offsets = flat_bytes(texts)[1]
+    for start in range(order, len(data), stretch):
+        stop = min(start + stretch, len(data))
+        grams = np.zeros(stop - start, np.uint32 if order < 4 else np.uint64)
+        for back in range(order, -1, -1):
+            grams <<= 8
+            grams |= data[start - back : stop - back]
+        first, last = np.searchsorted(padding, [start, stop])
+        grams = np.delete(grams, padding[first:last] - start)
+        yield grams, (own_offsets - (start - first)).clip(0, len(grams))
 
 
 class _Level:
@@ -84,55 +104,159 @@ class ContextTree:
 
 
 @dataclass(frozen=True)
-class LanguageModels:
-    """A context tree for each language, with contexts of up to ``order`` bytes."""
+class Coder:
+    """A context tree for each language, with contexts of up to ``order`` bytes. This is what tasks get."""
 
     order: int
     trees: dict[str, ContextTree]
 
-    def identify(self, text: Column | str) -> Column:
-        """A struct of a text's ``lang``, that language's posterior probability ``score``, and its ``bits_per_byte``.
-
-        A tie goes to the first language by name. A text that is null or has no letter is ``und``,
-        with a score of 0 and null bits; so is every text if no language was learned.
-        """
-        return per_text(text, self._identify_block, "struct<lang string, score double, bits_per_byte double>")
+    @classmethod
+    def of(cls, order: int, languages: Sequence[str], counts: pa.Table) -> "Coder":
+        """Build the trees from rows of ``lang``, ``depth``, ``gram`` and ``n``."""
+        tables = (counts.filter(pc.equal(counts["lang"], lang)) for lang in languages)
+        trees = (ContextTree(*(own[name].to_numpy() for name in ("depth", "gram", "n"))) for own in tables)
+        return cls(order, dict(zip(languages, trees, strict=True)))
 
-    def recognizes(self, text: Column | str, min_score: float, limits: dict[str, float]) -> Column:
-        """Whether a text's best language has ``min_score``, and codes it within that language's limit, if it has one.
+    def code_lengths(self, texts: pa.Array, contexts: np.ndarray | None = None) -> tuple[np.ndarray, pa.Array]:
+        """The length of each text in bits, with one column per language; and per text, the grams left out of that.
 
-        The score only compares the learned languages, so it is high for a text in none of them too.
+        Given the sorted longest ``contexts`` that the trees have all counts of, other grams are left out and counted.
         """
-        found = self.identify(text)
-        by_lang = F.create_map(*(F.lit(part) for entry in limits.items() for part in entry)).cast("map<string, double>")
-        excess = (found["bits_per_byte"] - F.try_element_at(by_lang, found["lang"])) * F.octet_length(text)
-        return (found["score"] >= min_score) & F.coalesce(excess <= _SPARE_BITS, F.lit(True))
-
-    def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """The exact length of each text in bits, with one column per language."""
-        grams, offsets = byte_grams(texts, self.order)
-        grams, occurrences = distinct(grams)
-        grams, occurrences = grams.to_numpy().astype(np.int64), occurrences.astype(np.intp)
-        return np.column_stack([sums(tree.code_lengths(grams)[occurrences], offsets) for tree in self.trees.values()])
-
-    def _identify_block(self, texts: pa.Array) -> pa.Array:
-        bits = self.code_lengths(texts) if self.trees else np.zeros((len(texts), 1))
-        fewest = bits.min(axis=1)
-        decided = np.asarray(pc.match_substring_regex(texts, r"\pL")) & bool(self.trees)
+        bits, left_out = np.zeros((len(texts), len(self.trees))), [np.empty((3, 0), np.int64)]
+        for grams, offsets in byte_grams(texts, self.order):
+            grams, occurrences = distinct(grams)
+            grams, occurrences = grams.to_numpy().astype(np.int64), occurrences.astype(np.intp)
+            is_known = np.ones(len(grams), bool) if contexts is None else find(contexts, grams >> 8) >= 0
+            for column, tree in zip(bits.T, self.trees.values(), strict=True):
+                column += sums((tree.code_lengths(grams) * is_known)[occurrences], offsets)
+            if not is_known.all():
+                uses, n = np.unique((owners(offsets) << 32 | occurrences)[~is_known[occurrences]], return_counts=True)
+                left_out.append(np.stack([uses >> 32, grams[uses & 0xFFFFFFFF], n]))
+        text, gram, n = np.hstack(left_out)
+        entries = pa.record_batch({"gram": gram, "n": n}).to_struct_array()
+        return bits, pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(texts) + 1)), entries)
+
+    def identify(self, texts: pa.Array) -> pa.Array:
+        """The verdict on each text, if the trees have all counts."""
+        return self.verdicts(self.code_lengths(texts)[0], _lettered_bytes(texts))
+
+    def verdicts(self, bits: np.ndarray, n_bytes: np.ndarray) -> pa.Array:
+        """The verdicts from all code lengths. ``n_bytes`` is 0 for a text without a letter."""
+        bits = bits if self.trees else np.zeros((len(bits), 1))
+        fewest, decided = bits.min(axis=1), (n_bytes > 0) & bool(self.trees)
         columns = {
             "lang": pa.array([*self.trees, UNDETERMINED]).take(np.where(decided, bits.argmin(axis=1), len(self.trees))),
             "score": decided / np.exp2(fewest[:, None] - bits).sum(axis=1),
-            "bits_per_byte": pa.array(fewest / np.maximum(pc.binary_length(texts), 1), mask=~decided),
+            "bits_per_byte": pa.array(fewest / np.maximum(n_bytes, 1), mask=~decided),
         }
         return pa.record_batch(columns).to_struct_array()
 
 
-def fit_language_models(docs: DataFrame, order: int = 3, max_grams: int | None = None) -> LanguageModels:
+@dataclass(frozen=True)
+class LanguageModels:
+    """The ``coder`` that tasks get; and all ``counts``, if it has only those of the commonest contexts."""
+
+    coder: Coder
+    counts: DataFrame | None = None
+
+    @property
+    def trees(self) -> dict[str, ContextTree]:
+        """Each learned language's tree, as far as tasks get it."""
+        return self.coder.trees
+
+    def labelled(self, docs: DataFrame) -> DataFrame:
+        """Every document as a struct ``row``, with what was ``found``: ``lang``, ``score`` and ``bits_per_byte``.
+
+        The score is the language's posterior probability, and a tie goes to the first by name. A text that
+        is null or has no letter is ``und``, with a score of 0 and null bits; so is every text if no language
+        was learned. An empty table gives no rows. A long text is coded in stretches.
+        """
+        if self.counts is None:
+            return docs.select(F.struct("*").alias("row"), self.identify("text").alias("found"))
+        rows = docs.select(F.struct("*").alias("row"), row_key().alias("row_key"))
+        return self._joined_verdicts(docs).attach(rows, "found").drop("row_key")
+
+    def recognized(self, docs: DataFrame, min_score: float, limits: dict[str, float]) -> DataFrame:
+        """The documents whose best language has ``min_score``, and codes them within that language's limit.
+
+        The score only compares the learned languages, so it is high for a text in none of them too.
+        """
+        by_lang = F.create_map(*(F.lit(part) for entry in limits.items() for part in entry)).cast("map<string, double>")
+        excess = F.col("found.bits_per_byte") - F.try_element_at(by_lang, "found.lang")
+        fits = (F.col("found.score") >= min_score) & (excess * F.octet_length("row.text") <= _SPARE_BITS)
+        return self.labelled(docs).filter(fits).select("row.*")
+
+    def identify(self, text: Column | str) -> Column:
+        """What ``labelled`` finds, as a column. This takes models that are small enough to need no join."""
+        return per_text(text, self._whole_coder.identify, _VERDICT)
+
+    def code_lengths(self, texts: pa.Array) -> np.ndarray:
+        """The exact length of each text in bits, with one column per language. This too takes small models."""
+        return self._whole_coder.code_lengths(texts)[0]
+
+    @property
+    def _whole_coder(self) -> Coder:
+        if self.counts is not None:
+            raise ValueError("these models have more grams than tasks get; use labelled")
+        return self.coder
+
+    def _joined_verdicts(self, docs: DataFrame) -> Lookup:
+        """One scan codes the bytes in common contexts. Only the other grams, counted per text, are shuffled."""
+        coder, n_languages = self.coder, len(self.trees)
+        longest = [level.contexts for tree in self.trees.values() for level in tree.levels[coder.order :]]
+        contexts = np.unique(np.concatenate([np.empty(0, np.int64), *longest]))
+
+        def in_part(texts: pa.Array) -> pa.Array:
+            bits, left_out = coder.code_lengths(texts, contexts)
+            columns = {"bits": list(bits), "rare": left_out, "n_bytes": _lettered_bytes(texts)}
+            return pa.record_batch(columns).to_struct_array()
+
+        @F.arrow_udf(_VERDICT)
+        def verdict(common_bits: pa.Array, rare_bits: pa.Array, n_bytes: pa.Array) -> pa.Array:
+            return coder.verdicts(as_matrix(common_bits) + as_matrix(rare_bits), n_bytes.to_numpy())
+
+        coded = docs.select(row_key().alias("row_key"), per_text("text", in_part, _PARTLY_CODED).alias("own"))
+        copies = coded.groupBy("row_key").agg(F.first("own").alias("own"), F.count("*").alias(WEIGHT))
+        texts = materialize(copies.select("row_key", WEIGHT, "own.*"), "partly-coded")
+        uses = texts.select("row_key", F.inline("rare"))
+        costed = self._costs(checkpoint(count_ratings(uses, "gram"))).attach(uses, "costs").groupBy("row_key")
+        rare = costed.agg(vector(f"sum(n * costs[{index}])" for index in range(n_languages)).alias("rare_bits"))
+        found = verdict("bits", F.coalesce("rare_bits", F.array_repeat(F.lit(0.0), n_languages)), "n_bytes")
+        verdicts = texts.join(rare, "row_key", "left").select("row_key", WEIGHT, found.alias("found"))
+        return Lookup.store(verdicts, "row_key")
+
+    def _costs(self, grams: DataFrame) -> Lookup:
+        """Each gram's ``costs``, one per language. A page of grams gets the counts of all endings of their contexts."""
+        order, languages = self.coder.order, list(self.trees)
+        contexts = grams.select(F.shiftright("gram", 8).alias("longest")).distinct()
+        endings = F.array(*(F.col("longest").bitwiseAND(256**depth - 1) for depth in range(order + 1)))
+        needed = checkpoint(contexts.select("longest", F.posexplode(endings).alias("depth", "context")))
+        sizes = Lookup.store(self.counts.groupBy("depth", "context").count(), "depth", "context")
+        n_needed = sizes.attach(needed, "count").agg(F.sum("count")).first()[0] or 0
+        n_pages = tasks_for(grams.sparkSession, n_needed + grams.count(), _GRAMS_PER_PAGE)
+
+        def page_of(context: Column) -> Column:
+            return F.pmod(F.xxhash64(context), F.lit(n_pages)).alias("page")
+
+        def code_page(asked: pa.Table, counts: pa.Table) -> pa.Table:
+            trees = Coder.of(order, languages, counts).trees.values()
+            costs = np.column_stack([tree.code_lengths(asked["gram"].to_numpy()) for tree in trees])
+            return pa.table({"gram": asked["gram"], WEIGHT: asked[WEIGHT], "costs": list(costs)})
+
+        by_context = self.counts.groupBy("lang", "depth", "context")
+        followers = by_context.agg(F.collect_list(F.struct("gram", "n")).alias("own"))
+        pages = needed.select(page_of(F.col("longest")), "depth", "context").distinct()
+        supplies = pages.join(followers, ["depth", "context"]).select("page", "lang", "depth", F.inline("own"))
+        asked = grams.select("*", page_of(F.shiftright("gram", 8))).groupBy("page")
+        schema = f"gram bigint, {WEIGHT} bigint, costs array<double>"
+        return Lookup.store(asked.cogroup(supplies.groupBy("page")).applyInArrow(code_page, schema), "gram")
+
+
+def fit_language_models(docs: DataFrame, order: int = 3, max_grams: int = 3_000_000) -> LanguageModels:
     """Count the byte contexts of all documents that have a ``text`` and a ``lang``. Repeated rows count again.
 
-    The trees hold every gram, so code lengths are those of the full counts. A caller who prefers a
-    smaller, approximate model can give ``max_grams``: beyond that many in all, each language loses the
-    grams that are rarest in it, and codes their bytes in a shorter context.
+    At most ``max_grams`` grams, of up to 48 bytes each, are collected and sent to the tasks. That limit
+    changes no code length, only how it is computed.
     """
     if not 0 <= order <= 6:
         raise ValueError("order must be from 0 to 6")
@@ -143,42 +267,51 @@ def fit_language_models(docs: DataFrame, order: int = 3, max_grams: int | None =
     by_depth = merged.select("lang", "n", F.posexplode(endings).alias("depth", "gram"))
     counts = checkpoint(by_depth.groupBy("lang", "depth", "gram").agg(F.sum("n").alias("n")))
 
-    table = (counts if max_grams is None else _commonest(counts, max_grams)).toArrow()
-    trees = {}
-    for lang in sorted(table["lang"].unique().to_pylist()):
-        own = table.filter(pc.equal(table["lang"], lang))
-        trees[lang] = ContextTree(*(own[name].to_numpy() for name in ("depth", "gram", "n")))
-    return LanguageModels(order, trees)
+    n_grams = dict(counts.groupBy("lang").count().limit(max_grams + 1).collect())
+    if len(n_grams) > max_grams:
+        raise ValueError("there are more languages than max_grams")
+    if sum(n_grams.values()) <= max_grams:
+        return LanguageModels(Coder.of(order, sorted(n_grams), counts.toArrow()))
+    counts = counts.withColumn("context", F.shiftright("gram", 8))
+    return LanguageModels(Coder.of(order, sorted(n_grams), _commonest(counts, max_grams).toArrow()), counts)
 
 
-def fit_cost_limits(models: LanguageModels, docs: DataFrame, min_texts: int = 50) -> dict[str, float]:
-    """Per language, the bits per byte that lie far above those of the training ``docs`` that it codes best.
+def fit_cost_limits(models: LanguageModels, docs: DataFrame, prior_texts: int = 50) -> dict[str, float]:
+    """For every language, the bits per byte that lie far above those of its training ``docs``. Copies count once.
 
-    That is twice their median, or a quarter above their 99th percentile if they vary so much. Copies
-    count once. A language with fewer than ``min_texts`` texts is known too little to have a limit.
+    That is twice their median, or a quarter above their 99th percentile if they vary so much. A model of few
+    texts codes them deceptively well. So a low limit is raised toward that of all languages together, which
+    weighs as much as ``prior_texts`` texts, and that one is the more lenient the fewer texts there are in all.
     """
-    found = docs.dropna(subset="lang").select(models.identify("text").alias("found"))
-    costs = found.select("found.lang", "found.bits_per_byte").distinct()
+    found = models.labelled(docs.dropna(subset="lang")).filter("found.lang = row.lang")
+    costs = found.select("found.lang", "found.bits_per_byte").dropna().distinct()
     # Rounding bounds the number of values that a percentile holds.
     median, high = (F.percentile(F.round("bits_per_byte", 2), share) for share in (0.5, 0.99))
-    limits = costs.groupBy("lang").agg(F.greatest(2 * median, 1.25 * high), F.count("bits_per_byte"))
-    return {lang: limit for lang, limit, n_texts in limits.collect() if n_texts >= min_texts}
+    figures = dict(costs.rollup("lang").agg(F.struct(F.greatest(2 * median, 1.25 * high), F.count("*"))).collect())
+    overall, n_overall = figures.get(None, (0.0, 0))
+    pooled = overall * (1 + prior_texts / n_overall) if n_overall else float("inf")
+    own = ((lang, *figures.get(lang, (0.0, 0))) for lang in models.trees)
+    return {lang: max(limit, (n * limit + prior_texts * pooled) / (n + prior_texts)) for lang, limit, n in own}
+
+
+def _lettered_bytes(texts: pa.Array) -> np.ndarray:
+    return np.asarray(pc.binary_length(texts)) * np.asarray(pc.match_substring_regex(texts, r"\pL"))
 
 
 def _commonest(counts: DataFrame, max_grams: int) -> DataFrame:
-    """The grams down to the lowest share of their language that ``max_grams`` allows. A gram's endings are no rarer."""
-    if counts.count() <= max_grams:
-        return counts
-    totals = Lookup.store(counts.groupBy("lang").agg(F.sum("n").alias("total"), F.count("*").alias(WEIGHT)), "lang")
-    graded = totals.attach(counts, "total").withColumn("rarity", F.floor(8 * F.log2(F.col("total") / F.col("n"))))
-    grades, sizes = np.array(sorted(graded.groupBy("rarity").count().collect())).T
-    return graded.filter(F.col("rarity") < int(grades[sizes.cumsum() > max_grams][0])).select(counts.columns)
+    """All grams of the most used contexts, as far as ``max_grams`` allows. A context's endings are no rarer."""
+    grade = F.floor(8 * F.log2(F.sum("n"))).alias("grade")
+    contexts = checkpoint(counts.groupBy("depth", "context").agg(grade, F.count("*").alias("size")))
+    grades, sizes = np.array(sorted(contexts.groupBy("grade").sum("size").collect(), reverse=True)).T
+    common = contexts.filter(F.col("grade") > int(grades[sizes.cumsum() > max_grams][0]))
+    return counts.join(common, ["depth", "context"], "left_semi")
 
 
 def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang in batch["lang"].unique():
-            for texts in blocks(batch["text"].filter(pc.equal(batch["lang"], lang)), 8 * 2**20):
-                grams, counts = pc.value_counts(byte_grams(texts, order)[0]).flatten()
-                columns = {"lang": pa.repeat(lang, len(grams)), "gram": grams.cast(pa.int64()), "n": counts}
-                yield pa.record_batch(columns)
+            for texts in blocks(batch["text"].filter(pc.equal(batch["lang"], lang)), 4 * BLOCK_BYTES):
+                for stretch, _ in byte_grams(texts, order):
+                    grams, counts = pc.value_counts(stretch).flatten()
+                    columns = {"lang": pa.repeat(lang, len(grams)), "gram": grams.cast(pa.int64()), "n": counts}
+                    yield pa.record_batch(columns)

@@ -3,7 +3,7 @@
 Two base rules reject short and repetitive texts. The others are judged by how much more their words
 and word pairs resemble a trusted corpus than the raw one: the mean log-likelihood ratio of two
 multinomials over hashed n-grams (Xie et al., "Data selection for language models via importance
-resampling", 2023). The raw corpus is scanned twice, and only bucket counts are shuffled.
+resampling", 2023). The raw corpus is scanned twice, and only its bucket counts are shuffled.
 """
 
 import math
@@ -21,6 +21,9 @@ SYMBOLS = "#*$%&|<>"
 # Weights are whole millionths of a nat, so a document's sum is exact and its verdict the same in every run.
 _UNIT = 1e-6
 
+# The odds that a stratum is all junk before any label is seen, and the share of bad texts in a junk and a clean one.
+_JUNK_ODDS, _BAD_IF_JUNK, _BAD_IF_CLEAN = 1e-4, 0.99, 0.2
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -53,27 +56,36 @@ def fit_log_ratios(
     the trusted mix of its values, null included, so that no text scores low just because its
     language is rare in ``trusted``.
 
-    A value without a trusted text may be junk, or a language that nobody has judged. If it occurs in
-    ``distrusted``, the rows known to be bad, its raw counts get the overall ratio of trusted to raw.
-    Any other value that only one of the two corpora has is left out of both.
+    A value with few trusted texts may be junk, or a language that nobody has judged. So every value's raw
+    counts get a further weight, which fades as its trusted texts grow in number. The same counts also stand
+    in for trusted ones, by the probability that the value is no junk, given its trusted texts and those in
+    ``distrusted``. Without labels its texts are neutral; it takes about five bad ones and no good to sink them.
     """
     stratum = (F.xxhash64(balance_by) if balance_by else F.lit(0)).alias("stratum")
     texts = raw.select("text", stratum, F.lit(False).alias("trusted"))
     counts = materialize(_count_buckets(texts.union(trusted.select("text", stratum, F.lit(True))), n_buckets), "ngrams")
-    strata = counts.groupBy("stratum").agg(
-        F.try_divide(F.sum("in_trusted"), F.sum("in_raw")).alias("scale"), F.count("*").alias(WEIGHT)
-    )
+    trusted_share = F.coalesce(F.try_divide(F.sum("in_trusted"), F.sum("in_raw")), F.lit(0.0))
+    labelled = trusted.select(stratum, F.lit(True).alias("good"))
     if distrusted is not None:
-        overall = counts.agg(F.try_divide(F.sum("in_trusted"), F.sum("in_raw"))).first()[0]
-        fallbacks = distrusted.select(stratum).distinct().withColumn("fallback", F.lit(overall).cast("double"))
-        scale = F.when(F.col("scale") == 0, F.col("fallback")).otherwise(F.col("scale"))
-        strata = strata.join(fallbacks, "stratum", "left").withColumn("scale", scale).drop("fallback")
-    scaled = Lookup.store(strata, "stratum").attach(counts, "scale").filter("scale > 0")
+        labelled = labelled.union(distrusted.select(stratum, F.lit(False)))
+
+    n_good, n_bad = F.count_if("good"), F.count_if(~F.col("good"))
+    evidence = n_bad * math.log(_BAD_IF_JUNK / _BAD_IF_CLEAN)
+    evidence += n_good * math.log((1 - _BAD_IF_JUNK) / (1 - _BAD_IF_CLEAN))
+    strata = counts.unionByName(labelled, allowMissingColumns=True).groupBy("stratum")
+    weights = strata.agg(
+        trusted_share.alias("scale"),
+        (F.lit(counts.agg(trusted_share).first()[0] if balance_by else 0.0) / (1 + n_good)).alias("lent"),
+        (1 / (1 + _JUNK_ODDS * F.exp(evidence))).alias("clean"),
+        F.count("bucket").alias(WEIGHT),
+    )
+    weighted = Lookup.store(weights, "stratum").attach(counts, "scale", "lent", "clean")
     # Decimals add up to the same in any order.
-    weighted_raw = (F.col("in_raw") * F.col("scale")).cast("decimal(28, 9)")
+    terms = ("in_trusted + in_raw * lent * clean", "in_raw * (scale + lent)")
+    totals = weighted.groupBy("bucket").agg(*(F.sum(F.expr(term).cast("decimal(28, 9)")) for term in terms))
     ratios = [0] * n_buckets
-    for bucket, in_trusted, in_raw in scaled.groupBy("bucket").agg(F.sum("in_trusted"), F.sum(weighted_raw)).collect():
-        ratios[bucket] = round(math.log((in_trusted + smoothing) / (float(in_raw) + smoothing)) / _UNIT)
+    for bucket, in_trusted, in_raw in totals.collect():
+        ratios[bucket] = round(math.log((float(in_trusted) + smoothing) / (float(in_raw) + smoothing)) / _UNIT)
     return ratios
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelfit.llm import jobs
-from reelfit.llm.language_id import fit_language_models
+from reelfit.llm.language_id import byte_grams, fit_language_models
 from tests.llm.corpora import ODD_DOCUMENTS, block, documents, is_held_out, prose, read_rows
 
 pytestmark = pytest.mark.concurrent
@@ -64,6 +64,28 @@ def test_the_probabilities_after_any_context_add_up_to_one(spark, max_grams):
             assert np.exp2(-tree.code_lengths(grams)).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize(("session", "max_grams"), [("spark", 900), ("shuffling_spark", 2)], indirect=["session"])
+def test_models_too_large_to_send_give_the_same_code_lengths(session, max_grams):
+    docs = documents(session, [*ODD_DOCUMENTS, (20, prose(5, 90, OTHER_SYLLABLES))])
+    in_part = trained(session, max_grams=max_grams)
+    assert sum(len(level.grams) for tree in in_part.trees.values() for level in tree.levels) <= max_grams
+    joined, whole = (sorted(own.labelled(docs).collect(), key=str) for own in (in_part, trained(session)))
+    assert in_part.counts is not None and [row[0] for row in joined] == [row[0] for row in whole]
+    assert [row.found.lang for row in joined] == [row.found.lang for row in whole]
+    for column in ("score", "bits_per_byte"):
+        np.testing.assert_allclose(*([row.found[column] or 0 for row in own] for own in (joined, whole)), rtol=1e-9)
+
+
+@pytest.mark.parametrize("stretch", [1, 4, 9])
+def test_stretches_give_the_grams_of_whole_texts(stretch):
+    def per_text(parts):
+        pieces = (np.split(grams, offsets[1:-1]) for grams, offsets in parts)
+        return [np.concatenate(own).tolist() for own in zip(*pieces, strict=True)]
+
+    texts = block("", "abracadabra", "", "é", "on and on")
+    assert per_text(list(byte_grams(texts, 3, stretch))) == per_text(list(byte_grams(texts, 3)))
+
+
 def test_no_count_is_lost_among_millions_of_grams(spark):
     # Made-up noise, in which nearly every gram is new.
     noise = np.random.default_rng(1).integers(32, 127, 1_500_000, np.uint8).tobytes().decode()

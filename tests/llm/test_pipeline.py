@@ -77,6 +77,18 @@ def test_texts_in_an_unlearned_language_go_and_all_others_stay(spark, tmp_path,
     assert sorted(STAGES["language_id"](spark, docs, str(tmp_path)).collect()) == known
 
 
+@pytest.mark.concurrent
+def test_a_stray_language_of_one_text_lets_no_foreign_text_through(spark, medium_dir):
+    # The stray text and the Cyrillic ones are made up.
+    added = [(10**6, "Just one line in a language of its own.", "xx")]
+    added += [(10**6 + seed, prose(seed, 60, "жа ко ри ны по ст ва"), None) for seed in range(1, 21)]
+    docs = jobs.read_corpus_table(spark, medium_dir).select("doc_id", "text", "lang")
+    mixed = docs.union(small_table(spark, added, "doc_id bigint, text string, lang string"))
+    assert "xx" in jobs.trained_language_models(mixed).trees
+    with_stray, without = (STAGES["language_id"](spark, own, medium_dir).collect() for own in (mixed, docs))
+    assert sorted(with_stray) == sorted(without + added[:1]) and len(without) > 0.99 * docs.count()
+
+
 @pytest.mark.parametrize("job", [*jobs.DOCUMENT_JOBS, corpus_pipeline.run])
 @pytest.mark.concurrent
 def test_empty_tables_give_no_rows(spark, tmp_path, job):

@@ -92,6 +92,24 @@ def test_junk_under_a_lang_of_its_own_is_rejected_and_an_unlabelled_language_is_
     assert {row.doc_id for row in jobs.quality_verdicts(spark, str(tmp_path)).collect() if row.kept} == set(range(90))
 
 
+@pytest.mark.concurrent
+def test_a_few_bad_labels_do_not_sink_a_language_that_has_no_good_one(spark, medium_dir, tmp_path):
+    languages = dict(read_rows(medium_dir, "documents", "doc_id", "lang"))
+    given = read_rows(medium_dir, "labels", "doc_id", "quality")
+    bad_french = [(doc_id, label) for doc_id, label in given if languages[doc_id] == "fr" and label == 0]
+
+    def share_kept(n_bad):
+        folder = tmp_path / str(n_bad)
+        folder.mkdir()
+        (folder / "documents.parquet").symlink_to(f"{medium_dir}/documents.parquet")
+        ids, quality = zip(*(row for row in given if languages[row[0]] != "fr"), *bad_french[:n_bad], strict=True)
+        pq.write_table(pa.table({"doc_id": ids, "quality": quality}), folder / "labels.parquet")
+        verdicts = jobs.quality_verdicts(spark, str(folder)).filter("NOT base_failed").collect()
+        return np.mean([row.kept for row in verdicts if languages[row.doc_id] == "fr"])
+
+    assert min(share_kept(1), share_kept(2)) >= 0.98 * share_kept(0) > 0.85
+
+
 def test_statistics_do_not_depend_on_neighbouring_texts():
     texts = [text or "" for _, text in ODD_DOCUMENTS] + ["Go go go 42!\nGo go go 42!\n| é"]
     together = statistics(block(*texts))
