@@ -40,7 +40,7 @@ def keep_identified_language(spark: SparkSession, docs: DataFrame, sf_dir: str)
     if not models.trees:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
     limits = fit_cost_limits(models, docs.filter(~in_fold(*LANGUAGE_FOLD)))
-    return docs.filter(models.recognizes("text", MIN_LANGUAGE_SCORE, limits))
+    return models.recognized(docs, MIN_LANGUAGE_SCORE, limits)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
