@@ -2,7 +2,8 @@
 
 The longest piece left opens a sequence. Its gap is looked up in an index of the sums of one, two
 and three available lengths, and a combination that fills it exactly is used as often as the counts
-allow. Pieces whose gap nothing fills are packed by best fit at the end.
+allow. Pieces whose gap nothing fills are packed by best fit at the end. Filling one gap with several
+short pieces can leave none for later gaps, so plans with fewer pieces to a gap are tried too.
 """
 
 import zlib
@@ -33,7 +34,8 @@ def pack_documents(
     than a sequence is cut: into full pieces, after a first one that may be shorter. Per piece, the
     result has ``doc_id``, ``piece`` (from 0), ``start`` in its document, ``length``, ``ids_crc32``,
     ``sequence_id`` (from 0) and ``offset`` in the sequence. ``with_ids`` adds the ``ids`` that the
-    checksum is of, as little-endian unsigned 32-bit integers. Repeated rows are all packed.
+    checksum is of, as little-endian unsigned 32-bit integers. Repeated rows are all packed, and an
+    empty table gives no rows. A text is tokenized whole, which takes about twenty times its bytes of memory.
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be positive")
@@ -60,12 +62,18 @@ def sequences(pieces: DataFrame) -> DataFrame:
 
 
 def complement_plan(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Plan the sequences for so many pieces of each length from 1 to ``capacity``."""
+    """Plan the sequences for so many pieces of each length up to ``capacity``: never more than best fit needs."""
+    plans = (plan_with_complements(histogram, capacity, n_fillers) for n_fillers in (3, 2, 1, 0))
+    return min(plans, key=lambda plan: sum(pattern.n_bins for pattern in plan))
+
+
+def plan_with_complements(histogram: Mapping[int, int], capacity: int, n_fillers: int) -> list[Pattern]:
+    """The plan that fills gaps exactly with at most ``n_fillers`` pieces."""
     stock = LengthSums(histogram, capacity)
     exact, residual = [], {}
     for longest in sorted(histogram, reverse=True):
         while stock.available[longest]:
-            if (combination := stock.completion(longest)) is None:
+            if (combination := stock.completion(longest, n_fillers)) is None:
                 residual[longest] = int(stock.available[longest])
                 stock.consume({longest: 1}, residual[longest])
             else:
@@ -91,9 +99,9 @@ class LengthSums:
         for length in np.flatnonzero(self.available):
             self._index(length, +1)
 
-    def completion(self, first: int) -> Counter | None:
+    def completion(self, first: int, n_fillers: int) -> Counter | None:
         """How many pieces of which lengths, as few as can be and ``first`` among them, fill a sequence exactly."""
-        for n_more in range(4):
+        for n_more in range(n_fillers + 1):
             for others in self._combinations(self.capacity - first, n_more, first):
                 needed = Counter((first, *others))
                 if all(self.available[length] >= n for length, n in needed.items()):

@@ -1,7 +1,8 @@
 """Dividing a corpus into shards by best-fit-decreasing bin packing, with equal texts kept together."""
 
-from bisect import bisect_left
-from collections.abc import Mapping
+from bisect import bisect_left, insort
+from collections import Counter
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +22,10 @@ def assign_shards(docs: DataFrame, *, capacity: int | None = None, n_shards: int
 
     A row's size is its text's UTF-8 bytes plus one; null is the empty text. Given a ``capacity``,
     the shards hold at most that many bytes and are as few as best fit can make them. Given
-    ``n_shards``, the capacity is the tightest with which that many suffice, so that they are nearly
-    equal. Rows with equal texts are never parted: a group beyond the capacity has a shard to itself,
-    and with very few groups the last shards stay empty. Slots follow the ids, nulls first.
+    ``n_shards``, the capacity is the tightest with which that many suffice, and the fullest shards
+    then hand groups to the lightest. Rows with equal texts are never parted: a group beyond the capacity
+    has a shard to itself, and only with fewer groups than shards do the last stay empty. Slots follow the
+    ids, nulls first. An empty table gives no rows.
     """
     if (capacity is None) == (n_shards is None) or (capacity or n_shards or 0) < 1:
         raise ValueError("give either a positive capacity or a positive n_shards")
@@ -36,7 +38,10 @@ def assign_shards(docs: DataFrame, *, capacity: int | None = None, n_shards: int
     totals = rows.groupBy(*halves).agg(_rounded_up(F.sum("size")).alias("bulk"), F.count("*").alias(WEIGHT))
     groups = materialize(totals, "groups")
     histogram = size_histogram(groups, "bulk")
-    plan = best_fit_decreasing(histogram, capacity) if capacity else tightest_plan(histogram, n_shards)
+    if capacity:
+        plan = best_fit_decreasing(histogram, capacity)
+    else:
+        plan = levelled(tightest_plan(histogram, n_shards), n_shards)
     placed = assign(groups, "bulk", list(halves), plan).select(*halves, WEIGHT, F.col("bin").cast("int").alias("shard"))
     sharded = Lookup.store(placed, *halves).attach(rows, "shard").drop(*halves)
 
@@ -68,6 +73,35 @@ def tightest_plan(histogram: Mapping[int, int], n_bins: int) -> list[Pattern]:
     return best_fit_decreasing(histogram, least + bisect_left(range(least, least + slack), True, key=suffices))
 
 
+def levelled(plan: Sequence[Pattern], n_bins: int) -> list[Pattern]:
+    """Fill up to ``n_bins`` bins, by moving items to the lightest from the fullest bin that has any to spare.
+
+    Best fit leaves all its slack in the last bins. A move narrows the gap between two bins, so none grows
+    beyond the fullest. In the end no bin exceeds the lightest by more than its own smallest item.
+    """
+    contents = [Counter() for _ in range(n_bins)]
+    for own, pattern in zip(contents, (pattern for pattern in plan for _ in range(pattern.n_bins)), strict=False):
+        for size, n_items in pattern.contents:
+            own[size] += n_items
+    loads = sorted((Pattern(1, own.items()).load, number) for number, own in enumerate(contents))
+    while True:
+        least, taker = loads[0]
+        givers = (entry for entry in reversed(loads) if any(size < entry[0] - least for size in contents[entry[1]]))
+        if (entry := next(givers, None)) is None:
+            return [Pattern(1, sorted(own.items(), reverse=True)) for own in contents if own]
+        load, giver = loads.pop(bisect_left(loads, entry))
+        del loads[0]
+        for size in sorted(contents[giver], reverse=True):
+            n_moved = min(contents[giver][size], (load - least + size - 1) // (2 * size))
+            if n_moved > 0:
+                contents[taker][size] += n_moved
+                contents[giver][size] -= n_moved
+                load, least = load - n_moved * size, least + n_moved * size
+        contents[giver] = +contents[giver]
+        insort(loads, (load, giver))
+        insort(loads, (least, taker))
+
+
 def _rounded_up(size: Column) -> Column:
     unit = F.pow(F.lit(2), F.greatest(F.length(F.bin(size)) - _SIZE_DIGITS, F.lit(0))).cast("bigint")
     return size + F.pmod(-size, unit)

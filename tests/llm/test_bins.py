@@ -4,7 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
-from itertools import product
+from itertools import combinations, product
 
 import pytest
 from hypothesis import given, settings
@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from reelfit.llm import jobs
 from reelfit.llm.bins import BalancedTree, best_fit_decreasing
 from reelfit.llm.packing import LengthSums, complement_plan, pack_documents, sequences
-from reelfit.llm.sharding import assign_shards, tightest_plan
+from reelfit.llm.sharding import assign_shards, levelled, tightest_plan
 from tests.llm.corpora import ODD_DOCUMENTS, as_bytes, documents, prose, read_rows, token_ids
 
 HISTOGRAMS = st.dictionaries(st.integers(1, 40), st.integers(1, 12), max_size=14)
@@ -74,6 +74,49 @@ def test_complements_use_every_piece_once(histogram, capacity):
     assert items_in(plan) == histogram and max(loads(plan), default=0) <= capacity
 
 
+def plain_complement_loads(histogram, capacity, n_fillers):
+    """The longest piece takes the fewest and most even others that fill its gap, or else waits for best fit."""
+    pieces, waiting, n_full = sorted(Counter(histogram).elements(), reverse=True), Counter(), 0
+    while pieces:
+        longest = pieces.pop(0)
+        offered = list((Counter(pieces) & Counter(3 * list(histogram))).elements())
+        choices = (own for n in range(n_fillers + 1) for own in combinations(offered, n))
+        fitting = [own for own in choices if longest + sum(own) == capacity]
+        waiting[longest], n_full = waiting[longest] + (not fitting), n_full + bool(fitting)
+        for piece in min(fitting, key=lambda own: (len(own), own), default=()):
+            pieces.remove(piece)
+    return sorted([capacity] * n_full + loads(best_fit_decreasing(+waiting, capacity)))
+
+
+@settings(examples, max_examples=50)
+@given(HISTOGRAMS, st.integers(40, 100))
+def test_the_plan_is_the_shortest_of_those_made_piece_by_piece(histogram, capacity):
+    plans = [plain_complement_loads(histogram, capacity, n_fillers) for n_fillers in (3, 2, 1, 0)]
+    assert loads(complement_plan(histogram, capacity)) == min(plans, key=len)
+
+
+def test_evenly_spread_lengths_need_no_more_sequences_than_by_best_fit():
+    histogram = Counter(random.Random(1).choices(range(1, 2049), k=20_000))
+    assert len(loads(complement_plan(histogram, 2048))) <= len(loads(best_fit_decreasing(histogram, 2048)))
+
+
+@examples
+@given(HISTOGRAMS, st.integers(1, 20))
+def test_no_levelled_bin_could_spare_an_item_for_the_lightest(histogram, n_bins):
+    tightest = tightest_plan(histogram, n_bins)
+    plan = levelled(tightest, n_bins)
+    assert items_in(plan) == histogram and len(plan) == min(n_bins, sum(histogram.values()))
+    assert all(min(loads(plan)) >= own.load - own.contents[-1][0] and own.load <= max(loads(tightest)) for own in plan)
+
+
+@pytest.mark.parametrize("n_texts", [17, 40, 200])
+@pytest.mark.concurrent
+def test_texts_of_one_size_fill_all_shards_to_within_one(spark, n_texts):
+    rows = [(number, f"{number:099}") for number in range(n_texts)]
+    sizes = assert_valid_shards(assign_shards(documents(spark, rows), n_shards=16).collect(), rows)
+    assert len(sizes) == 16 and sizes[-1] - sizes[0] <= 100
+
+
 def test_the_index_of_sums_follows_what_is_available():
     stock = LengthSums({2: 1, 3: 2, 7: 1, 11: 5}, capacity=20)
     stock.consume({3: 2, 11: 1}, times=1)
