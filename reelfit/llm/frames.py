@@ -23,11 +23,17 @@ def possibly_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
     Only a bitmap of the ids' hashes is broadcast. Its size is bounded, so very many ids let more other rows through.
     """
+    return divide_by_ids(docs, ids)[0]
+
+
+def divide_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that are ``possibly_among`` the ids, and all others. Null counts as an id."""
     n_words = min(ids.count() // 2 + 1, 2**20)
     word = F.pmod(F.shiftright(F.xxhash64("doc_id"), 6), F.lit(n_words))
     bit = F.expr("shiftleft(1L, int(xxhash64(doc_id) & 63))")
     bitmap = ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    return docs.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return docs.join(F.broadcast(bitmap), is_set, "left_semi"), docs.join(F.broadcast(bitmap), is_set, "left_anti")
 
 
 def agreed_labels(labels: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reelfit.llm.bitplanes import bits_of, carry_save, exceeds, from_bits, majority
 from reelfit.llm.components import connected_components
-from reelfit.llm.frames import row_key
+from reelfit.llm.frames import divide_by_ids, row_key
 from reelfit.llm.ragged import ranges, run_offsets
 from reelfit.llm.texts import per_text
 from reelfit.operators.lookup import WEIGHT, Lookup
@@ -54,7 +54,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2, bu
     Each input row gives one row: ``doc_id``, ``fingerprint``, ``component_id`` (the group's smallest
     id; null if it has none), ``row_key``, and whether it ``leads`` its group. Repeated rows lead
     together. Null and empty texts are linked like any others. ``bucket_rows`` bounds how many
-    fingerprints are compared with each other at once, and doesn't affect the result.
+    fingerprints are compared with each other at once, and doesn't affect the result. An empty table
+    gives no rows. A text is fingerprinted whole, which takes about fifteen times its bytes of memory.
     """
     if not 0 <= radius < 32 or shingle_words < 1 or bucket_rows < 2 ** (radius + 1):
         raise ValueError("need 0 <= radius < 32, shingle_words >= 1 and bucket_rows >= 2 ** (radius + 1)")
@@ -82,13 +83,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2, bu
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """Keep exactly one row of each group of near duplicates, that with the smallest id, with all its columns."""
-    leaders = near_duplicates(docs, shingle_words, radius).filter("leads").select("row_key").distinct()
-    keyed = docs.select(row_key().alias("row_key"), F.struct("*").alias("row"))
+    """Keep exactly one row of each group of near duplicates, that with the smallest id, with all its columns.
+
+    Texts are shuffled only if their id may be that of a row that has to go. An empty table gives no rows.
+    """
+    rows = near_duplicates(docs, shingle_words, radius).groupBy("doc_id", "row_key", "leads").count()
+    contested = materialize(rows.filter("NOT leads OR count > 1"), "contested")
+    doubtful, safe = divide_by_ids(docs, contested)
+    keyed = doubtful.select(row_key().alias("row_key"), F.struct("*").alias("row"))
     # Spark applies this filter within each task before the shuffle too, so repeats of one row never pile up.
     copy_no = F.row_number().over(Window.partitionBy("row_key").orderBy(F.xxhash64(F.col("row").cast("string"))))
     unique = keyed.withColumn("copy_no", copy_no).filter("copy_no = 1")
-    return unique.join(leaders, "row_key", "left_semi").select("row.*")
+    return safe.union(unique.join(contested.filter("NOT leads"), "row_key", "left_anti").select("row.*"))
 
 
 def close_pairs(prints: np.ndarray, stops: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
