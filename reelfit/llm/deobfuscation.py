@@ -4,11 +4,16 @@ The writer is taken for a noisy channel. Each observed character has a few readi
 it resembles, a word break, or nothing), which together form a lattice. Viterbi decoding finds the
 path that is likeliest under the channel and a character trigram model of the corpus. The model
 starts afresh at each word, so every distinct word of a block is decoded only once.
+
+A space is seldom put inside a word, unless the writer wants to hide that word. So a space between longer
+pieces may be read as nothing only where that spells one of the ``hidden_words``, such as a known insult.
 """
 
 import math
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelfit.llm.ragged import offsets_of, ranges, run_offsets, sums
+from reelfit.llm.ragged import offsets_of, run_offsets, sums
 from reelfit.llm.texts import Words, blocks, distinct, flat_bytes, from_bytes, per_text
 from reelfit.operators.task_sums import sum_over_tasks
 
@@ -33,13 +38,15 @@ _STRETCHED = math.log(0.5)
 _INSERTED_SIGN = math.log(0.02)
 _BREAK_WITHOUT_SPACE = math.log(0.005)
 _BREAK_IN_SPACED_WORD = math.log(0.02)
+# The log odds, beyond those of the character model, that two pieces which spell a hidden word are that word.
+_HIDDEN_WORD = math.log(10)
 
 # Readings are code points, except for these two.
 _NOTHING, _BREAK = 0, ord(" ")
 # The model knows 64 symbols: the word break, A to Z, any digit, and 36 groups of all other letters.
 N_SYMBOLS = 64
-# A longer word is decoded in stretches of this many characters, which bounds the steps per block.
-_STRETCH = 64
+# No word has more equal characters in a row, so any further one can only be a repetition.
+_LONGEST_RUN = 8
 
 
 @dataclass(frozen=True)
@@ -47,6 +54,7 @@ class Deobfuscator:
     """``log_probs[64 * a + b, c]`` is the log probability of symbol ``c`` after the symbols ``a`` and ``b``."""
 
     log_probs: np.ndarray
+    hidden_words: Sequence[str] = ()
 
     def restore(self, text: Column | str) -> Column:
         """The likeliest plain text: lower-case words of letters and digits, joined by spaces. Null becomes empty."""
@@ -58,22 +66,61 @@ class Deobfuscator:
         different, occurrences = distinct(units)
         points, point_offsets = _code_points(different)
         readings = self._decode(*_lattice(points, point_offsets), point_offsets)
-        restored = pc.utf8_trim(pc.replace_substring_regex(_strings(readings, point_offsets), "  +", " "), " ")
-        filled = (np.asarray(pc.binary_length(restored)) > 0)[occurrences]
-        per_document = pa.LargeListArray.from_arrays(offsets_of(filled)[offsets], restored.take(occurrences[filled]))
-        return pc.binary_join(per_document, pa.scalar(" ", pa.large_string()))
+        decoded = self._with_hidden_words_apart(_strings(readings, point_offsets), pc.match_substring(different, " "))
+        pieces = Words.of(decoded)
+        per_unit = pa.LargeListArray.from_arrays(pieces.offsets, pieces.strings()).take(occurrences)
+        words, offsets = self._rejoined(per_unit.values, np.asarray(per_unit.offsets)[offsets])
+        return pc.binary_join(pa.LargeListArray.from_arrays(offsets, words), pa.scalar(" ", pa.large_string()))
 
     def _decode(self, readings: np.ndarray, costs: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The best reading of each character. Stretches with only one path are not searched."""
-        n_stretches = -(-np.diff(offsets) // _STRETCH)
-        starts = np.repeat(offsets[:-1], n_stretches) + _STRETCH * ranges(np.zeros_like(n_stretches), n_stretches)
-        edges = np.append(starts, offsets[-1])
-        open_to_doubt = sums(np.isfinite(costs[1:]).any(axis=0), edges) > 0
-        best = readings[0].copy()
-        for places, arcs in viterbi(starts[open_to_doubt], edges[1:][open_to_doubt], readings, costs, self.log_probs):
-            best[places] = readings[arcs, places]
+        """The reading of each character on the best path through its whole word.
+
+        After two characters with a single reading, all paths are in one state. So the stretches between such
+        pairs are searched by themselves, and each takes a step per character.
+        """
+        heard, best = np.flatnonzero(np.isfinite(costs[0])), np.where(np.isfinite(costs[0]), readings[0], _NOTHING)
+        if len(heard) < len(best):
+            readings, costs, offsets = readings[:, heard], costs[:, heard], np.searchsorted(heard, offsets)
+        doubtful = np.flatnonzero(np.isfinite(costs[1:]).any(axis=0))
+        unit = np.searchsorted(offsets, doubtful, "right") - 1
+        opens = (np.diff(doubtful, prepend=-3) > 2) | (np.diff(unit, prepend=-1) > 0)
+        starts = np.maximum(doubtful - 2, offsets[unit])[opens]
+        stops = np.minimum(doubtful + 3, offsets[unit + 1])[np.roll(opens, -1)]
+        for places, arcs in viterbi(starts, stops, readings, costs, self.log_probs):
+            best[heard[places]] = readings[arcs, places]
         return best
 
+    def _rejoined(self, words: pa.Array, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        """Read as nothing each space that parts a hidden word, if the model finds that likelier than a break."""
+        if not self.hidden_words:
+            return words, offsets
+        (data, edges), hidden = flat_bytes(words), pa.array(self.hidden_words, pa.large_string())
+        is_inner = np.zeros(len(edges), bool)
+        for first in range(min(len(words), 2)):
+            is_inner[first + 1 : -1 : 2] = pc.is_in(from_bytes(data, edges[first::2].copy()), hidden)
+        is_inner[offsets] = False
+        for edge in np.flatnonzero(is_inner).tolist():
+            left, right = words[edge - 1].as_py(), words[edge].as_py()
+            gain = self._log_probability(left + right) + _HIDDEN_WORD - self._log_probability(f"{left} {right}")
+            is_inner[edge] = gain > 0 and not is_inner[edge - 1]
+        return from_bytes(data, edges[~is_inner]), offsets_of(~is_inner)[offsets]
+
+    def _with_hidden_words_apart(self, decoded: pa.Array, is_spaced: pa.Array) -> pa.Array:
+        """Among letters that were spaced one by one, breaks lie around a hidden word and not in it."""
+        if not self.hidden_words:
+            return decoded
+        rows = decoded.filter(is_spaced).to_pylist()
+        parted = [self._spelt_out.sub(lambda word: f" {word[0].replace(' ', '')} ", row) for row in rows]
+        return pc.replace_with_mask(decoded, is_spaced, pa.array(parted, pa.large_string()))
+
+    @cached_property
+    def _spelt_out(self) -> re.Pattern:
+        return re.compile("|".join(" ?".join(word) for word in sorted(self.hidden_words, key=len, reverse=True)))
+
+    def _log_probability(self, words: str) -> float:
+        symbols = symbol_of(np.frombuffer(f"{words} ".encode("utf-32-le"), "<u4"))
+        return self.log_probs.take(_trigrams(symbols)).sum()
+
 
 def fit_deobfuscator(docs: DataFrame) -> Deobfuscator:
     """Count the character trigrams of every ``text``, and mix them with shorter contexts so that none is impossible."""
@@ -85,9 +132,8 @@ def fit_deobfuscator(docs: DataFrame) -> Deobfuscator:
                 units, n_occurrences = pc.value_counts(_units(texts)[0]).flatten()
                 points, offsets = _code_points(units)
                 symbols = np.insert(symbol_of(np.where(_is_alphanumeric(points), points, _BREAK)), offsets[1:], 0)
-                last = np.roll(symbols, 1)
-                trigrams = (np.roll(last, 1) * (last > 0) * N_SYMBOLS + last) * N_SYMBOLS + symbols
-                counts += np.bincount(trigrams, np.repeat(n_occurrences.to_numpy(), np.diff(offsets) + 1), len(counts))
+                weights = np.repeat(n_occurrences.to_numpy(), np.diff(offsets) + 1)
+                counts += np.bincount(_trigrams(symbols), weights, len(counts))
         return counts
 
     texts = docs.select(F.make_valid_utf8("text").alias("text"))
@@ -109,6 +155,12 @@ def symbol_of(points: np.ndarray) -> np.ndarray:
     return np.where(points < 128, in_ascii, 28 + points % 36)
 
 
+def _trigrams(symbols: np.ndarray) -> np.ndarray:
+    """Each symbol with the two before it in its word, as one number. The last symbol must be a break."""
+    last = np.roll(symbols, 1)
+    return (np.roll(last, 1) * (last > 0) * N_SYMBOLS + last) * N_SYMBOLS + symbols
+
+
 def viterbi(
     starts: np.ndarray, stops: np.ndarray, readings: np.ndarray, costs: np.ndarray, log_probs: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -117,7 +169,7 @@ def viterbi(
     Arc ``a`` at place ``p`` reads ``readings[a, p]`` with the log probability ``costs[a, p]``. The
     state is the last two symbols read; only the best path into each state survives a step.
     """
-    lattice, state, score = np.arange(len(starts)), np.zeros(len(starts), np.int64), np.zeros(len(starts), np.float32)
+    lattice, state, score = np.arange(len(starts)), np.zeros(len(starts), np.int64), np.zeros(len(starts))
     going, trail = lattice, []
     while len(going):
         places = starts[lattice[going]] + len(trail)
@@ -134,11 +186,11 @@ def viterbi(
         order = np.lexsort((-score, lattice * N_SYMBOLS**2 + state))
         best = order[run_offsets(lattice[order], state[order])[:-1]]
         lattice, state, score, going = lattice[best], state[best], score[best], np.flatnonzero(~ends[best])
-        trail.append((parent[best], places[best], arcs[best], np.flatnonzero(ends[best])))
+        trail.append(np.stack([parent, places, arcs, ends], dtype=np.int32)[:, best])
 
     on_path = np.empty(0, np.int64)
-    for parent, places, arcs, ending in reversed(trail):
-        on_path = np.concatenate([on_path, ending])
+    for parent, places, arcs, ends in reversed(trail):
+        on_path = np.concatenate([on_path, np.flatnonzero(ends)])
         yield places[on_path], arcs[on_path]
         on_path = parent[on_path]
 
@@ -166,6 +218,9 @@ def _lattice(points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     costs[1, between] = _INSERTED_SIGN
     costs[0, between & (points > _BREAK) & _shifted(solid, unit, 1) & _shifted(solid, unit, -1)] = _BREAK_WITHOUT_SPACE
     costs[0, spacing], costs[1, spacing] = _BREAK_IN_SPACED_WORD, 0
+    places = np.flatnonzero(repeats)
+    surplus = places[_LONGEST_RUN - 1 :][places[_LONGEST_RUN - 1 :] - places[: 1 - _LONGEST_RUN] < _LONGEST_RUN]
+    costs[:, surplus], costs[1, surplus] = -np.inf, 0
     return readings, costs
 
 

@@ -6,7 +6,7 @@ endings that occur almost only in toxic texts. A logistic regression on the mark
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,6 @@ from reelfit.sources.scratch import checkpoint, materialize
 _BEGINNINGS, _ENDINGS = (4, 5, 6, 7), (5,)
 # The share of toxic texts among those with a marker, and the odds that a feature is one before any text is seen.
 _MARKER_PRECISION, _MARKER_ODDS = 0.95, 1e-3
-# More words than this with one marker make a text no more toxic.
-_SATURATION = 4
 
 
 @dataclass(frozen=True)
@@ -39,7 +37,10 @@ class ToxicityModel:
     intercept: float
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a whole text is toxic. Null and empty texts have no marker, and so the lowest score."""
+        """The probability that a whole text is toxic. Null and empty texts have no marker, and so the lowest score.
+
+        A text is restored whole, which takes about twenty times its bytes of memory.
+        """
         return per_text(text, self._score_block, "double")
 
     def _score_block(self, texts: pa.Array) -> pa.Array:
@@ -67,7 +68,21 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_labelled: int = 2
     cases = patterns.groupBy("present").agg(F.sum("label").alias("n_toxic"), F.count("*").alias("n_texts")).toArrow()
     present, offsets = list_values(cases["present"]), offsets_of(list_lengths(cases["present"]))
     fitted = _regress(len(markers), present, offsets, cases["n_toxic"].to_numpy(), cases["n_texts"].to_numpy())
-    return ToxicityModel(deobfuscator, markers, *fitted)
+    return ToxicityModel(replace(deobfuscator, hidden_words=_marker_words(sample, markers)), markers, *fitted)
+
+
+def _marker_words(sample: DataFrame, markers: np.ndarray) -> list[str]:
+    """The words that are markers as a whole, which are those that a writer has reason to hide."""
+
+    def find_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in (texts for batch in batches for texts in blocks(batch["value"])):
+            words = Words.of(texts).strings().unique()
+            data, offsets = flat_bytes(words)
+            is_marker = find(markers, span_hashes(data, offsets[:-1], np.diff(offsets)).view(np.int64)) >= 0
+            yield pa.record_batch({"word": words.filter(is_marker).cast(pa.string())})
+
+    found = sample.filter("label = 1").mapInArrow(find_words, "word string").distinct()
+    return sorted(word for (word,) in found.collect())
 
 
 def _distinct_sample(docs: DataFrame, labels: DataFrame, max_rows: int, deobfuscator: Deobfuscator) -> DataFrame:
@@ -133,7 +148,6 @@ def _markers_in(texts: pa.Array, markers: np.ndarray) -> tuple[np.ndarray, np.nd
     marked = np.flatnonzero((numbers >= 0).any(axis=1)[rows])
     word, kind = np.nonzero(numbers[rows[marked]] >= 0)
     hits = np.sort(text_of[marked[word]] << 32 | numbers[rows[marked[word]], kind])
-    hits = hits[hits != np.pad(hits, (_SATURATION, 0), constant_values=-1)[: len(hits)]]
     return hits & 0xFFFFFFFF, np.searchsorted(hits >> 32, np.arange(len(texts) + 1))
 
 

@@ -1,7 +1,8 @@
 """Disguised words are restored, and then scored like plain ones. The insults and their disguises are made up."""
 
 import random
-from itertools import product
+from collections import Counter
+from itertools import chain, compress, product
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from reelfit.llm import jobs
-from reelfit.llm.deobfuscation import N_SYMBOLS, symbol_of, viterbi
-from reelfit.llm.toxicity import fit_toxicity_model
+from reelfit.llm.deobfuscation import N_SYMBOLS, _code_points, _lattice, _strings, symbol_of, viterbi
+from reelfit.llm.toxicity import _word_features, fit_toxicity_model
 from tests.llm.corpora import ODD_DOCUMENTS, block, documents, is_held_out, labels, prose, read_rows
 
 INSULTS = ["idiot", "stupid", "loser", "worthless", "trash"]
@@ -67,6 +68,11 @@ def test_viterbi_finds_the_best_of_all_paths():
         ("gooooood", "good"),
         ("We all need 24 books, in 2024.", "we all need 24 books in 2024"),
         ("a e", "a e"),
+        ("idi ot", "idiot"),
+        ("so w0rth less, tr ash", "so worthless trash"),
+        ("so a l o s e r", "so a loser"),
+        ("all need", "all need"),
+        ("st" + "u" * 200 + "pid", "stupid"),
         ("  ...  ", ""),
     ],
 )
@@ -74,6 +80,45 @@ def test_disguises_are_undone_and_plain_words_stay(model, written, meant):
     assert model.deobfuscator.restore_block(block("a", written, "b")).to_pylist() == ["a", meant, "b"]
 
 
+def test_a_disguise_is_undone_wherever_it_lies_in_a_long_word(model):
+    written = [("you," * 40)[-n_chars:] + "w0rthl3ss,you" for n_chars in range(50, 140)]
+    restored = model.deobfuscator.restore_block(block(*written)).to_pylist()
+    assert all(text.endswith(" worthless you") for text in restored)
+
+
+def test_decoding_in_stretches_equals_decoding_whole_words(model):
+    chance = random.Random(2)
+    points, offsets = _code_points(block(*("".join(chance.choices("stupidlo01$!-.", k=n)) for n in range(1, 200))))
+    readings, costs = _lattice(points, offsets)
+    whole = np.zeros_like(points)
+    for places, arcs in viterbi(offsets[:-1], offsets[1:], readings, costs, model.deobfuscator.log_probs):
+        whole[places] = readings[arcs, places]
+    assert _strings(model.deobfuscator._decode(readings, costs, offsets), offsets) == _strings(whole, offsets)
+
+
+def test_the_whole_score_follows_from_plain_counts_and_an_optimal_regression(spark, model):
+    def features(word):
+        return list(enumerate([word, word[:4], word[:5], word[:6], word[:7], word[-5:]]))
+
+    texts, truth = ["", *map(comment, range(300))], np.array([0, *(seed % 5 == 0 for seed in range(300))])
+    words = [set(text.split()) for text in model.deobfuscator.restore_block(block(*texts)).to_pylist()]
+    counts = [Counter(feature for word in own for feature in features(word)) for own in words]
+    clean, toxic = (sum(compress(counts, truth == label), Counter()) for label in (0, 1))
+    chance = toxic.total() / (toxic.total() + clean.total())
+    markers = [own for own, n in toxic.items() if (0.95 / chance) ** n * (0.05 / (1 - chance)) ** clean[own] > 1000]
+    hashes = dict(zip(chain(*map(features, INSULTS)), _word_features(block(*INSULTS))[0].ravel(), strict=True))
+    markers.sort(key=hashes.get)
+    assert model.markers.tolist() == [hashes[marker] for marker in markers]
+    assert model.deobfuscator.hidden_words == sorted(INSULTS)
+
+    rows = np.array([[own[marker] for marker in markers] for own in counts])
+    rows = rows / np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
+    expected = 1 / (1 + np.exp(-model.intercept - rows @ model.weights))
+    scores = sorted(documents(spark, enumerate(texts)).select("doc_id", model.score("text")).collect())
+    assert [score for _, score in scores] == pytest.approx(expected)
+    np.testing.assert_allclose((expected - truth) @ rows + 0.01 * model.weights, 0, atol=5e-3)
+
+
 def test_disguised_insults_are_caught_anywhere_in_a_text(spark, model):
     toxic = [(20, "you 1d10t l0s3r"), (21, "so s t u p i d, traaaaash"), (22, f"{prose(1, 30_000)} w0rthl3ss idiot")]
     scores = documents(spark, ODD_DOCUMENTS + toxic).select("doc_id", model.score("text")).collect()
