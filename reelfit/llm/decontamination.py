@@ -1,30 +1,31 @@
 """Finding benchmark items inside documents.
 
-A window of each item's size slides over every document, one word at a time, and gets a SimHash. A
-multi-index over blocks of bits finds all items whose fingerprint is within a radius of a window's
+A window of each item's size slides over the documents, one word at a time, and gets the SimHash of its
+words. A multi-index over blocks of bits finds all items whose fingerprint is within a radius of a window's
 (Norouzi, Punjani and Fleet, "Fast search in Hamming space with multi-index hashing", 2012). Each
-such candidate is then verified by the weighted Jaccard similarity of the two sets of shingles.
+such candidate is then verified exactly, by the weighted shingles that it shares with the item.
 
-The benchmark is sent to the documents in pages of a bounded size, so searching shuffles no text.
+A window with too few of an item's shingles can't pass that test, so a size slides only near shingles of
+its own items. The benchmark is sent to the documents in pages of a bounded size, and no text is shuffled.
 """
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
+from itertools import chain, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfit.llm.bitplanes import Planes, add, exceeds, majority
 from reelfit.llm.frames import row_key
-from reelfit.llm.ragged import offsets_of, ranges
+from reelfit.llm.ragged import find, offsets_of, ranges
 from reelfit.llm.texts import Words, is_alphanumeric, per_text, shingle_hashes
 from reelfit.operators.lookup import WEIGHT, Lookup
 from reelfit.sources.scratch import materialize
@@ -32,26 +33,52 @@ from reelfit.sources.scratch import materialize
 _MATCH = "struct<item_id bigint, first_word bigint, n_words bigint, similarity double>"
 _ARROW_MATCH = pa.struct(dict.fromkeys(["item_id", "first_word", "n_words"], pa.int64()) | {"similarity": pa.float64()})
 
-# So many windows are fingerprinted at a time, which keeps their counters in the processor's cache.
-_STRETCH = 16_000
 _LEAST_ITEM_BYTES = 256
+# The most 64-bit words in the filter of all items' shingles, and the bits that a shingle sets in its word.
+_FILTER_WORDS, _FILTER_BITS = 2**21, 4
+# So many windows are looked up at a time, which bounds the pairs that the index has to sift.
+_STRETCH = 16_000
+
+
+def word_coverage(item: np.ndarray, weights: np.ndarray, window: np.ndarray, shingle_words: int) -> float:
+    """The share of an item's words that lie in shingles of the window. A word weighs as much as its rarest shingle.
+
+    One edit breaks several shingles but uncovers only its own word, so this suits short items.
+    """
+    of_shingles = np.stack([weights * _is_in(item, window), weights])
+    of_words = np.zeros((2, len(item) + shingle_words - 1))
+    for shift in range(shingle_words):
+        reached = of_words[:, shift : shift + len(item)]
+        np.maximum(reached, of_shingles, out=reached)
+    covered, whole = of_words.sum(axis=1)
+    return covered / whole
+
+
+def shingle_jaccard(item: np.ndarray, weights: np.ndarray, window: np.ndarray, _: int) -> float:
+    """The weighted Jaccard similarity of two bags of shingles. A shingle that the item lacks weighs 1."""
+    weight_of = dict(zip(item.tolist(), weights.tolist(), strict=True))
+    own, other = Counter(item.tolist()), Counter(window.tolist())
+
+    def total(bag: Counter) -> float:
+        return math.fsum(n * weight_of.get(shingle, 1) for shingle, n in bag.items())
+
+    return total(own & other) / total(own | other)
 
 
 @dataclass(frozen=True)
 class Matching:
     """What counts as a match, and how many bytes of benchmark text are searched for in one pass.
 
-    A verbatim copy is always found. At the default radius, so are about 98 in 100 passages with a
-    similarity from 0.8 to 0.85, and more of the closer ones. ``screen`` skips texts that share no
-    shingle with any item, which pays for large benchmarks. Neither it nor ``page_bytes`` changes
-    the result.
+    A verbatim copy is always found, and an edited one if some window of it lies within the ``radius``.
+    Without ``screen``, every size slides over all text. Neither that nor ``page_bytes`` changes the result.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
+    measure: Callable[[np.ndarray, np.ndarray, np.ndarray, int], float] = word_coverage
     radius: int = 14
     page_bytes: int = 2 * 2**20
-    screen: bool = False
+    screen: bool = True
 
 
 class Item(NamedTuple):
@@ -66,16 +93,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     """For each document and each item of ``benchmark`` (integer ``item_id``, ``text``) in it, the closest window.
 
     Rows have ``doc_id``, ``row_key``, ``item_id``, ``first_word`` (from 0), ``n_words`` and
-    ``similarity``. Words are runs of letters and digits, whatever their case. Each occurrence of an
-    item's shingle weighs its inverse frequency in the whole benchmark, and one that the item lacks
-    weighs as much as the rarest. An item with fewer words than a shingle matches only verbatim. A
-    document that is shorter than an item is one window. Null texts and texts without words match
-    nothing, and repeated rows give one row.
+    ``similarity``. Words are runs of letters and digits, whatever their case. An item's shingle
+    weighs its inverse frequency in the whole benchmark. An item with fewer words than a shingle matches only
+    verbatim. A document that is shorter than an item is one window. Null texts and texts without words match
+    nothing, repeated rows give one row, and an empty table gives none. A text is searched whole, which takes
+    about fifteen times its bytes of memory. The corpus is scanned once, however many pages there are.
     """
     keyed = docs.select("doc_id", row_key().alias("row_key"), "text")
+    items = _shingled(benchmark, matching.shingle_words)
+    n_bytes = items.agg(F.sum(F.greatest(F.octet_length("text"), F.lit(_LEAST_ITEM_BYTES)))).first()[0] or 0
+    if matching.screen and n_bytes > matching.page_bytes:
+        keyed = materialize(keyed.filter(_may_share_a_shingle(items)), "suspects")
     found = []
-    for items in _pages(_weighted_items(benchmark, matching.shingle_words), matching.page_bytes):
-        matches = per_text("text", BenchmarkPage(items, matching).search, f"array<{_MATCH}>")
+    for page in _pages(_weighted(items), matching.page_bytes):
+        matches = per_text("text", BenchmarkPage(page, matching).search, f"array<{_MATCH}>")
         found.append(materialize(keyed.select("doc_id", "row_key", F.inline(matches)), "leaks"))
     return reduce(DataFrame.unionByName, found).distinct()
 
@@ -102,19 +133,43 @@ def _leaks_per_row(docs: DataFrame, benchmark: DataFrame, matching: Matching) ->
     return Lookup.store(leaks.agg(F.count("*").alias("n_items"), F.max("similarity").alias("similarity")), "row_key")
 
 
-def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """The fields of ``Item`` for each distinct item that has a word."""
+def _shingled(benchmark: DataFrame, shingle_words: int) -> DataFrame:
+    """Each distinct item that has a word, with a ``serial`` number, its ``shingles`` and their ``n_words``."""
 
     def as_lists(texts: pa.Array) -> pa.Array:
-        shingles = [np.unique(own).view(np.int64) for _, own in _item_shingles(texts, shingle_words)]
-        return pa.array(shingles, pa.list_(pa.int64()))
-
-    items = benchmark.select("item_id", "text").distinct()
-    items = items.withColumn("shingles", per_text("text", as_lists, "array<bigint>"))
-    items = materialize(items.withColumn("serial", F.monotonically_increasing_id()), "items")
-    items = items.filter(F.size("shingles") > 0)
+        shingled = [(n_words, np.unique(own).view(np.int64)) for n_words, own in _item_shingles(texts, shingle_words)]
+        return pa.array(shingled, pa.struct({"n_words": pa.int64(), "shingles": pa.list_(pa.int64())}))
+
+    shingled = per_text("text", as_lists, "struct<n_words bigint, shingles array<bigint>>")
+    items = benchmark.select("item_id", "text").distinct().withColumn("own", shingled)
+    numbered = items.select("item_id", "text", "own.*", F.monotonically_increasing_id().alias("serial"))
+    return materialize(numbered, "items").filter(F.size("shingles") > 0)
+
+
+def _may_share_a_shingle(items: DataFrame) -> Column:
+    """True for every text with a shingle of any item, and for a few others, by a Bloom filter of bounded size."""
+    shingles = items.select(F.explode("shingles").alias("shingle"))
+    last_word = min(2 ** (4 * shingles.count()).bit_length(), _FILTER_WORDS) - 1
+    shifts = [32 + 6 * number for number in range(_FILTER_BITS)]
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(shingle, {shift}) & 63))" for shift in shifts))
+    filled = shingles.groupBy(F.col("shingle").bitwiseAND(last_word)).agg(F.bit_or(bits)).toArrow()
+    table = np.zeros(last_word + 1, np.uint64)
+    table[filled[0].to_numpy()] = filled[1].to_numpy().view(np.uint64)
+    lengths = [n_words for (n_words,) in items.select("n_words").distinct().collect()]
+
+    def passes(texts: pa.Array) -> pa.Array:
+        (words, offsets), passed = word_hashes(texts), np.zeros(len(texts), bool)
+        for own in (shingle_hashes(words, n_words) for n_words in lengths):
+            wanted = reduce(np.bitwise_or, (np.uint64(1) << (own >> shift & 63) for shift in shifts))
+            passed[_texts_at(np.flatnonzero(table[own & last_word] & wanted == wanted), offsets)] = True
+        return pa.array(passed)
+
+    return per_text("text", passes, "boolean")
+
+
+def _weighted(items: DataFrame) -> DataFrame:
+    """The fields of ``Item``."""
     n_items = F.lit(max(items.count(), 1))
-
     uses = items.select("serial", F.explode("shingles").alias("shingle"))
     shared = Lookup.store(uses.groupBy("shingle").agg(F.count("*").alias(WEIGHT)).filter(F.col(WEIGHT) > 1), "shingle")
     weighted = shared.attach(uses, (F.log1p(n_items / F.col(WEIGHT)) / F.log1p(n_items)).alias("weight")).dropna()
@@ -131,7 +186,7 @@ def _item_shingles(texts: pa.Array, shingle_words: int) -> Iterator[tuple[int, n
 
 
 def _pages(items: DataFrame, page_bytes: int) -> Iterator[list[Item]]:
-    """Items of like length share a page, since each size in a page costs a slide. There is always a page."""
+    """Items of like length share a page, and so their slides. There is always a page."""
     page, n_bytes = [], 0
     for item in items.orderBy(F.length("text"), "text", "item_id").toLocalIterator():
         size = max(len(item.text.encode()), _LEAST_ITEM_BYTES)
@@ -225,69 +280,110 @@ def window_fingerprints(shingles: np.ndarray, sizes: Sequence[int]) -> Iterator[
         yield size, exceeds(counts, size // 2)
 
 
+class _Sought(NamedTuple):
+    item_id: int | None
+    shingle_words: int
+    shingles: np.ndarray
+    weights: np.ndarray
+    least_hits: float
+
+
 class BenchmarkPage:
-    """Some benchmark items, indexed by the length of their shingles, their number of shingles, and fingerprint."""
+    """Some benchmark items, indexed by fingerprint, with the shingles near which each size has to slide."""
 
     def __init__(self, items: Sequence[Item], matching: Matching):
-        self.matching = matching
-        self.item_ids = [item.item_id for item in items]
-        self.weights = [item.weights or {} for item in items]
-        self.bags: dict[int, Counter] = {}
-        texts, shapes = pa.array([item.text for item in items], pa.large_string()), defaultdict(dict)
-        for item, (shingle_words, shingles) in enumerate(_item_shingles(texts, matching.shingle_words)):
-            if not len(shingles):
-                continue
-            self.bags[item] = _bag(shingles)
-            # An odd number of shingles votes, so that no bit is tied. The last one may so count only in verifying.
-            n_voting = (len(shingles) - 1) | 1
-            shapes[shingle_words, n_voting][item] = majority(shingles[:n_voting])
-
-        self.indexes: dict[int, dict[int, tuple[np.ndarray, HammingIndex]]] = defaultdict(dict)
-        for (shingle_words, size), prints in sorted(shapes.items()):
-            index = HammingIndex(np.array(list(prints.values())), matching.radius)
-            self.indexes[shingle_words][size] = np.array(list(prints)), index
-        self.all_shingles = pa.array({shingle for bag in self.bags.values() for shingle in bag}, pa.int64())
+        texts = pa.array([item.text for item in items], pa.large_string())
+        words, offsets = word_hashes(texts)
+        self.matching, self.items, sizes, prints, cues = matching, [], [], [], defaultdict(list)
+        shingled, self.least_hits = _item_shingles(texts, matching.shingle_words), {}
+        for item, start, (n_words, own) in zip(items, offsets[:-1], shingled, strict=True):
+            if len(own):
+                weights = np.array([(item.weights or {}).get(shingle, 1.0) for shingle in own.view(np.int64).tolist()])
+                # By either measure, a shared shingle adds at most as much weight as it has words.
+                least_hits = matching.min_similarity * weights.sum() / n_words - 1e-9
+                self.items.append(_Sought(item.item_id, n_words, own, weights, least_hits))
+                # An odd number of words votes, so that no bit is tied. The last one may so count only in verifying.
+                sizes.append((len(own) + n_words - 2) | 1)
+                prints.append(majority(words[start : start + sizes[-1]]))
+                cues[sizes[-1]].append(own)
+                self.least_hits[sizes[-1]] = min(self.least_hits.get(sizes[-1], math.inf), least_hits)
+        self.sizes, self.index = np.array(sizes, np.int64), HammingIndex(np.array(prints, np.uint64), matching.radius)
+        self.cues = {size: np.unique(np.concatenate(own)) for size, own in cues.items()}
+        self.all_cues = pa.array(np.concatenate([np.empty(0, np.uint64), *self.cues.values()]))
+        self.shingle_lengths = {item.shingle_words for item in self.items}
 
     def search(self, texts: pa.Array) -> pa.Array:
-        """The list of matches in each text. Of equally similar windows, the first counts."""
+        """The list of matches in each text. Of equally similar windows, that with the nearest fingerprint counts."""
         words, offsets = word_hashes(texts)
-        if self.matching.screen:
-            lengths = np.diff(offsets) * self._shares_a_shingle(words, offsets)
-            words, offsets = words[ranges(offsets[:-1], lengths)], offsets_of(lengths)
-        best = [{} for _ in range(len(texts))]
-        for shingle_words, indexes in self.indexes.items():
-            shingles = shingle_hashes(words, shingle_words)
-            stops = offsets[1:] - shingle_words + 1
-            candidates = {*_sliding(shingles, offsets, stops, indexes), *_whole(shingles, offsets, stops, indexes)}
-            for text, item, start in sorted(candidates):
-                so_far = best[text][item][-1] if item in best[text] else 0
-                if so_far == 1:
-                    continue
-                stop = min(start + self.bags[item].total(), int(stops[text]))
-                similarity = _similarity(self.bags[item], _bag(shingles[start:stop]), self.weights[item])
-                if similarity > so_far and similarity >= self.matching.min_similarity:
-                    span = int(start - offsets[text]), stop - start + shingle_words - 1
-                    best[text][item] = (self.item_ids[item], *span, similarity)
-        return pa.array([list(matches.values()) for matches in best], pa.list_(_ARROW_MATCH))
-
-    def _shares_a_shingle(self, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        shares = np.zeros(len(offsets) - 1, bool)
-        for shingle_words in self.indexes:
-            places = np.flatnonzero(pc.is_in(shingle_hashes(words, shingle_words).view(np.int64), self.all_shingles))
-            shares[np.searchsorted(offsets, places, "right") - 1] = True
-        return shares
-
-
-def _bag(shingles: np.ndarray) -> Counter:
-    """How often each shingle occurs, by its hash as a signed integer like Spark's."""
-    return Counter(shingles.view(np.int64).tolist())
-
-
-def _similarity(item: Counter, window: Counter, weights: Mapping[int, float]) -> float:
-    def weight(bag: Counter) -> float:
-        return math.fsum(n * weights.get(shingle, 1) for shingle, n in bag.items())
-
-    return round(weight(item & window) / weight(item | window), 12)
+        shingles = {n_words: shingle_hashes(words, n_words) for n_words in self.shingle_lengths}
+        reaches, best = dict(self._reaches(shingles, len(words))), [[] for _ in range(len(texts))]
+        candidates = chain(self._sliding(words, offsets, reaches), self._whole(words, offsets, reaches))
+        for (text, item), near in groupby(sorted(set(candidates)), lambda candidate: candidate[:2]):
+            sought, first = self.items[item], int(offsets[text])
+            own = shingles[sought.shingle_words][first : max(offsets[text + 1] - sought.shingle_words + 1, first)]
+            best[text] += self._verified(sought, own, [start - first for *_, start in near])
+        return pa.array(best, pa.list_(_ARROW_MATCH))
+
+    def _verified(self, item: _Sought, text: np.ndarray, starts: Sequence[int]) -> list[tuple]:
+        """The most similar of some windows of a text's shingles, if it is a match."""
+
+        def similarity_of(window: np.ndarray) -> float:
+            return round(self.matching.measure(item.shingles, item.weights, window, item.shingle_words), 12)
+
+        # No window can beat one that has just those of the item's shingles which any of them has.
+        firsts = np.sort(starts)
+        reached = text[ranges(firsts, np.minimum(np.diff(firsts, append=len(text)), len(item.shingles)))]
+        best, highest, ceiling = [], 0, similarity_of(item.shingles[_is_in(item.shingles, reached)])
+        for start in starts if ceiling >= self.matching.min_similarity else ():
+            window = text[start : start + len(item.shingles)]
+            if highest < (similarity := similarity_of(window)) >= self.matching.min_similarity:
+                best, highest = [(item.item_id, start, len(window) + item.shingle_words - 1, similarity)], similarity
+            if highest == ceiling:
+                break
+        return best
+
+    def _reaches(self, shingles: Mapping[int, np.ndarray], n_words: int) -> Iterator[tuple[int, np.ndarray]]:
+        """For each size that has any, two rows with the starts and the lengths of the stretches to slide over."""
+        if not self.matching.screen or not shingles:
+            yield from ((size, np.array([[0], [n_words]])) for size in self.cues)
+            return
+        hits = [np.flatnonzero(pc.is_in(own, self.all_cues)) for own in shingles.values()]
+        cues = np.concatenate([own[places] for own, places in zip(shingles.values(), hits, strict=True)])
+        order = np.argsort(cues)
+        hits, cues = np.concatenate(hits)[order], cues[order]
+        for size, own in self.cues.items():
+            first, last = np.searchsorted(cues, own), np.searchsorted(cues, own, "right")
+            if len(places := np.sort(hits[ranges(first, last - first)])):
+                opens = np.diff(places, prepend=-3 * size) > 2 * size
+                starts, stops = np.clip([places[opens] - size, places[np.roll(opens, -1)] + size], 0, n_words)
+                n_hits = np.diff(np.flatnonzero(opens), append=len(places))
+                yield size, np.stack([starts, stops - starts])[:, n_hits >= self.least_hits[size]]
+
+    def _sliding(self, words: np.ndarray, offsets: np.ndarray, reaches: Mapping[int, np.ndarray]) -> Iterator[tuple]:
+        """Text, item, distance and start of the item-sized windows that lie within one text and are near their item."""
+        for size, stretches in reaches.items():
+            reached = ranges(*stretches)
+            for places in (reached[first : first + _STRETCH + size - 1] for first in range(0, len(reached), _STRETCH)):
+                for _, prints in window_fingerprints(words[places], [size]):
+                    starts, lasts = places[: len(prints)], places[size - 1 :]
+                    is_window = (lasts - starts < size) & (lasts < offsets[_texts_at(starts, offsets) + 1])
+                    yield from self._near(prints[is_window], starts[is_window], offsets, self.sizes == size)
+
+    def _whole(self, words: np.ndarray, offsets: np.ndarray, reaches: Mapping[int, np.ndarray]) -> Iterator[tuple]:
+        """The same for whole texts that are near an item longer than themselves."""
+        lengths, is_wanted = np.diff(offsets), np.zeros(len(offsets) - 1, bool)
+        for size, stretches in reaches.items():
+            texts = _texts_at(ranges(*stretches), offsets)
+            is_wanted[texts[lengths[texts] < size]] = True
+        for text in np.flatnonzero(is_wanted):
+            fingerprint = np.array([majority(words[offsets[text] : offsets[text + 1]])], np.uint64)
+            yield from self._near(fingerprint, offsets[[text]], offsets, self.sizes > lengths[text])
+
+    def _near(self, prints: np.ndarray, starts: np.ndarray, offsets: np.ndarray, sought: np.ndarray) -> Iterator[tuple]:
+        windows, items = self.index.search(prints)
+        distances = np.bitwise_count(prints[windows] ^ self.index.prints[items])
+        found = np.column_stack([_texts_at(starts[windows], offsets), items, distances, starts[windows]])
+        return map(tuple, found[sought[items]].tolist())
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -297,26 +393,9 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes(), words.offsets
 
 
-def _sliding(shingles: np.ndarray, offsets: np.ndarray, stops: np.ndarray, indexes: dict) -> Iterator[tuple]:
-    """Text, item and start of the item-sized windows that lie within one text and are near their item."""
-    for first in range(0, len(shingles), _STRETCH):
-        for size, prints in window_fingerprints(shingles[first : first + _STRETCH + max(indexes) - 1], indexes):
-            items, index = indexes[size]
-            places, entries = index.search(prints[:_STRETCH])
-            if len(places):
-                starts = first + places
-                texts = np.searchsorted(offsets, starts, "right") - 1
-                found = np.column_stack([texts, items[entries], starts])
-                yield from map(tuple, found[starts + size <= stops[texts]].tolist())
-
-
-def _whole(shingles: np.ndarray, offsets: np.ndarray, stops: np.ndarray, indexes: dict) -> Iterator[tuple]:
-    """The same for whole texts that are near an item longer than themselves."""
-    sizes = stops - offsets[:-1]
-    short = np.flatnonzero((sizes > 0) & (sizes < max(indexes)))
-    prints = np.array([majority(shingles[offsets[text] : stops[text]]) for text in short], np.uint64)
-    for size, (items, index) in indexes.items():
-        places, entries = index.search(prints)
-        texts = short[places]
-        found = np.column_stack([texts, items[entries], offsets[texts]])
-        yield from map(tuple, found[sizes[texts] < size].tolist())
+def _is_in(values: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return find(np.sort(others), values) >= 0
+
+
+def _texts_at(places: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    return np.searchsorted(offsets, places, "right") - 1

@@ -3,6 +3,8 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -18,12 +20,15 @@ from reelfit.llm.decontamination import (
     contamination,
     decontaminate,
     find_leaks,
+    shingle_jaccard,
     window_fingerprints,
 )
 from reelfit.sources.tables import small_table
 from tests.llm.corpora import ODD_DOCUMENTS, block, documents, prose, read_rows
+from tests.work import measure
 
 ITEMS = [Item(number, prose(500 + number, n_words)) for number, n_words in enumerate([14, 15, 37, 38, 60, 150])]
+BY_JACCARD = Matching(measure=shingle_jaccard)
 
 
 def shingles(text):
@@ -37,6 +42,42 @@ def best_similarity(text, item):
     return max((window & wanted).total() / (window | wanted).total() for window in windows)
 
 
+def best_coverage(text, item):
+    own, wanted = shingles(text), shingles(item)
+    windows = (set(own[start : start + len(wanted)]) for start in range(max(len(own) - len(wanted) + 1, 1)))
+    found = ([place for place, shingle in enumerate(wanted) if shingle in window] for window in windows)
+    return max(len({place + shift for place in places for shift in range(5)}) for places in found) / (len(wanted) + 4)
+
+
+def search_in_pages(data_dir, page_bytes, spark, _):
+    docs, benchmark = (jobs.read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    find_leaks(docs, benchmark, Matching(page_bytes=page_bytes)).collect()
+
+
+@pytest.mark.parametrize(("n_removed", "added"), [(1, ["edited"]), (1, []), (0, ["edited"])])
+def test_sample_items_are_found_after_one_changed_dropped_or_inserted_word(medium_dir, n_removed, added):
+    items = [Item(*row) for row in read_rows(medium_dir, "benchmark", "item_id", "text")]
+    chance, texts = random.Random(1), []
+    for number, item in enumerate(items * 4):
+        words = item.text.split()
+        place = chance.randrange(len(words))
+        words[place : place + n_removed] = added
+        texts.append(" ".join([prose(number, 30), *words, prose(number + 1, 30)]))
+    found = BenchmarkPage(items, Matching()).search(block(*texts)).to_pylist()
+    for item, text, matches in zip(items * 4, texts, found, strict=True):
+        expected = [(item.item_id, pytest.approx(best_coverage(text, item.text)))]
+        assert [(match["item_id"], match["similarity"]) for match in matches] in ([], expected)
+    assert sum(map(bool, found)) >= 0.95 * len(texts)
+    assert BenchmarkPage(items, Matching(screen=False)).search(block(*texts)).to_pylist() == found
+
+
+@pytest.mark.concurrent
+def test_further_pages_do_not_scan_the_corpus_again(medium_dir, tmp_path):
+    (work,) = measure({"pages": partial(search_in_pages, medium_dir, 4000)}, tmp_path).values()
+    n_docs, n_rows = len(read_rows(medium_dir, "documents", "doc_id")), list(map(sum, work.scanned.values()))
+    assert n_rows.count(n_docs) == 1 and sorted(n_rows)[-2] < n_docs / 4
+
+
 def test_sliding_fingerprints_equal_separate_ones():
     hashes = np.random.default_rng(1).integers(0, 2**64, 150, np.uint64)
     found = dict(window_fingerprints(hashes, [1, 2, 3, 8, 9, 31, 64, 150, 151]))
@@ -65,14 +106,14 @@ def test_edited_passages_get_their_exact_similarity_and_nearly_all_are_found():
             words[place] = "edited"
         texts.append(f"{prose(100 + number, 40)} {' '.join(words)} {prose(200 + number, 40)}")
         truth.append(best_similarity(texts[-1], item))
-    found = BenchmarkPage(items, Matching()).search(block(*texts)).to_pylist()
+    found = BenchmarkPage(items, BY_JACCARD).search(block(*texts)).to_pylist()
     for number, matches in enumerate(found):
         for match in matches:
             window = texts[number].split()[match["first_word"] :][: match["n_words"]]
             assert match["item_id"] == number
             assert 0.8 <= match["similarity"] == pytest.approx(best_similarity(" ".join(window), items[number][1]))
     assert 0.9 * sum(value >= 0.8 for value in truth) <= sum(map(bool, found)) < len(texts)
-    assert BenchmarkPage(items, Matching(screen=True)).search(block(*texts)).to_pylist() == found
+    assert BenchmarkPage(items, replace(BY_JACCARD, screen=False)).search(block(*texts)).to_pylist() == found
 
 
 def test_passages_just_above_the_similarity_bar_are_seldom_missed():
@@ -81,7 +122,7 @@ def test_passages_just_above_the_similarity_bar_are_seldom_missed():
         words = item.text.split()
         texts.append(" ".join(["before", *words[:25], "edited", *words[26:], "after"]))
     assert all(0.8 <= best_similarity(text, item.text) < 0.82 for text, item in zip(texts, items, strict=True))
-    found = BenchmarkPage(items, Matching()).search(block(*texts)).to_pylist()
+    found = BenchmarkPage(items, BY_JACCARD).search(block(*texts)).to_pylist()
     assert np.mean([[match["item_id"] for match in matches] == [number] for number, matches in enumerate(found)]) > 0.93
 
 
@@ -93,7 +134,7 @@ def test_shingles_that_many_items_share_weigh_less_however_the_items_are_paged(s
     texts = [f"{opening} {prose(99, 5)}", items[7][1], " ".join(["edited", *items[8][1].split()[1:]])]
     assert best_similarity(texts[0], items[0][1]) > 0.8
     benchmark = small_table(session, items, "item_id bigint, text string")
-    leaks = find_leaks(documents(session, list(enumerate(texts))), benchmark, Matching(page_bytes=page_bytes))
+    leaks = find_leaks(documents(session, enumerate(texts)), benchmark, replace(BY_JACCARD, page_bytes=page_bytes))
     # All 30 items have the opening's 56 shingles, and five of their own. The edit trades a shared one for a new one.
     shared = math.log(2) / math.log(31)
     expected = {(1, 7): 1, (2, 8): (55 * shared + 5) / (56 * shared + 6)}
@@ -139,6 +180,6 @@ def test_the_job_on_sample_documents(spark, medium_dir):
     expected = {}
     for doc_id, text in read_rows(medium_dir, "documents", "doc_id", "text"):
         own = set(shingles(text))
-        expected[doc_id] = sum(best_similarity(text, item) >= 0.8 for item, wanted in items if own & wanted)
+        expected[doc_id] = sum(best_coverage(text, item) >= 0.8 for item, wanted in items if own & wanted)
     assert dict(jobs.benchmark_contamination(spark, medium_dir).select("doc_id", "n_items").collect()) == expected
     assert any(expected.values())
