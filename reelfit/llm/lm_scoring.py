@@ -72,7 +72,8 @@ def score_documents(docs: DataFrame, learn_from: Column, training: Training = Tr
     The result has ``doc_id``; ``learn``, the value of ``learn_from``; ``n_tokens``; ``n_known``, the
     tokens seen in training; ``train_tokens``; ``base_score``, the log10 probability under add-one
     word counts; and ``score``, that under the network. A null or empty text is just its end token.
-    Repeated rows count again. Without training rows, the untrained network scores.
+    Repeated rows count again. Without training rows, the untrained network scores. Partitions train side
+    by side and are averaged, so ``score`` moves by about a percent with their number; no other column does.
     """
     text = F.make_valid_utf8("text").alias("text")
     rows = docs.select(F.col("doc_id").cast("bigint"), learn_from.alias("learn"), text)

@@ -101,7 +101,10 @@ class QualityModel:
     probabilities: np.ndarray
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a text is of good quality; 0 for a null text or one without words."""
+        """The probability that a text is of good quality; 0 for a null text or one without words.
+
+        A text is measured whole, which takes about twenty times its bytes of memory.
+        """
         return per_text(text, self._score_block, "double")
 
     def _score_block(self, texts: pa.Array) -> pa.Array:

@@ -58,7 +58,8 @@ class TokenStore:
 
         Null ids come first, and rows that share an id follow each other. A null text is empty. A
         shard holds whole documents with up to ``shard_bytes`` of text, or a single longer one. A
-        task writes one part, of about ``part_bytes`` of text.
+        task writes one part. Parts have equally many rows, and ``part_bytes`` of text on average. An
+        empty table gives an empty store.
         """
         spark = docs.sparkSession
         compress = partial(_shards, read_tokenizer(tokenizer_path), end_id, shard_bytes)

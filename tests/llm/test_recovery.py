@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from reelfit.llm import jobs
+from tests.compare import assert_same_rows
 from tests.losses import result_despite_losses
 
 
@@ -12,3 +13,9 @@ from tests.losses import result_despite_losses
 def test_lost_shuffle_output_changes_no_result(spark, small_dir, tmp_path, job):
     disturbed = result_despite_losses(job, spark, small_dir, tmp_path)
     assert sorted(disturbed.collect()) == sorted(job(spark, small_dir).collect())
+
+
+@pytest.mark.concurrent
+def test_lost_shuffle_output_changes_no_whitening(spark, small_dir, tmp_path):
+    disturbed = result_despite_losses(jobs.whitened_embeddings, spark, small_dir, tmp_path)
+    assert_same_rows(disturbed.toArrow(), jobs.whitened_embeddings(spark, small_dir).toArrow())
