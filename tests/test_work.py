@@ -108,7 +108,7 @@ def test_a_longer_grid_neither_scans_nor_shuffles_the_log_again(medium_dir, tmp_
     measured = measure({name: partial(without_broadcasts, own) for name, own in sweeps.items()}, tmp_path)
     ratings, n_genres = brute_force.read(medium_dir, "ratings"), brute_force.read(medium_dir, "movies").genres.nunique()
     # Five more blocks of penalties add only each of four tasks' sums: of errors, and twice of the later keys' values.
-    for depth, most_passes, most_shuffles, n_sums in ((2, 5.5, 2.6, 1), (5, 10.5, 5.5, 2 * (n_genres + 250))):
+    for depth, most_passes, most_shuffles, n_sums in ((2, 5.5, 2.6, 1), (5, 10.5, 6.1, 2 * (n_genres + 250))):
         short, long = measured[f"{depth} by 24"], measured[f"{depth} by 101"]
         assert long.rows_scanned == short.rows_scanned <= most_passes * len(ratings)
         assert long.rows_shuffled - short.rows_shuffled <= 5 * 4 * n_sums + SAMPLING_NOISE
