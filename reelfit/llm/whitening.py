@@ -65,18 +65,6 @@ class Whitening:
 
         return coordinates(vectors)
 
-    def identity_error(self, vectors: DataFrame) -> float:
-        """By how much an entry of the whitened vectors' covariance misses the identity, over the axes with variance."""
-
-        def moments(rows: np.ndarray) -> np.ndarray:
-            terms = np.column_stack([np.ones(len(rows)), self.whiten(rows)])
-            return terms.T @ terms
-
-        sums = _summed(vectors, len(self.mean), moments, len(self.variances) + 1)
-        means = sums / max(sums[0, 0], 1)
-        covariance = means[1:, 1:] - np.outer(means[0, 1:], means[0, 1:])
-        return float(np.abs(covariance - np.diag(self.variances > 0)).max(initial=0))
-
 
 def is_usable(vectors: Column | str) -> Column:
     """Whether a vector is there and all its entries are finite numbers."""
@@ -110,6 +98,19 @@ def fit_whitening(vectors: DataFrame, n_components: int, block_rows: int = 8192)
     return Whitening(spectrum.n, mean, float(spectrum.values.sum() / spectrum.n), axes * signs, variances)
 
 
+def identity_error(whitening: Whitening, vectors: DataFrame) -> float:
+    """By how much an entry of the whitened vectors' covariance misses the identity, over the axes with variance."""
+
+    def moments(rows: np.ndarray) -> np.ndarray:
+        terms = np.column_stack([np.ones(len(rows)), whitening.whiten(rows)])
+        return terms.T @ terms
+
+    sums = _summed(vectors, len(whitening.mean), moments, len(whitening.variances) + 1)
+    means = sums / max(sums[0, 0], 1)
+    covariance = means[1:, 1:] - np.outer(means[0, 1:], means[0, 1:])
+    return float(np.abs(covariance - np.diag(whitening.variances > 0)).max(initial=0))
+
+
 def whiten_embeddings(embeddings: DataFrame, n_components: int = 4, steps_per_unit: int = 256) -> DataFrame:
     """Whiten each ``embedding`` after rounding it down to whole steps, fitting on each distinct result once.
 
@@ -142,7 +143,7 @@ def whiten_embeddings(embeddings: DataFrame, n_components: int = 4, steps_per_un
         "deviation",
         "whitened",
         F.get(explained, "axis").alias("explained"),
-        F.lit(whitening.identity_error(fit_list)).alias("identity_error"),
+        F.lit(identity_error(whitening, fit_list)).alias("identity_error"),
     )
 
 
