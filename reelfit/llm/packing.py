@@ -141,7 +141,7 @@ def _pieces(
     encoder = None
     for batch in batches:
         encoder, first_row = encoder or Encoder(tokenizer, end_id), 0
-        for texts in blocks(batch["text"], Encoder.BLOCK_BYTES):
+        for texts in blocks(batch["text"]):
             ids, offsets = encoder.encode(texts)
             n_ids = np.diff(offsets)
             n_pieces = -(-n_ids // max_tokens)

@@ -28,7 +28,9 @@ def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.Array
         yield texts[start:stop]
         start = stop
     # A worker process outlives its task, and would keep what the blocks took while it waits for the next.
-    pa.default_memory_pool().release_unused()
+    # Arrow has a pool of its own, and numpy takes from the system's.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def per_text(
