@@ -283,11 +283,13 @@ def fit_cost_limits(models: LanguageModels, docs: DataFrame, prior_texts: int =
     texts codes them deceptively well. So a low limit is raised toward that of all languages together, which
     weighs as much as ``prior_texts`` texts, and that one is the more lenient the fewer texts there are in all.
     """
-    found = models.labelled(docs.dropna(subset="lang")).filter("found.lang = row.lang")
-    costs = found.select("found.lang", "found.bits_per_byte").dropna().distinct()
+    # A filter on what was found would have every text coded twice.
+    own_cost = F.expr("if(found.lang = row.lang, found.bits_per_byte, NULL) AS bits_per_byte")
+    costs = models.labelled(docs.dropna(subset="lang")).select("found.lang", own_cost).distinct()
     # Rounding bounds the number of values that a percentile holds.
     median, high = (F.percentile(F.round("bits_per_byte", 2), share) for share in (0.5, 0.99))
-    figures = dict(costs.rollup("lang").agg(F.struct(F.greatest(2 * median, 1.25 * high), F.count("*"))).collect())
+    limits = costs.rollup("lang").agg(F.greatest(2 * median, 1.25 * high), F.count("bits_per_byte"))
+    figures = {lang: (limit, n_texts) for lang, limit, n_texts in limits.collect() if n_texts}
     overall, n_overall = figures.get(None, (0.0, 0))
     pooled = overall * (1 + prior_texts / n_overall) if n_overall else float("inf")
     own = ((lang, *figures.get(lang, (0.0, 0))) for lang in models.trees)
