@@ -4,7 +4,6 @@ Whatever is grouped by that key, or joined on it with other rows in the same lay
 task. The rows of a hot value would swamp one bucket, so they get several salts and lie in several.
 """
 
-import math
 from collections.abc import Sequence
 from typing import NamedTuple, Self
 

@@ -1,7 +1,6 @@
 """Zipped exports. Tasks only inflate them; lines are split and parsed by Spark's own functions."""
 
 import hashlib
-import io
 import lzma
 import struct
 import zipfile
