@@ -26,6 +26,14 @@ def possibly_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return divide_by_ids(docs, ids)[0]
 
 
+def among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is in ``ids``. Only those that two bitmaps leave in doubt are shuffled."""
+    likely = possibly_among(docs, ids)
+    mistaken = checkpoint(likely.select("doc_id").distinct().join(ids, "doc_id", "left_anti"))
+    doubtful, certain = divide_by_ids(likely, mistaken)
+    return certain.unionByName(doubtful.join(ids, "doc_id", "left_semi"))
+
+
 def divide_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that are ``possibly_among`` the ids, and all others. Null counts as an id."""
     n_words = min(ids.count() // 2 + 1, 2**20)

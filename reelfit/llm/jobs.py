@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfit.llm.decontamination import contamination
-from reelfit.llm.frames import in_fold, possibly_among
+from reelfit.llm.frames import among, in_fold
 from reelfit.llm.language_id import LanguageModels, fit_language_models
 from reelfit.llm.lm_scoring import score_documents
 from reelfit.llm.packing import pack_documents
@@ -23,7 +23,6 @@ from reelfit.llm.token_counts import count_tokens
 from reelfit.llm.token_store import TokenStore
 from reelfit.llm.toxicity import fit_toxicity_model
 from reelfit.llm.whitening import whiten_embeddings
-from reelfit.operators.lookup import Lookup, count_ratings
 from reelfit.sources.scratch import new_folder
 from reelfit.sources.tables import table_path
 
@@ -85,8 +84,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_corpus_table(spark, data_dir)
     labels = read_corpus_table(spark, data_dir, "labels").select("doc_id", "quality")
-    good = Lookup.store(count_ratings(labels.filter("quality = 1").dropna(), "doc_id"), "doc_id")
-    trusted = good.matching(possibly_among(docs.select("doc_id", "text", "lang"), good.frame))
+    trusted = among(docs, labels.filter("quality = 1"))
     distrusted = docs.join(labels.filter("quality = 0"), "doc_id", "left_semi")
     return apply_rules(docs, fit_log_ratios(trusted, docs, balance_by="lang", distrusted=distrusted))
 
