@@ -7,7 +7,7 @@ eigenvectors (the Rayleigh-Ritz step) remove the rounding that the many updates
 A vector that is shorter than the longest counts as padded with zeros.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DecimalType
 
 from reelfit.functions.matrices import list_lengths, list_values
 from reelfit.functions.vectors import double, vector
@@ -24,6 +26,7 @@ from reelfit.operators.task_sums import sum_over_tasks
 from reelfit.sources.scratch import checkpoint, materialize, observed
 
 _SPECTRUM_SCHEMA = "slot bigint, n bigint, mean array<double>, values array<double>, axes array<double>"
+_WIDE_INTEGER = DecimalType(38, 0)
 
 # So many spectra are combined by one task.
 _FAN_IN = 8
@@ -117,7 +120,8 @@ def whiten_embeddings(embeddings: DataFrame, n_components: int = 4, steps_per_un
     Copies and all-but-copies so don't pull the axes toward themselves. There is a row per input row and
     ``component`` (from 1), with ``vec_id``; the number ``n`` of distinct vectors; ``deviation``, the exact squared
     distance from their mean in steps, times ``n`` squared, or null if that needs over 64 bits; the coordinate
-    ``whitened``; the share of variance ``explained``; and the measured ``identity_error``.
+    ``whitened``; the share of variance ``explained``; the measured ``identity_error``; and ``wide_deviation``,
+    the deviation in up to 38 digits, which is needed from about ten million distinct unit vectors on.
 
     A vector that is null or has a null, NaN or infinite entry gives no row, nor does an empty table. Null ids
     stay and repeated rows are each reported. A component without variance has 0 as ``whitened`` and ``explained``.
@@ -128,25 +132,44 @@ def whiten_embeddings(embeddings: DataFrame, n_components: int = 4, steps_per_un
     whitening = fit_whitening(fit_list, n_components)
 
     by_dimension = fit_list.select(F.posexplode("steps")).groupBy("pos").agg(F.try_sum("col"))
-    totals = vector("NULL" if total is None else f"{total}L" for _, total in sorted(by_dimension.collect()))
-    n, zero = F.lit(whitening.n).cast("bigint"), F.lit(0).cast("bigint")
-    gaps = F.zip_with(
-        "steps", totals.cast("array<bigint>"), lambda x, s: F.try_subtract(F.try_multiply(n, F.coalesce(x, zero)), s)
-    )
-    deviation = F.aggregate(gaps, zero, lambda so_far, gap: F.try_add(so_far, F.try_multiply(gap, gap)))
-    measured = rows.select("vec_id", deviation.alias("deviation"), whitening.apply("steps").alias("coordinates"))
+    deviation = scaled_deviation("steps", whitening.n, [total for _, total in sorted(by_dimension.collect())])
+    measured = rows.select("vec_id", deviation.alias("wide_deviation"), whitening.apply("steps").alias("coordinates"))
     explained = vector(map(double, whitening.explained)).cast("array<double>")
-    return measured.select("vec_id", "deviation", F.posexplode("coordinates").alias("axis", "whitened")).select(
+    return measured.select("vec_id", "wide_deviation", F.posexplode("coordinates").alias("axis", "whitened")).select(
         "vec_id",
         (F.col("axis") + 1).alias("component"),
-        n.alias("n"),
-        "deviation",
+        F.lit(whitening.n).cast("bigint").alias("n"),
+        F.when(F.col("wide_deviation") <= 2**63 - 1, F.col("wide_deviation").cast("bigint")).alias("deviation"),
         "whitened",
         F.get(explained, "axis").alias("explained"),
         F.lit(identity_error(whitening, fit_list)).alias("identity_error"),
+        "wide_deviation",
     )
 
 
+def scaled_deviation(vectors: Column | str, n: int, totals: Sequence[int | None]) -> Column:
+    """For each vector ``x`` of integers, the exact sum of ``(n * x - totals) ** 2``, as a decimal of 38 digits.
+
+    It is null if it needs more, or if a total is unknown. The sum is expanded around the whole numbers just
+    below the mean, which keeps the work per entry within 64 bits even for trillions of ordinary vectors.
+    """
+    if not n or None in totals:
+        return F.lit(None).cast(_WIDE_INTEGER)
+    centre, rests = [total // n for total in totals], [total % n for total in totals]
+
+    @F.arrow_udf(_WIDE_INTEGER)
+    def deviation(lists: pa.Array) -> pa.Array:
+        rows = _padded(lists, len(totals), np.int64)
+        reach = max(int(rows.max(initial=0)), -int(rows.min(initial=0))) + max(map(abs, centre), default=0)
+        kind = np.int64 if len(totals) * reach * max(reach, n) < 2**63 else object
+        gaps = rows.astype(kind) - np.array(centre, kind)
+        squares, products = ((gaps * other).sum(axis=1).astype(object) for other in (gaps, np.array(rests, kind)))
+        exact = n * (n * squares - 2 * products) + sum(rest * rest for rest in rests)
+        return pa.array(np.where(exact < 10**_WIDE_INTEGER.precision, exact, None), to_arrow_type(_WIDE_INTEGER))
+
+    return deviation(vectors)
+
+
 def _task_spectra(vectors: DataFrame, n_dimensions: int, block_rows: int) -> DataFrame:
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spectrum = Spectrum.empty(n_dimensions)
@@ -195,9 +218,9 @@ def _summed(vectors: DataFrame, n_dimensions: int, term: Callable[[np.ndarray],
     return sum_over_tasks(vectors, per_task, size * size).reshape(size, size)
 
 
-def _padded(lists: pa.Array, n_dimensions: int) -> np.ndarray:
-    """One row of doubles per list. Entries beyond ``n_dimensions`` lie along no axis, and are left out."""
+def _padded(lists: pa.Array, n_dimensions: int, dtype: type = np.float64) -> np.ndarray:
+    """One row of numbers per list. Entries beyond ``n_dimensions`` lie along no axis, and are left out."""
     lengths = list_lengths(lists)
-    rows = np.zeros((len(lists), max(n_dimensions, lengths.max(initial=0))))
+    rows = np.zeros((len(lists), max(n_dimensions, lengths.max(initial=0))), dtype)
     rows[np.arange(rows.shape[1]) < lengths[:, None]] = list_values(lists)
     return rows[:, :n_dimensions]
