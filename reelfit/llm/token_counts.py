@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from reelfit.llm.frames import row_key
+from reelfit.llm.frames import possibly_among, row_key
 from reelfit.llm.texts import BLOCK_BYTES
 from reelfit.operators.lookup import Lookup, count_ratings
 from reelfit.session import tasks_for
@@ -140,11 +140,14 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None, cutting: Cu
         whole, chunks = _encoded_chunks(pending, new_encoder, cutting)
         spliced = materialize(_splice(chunks), "spliced")
         counted += [whole, spliced.dropna(subset="n_tokens")]
-        unaligned = Lookup.store(count_ratings(spliced.filter(F.isnull("n_tokens")), "row_key"), "row_key")
+        failed = spliced.filter(F.isnull("n_tokens"))
+        unaligned = Lookup.store(count_ratings(failed, "row_key"), "row_key")
         if not unaligned.size.n_keys:
             parts = (part.select("doc_id", "n_bytes", "n_tokens", "n_chunks") for part in counted)
             return reduce(DataFrame.union, parts)
-        pending, cutting = materialize(unaligned.matching(pending), "unaligned"), cutting.widened()
+        # The keys may be too many to broadcast. The bitmap then keeps nearly all other texts out of the shuffle.
+        suspects = possibly_among(pending, failed)
+        pending, cutting = materialize(unaligned.matching(suspects), "unaligned"), cutting.widened()
 
 
 def _encoded_chunks(

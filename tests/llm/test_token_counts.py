@@ -10,11 +10,15 @@ from tokenizers import Tokenizer
 
 from reelfit.llm import jobs
 from reelfit.llm.token_counts import Cutting, count_tokens
+from reelfit.operators.lookup import N_SHARES
+from reelfit.session import BROADCAST_SETTING
 from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, read_rows
+from tests.work import measure
 
 pytestmark = pytest.mark.concurrent
 
 PIECES = "piece_bpe_32k.model"
+N_TEXTS = 20_000
 FRAGMENTS = [*"x -=\n\t1é世\U0001f3ać▁İ", "ab", "'ll", " the", "<s>", "<|endoftext|>", "ACGT", "\r\n"]
 
 
@@ -58,6 +62,20 @@ def test_only_texts_that_fail_to_align_get_wider_overlaps(spark):
     assert n_chunks[1] > 100 > n_chunks[2] == n_chunks[None] > n_chunks[3] == 1
 
 
+def count_many_texts_and_a_stubborn_one(spark, _):
+    spark.conf.set(BROADCAST_SETTING, "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = spark.range(N_TEXTS).selectExpr("id AS doc_id", "if(id = 7, repeat('x', 500), string(id)) AS text")
+    found = count_tokens(docs, tokenizer_path("byte_bpe_50k.json"), Cutting(step=70, overlap=70))
+    assert found.dropna().count() == N_TEXTS
+
+
+def test_widening_does_not_shuffle_the_texts_that_aligned(tmp_path):
+    work = measure({"counting": count_many_texts_and_a_stubborn_one}, tmp_path)["counting"]
+    # The one key that failed has all the weight, and so is copied once for every share.
+    assert work.rows_shuffled < N_SHARES + N_TEXTS / 10
+
+
 def test_a_text_of_tens_of_megabytes(spark):
     # Every line is the same and begins after a line feed, a token of its own, so each adds the same count.
     line, n_lines = f"\n{prose(4, 1000)}", 3000
