@@ -20,11 +20,14 @@ from pyspark.sql import functions as F
 from reelfit.llm.gru import END, Network, Shape, Trainer
 from reelfit.llm.ragged import offsets_of, sums
 from reelfit.llm.texts import Words, blocks, flat_bytes, from_bytes
+from reelfit.operators.lookup import N_SHARES
 from reelfit.operators.task_sums import sum_over_tasks
-from reelfit.sources.scratch import materialize
+from reelfit.sources.scratch import checkpoint, materialize, observed
 
 _BLOCK_BYTES = 8 * 2**20
 _MAX_COMMON_WORD_BYTES = 64
+_SHARES_PER_TASK = 4
+_SAMPLED_USES_PER_SHARE = 64
 _ENCODED_SCHEMA = (
     "doc_id bigint, learn boolean, symbols binary, "
     "n_tokens bigint, n_known bigint, log_counts double, rare array<string>"
@@ -85,6 +88,7 @@ def score_documents(docs: DataFrame, learn_from: Column, training: Training = Tr
 
     numbered = rows.mapInArrow(partial(_encode, lexicon), _ENCODED_SCHEMA)
     numbered = numbered.withColumn("row", F.monotonically_increasing_id())
+    numbered, tally = observed(numbered, n_rare=F.sum(F.size("rare")))
     encoded = materialize(numbered, "symbols")
     network = _train(encoded.filter("learn"), Network.initial(training.shape, lexicon.masses, training.seed), training)
 
@@ -95,8 +99,8 @@ def score_documents(docs: DataFrame, learn_from: Column, training: Training = Tr
         log_masses = sums(np.log(lexicon.masses)[symbols], offsets)
         return pa.array((network.log_likelihoods(symbols, offsets) - log_masses) / np.log(10))
 
-    # Common words never reach this join. Adaptive execution splits a word that is frequent only outside training.
-    rare = encoded.select("row", F.explode("rare").alias("word")).join(vocabulary.select("word", "n"), "word")
+    uses = encoded.select("row", F.posexplode("rare").alias("place", "word"))
+    rare = with_counts(uses, tally.get["n_rare"] or 0, vocabulary)
     rare_totals = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.expr("sum(log10(n + 1)) AS log_rare"))
     scored = encoded.withColumn("network", network_score("symbols")).drop("symbols", "rare")
     log_counts = F.col("log_counts") + F.coalesce("log_rare", F.lit(0))
@@ -111,6 +115,28 @@ def score_documents(docs: DataFrame, learn_from: Column, training: Training = Tr
     )
 
 
+def with_counts(uses: DataFrame, n_uses: int, vocabulary: DataFrame) -> DataFrame:
+    """Of about ``n_uses`` uses of a ``word`` at a ``place`` in a ``row``, the known ones, as ``row`` and count ``n``.
+
+    Common words never come here, but a very long word, or one that is frequent only outside training, can
+    still be hot. It gets one salt for each share of the uses that it holds. A sample tells, since salts
+    decide only where a use is joined. At most about as many hashes are broadcast as there are shares.
+    """
+    n_shares = min(_SHARES_PER_TASK * int(uses.sparkSession.conf.get("spark.sql.shuffle.partitions")), N_SHARES)
+    sample = uses.sample(min(_SAMPLED_USES_PER_SHARE * n_shares / max(n_uses, 1), 1.0), seed=1)
+    n_salts = F.ceil(F.count("*") / _SAMPLED_USES_PER_SHARE).alias("n_salts")
+    hot = checkpoint(sample.groupBy(F.xxhash64("word").alias("hot_hash")).agg(n_salts).filter("n_salts > 1"))
+
+    def salted(rows: DataFrame, salt: Column, value: str) -> DataFrame:
+        """No word holds a space, so the salt can follow one. The key of an ordinary word stays as short as it was."""
+        marked = rows.join(F.broadcast(hot), F.xxhash64("word") == F.col("hot_hash"), "left")
+        return marked.withColumn("salt", salt).select(F.concat_ws(" ", "word", "salt").alias("key"), value)
+
+    dealt = salted(uses, F.pmod(F.xxhash64("row", "place"), "n_salts"), "row")
+    copies = salted(vocabulary, F.explode_outer(F.sequence(F.lit(0), F.col("n_salts") - 1)), "n")
+    return dealt.join(copies, "key").drop("key")
+
+
 def _lexicon(vocabulary: DataFrame, training: Training) -> _Lexicon:
     """The end token is counted as the empty word. A symbol's mass is the sum of its words' add-one counts."""
     is_end = F.col("word") == ""

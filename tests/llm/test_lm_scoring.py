@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelfit.llm import jobs
 from reelfit.llm.gru import END, Network, Shape, Trainer
 from reelfit.llm.jobs_sql import UNIGRAM_SCORES_SQL
-from reelfit.llm.lm_scoring import Training, score_documents
+from reelfit.llm.lm_scoring import Training, score_documents, with_counts
 from reelfit.llm.ragged import offsets_of
 from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpora import ODD_DOCUMENTS, documents, is_held_out, prose, read_rows, write_corpus
@@ -95,6 +95,23 @@ def test_joined_counts_equal_shipped_ones_and_first_words_add_up_to_one(shufflin
     assert end + sum(chance.values()) / end == pytest.approx(1, abs=1e-5)
 
 
+@pytest.mark.concurrent
+@pytest.mark.parametrize("n_rows", [1, 3001])
+def test_a_word_with_a_third_of_the_uses_is_joined_by_many_tasks(spark, n_rows):
+    session, n_uses = spark.newSession(), 90_000
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    word = "if(id % 3 = 0, '7', string(id % 5000)) AS word"
+    uses = session.range(n_uses).selectExpr(f"id % {n_rows} AS row", f"id DIV {n_rows} AS place", word)
+    vocabulary = session.range(4000).selectExpr("string(id) AS word", "id + 1 AS n")
+    found = with_counts(uses, n_uses, vocabulary).withColumn("task", F.spark_partition_id()).toPandas()
+    numbers = ((use % n_rows, use % 5000 if use % 3 else 7) for use in range(n_uses))
+    expected = [(row, number + 1) for row, number in numbers if number < 4000]
+    assert sorted(zip(found.row, found.n, strict=True)) == sorted(expected)
+    assert found.task.value_counts().max() < n_uses / 7
+
+
 @pytest.mark.concurrent
 def test_nothing_to_learn_from(spark):
     found = score_documents(documents(spark, [(1, "two words"), (2, None)]), F.lit(False)).drop("score")
