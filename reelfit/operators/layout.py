@@ -56,7 +56,8 @@ class Layout(NamedTuple):
         """
         n_shares = min(_SHARES_PER_BUCKET * self.n_buckets, N_SHARES)
         fraction = min(_SAMPLED_ROWS_PER_SHARE * n_shares / max(self.n_rows, 1), 1.0)
-        counts = count_ratings(like.select(F.col(self.key).alias("_hot_key")).sample(fraction, seed=1), "_hot_key")
+        sample = like.select(F.col(self.key).alias("_hot_key")).sample(fraction=fraction, seed=1)
+        counts = count_ratings(sample, "_hot_key")
         hot = counts.select("_hot_key", F.ceil(F.col(WEIGHT) / _SAMPLED_ROWS_PER_SHARE).alias("_n_salts"))
         marked = rows.join(F.broadcast(hot.filter("_n_salts > 1")), F.expr(f"`{self.key}` <=> _hot_key"), "left")
         # The columns deal out a value's rows within an input partition, and the partition deals out exact copies.
