@@ -123,7 +123,7 @@ def with_counts(uses: DataFrame, n_uses: int, vocabulary: DataFrame) -> DataFram
     decide only where a use is joined. At most about as many hashes are broadcast as there are shares.
     """
     n_shares = min(_SHARES_PER_TASK * int(uses.sparkSession.conf.get("spark.sql.shuffle.partitions")), N_SHARES)
-    sample = uses.sample(min(_SAMPLED_USES_PER_SHARE * n_shares / max(n_uses, 1), 1.0), seed=1)
+    sample = uses.sample(fraction=min(_SAMPLED_USES_PER_SHARE * n_shares / max(n_uses, 1), 1.0), seed=1)
     n_salts = F.ceil(F.count("*") / _SAMPLED_USES_PER_SHARE).alias("n_salts")
     hot = checkpoint(sample.groupBy(F.xxhash64("word").alias("hot_hash")).agg(n_salts).filter("n_salts > 1"))
 
