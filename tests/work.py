@@ -20,6 +20,7 @@ class Work:
     """A scenario's number of Spark jobs; and per stage, the rows its tasks read from storage and from shuffles."""
 
     n_jobs: int = 0
+    bytes_shuffled: int = 0
     scanned: dict[int, list[int]] = field(default_factory=lambda: defaultdict(list))
     shuffled: dict[int, list[int]] = field(default_factory=lambda: defaultdict(list))
 
@@ -52,6 +53,7 @@ def measure(scenarios: Mapping[str, Scenario], folder: Path) -> dict[str, Work]:
             if event["Stage ID"] in scans:
                 work.scanned[event["Stage ID"]].append(metrics["Input Metrics"]["Records Read"])
             work.shuffled[event["Stage ID"]].append(metrics["Shuffle Read Metrics"]["Total Records Read"])
+            work.bytes_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
     return measured
 
 
