@@ -98,3 +98,17 @@ def test_buckets_outlive_their_entry_in_the_catalog(spark, tmp_path):
     counts = buckets.read(spark.newSession(), folder, rows.schema).groupBy("id").count()
     assert len(counts.collect()) == 50 and "Exchange" not in plan_of(counts)
     assert not spark.catalog.tableExists(re.search(r"reelfit_\w+", plan_of(counts))[0])
+
+
+def test_one_list_per_user_gives_the_errors_of_all_penalties(spark):
+    train = [(number % 5, number % 30, "a", 2020, 1, 1.0 + number % 4) for number in range(120)]
+    # An unseen genres value, an unknown user and an unknown movie.
+    test = [(1, 2, "b", 2020, 1, 4.0), (1, 99, "a", 2020, 1, 3.0), (99, 2, "a", 2020, 1, 3.0)]
+    fitter = GridFitter(small_table(spark, train, SCHEMA), small_table(spark, test, SCHEMA), KEYS[:3])
+    penalties = Grid(10, 20).penalties
+    n_test, errors = fitter.fit(penalties).errors([2, 3])
+    sides = [pd.DataFrame(rows, columns=[*KEYS, "rating"]) for rows in (train, test[:1])]
+    assert (n_test, fitter.train_lists.count()) == (1, 30)
+    for penalty in penalties:
+        assert errors[2, penalty] == pytest.approx(brute_force.held_out_rmse(*sides, penalty, KEYS[:2]), abs=1e-12)
+        assert errors[3, penalty] is None
