@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 
 from reelfit.functions.ratings import LIKED_FROM, is_finite
 from reelfit.operators.lookup import count_ratings
+from reelfit.operators.spread import ROWS_PER_TASK, Spread
 
 
 def hit_rate(
-    recommendations: DataFrame, ratings: DataFrame, withheld: DataFrame, cutoffs: Sequence[int] = (1, 5, 10)
+    recommendations: DataFrame,
+    ratings: DataFrame,
+    withheld: DataFrame,
+    cutoffs: Sequence[int] = (1, 5, 10),
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Precision and recall at each ``cutoff``, against the movies that users like in ``withheld``.
 
@@ -18,12 +23,13 @@ def hit_rate(
     Users are judged if they like some other movie and have a finite rating in ``ratings``.
     """
     liked = withheld.filter(is_finite() & (F.col("rating") >= LIKED_FROM))
-    marks = (
-        ratings.select("user_id", "movie_id", is_finite().alias("trained"))
-        .unionByName(liked.select("user_id", "movie_id", F.lit(True).alias("liked")), allowMissingColumns=True)
-        .unionByName(recommendations.select("user_id", "movie_id", "place"), allowMissingColumns=True)
+    marks = ratings.select("user_id", "movie_id", is_finite().alias("trained")).unionByName(
+        liked.select("user_id", "movie_id", F.lit(True).alias("liked")), allowMissingColumns=True
     )
-    pairs = marks.groupBy("user_id", "movie_id").agg(
+    spread, places = Spread.of(marks, rows_per_task), recommendations.select("user_id", "movie_id", "place")
+    marks = spread.thinned(marks, lambda hot: hot.distinct()).unionByName(places, allowMissingColumns=True)
+    by_pair = spread.gathered(marks).groupBy("user_id", "movie_id")
+    pairs = by_pair.agg(
         F.bool_or("trained").alias("trained"),
         (F.bool_or("liked") & (F.count("trained") == 0)).alias("liked"),
         F.min("place").alias("place"),
