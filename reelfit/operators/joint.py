@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelfit.operators.effects import MOVIE_AND_USER, EffectModel, fit_effects
+from reelfit.operators.layout import SALT, Layout, is_hot
 from reelfit.operators.lookup import Lookup
 from reelfit.sources.scratch import observed
 
@@ -34,42 +35,71 @@ def fit_jointly(
     Plain alternation crawls in one direction: raising every movie while lowering every user. So
     each iteration also takes the best step along that direction, which about halves their number.
     With ``max_iterations``, a fit that hasn't settled by then raises ``NotSettledError``.
+
+    The rows are shuffled once, into buckets by user. An iteration makes the users' effects where it needs them.
     """
-    model = fit_effects(train, MOVIE_AND_USER, penalty)
-    rows = train.select(*MOVIE_AND_USER, (F.col("rating") - F.lit(model.mu)).alias("resid"))
-    n_iterations = 1
-    movies, largest_move = _refit_movies(rows, model)
+    first = fit_effects(train, MOVIE_AND_USER[:1], penalty)
+    layout, rows = Layout.for_rows(train.sparkSession, "user_id", first.n_ratings), train[[*MOVIE_AND_USER, "rating"]]
+    stored = layout.store(layout.salted(rows, like=rows), "by-user")
+    rows = stored.withColumn("resid", F.col("rating") - F.lit(first.mu))
+    users = _Users(rows, layout, penalty, has_hot=stored.filter(is_hot()).count() > 0)
+
+    movies, n_iterations = first.tables["movie_id"], 1
+    refitted, largest_move = _refit_movies(users.rows_with_effects(movies), movies, penalty)
     while largest_move >= tolerance and n_iterations != max_iterations:
-        model = EffectModel(model.mu, penalty, {"movie_id": movies, "user_id": _refit_users(rows, movies, penalty)})
-        movies, largest_move = _refit_movies(rows, model)
+        movies = refitted
+        refitted, largest_move = _refit_movies(users.rows_with_effects(movies), movies, penalty)
         n_iterations += 1
     if not largest_move < tolerance:
         raise NotSettledError(f"after {n_iterations} iterations, an effect would still move by {largest_move:.2g}")
     log.info("effects settled after %d iterations; the largest move left is %.2g", n_iterations, largest_move)
+    model = EffectModel(first.mu, penalty, {"movie_id": movies, "user_id": users.table(movies)})
     return JointFit(model, n_iterations, largest_move)
 
 
-def _refit_users(rows: DataFrame, movies: Lookup, penalty: float) -> Lookup:
-    effect = F.sum(F.col("resid") - F.col("effect")) / (F.count("*") + penalty)
-    users = movies.attach(rows, "effect").groupBy("user_id")
-    return Lookup.store(users.agg(F.count("*").alias("n_ratings"), effect.alias("effect")), "user_id")
-
-
-def _refit_movies(rows: DataFrame, model: EffectModel) -> tuple[Lookup, float]:
+@dataclass(frozen=True)
+class _Users:
+    """Refits the users of ``rows``, which lie in ``layout``, against any movie effects."""
+
+    rows: DataFrame
+    layout: Layout
+    penalty: float
+    has_hot: bool
+
+    def rows_with_effects(self, movies: Lookup) -> DataFrame:
+        """The rows with their user's ``n_ratings`` and ``effect``."""
+        ordinary, hot = self._effects(movies)
+        joined = self.layout.extended(self.rows.filter(~is_hot()), ordinary, are_narrow=True)
+        if not self.has_hot:
+            return joined
+        hot = F.broadcast(hot.withColumnRenamed("user_id", "_key"))
+        return joined.unionByName(self.rows.filter(is_hot()).join(hot, F.expr("user_id <=> _key")).drop("_key"))
+
+    def table(self, movies: Lookup) -> Lookup:
+        """Every user's ``n_ratings`` and ``effect``."""
+        ordinary, hot = self._effects(movies)
+        return Lookup.store(ordinary.drop(SALT).union(hot), "user_id")
+
+    def _effects(self, movies: Lookup) -> tuple[DataFrame, DataFrame]:
+        effect = F.sum(F.col("resid") - F.col("effect")) / (F.count("*") + self.penalty)
+        figures = F.count("*").alias("n_ratings"), effect.alias("effect")
+        ordinary, hot = (movies.attach(self.rows.filter(own), "effect") for own in (~is_hot(), is_hot()))
+        return ordinary.groupBy("user_id", SALT).agg(*figures), hot.groupBy("user_id").agg(*figures)
+
+
+def _refit_movies(with_users: DataFrame, earlier: Lookup, penalty: float) -> tuple[Lookup, float]:
     """The next movie effects, and the largest move that refitting alone causes.
 
     A movie's ``stiffness`` is how hard it pulls back when all movies rise by 1 and users adapt.
     """
-    penalty = model.penalty
     weight = F.col("n_ratings") + penalty
-    with_users = model.tables["user_id"].attach(rows, "effect", (penalty / weight).alias("unabsorbed"))
     refitted = with_users.groupBy("movie_id").agg(
         (F.sum(F.col("resid") - F.col("effect")) / (F.count("*") + penalty)).alias("refitted"),
-        (F.sum("unabsorbed") + penalty).alias("stiffness"),
+        (F.sum(penalty / weight) + penalty).alias("stiffness"),
     )
     move = F.col("refitted") - F.col("effect")
     movies, summary = observed(
-        model.tables["movie_id"].attach(refitted, "n_ratings", "effect"),
+        earlier.attach(refitted, "n_ratings", "effect"),
         largest_move=F.max(F.abs(move)),
         shift=F.try_divide(F.sum(move * (weight - F.col("stiffness"))), F.sum("stiffness")),
     )
