@@ -36,12 +36,16 @@ class Size(NamedTuple):
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with one row per key, and the measurements needed to join it safely."""
+    """A table with one row per key, and the measurements needed to join it safely.
+
+    ``n_tasks`` asks for a join in so many tasks, for rows without hot keys. Rows that lie there already stay.
+    """
 
     frame: DataFrame
     keys: tuple[str, ...]
     size: Size
     hot_keys: DataFrame | None = None
+    n_tasks: int | None = None
 
     @classmethod
     def store(cls, frame: DataFrame, *keys: str) -> Self:
@@ -80,6 +84,9 @@ class Lookup:
         """
         if self.broadcastable:
             return self._join(rows, F.broadcast(self._side(self.frame, *values)))
+        if self.n_tasks:
+            rows, table = (side.repartition(self.n_tasks, *self.keys) for side in (rows, self.frame))
+            return self._join(rows, self._side(table, *values).hint("shuffle_hash"))
         hot_keys = self.hot_keys
         if hot_keys is None:
             hot_keys = self._heavy_keys() if self.size.n_ratings or rows.isStreaming else self.weighed_by(rows).hot_keys

@@ -20,12 +20,15 @@ from pyspark.sql import functions as F
 
 from reelfit.functions.matrices import as_matrix, list_lengths, list_values, row_leaders
 from reelfit.functions.metrics import SCORE_DECIMALS, comparable
+from reelfit.operators.effects import MOVIE_AND_USER, EffectModel
 from reelfit.operators.lookup import Lookup
 from reelfit.operators.ordering import top_per_group
 from reelfit.operators.pages import Pages
 from reelfit.operators.recommend import N_PLACES
+from reelfit.operators.spread import ROWS_PER_TASK, Spread
 from reelfit.session import ship_with_tasks
-from reelfit.sources.scratch import materialize, observed
+from reelfit.sources.bucketed import Buckets
+from reelfit.sources.scratch import new_folder, observed
 
 ship_with_tasks(__name__)
 
@@ -48,20 +51,37 @@ _PARTIAL_ROWS = "left_page int, right_page int, slot bigint, sums array<double>"
 _LEADERS = "page int, slot int, neighbour_page int, neighbour_slot int, n_common bigint, similarity double"
 
 
+def neighbours_by(model: EffectModel, train: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``nearest_neighbours`` under a movie and user model, with one shuffle of the rows for scoring and storing."""
+    spread, rows = Spread.of(train, rows_per_task), train.select(*MOVIE_AND_USER, "rating")
+    # All rows of a pair get the same prediction, so their mean can stand for them.
+    rows = spread.thinned(rows, lambda hot: hot.groupBy(*MOVIE_AND_USER).agg(F.avg("rating").alias("rating")))
+    users = replace(model.tables["user_id"], n_tasks=spread.n_tasks)
+    scored = replace(model, tables={**model.tables, "user_id": users}).predict(spread.gathered(rows))
+    return nearest_neighbours(scored, n_buckets=spread.n_tasks)
+
+
 def nearest_neighbours(
     scored: DataFrame,
     n_places: int = N_PLACES,
     min_common: int = MIN_COMMON_USERS,
     movies_per_page: int = MOVIES_PER_PAGE,
     pairs_per_shard: int = PAIRS_PER_SHARD,
+    n_buckets: int | None = None,
 ) -> DataFrame:
     """For rows with a ``rating`` and a ``prediction``: each movie's most similar others, by ``place``.
 
     Neighbours have a positive ``similarity`` and at least ``min_common`` users in common. A user
-    who rated a movie several times counts once, with their mean residual.
+    who rated a movie several times counts once, with their mean residual. Those means are stored
+    in ``n_buckets`` by user, by default one per shuffle partition.
     """
     resid = F.avg(F.col("rating") - F.col("prediction")).alias("resid")
-    pairs = materialize(scored.groupBy("user_id", "movie_id").agg(resid), "residuals")
+    spark, means = scored.sparkSession, scored.groupBy("user_id", "movie_id").agg(resid)
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    buckets = Buckets(["user_id"], min(n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions")), most))
+    folder = new_folder(spark, "residuals")
+    buckets.write(means, folder)
+    pairs = buckets.read(spark, folder, means.schema)
     norms = pairs.groupBy("movie_id").agg(F.count("*").alias("n_ratings"), F.expr("sqrt(sum(resid * resid)) AS norm"))
     eligible = Lookup.store(norms.filter((F.col("n_ratings") >= min_common) & (F.col("norm") > _ZERO_NORM)), "movie_id")
 
@@ -125,13 +145,19 @@ class _Tiling:
         return strips.applyInArrow(whole_strip, _LEADERS)
 
     def _contributions(self, entries: DataFrame) -> DataFrame:
-        """One row per user and tile that they add to, with their entries on its two pages. No list outgrows a page."""
-        entry = F.struct("slot", (F.col("resid") / F.col("norm")).alias("value"))
+        """One row per user and tile that they add to, with their entries on its two pages. No list outgrows a page.
+
+        On the diagonal the two pages are one, so the right lists are left null.
+        """
+        slot = F.col("slot").cast("smallint" if self.side <= 2**15 else "int").alias("slot")
+        entry = F.struct(slot, (F.col("resid") / F.col("norm")).alias("value"))
         packed = entries.groupBy("user_id", "page").agg(F.collect_list(entry).alias("entries"))
         columns = packed.select("user_id", "page", "entries.slot", "entries.value")
         left = columns.toDF("user_id", "left_page", "left_slots", "left_values")
         right = columns.toDF("user_id", "right_page", "right_slots", "right_values")
-        upper_half = left.join(right, "user_id").filter("left_page <= right_page")
+        has_pair = "left_page < right_page OR left_page = right_page AND size(left_slots) > 1"
+        once = {name: F.expr(f"if(left_page < right_page, {name}, NULL)") for name in ("right_slots", "right_values")}
+        upper_half = left.join(right.hint("merge"), "user_id").filter(has_pair).withColumns(once)
         return upper_half.withColumn("shard", F.pmod(F.xxhash64("user_id"), F.lit(self.n_shards))).drop("user_id")
 
     def _pick(self, key: _Key, slots: np.ndarray, sums: np.ndarray) -> _Batches:
@@ -164,9 +190,10 @@ def _multiply(batches: _Batches, side: int) -> np.ndarray:
     tile = np.zeros((side, 2, side))
     for batch in batches:
         left_slots, left_values = list_values(batch["left_slots"]), list_values(batch["left_values"])
-        right_slots, right_values = list_values(batch["right_slots"]), list_values(batch["right_values"])
+        right = "left" if batch["right_slots"].null_count else "right"
+        right_slots, right_values = list_values(batch[f"{right}_slots"]), list_values(batch[f"{right}_values"])
         left_users = np.repeat(np.arange(len(batch)), list_lengths(batch["left_slots"]))
-        right_lengths = list_lengths(batch["right_slots"])
+        right_lengths = list_lengths(batch[f"{right}_slots"])
         right_ends = np.cumsum(right_lengths)
         by_slot = np.argsort(left_slots, kind="stable")
         slots, starts = np.unique(left_slots[by_slot], return_index=True)

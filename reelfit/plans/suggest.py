@@ -8,7 +8,7 @@ from reelfit.operators.factors import fit_factors
 from reelfit.operators.features import as_catalogue
 from reelfit.operators.model_store import load_model
 from reelfit.operators.refresh import StoredRecommendations
-from reelfit.operators.similarity import nearest_neighbours
+from reelfit.operators.similarity import neighbours_by
 from reelfit.plans.inputs import Inputs, output_folder
 from reelfit.sources.store import StoredTable
 
@@ -92,7 +92,7 @@ def factor_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each movie's ten closest neighbours by what the movie and user effects leave unexplained."""
     inputs = Inputs(spark, data_dir)
-    return nearest_neighbours(inputs.model(n_effects=2).predict(inputs.train))
+    return neighbours_by(inputs.model(n_effects=2), inputs.train)
 
 
 def _recommendations(inputs: Inputs) -> DataFrame:
