@@ -33,7 +33,7 @@ class StoredRecommendations:
         """Store the model that ``fit`` gives, the log's current ratings and its lists, as far as that isn't done."""
         if StoredTable(self._spark, self._model_dir).current() is None:
             save_model(fit(), self._model_dir)
-        self.current.start_from(ratings)
+        self.current.start_from(ratings, in_small_tasks=True)
         if self.lists.table.current() is None:
             lists = _as_lists(recommend(self._model(), ratings, self._catalogue))
             self._store(lists.withColumn("first_movies", F.col("picks.movie_id")), edition=0)

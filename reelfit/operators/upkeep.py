@@ -10,6 +10,7 @@ from reelfit.operators.features import CALENDAR_KEYS, usable, with_keys
 from reelfit.operators.loading import quarantine
 from reelfit.operators.lookup import Lookup
 from reelfit.operators.ordering import latest_per_key
+from reelfit.operators.spread import Spread
 from reelfit.operators.upserts import UpsertTable
 from reelfit.session import tasks_for
 from reelfit.sources.delimited import bad_movie_lines, parse_movies
@@ -57,10 +58,15 @@ class CurrentRatings:
         rating = F.when(is_kind(RATE), F.col("rating"))
         return effective.withColumn("rating", rating).select(*RATING_COLUMNS, "event_id")
 
-    def start_from(self, ratings: DataFrame) -> None:
-        """Fill the table from a rating log, unless that has been done."""
+    @classmethod
+    def _gathered(cls, rows: DataFrame, spread: Spread) -> DataFrame:
+        return spread.gathered(spread.thinned(rows, lambda hot: latest_per_key(hot, cls.KEYS, cls.ORDER)))
+
+    def start_from(self, ratings: DataFrame, in_small_tasks: bool = False) -> None:
+        """Fill the table from a rating log, unless that has been done. Keeping every task small takes more scans."""
         if self.pairs.table.current() is None:
-            self.pairs.merge(_without_event(usable(ratings)))
+            rows = _without_event(usable(ratings))
+            self.pairs.merge(self._gathered(rows, Spread.of(ratings)) if in_small_tasks else rows)
 
     def apply(self, events: DataFrame) -> None:
         """Merge feed events, in any order and any number of times."""

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from reelfit.operators.lookup import Lookup
 from reelfit.operators.ordering import latest_per_key
+from reelfit.operators.spread import ROWS_PER_TASK
+from reelfit.session import tasks_for
 from reelfit.sources.scratch import observed
 from reelfit.sources.store import StoredTable, Version
 
@@ -29,6 +31,7 @@ class UpsertTable:
     keys: Sequence[str]
     order: Sequence[str]
     max_parts: int = 8
+    rows_per_task: int = ROWS_PER_TASK
 
     def merge(self, changes: DataFrame) -> None:
         """Insert or update rows. If this is stopped, the table stays as it was."""
@@ -43,14 +46,20 @@ class UpsertTable:
         """The winning row of every key. The first, large part is scanned once and joined with the reduced others.
 
         ``among`` is a table on the first key or keys. Only the rows that it matches are then settled.
+        A large table is joined in tasks of ``rows_per_task``; a part holds each key once, so none is hot.
         """
         version = self.table.require()
+        n_rows = sum(version.notes.get("sizes", ()))
+        n_tasks = tasks_for(self.table.spark, n_rows, self.rows_per_task) if n_rows > self.rows_per_task else None
         if among:
-            return self.latest(among.matching(version.read().filter(_may_match(among))))
+            return self.latest(replace(among, n_tasks=n_tasks).matching(version.read().filter(_may_match(among))))
         base = replace(version, parts=version.parts[:1]).read()
         if len(version.parts) == 1:
             return base
-        changes = self.latest(replace(version, parts=version.parts[1:]).read())
+        later = replace(version, parts=version.parts[1:]).read()
+        if n_tasks:
+            base, later = (rows.repartition(n_tasks, *self.keys) for rows in (base, later))
+        changes = self.latest(later)
         entry = F.struct(*self.order, *(column for column in base.columns if column not in (*self.keys, *self.order)))
         old, new = base.select(*self.keys, entry.alias("_old")), changes.select(*self.keys, entry.alias("_new"))
         winners = old.join(new, list(self.keys), "full").select(*self.keys, F.greatest("_old", "_new").alias("_winner"))
