@@ -49,6 +49,7 @@ class CurrentRatings:
     def standing(cls, ratings: DataFrame, events: DataFrame) -> DataFrame:
         """The ratings that stand once ``events`` are applied to a log, without storing anything."""
         contenders = _without_event(usable(ratings)).unionByName(cls.changes(events))
+        contenders = cls._gathered(contenders, Spread.of(contenders))
         return latest_per_key(contenders, cls.KEYS, cls.ORDER).dropna(subset="rating").select(*RATING_COLUMNS)
 
     @staticmethod
