@@ -4,6 +4,7 @@ A small table is broadcast. A larger one is joined by shuffle, with its hot keys
 are dealt over several tasks, each of which gets a copy of the key's entry.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
@@ -101,7 +102,10 @@ class Lookup:
         return self.frame.select(*self.keys, F.ceil(share * N_SHARES).alias("_n_salts")).filter("_n_salts > 1")
 
     def _attach_salted(self, rows: DataFrame, values: Sequence[Column | str], hot_keys: DataFrame) -> DataFrame:
-        """Both sides of this join are plain shuffles, so adaptive execution can split any skew that remains."""
+        """Both sides of this join are plain shuffles, so adaptive execution can split any skew that remains.
+
+        A table too large for the session's number of tasks gets more of them instead, past which the rows stream.
+        """
         hot = F.broadcast(self._side(hot_keys, "_n_salts"))
         n_salts = F.coalesce("_n_salts", F.lit(1))
         # The ids deal out a hot key's rows within an input partition, and the partition deals out exact copies.
@@ -112,11 +116,18 @@ class Lookup:
         salted = self._join(rows, hot).withColumn("_salt", salt).drop("_n_salts")
         copies = self._join(self.frame, hot).withColumn("_copy", F.explode(F.sequence(F.lit(0), n_salts - 1)))
 
+        side, strategy = self._side(copies, *values, "_copy"), "shuffle_hash"
+
         # Hashing a task's part of the table saves sorting the rows, if that part is sure to fit in memory.
-        n_tasks = int(self.frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        strategy = "shuffle_hash" if self.size.n_bytes <= n_tasks * _HASHED_BYTES_PER_TASK else "merge"
-        side = self._side(copies, *values, "_copy").hint(strategy)
-        return self._join(salted, side, F.col("_salt") == F.col("_copy")).drop("_salt", "_copy")
+        n_tasks = math.ceil(self.size.n_bytes / _HASHED_BYTES_PER_TASK)
+        if n_tasks > int(self.frame.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+            if self.size.n_null_keys or rows.select(*self.keys).dtypes != self.frame.select(*self.keys).dtypes:
+                # Spark joins such keys by expressions of them, and would shuffle both sides again into its own tasks.
+                strategy = "merge"
+            else:
+                salted = salted.repartition(n_tasks, *self.keys, "_salt")
+                side = side.repartition(n_tasks, *(f"_{key}" for key in self.keys), "_copy")
+        return self._join(salted, side.hint(strategy), F.col("_salt") == F.col("_copy")).drop("_salt", "_copy")
 
     def _side(self, table: DataFrame, *values: Column | str) -> DataFrame:
         return table.select(*(F.col(key).alias(f"_{key}") for key in self.keys), *values)

@@ -1,6 +1,7 @@
 """Lookups give the same rows whether they broadcast or shuffle, and a shuffle spreads hot keys."""
 
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,3 +76,12 @@ def test_adaptive_execution_splits_skew_that_the_weights_do_not_show(spark):
     total = joined.agg(F.sum("n_ratings"), F.sum("payload"))
     assert total.collect()[0][0] == 60_000
     assert "skew=true" in plan_of(total)
+
+
+def test_a_huge_table_gets_more_tasks_and_the_rows_are_not_sorted(shuffling_spark):
+    rows = shuffling_spark.range(300).selectExpr("id % 100 AS key")
+    table = Lookup.store(count_ratings(rows, "key"), "key")
+    joined = replace(table, size=table.size._replace(n_bytes=2**30)).attach(rows, "n_ratings")
+    plan = plan_of(joined)
+    assert "Sort" not in plan and plan.count("Exchange hashpartitioning") == 2 and joined.rdd.getNumPartitions() == 16
+    assert Counter(map(tuple, joined.collect())) == {(key, 3): 3 for key in range(100)}
