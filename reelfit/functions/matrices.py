@@ -8,6 +8,9 @@ from reelfit.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# So many numbers stay in a core's cache.
+NUMBERS_PER_STEP = 2**15
+
 
 def list_values(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The elements of a column of lists, one list after the other."""
@@ -48,6 +51,24 @@ def looked_up(keys: pa.Array, table: pa.Table, width: int) -> tuple[np.ndarray,
     return found, columns
 
 
+def weighted_sums(lengths: np.ndarray, places: np.ndarray, weights: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """For consecutive runs of entries with these ``lengths``, the sum of each weight times its row of ``table``.
+
+    Equally long runs are multiplied together, a few at a time, so no matrix with a row per entry is ever made.
+    """
+    sums, starts = np.zeros((len(lengths), table.shape[1])), np.cumsum(lengths) - lengths
+    order, per_step = np.argsort(lengths), max(NUMBERS_PER_STEP // table.shape[1], 1)
+    distinct, firsts = np.unique(lengths[order], return_index=True)
+    for length, runs in zip(distinct.tolist(), np.split(order, firsts)[1:], strict=True):
+        for done in range(0, length, per_step):
+            entries = starts[runs, np.newaxis] + np.arange(done, min(done + per_step, length))
+            factors, rows, n_runs = weights[entries][:, np.newaxis], places[entries], per_step // entries.shape[1]
+            for first in range(0, len(runs), n_runs):
+                step = slice(first, first + n_runs)
+                sums[runs[step]] += (factors[step] @ table.take(rows[step], axis=0))[:, 0]
+    return sums
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, with the finaliser of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

@@ -11,13 +11,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from reelfit.functions.matrices import as_lists, list_owners, looked_up, numbered
+from reelfit.functions.matrices import NUMBERS_PER_STEP, as_lists, list_owners, looked_up, numbered, weighted_sums
 from reelfit.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _Batches = Iterator[pa.RecordBatch]
 
+# A batch's effects are held for at most so many penalties at a time.
+_PENALTIES_AT_ONCE = 128
+
+# For a key with at most so many values, such as the month, a full matrix of counts is the quicker way.
+_FEW_VALUES = 64
+
 
 def effect_sums(lists: DataFrame, later: StructType, penalties: Sequence[float], width: int) -> DataFrame:
     """As ``earlier``, the second effects summed over the rows of each value of the later key number ``grain``."""
@@ -27,13 +33,10 @@ def effect_sums(lists: DataFrame, later: StructType, penalties: Sequence[float],
         for batch in filter(len, batches):
             rows, owners = batch["train"].flatten(), list_owners(batch["train"])
             values, places = zip(*(numbered(rows.field(key)) for key in keys), strict=True)
-            shared = [np.unique(place * len(batch) + owners, return_counts=True) for place in places]
-            shared = [(*np.divmod(pairs, len(batch)), counts.astype(float)) for pairs, counts in shared]
-            runs = [(np.flatnonzero(np.diff(place, prepend=-1)), owner, counts) for place, owner, counts in shared]
             sums = [np.empty((len(own), len(penalties))) for own in values]
-            for slot, effects in enumerate(_second_effects(batch["train"], penalties)):
-                for own, (starts, owner, counts) in zip(sums, runs, strict=True):
-                    own[:, slot] = np.add.reduceat(counts * effects[owner], starts)
+            for slots, effects in _second_effects(batch["train"], penalties):
+                for own, place in zip(sums, places, strict=True):
+                    own[:, slots] = _sums_by_value(len(own), place, owners, effects)
             for grain, own in enumerate(sums):
                 place, block = np.divmod(np.arange(0, own.size, width), len(penalties))
                 cells = [pa.nulls(len(place), others.type) for others in values]
@@ -76,11 +79,10 @@ def error_sums(
             (resid, first_sum, first_n), owners = _numbers(rows.filter(judged)), owners[judged]
             tables = [(effects, place[judged]) for effects, place in tables]
             sums = np.empty((len(known), len(penalties)))
-            for slot, second in enumerate(_second_effects(batch["train"], penalties)):
-                errors, others = resid.copy(), (effects[slot][place] for effects, place in tables)
-                for depth, effect in enumerate([first_sum / (first_n + penalties[slot]), second[owners], *others]):
-                    errors -= effect
-                    sums[depth, slot] = np.square(errors).sum()
+            for slots, second in _second_effects(batch["train"], penalties):
+                others = [(np.ascontiguousarray(effects[slots].T), place) for effects, place in tables]
+                terms = [_reciprocals(first_n, penalties[slots]), (second, owners), *others]
+                sums[:, slots] = _squared_errors(resid, first_sum, terms)
             starts = np.arange(0, len(penalties), width, dtype=np.int32)
             counts = np.full(len(starts), judged.sum()), as_lists(np.tile(scored.sum(axis=1)[chosen], (len(starts), 1)))
             by_block = np.array([sums[chosen, start : start + width].ravel() for start in starts])
@@ -93,12 +95,45 @@ def _numbers(rows: pa.StructArray) -> list[np.ndarray]:
     return [rows.field(name).to_numpy(zero_copy_only=False) for name in ("resid", "first_sum", "first_n")]
 
 
-def _second_effects(train: pa.Array, penalties: Sequence[float]) -> Iterator[np.ndarray]:
-    """At one penalty after the other, the effect of each list's value; 0 if it has no rows."""
+def _reciprocals(counts: np.ndarray, penalties: Sequence[float]) -> tuple[np.ndarray, np.ndarray]:
+    """A table of one over each distinct count plus each penalty, and the row there of each count."""
+    distinct, places = numbered(pa.array(counts))
+    return 1 / np.add.outer(np.asarray(distinct), penalties), places
+
+
+def _second_effects(train: pa.Array, penalties: Sequence[float]) -> Iterator[tuple[slice, np.ndarray]]:
+    """For one stretch of penalties after the other, a row of effects for each list's value; 0 if it has no rows."""
     (resid, first_sum, first_n), owners = _numbers(train.flatten()), list_owners(train)
-    fitted, starts, counts = np.unique(owners, return_index=True, return_counts=True)
-    resid_sums = np.add.reduceat(resid, starts)
-    for penalty in penalties:
-        effects = np.zeros(len(train))
-        effects[fitted] = (resid_sums - np.add.reduceat(first_sum / (first_n + penalty), starts)) / (counts + penalty)
-        yield effects
+    counts, resid_sums = (np.bincount(owners, weights, len(train)) for weights in (None, resid))
+    for start in range(0, len(penalties), _PENALTIES_AT_ONCE):
+        slots = slice(start, start + _PENALTIES_AT_ONCE)
+        table, places = _reciprocals(first_n, penalties[slots])
+        effects = weighted_sums(counts, places, -first_sum, table)
+        effects += resid_sums[:, np.newaxis]
+        effects /= np.add.outer(np.maximum(counts, 1.0), penalties[slots])
+        yield slots, effects
+
+
+def _sums_by_value(n_values: int, places: np.ndarray, owners: np.ndarray, effects: np.ndarray) -> np.ndarray:
+    """For each value of a later key, the effects of its rows' owners, added up."""
+    pairs = places * len(effects) + owners
+    if n_values <= _FEW_VALUES:
+        return np.bincount(pairs, minlength=n_values * len(effects)).reshape(n_values, len(effects)) @ effects
+    pairs, counts = np.unique(pairs, return_counts=True)
+    return weighted_sums(np.bincount(pairs // len(effects)), pairs % len(effects), counts.astype(float), effects)
+
+
+def _squared_errors(resid: np.ndarray, first_sum: np.ndarray, terms: Sequence[tuple[np.ndarray, ...]]) -> np.ndarray:
+    """Summed by number of effects and penalty. A term is a table and each row's place; the first is of reciprocals."""
+    sums = np.zeros((len(terms), terms[0][0].shape[1]))
+    per_step = NUMBERS_PER_STEP // sums.shape[1]
+    for start in range(0, len(resid), per_step):
+        step = slice(start, start + per_step)
+        errors = resid[step, np.newaxis]
+        for depth, (table, places) in enumerate(terms):
+            effects = table.take(places[step], axis=0)
+            if depth == 0:
+                effects *= first_sum[step, np.newaxis]
+            errors = np.subtract(errors, effects, out=effects)
+            sums[depth] += np.einsum("ij,ij->j", errors, errors)
+    return sums
