@@ -270,7 +270,10 @@ class GridFit:
         """Repeat rows for each ``block`` of their second key's effects. ``train`` must hold all of those values."""
         layout, own = self.fitter.layout, ("block", F.col("effects").alias(effect_of(self.fitter.keys[1])))
         ordinary = self._ordinary_effects(train).select(layout.key, SALT, *own)
-        joined = layout.extended(rows.filter(~is_hot()), ordinary, are_narrow)
+        if self.blocks.starts[1:]:
+            joined = layout.extended(rows.filter(~is_hot()), ordinary, are_narrow)
+        else:
+            joined = layout.attached(rows.filter(~is_hot()), ordinary)
         if not self.fitter.has_hot_values:
             return joined
         return joined.unionByName(self.with_hot_effects(rows))

@@ -74,6 +74,10 @@ class Layout(NamedTuple):
         """A left join, bucket by bucket. Narrow rows are hashed, so that the others stream past them unsorted."""
         return rows.hint(self._strategy if are_narrow else "merge").join(others, [self.key, SALT], "left")
 
+    def attached(self, rows: DataFrame, table: DataFrame) -> DataFrame:
+        """A left join to a table with one row per key and salt. It is the smaller side, and so the one to hash."""
+        return rows.join(table.hint(self._strategy), [self.key, SALT], "left")
+
     def matching(self, rows: DataFrame, others: DataFrame) -> DataFrame:
         """The rows whose key and salt occur in ``others``."""
         return rows.join(others.hint(self._strategy), [self.key, SALT], "left_semi")

@@ -112,3 +112,9 @@ def test_one_list_per_user_gives_the_errors_of_all_penalties(spark):
     for penalty in penalties:
         assert errors[2, penalty] == pytest.approx(brute_force.held_out_rmse(*sides, penalty, KEYS[:2]), abs=1e-12)
         assert errors[3, penalty] is None
+
+
+def test_scoring_hashes_the_user_effects_and_streams_the_rows(spark):
+    fitter = GridFitter(small_table(spark, TRAIN, SCHEMA), small_table(spark, TEST, SCHEMA), MOVIE_AND_USER)
+    joins = re.findall("ShuffledHashJoin .*LeftOuter, (Build[A-Za-z]+)", plan_of(fitter.fit([1]).predict(own=(2, 1))))
+    assert joins == ["BuildRight"]
