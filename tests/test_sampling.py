@@ -3,6 +3,7 @@
 import hashlib
 import math
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 
@@ -10,7 +11,7 @@ import numpy as np
 import pytest
 
 from reelfit.operators.sampling import draw, number_copies, quantiles, sample_rows
-from reelfit.operators.splits import Holdout, tuning_split, validation_split
+from reelfit.operators.splits import Holdout, nested_split, tuning_split, validation_split
 from reelfit.plans.inputs import Inputs
 from reelfit.plans.split import stratified_sample
 from reelfit.sources.tables import RATING_SCHEMA, small_table
@@ -93,3 +94,13 @@ def test_a_users_only_rating_is_moved_back_or_dropped(spark):
     outer = Counter((row.subset, row.moved_back) for row in validation_split(ratings, half).collect())
     assert outer == {("development", True): 5, ("development", False): 5}
     assert Counter(row.subset for row in tuning_split(ratings, half).collect()) == {"train": 5, "dropped": 5}
+
+
+@pytest.mark.parametrize("n_different", [1, 150])
+def test_a_nested_split_stores_the_log_once_and_equals_two_splits(spark, n_different):
+    rows = [(ts * ts % 101, ts % 37, 1.0 + ts % 5, ts) for ts in range(n_different)] + [(0, 0, 1.0, 0)] * 24
+    ratings = small_table(spark, rows, RATING_SCHEMA)
+    nested, outer = nested_split(ratings), validation_split(ratings).drop("moved_back")
+    expected = tuning_split(outer.filter("subset = 'development'")).union(outer.filter("subset = 'validation'"))
+    assert Counter(nested.collect()) == Counter(expected.collect())
+    assert len(set(re.findall(r"/lots-\w+/", " ".join(nested.inputFiles())))) == 1
