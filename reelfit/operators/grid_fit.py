@@ -102,9 +102,12 @@ class GridFitter:
         if known := self.fitted(penalties):
             return known
         fit = GridFit(self, tuple(penalties))
-        if self.keys[2:]:
+        if self.keys[2:] and penalties[1:]:
+            fit = replace(fit, later=self._later_from_counts(fit))
+        elif self.keys[2:]:
             # For a single penalty, counting would cost more than it saves.
-            fit = replace(fit, later=self._later_from_counts(fit) if penalties[1:] else self._later_from_rows(fit))
+            fit = fit.with_second_stored()
+            fit = replace(fit, later=self._later_from_rows(fit))
         self._fits.append(fit)
         return fit
 
@@ -209,11 +212,15 @@ class GridFitter:
 
 @dataclass(frozen=True)
 class GridFit:
-    """The keys fitted at several penalties. Only the ``later`` keys have tables, each with arrays of ``effects``."""
+    """The keys fitted at several penalties. The ``later`` keys have tables, each with arrays of ``effects``.
+
+    The second key's effects are made where they are needed, unless ``second`` holds those of its ordinary values.
+    """
 
     fitter: GridFitter
     penalties: tuple[float, ...]
     later: Mapping[str, Lookup] = field(default_factory=dict)
+    second: DataFrame | None = None
 
     @cached_property
     def blocks(self) -> Blocks:
@@ -244,6 +251,8 @@ class GridFit:
 
     def only(self, penalties: Sequence[float]) -> "GridFit":
         """The same fit at some of its penalties."""
+        if tuple(penalties) == self.penalties:
+            return self
         chosen = [f"effects[{self.penalties.index(penalty)}]" for penalty in Blocks(penalties).filled]
         n_more = len(chosen) - len(self.blocks.filled)
         later = {key: table.with_column("effects", vector(chosen), n_more) for key, table in self.later.items()}
@@ -259,6 +268,10 @@ class GridFit:
             tables[key] = Lookup.store(second.union(fit._hot_effects()) if fitter.has_hot_values else second, key)
         return PenaltyPath(fitter.mu, fit.penalties, tables | fit.later).at(penalty)
 
+    def with_second_stored(self) -> "GridFit":
+        """The same fit, with one pass over the rows for all later uses of the second key's ordinary effects."""
+        return replace(self, second=self.fitter.layout.store(self._ordinary_effects(self.fitter.train), "effects"))
+
     def slot_prediction(self, slot: int, n_effects: int) -> str:
         """For rows with attached effects: the prediction at one of their block's penalties."""
         keys = self.fitter.keys[:n_effects]
@@ -323,7 +336,7 @@ class GridFit:
         return reduce(self._with_later, sorted(small), self.blocks.complete(rows))
 
     def _ordinary_effects(self, train: DataFrame) -> DataFrame:
-        return self._second_effects(train.filter(~is_hot()), SALT)
+        return self._second_effects(train.filter(~is_hot()), SALT) if self.second is None else self.second
 
     def _hot_effects(self) -> DataFrame:
         return self._second_effects(self.fitter.train.filter(is_hot()))

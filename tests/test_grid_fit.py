@@ -118,3 +118,10 @@ def test_scoring_hashes_the_user_effects_and_streams_the_rows(spark):
     fitter = GridFitter(small_table(spark, TRAIN, SCHEMA), small_table(spark, TEST, SCHEMA), MOVIE_AND_USER)
     joins = re.findall("ShuffledHashJoin .*LeftOuter, (Build[A-Za-z]+)", plan_of(fitter.fit([1]).predict(own=(2, 1))))
     assert joins == ["BuildRight"]
+
+
+def test_a_single_fit_makes_the_user_effects_once(spark):
+    rows = small_table(spark, [(row[0], number % 300, *row[2:]) for number, row in enumerate(TRAIN)], SCHEMA)
+    scored = GridFitter(rows, rows, KEYS).fit([1.5]).predict(prediction=(5, 1.5)).select(*rows.columns, "prediction")
+    assert "Aggregate" not in plan_of(scored)
+    assert_same_rows(scored.toArrow(), fit_effects(rows, KEYS, 1.5).predict(rows).toArrow())
