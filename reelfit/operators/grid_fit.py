@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 from reelfit.functions.vectors import double, vector
 from reelfit.operators import effects, grid_sums
 from reelfit.operators.effects import MOVIE_AND_USER, EffectModel, PenaltyPath, effect_of
-from reelfit.operators.features import with_keys
+from reelfit.operators.features import CALENDAR_KEYS, with_keys
 from reelfit.operators.layout import SALT, Layout, is_hot
 from reelfit.operators.lookup import Lookup, count_ratings
 from reelfit.session import side_by_side
-from reelfit.sources.scratch import checkpoint
+from reelfit.sources.scratch import checkpoint, observed
 
 # The sums of five models at so many penalties stay under the 100 columns for which Spark generates code.
 PENALTIES_PER_BLOCK = 16
@@ -90,11 +90,12 @@ class GridFitter:
         self.keys, self._catalogue, self._fits = tuple(keys), catalogue, []
         self.layout = layout if layout and layout.key in keys[1:2] else None
         self.mu, self.first_sums = effects.sum_first(with_keys(train, keys[:1], catalogue), keys[0], mu)
-        stays_in_place = all(table.broadcastable for table in (self.first_sums, catalogue) if table)
-        if len(keys) == 1 or (self.layout and stays_in_place):
+        stays_in_place = len(keys) == 1 or (self.layout and self._prepares_in_place)
+        if not stays_in_place:
+            self.layout, train, test = self._laid_out(train, test)
+        self.train, self.test = self._stored = train, test
+        if stays_in_place or self._prepares_in_place:
             self.train, self.test = self._prepared(train), self._prepared(test)
-        else:
-            self.layout, self.train, self.test = self._laid_out(train, test)
 
     def fit(self, penalties: Sequence[float]) -> "GridFit":
         """Fit all keys at each of the penalties. If an earlier fit had them all, its effects are taken over."""
@@ -118,7 +119,10 @@ class GridFitter:
     @cached_property
     def has_hot_values(self) -> bool:
         """Whether the rows of some value of the second key lie in several buckets. Its effects are then broadcast."""
-        return self.train.select(SALT).union(self.test.select(SALT)).filter(is_hot()).count() > 0
+        salts = DataFrame.union(*(rows.select(SALT) for rows in self._stored))
+        hot, found = observed(salts.filter(is_hot()), n_rows=F.count("*"))
+        hot.write.format("noop").mode("append").save()
+        return found.get["n_rows"] > 0
 
     @cached_property
     def train_lists(self) -> DataFrame:
@@ -140,16 +144,30 @@ class GridFitter:
         """The one shuffle. Test rows keep all their columns, and training rows those that the fit reads."""
         sides = train.withColumn("side", F.lit("train")), test.withColumn("side", F.lit("test"))
         both = DataFrame.unionByName(*sides, allowMissingColumns=True)
-        layout, rows = self.layout, self._prepared(both)
+        # Whatever a broadcast can add afterwards is neither shuffled nor stored.
+        layout, rows = self.layout, both if self._prepares_in_place else self._prepared(both)
         if layout is None:
             layout = Layout.for_rows(train.sparkSession, self.keys[1], self.first_sums.size.n_ratings + test.count())
-            rows = layout.salted(rows.drop(SALT), like=with_keys(both, self.keys[1:2], self._catalogue))
-        needed = ["side", SALT, "rating", "mu", "first_sum", "first_n", *self.keys[1:]]
-        is_test = F.col("side") == "test"
+            rows, like = (with_keys(own, self.keys[1:2], self._catalogue) for own in (rows.drop(SALT), both))
+            rows = layout.salted(rows, like)
+        is_test, needed = F.col("side") == "test", ["side", SALT, "rating", *self._sources(rows)]
         others = (F.when(is_test, F.col(name)).alias(name) for name in test.columns if name not in needed)
         stored = layout.store(rows.select(*needed, *others), "laid-out", partition_by=["side"])
         return layout, stored.filter(~is_test), stored.filter(is_test)
 
+    @property
+    def _prepares_in_place(self) -> bool:
+        return all(table.broadcastable for table in (self.first_sums, self._catalogue) if table)
+
+    def _sources(self, rows: DataFrame) -> list[str]:
+        """The columns that give the first key's sums and the other keys."""
+        if not self._prepares_in_place:
+            return ["mu", "first_sum", "first_n", *self.keys[1:]]
+        sources = set(self.keys)
+        for key in sources - set(rows.columns):
+            sources.update(["ts"] if key in CALENDAR_KEYS else self._catalogue.keys)
+        return [name for name in rows.columns if name in sources]
+
     def _later_from_rows(self, fit: "GridFit") -> dict[str, Lookup]:
         rows = fit.blocks.with_penalties(fit.with_second_effects(self.train, self.train))
         return effects.fit_residuals(rows, [f"rating - {fit.slot_prediction(0, 2)}"], self.keys[2:], fit.penalties)

@@ -125,3 +125,10 @@ def test_a_single_fit_makes_the_user_effects_once(spark):
     scored = GridFitter(rows, rows, KEYS).fit([1.5]).predict(prediction=(5, 1.5)).select(*rows.columns, "prediction")
     assert "Aggregate" not in plan_of(scored)
     assert_same_rows(scored.toArrow(), fit_effects(rows, KEYS, 1.5).predict(rows).toArrow())
+
+
+def test_rows_are_laid_out_without_what_a_broadcast_can_add(spark, small_dir):
+    inputs = Inputs(spark, small_dir)
+    fitter = GridFitter(inputs.train, inputs.withheld, KEYS, inputs.catalogue)
+    stored = next(path for path in fitter.train.inputFiles() if "/laid-out-" in path)
+    assert set(spark.read.parquet(stored).columns) == {*inputs.train.columns, SALT}
