@@ -11,7 +11,7 @@ All that doesn't depend on the penalty is computed once:
 A grid of any length takes the same passes. An ordinary value's rows become one list, which ``grid_sums`` works
 through for all penalties. A row of a hot value is repeated, within its task, for each block of penalties.
 This suits a second key with many values, such as the user, and later keys with few. Any other order gives
-right results too, but shuffles more.
+right results too, but shuffles more. Only a grid whose later effects can't be broadcast at once is judged in parts.
 """
 
 import math
@@ -248,8 +248,13 @@ class GridFit:
     def errors(self, depths: Iterable[int]) -> tuple[int, dict[tuple[int, float], float | None]]:
         """The number of test rows judged, and by number of effects and penalty, the error of each model."""
         fitter, depths, slots = self.fitter, list(depths), range(self.blocks.width)
-        if fitter.keys[1:] and all(table.broadcastable for table in self.later.values()):
+        if fitter.keys[1:] and self._broadcastable:
             by_block = self._errors_of_lists(depths)
+        elif self.later and self.only(self.penalties[:PENALTIES_PER_BLOCK])._broadcastable:
+            # Another pass costs far less than shuffling every test row with its effects at all penalties.
+            halves = batched(self.penalties, math.ceil(len(self.penalties) / 2))
+            (n_test, first), (_, second) = (self.only(half).errors(depths) for half in halves)
+            return n_test, first | second
         else:
             by_block = self._errors_of_rows(self._attached(), depths)
         n_test, errors = 0, {(depth, penalty): None for depth in depths for penalty in self.penalties}
@@ -315,6 +320,10 @@ class GridFit:
         hot = self._hot_effects().select(F.col(key).alias("_key"), "block", F.col("effects").alias(effect_of(key)))
         return rows.filter(is_hot()).join(F.broadcast(hot), F.expr(f"`{key}` <=> _key"), "left").drop("_key")
 
+    @property
+    def _broadcastable(self) -> bool:
+        return all(table.broadcastable for table in self.later.values())
+
     def _errors_of_rows(self, attached: DataFrame, depths: Sequence[int]) -> DataFrame:
         """Per block, the columns of ``grid_sums.error_sums``."""
         keys, slots = self.fitter.keys, range(self.blocks.width)

@@ -13,6 +13,7 @@ from reelfit.operators.grid_fit import GridFitter
 from reelfit.operators.layout import SALT, Layout
 from reelfit.operators.tuning import sweep
 from reelfit.plans.inputs import Inputs
+from reelfit.session import BROADCAST_SETTING
 from reelfit.sources.bucketed import Buckets
 from reelfit.sources.tables import small_table
 from tests import brute_force
@@ -132,3 +133,14 @@ def test_rows_are_laid_out_without_what_a_broadcast_can_add(spark, small_dir):
     fitter = GridFitter(inputs.train, inputs.withheld, KEYS, inputs.catalogue)
     stored = next(path for path in fitter.train.inputFiles() if "/laid-out-" in path)
     assert set(spark.read.parquet(stored).columns) == {*inputs.train.columns, SALT}
+
+
+def test_a_grid_too_long_to_broadcast_is_judged_in_parts(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, "2500")
+    fitter = GridFitter(small_table(session, TRAIN, SCHEMA), small_table(session, TEST, SCHEMA), KEYS)
+    fit, listed, as_lists = fitter.fit(Grid(10, 40).penalties), [], fitter.as_lists
+    fitter.as_lists = lambda rows, name: listed.append(name) or as_lists(rows, name)
+    n_test, errors = fit.errors([5])
+    assert not fit.later["rating_month"].broadcastable and listed.count("test") > 1 and n_test == len(TEST) - 1
+    assert errors == pytest.approx({(5, penalty): plain_error(KEYS, penalty) for penalty in fit.penalties}, abs=1e-12)
