@@ -28,7 +28,11 @@ def hit_rate(
     )
     spread, places = Spread.of(marks, rows_per_task), recommendations.select("user_id", "movie_id", "place")
     marks = spread.thinned(marks, lambda hot: hot.distinct()).unionByName(places, allowMissingColumns=True)
-    by_pair = spread.gathered(marks).groupBy("user_id", "movie_id")
+    # Most users like no withheld movie and can't be judged, so their pairs needn't be held in memory.
+    likers = spread.thinned(liked.select("user_id"), lambda hot: hot.distinct())
+    likers = spread.gathered(likers).distinct().withColumn("likes", F.lit(True))
+    marks = spread.gathered(marks).join(likers.hint("shuffle_hash"), "user_id", "left")
+    by_pair = marks.filter("likes OR user_id IS NULL").groupBy("user_id", "movie_id")
     pairs = by_pair.agg(
         F.bool_or("trained").alias("trained"),
         (F.bool_or("liked") & (F.count("trained") == 0)).alias("liked"),
