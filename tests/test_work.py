@@ -26,6 +26,7 @@ BUDGETS = {
     compare.study_validation_predictions: (25.8, 128),
 }
 N_EVENTS, N_FILES, N_PAIRS = 4000, 4, 2_000_000
+N_RATINGS = 20_000
 # By so many keys the samples that look for hot ones may differ between runs.
 SAMPLING_NOISE = 50
 
@@ -45,6 +46,22 @@ def run_sweep(n_effects, n_penalties, data_dir, spark, _):
     sweep(inputs.train, inputs.withheld, {n_effects: Grid(10, n_penalties - 1)}, inputs.catalogue_for(n_effects))
 
 
+def tune_models(effects, data_dir, spark, folder):
+    compare.study_tune_model(spark, data_dir, str(folder.parent / "study"), effects)
+
+
+def split_for_tuning(data_dir, spark, folder):
+    compare.study_partitions(spark, data_dir, str(folder.parent / "study"))
+
+
+def work_of_tuning(effects, folder):
+    """The work after the split, on made-up ratings of which a quarter are one user's."""
+    ratings = [(ts % 4 and ts % 601, ts % 37, 1.0 + ts % 5, ts * 9000) for ts in range(N_RATINGS)]
+    data_dir = write_tables(folder, ratings=ratings, movies=[(movie, "Film", str(movie % 3)) for movie in range(37)])
+    scenarios = {"split": partial(split_for_tuning, data_dir), "tune": partial(tune_models, effects, data_dir)}
+    return measure(scenarios, folder)["tune"]
+
+
 def store_many_pairs(spark, folder):
     ratings = spark.range(N_PAIRS).selectExpr("id DIV 3 AS user_id", "id % 3 AS movie_id", "4.0D AS rating", "0L AS ts")
     CurrentRatings(spark, str(folder.parent / "stream/current_ratings")).start_from(ratings)
@@ -122,6 +139,11 @@ def test_the_study_stays_within_its_shuffles_without_broadcasts(medium_dir, tmp_
     assert work.rows_scanned < 29 * n_rows and work.rows_shuffled < 15.2 * n_rows
 
 
+@pytest.mark.concurrent
+def test_tuning_and_refitting_five_effects_read_the_split_rows_few_times(tmp_path):
+    assert work_of_tuning("movie,user,genres,year,month", tmp_path).rows_scanned < 8 * N_RATINGS
+
+
 @pytest.mark.concurrent
 def test_a_small_batch_reads_and_shuffles_little_of_the_stored_pairs(tmp_path):
     batch = measure({"before": store_many_pairs, "batch": change_a_few_pairs}, tmp_path)["batch"]
