@@ -144,6 +144,11 @@ def test_tuning_and_refitting_five_effects_read_the_split_rows_few_times(tmp_pat
     assert work_of_tuning("movie,user,genres,year,month", tmp_path).rows_scanned < 8 * N_RATINGS
 
 
+@pytest.mark.concurrent
+def test_fitting_users_before_movies_does_not_shuffle_the_training_rows(tmp_path):
+    assert work_of_tuning("user,movie", tmp_path).rows_shuffled < N_RATINGS
+
+
 @pytest.mark.concurrent
 def test_a_small_batch_reads_and_shuffles_little_of_the_stored_pairs(tmp_path):
     batch = measure({"before": store_many_pairs, "batch": change_a_few_pairs}, tmp_path)["batch"]
